@@ -1,11 +1,11 @@
 """Small numpy routines that run inside tasks, on data that Spark has already partitioned.
 
-They travel with the task's closure, so executors need numpy and pyarrow but not this package.
+They travel with the task's closure, so executors don't need this package installed.
 """
 
 from pyspark import cloudpickle
 
-from riskweir.kernels import isolation_tree, leaf_masks, range_sums
+from riskweir.kernels import forest_levels, isolation_tree, leaf_masks, range_sums
 
-for _kernel in (isolation_tree, leaf_masks, range_sums):
+for _kernel in (forest_levels, isolation_tree, leaf_masks, range_sums):
     cloudpickle.register_pickle_by_value(_kernel)

@@ -7,11 +7,13 @@ SIGIR 2015) and finds exactly the leaves that a walk finds, several times faster
 """
 
 import numpy as np
+import pandas as pd
 
 _WORD_BITS = 64
 # One step works on this many words of this many rows, which fits a core's cache.
 _BLOCK_WORDS = 32
 _BLOCK_ROWS = 512
+_MIN_REPEATS = 6
 
 
 def build(tree_sizes, feature, threshold, left, right, leaf_value, *, n_features, edge_value):
@@ -76,16 +78,42 @@ def mean_leaf_value(forest, points):
     """For each row of `points`, the mean worth of the leaves it reaches in the built `forest`."""
     cuts, blocks, n_trees = forest
     cells = [np.searchsorted(values, column) for values, column in zip(cuts, points.T)]
+    coarse, fine, combination, examples = _coarse_combinations(cells)
     totals = np.zeros(len(points))
     for tables, worth_of_bit in blocks:
         lookups = [(masks, rows.take(cell)) for (rows, masks), cell in zip(tables, cells)]
-        word_offset = np.arange(0, worth_of_bit.size, _WORD_BITS + 1)
+        combined = _intersect([lookups[axis] for axis in coarse], examples)
+        lookups = [(combined, combination), *(lookups[axis] for axis in fine)]
+        word_offset = np.arange(0, worth_of_bit.size, _WORD_BITS + 1, dtype=np.uint16)
         for first in range(0, len(points), _BLOCK_ROWS):
             batch = slice(first, first + _BLOCK_ROWS)
-            entries = (masks.take(rows[batch], axis=0) for masks, rows in lookups)
-            reached = next(entries)
-            for entry in entries:
-                reached &= entry
-            bit = np.bitwise_count(reached - np.uint64(1))
-            totals[batch] += worth_of_bit.take(bit + word_offset, mode="clip").sum(axis=1)
+            reached = _intersect(lookups, batch)
+            reached -= np.uint64(1)
+            totals[batch] += worth_of_bit.take(np.bitwise_count(reached) + word_offset).sum(axis=1)
     return totals / n_trees
+
+
+def _coarse_combinations(cells):
+    """Features like hour and weekday have so few combinations that each is worth doing only once.
+
+    Returns those features, the others, each row's combination and a row for each combination.
+    """
+    first, *fine = np.argsort([np.count_nonzero(np.bincount(cell)) for cell in cells])
+    coarse, (combination, distinct) = [first], pd.factorize(cells[first])
+    while fine:
+        finer = pd.factorize(combination << 32 | cells[fine[0]])
+        if len(finer[1]) * _MIN_REPEATS > len(combination):
+            break
+        combination, distinct = finer
+        coarse.append(fine.pop(0))
+    examples = np.zeros(len(distinct), int)
+    examples[combination] = np.arange(len(combination))
+    return coarse, fine, combination, examples
+
+
+def _intersect(lookups, chosen):
+    entries = (masks.take(rows[chosen], axis=0) for masks, rows in lookups)
+    common = next(entries)
+    for entry in entries:
+        common &= entry
+    return common

@@ -5,6 +5,19 @@ level by level: O(n log^2 n) for n rows, however many of them fall into one wind
 """
 
 import numpy as np
+import pyarrow as pa
+
+
+def whole_groups(batches, key):
+    """Regroup record batches that are sorted by `key` into tables that never part a key's rows."""
+    held = []
+    for batch in batches:
+        if last_group := batch[key].index(batch[key][-1]).as_py():
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def earlier_in_window(user, time, amount, width):

@@ -1,9 +1,6 @@
-"""Saved trees as column functions, so that rows are scored in the tasks that already hold them.
-
-A forest's size follows from its number of trees and their depth, never from the data: 200 trees of
-depth 10 have at most 409,400 nodes. The size is checked all the same before anything is fetched.
-"""
+"""Saved trees as column functions, so that rows are scored in the tasks that already hold them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -11,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.functions.risk import blend
@@ -22,19 +19,9 @@ from riskweir.models.scaler import Scaler
 RANDOM_FOREST = "random_forest"
 ISOLATION_FOREST = "isolation_forest"
 
-MAX_FETCHED_NODES = 2_000_000
-
-
-def fetch_trees(trees: DataFrame) -> pa.Table:
-    """Rows of the tree table in the order of `tree_id`, after a check of their total size."""
-    n_nodes = trees.agg(F.sum(F.size("nodes.feature"))).first()[0] or 0
-    if n_nodes > MAX_FETCHED_NODES:
-        raise ValueError(f"{n_nodes} tree nodes are more than can be broadcast")
-    return trees.toArrow().sort_by("tree_id")
-
 
-class _Forest:
-    """The trees of one kind among fetched rows of the tree table, broadcast as lookup tables."""
+class _Forest(ABC):
+    """The trees of one kind among rows of the tree table, broadcast as lookup tables."""
 
     kind: str
     edge_value: float
@@ -64,8 +51,9 @@ class _Forest:
         mean_over_trees.__name__ = self.kind
         self._mean_over_trees = F.arrow_udf(mean_over_trees, "double")
 
+    @abstractmethod
     def _leaf_values(self) -> np.ndarray:
-        raise NotImplementedError
+        """What each node is worth if it is a leaf."""
 
     def release(self) -> None:
         """Free the executors' copies, when a long-running job moves on to another model."""
@@ -127,8 +115,9 @@ class RiskModel:
         scaler: Scaler = Scaler(),
         version: int | None = None,
     ) -> Self:
-        """The model of one run's fetched trees, which expect features scaled by `scaler`."""
-        return cls(RandomForest(spark, trees, scaler), IsolationForest(spark, trees, scaler), version)
+        """The model of one run's trees, which expect features scaled by `scaler`."""
+        forests = RandomForest(spark, trees, scaler), IsolationForest(spark, trees, scaler)
+        return cls(*forests, version)
 
     def risk_score(self, vector: Column) -> Column:
         """The four-decimal blend; null unless all features are finite."""

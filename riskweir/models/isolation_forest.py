@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskweir.functions.features import feature_vector
 from riskweir.kernels.isolation_tree import grow
 from riskweir.models.forests import ISOLATION_FOREST
 from riskweir.models.scaler import Scaler
 from riskweir.models.settings import TrainingSettings
 from riskweir.operators.ranks import random_key
 from riskweir.operators.reports import QUANTILE_ACCURACY
-from riskweir.schemas import DOUBLE, INT, struct
+from riskweir.schemas import DOUBLE, INT, TREE_NODE, struct
 
 NODE_ROW = struct(
     tree_no=INT,
@@ -52,9 +51,7 @@ def draw_samples(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     return pool.join(F.broadcast(draws), "slot").drop("slot")
 
 
-def grow_nodes(
-    rows: DataFrame, settings: TrainingSettings, scaler: Scaler | None = None
-) -> DataFrame:
+def grow_nodes(rows: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()) -> DataFrame:
     """One row per node of a forest fitted to rows with a unique `row_id` and finite features."""
     seed, layout = settings.seed, to_arrow_schema(NODE_ROW)
 
@@ -64,30 +61,29 @@ def grow_nodes(
         nodes = grow(points, np.random.default_rng([seed, tree_no + 1]))
         return pa.Table.from_pylist([node | {"tree_no": tree_no} for node in nodes], layout)
 
-    point = scaler.scaled_vector() if scaler else feature_vector()
-    samples = draw_samples(rows.select("row_id", point.alias("point")), settings)
+    samples = draw_samples(rows.select("row_id", scaler.scaled_vector().alias("point")), settings)
     n_tasks = min(settings.iso_n_estimators, rows.sparkSession.sparkContext.defaultParallelism)
     by_tree = samples.select("tree_no", "point").repartition(n_tasks, "tree_no").groupBy("tree_no")
     return by_tree.applyInArrow(grow_tree, NODE_ROW)
 
 
-def tree_rows(nodes: DataFrame) -> DataFrame:
-    """Node rows packed into `tree_id`, `forest` and `nodes`, as the tree table keeps them."""
-    node = F.struct(
-        *(F.col(name) for name in ("feature", "threshold", "left_child", "right_child", "n_samples")),
-        F.lit(None).cast("double").alias("fraud_share"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("node_no", node.alias("node"))))
+def tree_rows(nodes: DataFrame) -> pa.Table:
+    """Grown nodes packed into `tree_id`, `forest` and `nodes`; the settings bound their number."""
+    in_order = F.sort_array(F.collect_list(F.struct("node_no", "node")))
     return (
         nodes.fillna(-1, ["feature", "left_child", "right_child"])
+        .withColumn("fraud_share", F.lit(None).cast("double"))
+        .withColumn("node", F.struct(*TREE_NODE.names))
         .groupBy(F.col("tree_no").cast("long").alias("tree_id"))
         .agg(F.lit(ISOLATION_FOREST).alias("forest"), in_order["node"].alias("nodes"))
+        .toArrow()
+        .sort_by("tree_id")
     )
 
 
 def fit_isolation_forest(
-    rows: DataFrame, settings: TrainingSettings, scaler: Scaler | None = None
-) -> DataFrame:
+    rows: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()
+) -> pa.Table:
     """Tree rows of a forest fitted to rows with a unique `row_id` and finite features."""
     return tree_rows(grow_nodes(rows, settings, scaler))
 

@@ -1,89 +1,175 @@
-"""Fit the class-balanced random forest with Spark ML and hand it over as rows of the tree table."""
+"""Fit the class-balanced random forest on all rows, with one Spark job per level of its trees.
+
+Rows that fall into the same quantile bin in every feature are alike to the trees, so they are
+counted into cells first, and from there on the cost no longer grows with the rows. Each level maps
+blocks of cells to class histograms and reduces them by tree to the best splits, as in PLANET (Panda
+et al., VLDB 2009). Spark ML's classifier can't bootstrap counted rows and keeps about 2 KB of
+state for each row, which makes it far slower at 200 trees.
+"""
 
 import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweir.kernels.forest_levels import N_BINS, NO_SPLIT, PartialForest, bin_offset
 from riskweir.models.forests import RANDOM_FOREST
 from riskweir.models.scaler import Scaler
 from riskweir.models.settings import TrainingSettings
+from riskweir.operators.frames import collect_at_most, persisted
 from riskweir.operators.training_sets import LABELS
-from riskweir.sources.scratch import scratch_folder
-
-# Spark ML holds a bootstrap count and a node id per tree for each row, about 2 KB in all.
-_MAX_ROWS_PER_TASK = 100_000
-_MIN_ROWS_PER_TASK = 2_000
+from riskweir.schemas import FEATURES
 
+CELLS_PER_BLOCK = 100_000
 
-def class_sizes(examples: DataFrame) -> list[int]:
-    """How many normal and how many fraud examples there are. Fails if a class is missing."""
-    label = F.col("is_fraud").cast("int")
-    sizes = list(examples.agg(*(F.count_if(label == value) for value in LABELS)).first())
-    if not all(sizes):
-        raise ValueError(f"training needs both classes, got {sizes[0]} normal and {sizes[1]} fraud")
-    return sizes
+_EDGE_ACCURACY = 1000
+_SPLIT = "tree long, node long, feature long, last_left_bin long, counts array<double>"
 
 
-def fit_classifier(
+def fit_random_forest(
     examples: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()
-) -> RandomForestClassificationModel:
-    """Fit on all examples, each weighted so that both classes weigh the same in total."""
-    sizes = class_sizes(examples)
-    n_rows = sum(sizes)
-    weights = F.lit([n_rows / (len(sizes) * size) for size in sizes])
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    )
-    # Bootstrap counts are dealt by position, so a recomputed partition must have the same order.
-    ordered = examples.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
-    label = F.col("is_fraud").cast("int")
-    prepared = ordered.select(
-        array_to_vector(scaler.scaled_vector()).alias("features"),
-        label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}),
-        F.get(weights, label).alias("weight"),
-    )
-    classifier = RandomForestClassifier(
-        numTrees=settings.rf_n_estimators,
-        maxDepth=settings.rf_max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
-        cacheNodeIds=True,
+) -> pa.Table:
+    """Tree rows of a forest fitted to examples with `is_fraud` and eight finite features.
+
+    Both classes weigh the same in total. The trees expect features scaled by `scaler`.
+    """
+    rows = examples.select(F.col("is_fraud").cast("long"), *scaler.scaled_features())
+    class_sizes, edges = _class_sizes_and_bin_edges(rows)
+    weights = [sum(class_sizes) / (len(LABELS) * size) for size in class_sizes]
+    forest = PartialForest(settings.rf_n_estimators, len(FEATURES), weights, settings.seed)
+    class_counts = np.zeros((settings.rf_n_estimators, 2 ** (settings.rf_max_depth + 1), 2))
+
+    with (
+        persisted(_counted_cells(rows, edges)) as cells,
+        persisted(_blocks(cells, settings.rf_n_estimators)) as blocks,
+    ):
+        while forest.depth < settings.rf_max_depth and forest.is_open.any():
+            tree, node, feature, last_left_bin, counts = _next_splits(blocks, forest)
+            forest.add_level(tree, node, feature, last_left_bin, counts)
+            class_counts[tree, node] = counts.sum(axis=1)
+            for side in (0, 1):
+                class_counts[tree, 2 * node + side] = counts[:, side]
+    return _tree_rows(forest, class_counts, edges)
+
+
+def _class_sizes_and_bin_edges(rows: DataFrame) -> tuple[list[int], list[np.ndarray]]:
+    """Half of a feature's edges are quantiles of each class, so the rare class has its say."""
+    shares = [step / (N_BINS // 2) for step in range(1, N_BINS // 2)]
+    quantiles = F.array(*(F.percentile_approx(name, shares, _EDGE_ACCURACY) for name in FEATURES))
+    per_class = rows.groupBy("is_fraud").agg(
+        F.count("*").alias("size"),
+        quantiles.alias("quantiles"),
+        F.array(*map(F.min, FEATURES)).alias("lowest"),
     )
-    return classifier.fit(prepared)
-
-
-def tree_rows(spark: SparkSession, classifier: RandomForestClassificationModel) -> DataFrame:
-    """The fitted trees as `tree_id`, `forest` and `nodes`, read from Spark ML's saved form."""
-    folder = scratch_folder(spark, "random-forest").uri
-    classifier.write().save(folder)
-
-    def as_node(saved: Column) -> Column:
-        splits, weights = saved.leftChild >= 0, saved.impurityStats
-        return F.struct(
-            saved.split.featureIndex.alias("feature"),
-            F.get(saved.split.leftCategoriesOrThreshold, 0).alias("threshold"),
-            saved.leftChild.alias("left_child"),
-            saved.rightChild.alias("right_child"),
-            F.least(F.greatest(saved.rawCount, F.lit(1)), F.lit(2**31 - 1)).cast("int").alias("n_samples"),
-            F.when(~splits, F.coalesce(F.try_divide(weights[1], weights[0] + weights[1]), F.lit(0.5))).alias("fraud_share"),
-        )
+    classes = sorted(collect_at_most(per_class, len(LABELS), "classes"))
+    if tuple(row.is_fraud for row in classes) != LABELS:
+        raise ValueError("training needs both normal and fraud examples")
+    normal, fraud = classes
+    edges = np.c_[np.minimum(normal.lowest, fraud.lowest), normal.quantiles, fraud.quantiles]
+    return [normal.size, fraud.size], [np.unique(values) for values in edges]
+
+
+def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """Each `cell` that occurs and the `count` of its rows. A bin ends with its edge."""
+    bins = [f"{name}_bin" for name in FEATURES]
+    starts = [[-math.inf, *np.nextafter(values, math.inf), math.inf] for values in edges]
+    binned = Bucketizer(splitsArray=starts, inputCols=FEATURES, outputCols=bins).transform(rows)
+    fields = (f"shiftleft(bigint({name}), {bin_offset(at)})" for at, name in enumerate(bins))
+    return binned.groupBy(F.expr(" | ".join(["is_fraud", *fields])).alias("cell")).count()
+
 
-    # Saved nodes are numbered from the root, and their number is their first field.
-    nodes = F.transform(F.sort_array(F.collect_list("nodeData")), as_node)
+def _blocks(cells: DataFrame, n_trees: int) -> DataFrame:
+    """One row per task: a block of distinct cells, and the trees to count it for.
+
+    While there are fewer blocks than cores, the trees of a block are shared out as well. Then
+    blocks are added until the tasks fill whole waves.
+    """
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(cells.count() / CELLS_PER_BLOCK)
+    n_shares = min(max(cores // n_blocks, 1), n_trees)
+    n_blocks = math.ceil(n_blocks / cores) * cores // n_shares
     return (
-        spark.read.parquet(f"{folder}/data")
-        .groupBy(F.col("treeID").cast("long").alias("tree_id"))
-        .agg(F.lit(RANDOM_FOREST).alias("forest"), nodes.alias("nodes"))
+        cells.groupBy(F.pmod(F.xxhash64("cell"), F.lit(n_blocks)).cast("int").alias("block"))
+        .agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .repartitionById(n_blocks * n_shares, F.col("block") * n_shares + F.col("share"))
+        .select(
+            "block",
+            F.sequence("share", F.lit(n_trees - 1), F.lit(n_shares)).alias("trees"),
+            "cells.cell",
+            "cells.count",
+        )
     )
 
 
-def fit_random_forest(
-    examples: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()
-) -> DataFrame:
-    """Tree rows of a forest fitted to examples with a `row_id`, `is_fraud` and the features."""
-    return tree_rows(examples.sparkSession, fit_classifier(examples, settings, scaler))
+def _next_splits(blocks: DataFrame, forest: PartialForest) -> list[np.ndarray]:
+    """The best split of every open node; the settings bound how many of those there can be."""
+
+    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, trees, cells, counts in zip(*batch.columns):
+                examples = cells.values.to_numpy(), counts.values.to_numpy()
+                for tree, histogram in forest.histograms(trees.as_py(), block.as_py(), *examples):
+                    yield pa.record_batch({"tree": [tree], "histogram": [histogram.tobytes()]})
+
+    def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.float64(0)
+        for batch in batches:
+            tree = batch["tree"][0].as_py()
+            for histogram in batch["histogram"]:
+                total = total + np.frombuffer(histogram.as_buffer(), np.float32)
+        node, feature, last_left_bin, counts = forest.best_splits(tree, total)
+        yield pa.record_batch(
+            {
+                "tree": np.full(len(node), tree),
+                "node": node,
+                "feature": feature,
+                "last_left_bin": last_left_bin,
+                "counts": counts.reshape(len(node), -1).tolist(),
+            }
+        )
+
+    n_tasks = min(len(forest.feature), blocks.sparkSession.sparkContext.defaultParallelism)
+    histograms = blocks.mapInArrow(count_classes, "tree long, histogram binary")
+    by_tree = histograms.repartition(n_tasks, "tree").groupBy("tree")
+    *columns, counts = by_tree.applyInArrow(choose_splits, _SPLIT).toArrow().columns
+    by_side_and_class = counts.combine_chunks().flatten().to_numpy().reshape(-1, 2, 2)
+    return [*(column.to_numpy() for column in columns), by_side_and_class]
+
+
+def _tree_rows(
+    forest: PartialForest, class_counts: np.ndarray, edges: Sequence[np.ndarray]
+) -> pa.Table:
+    """The grown trees as `tree_id`, `forest` and `nodes`, as the tree table keeps them."""
+    splits = forest.feature != NO_SPLIT
+    exists = np.repeat(splits[:, : splits.shape[1] // 2], 2, axis=1)
+    exists[:, 1] = True
+    tree, node = np.nonzero(exists)
+    feature, is_leaf, counts = forest.feature[exists], ~splits[exists], class_counts[tree, node]
+    # In breadth-first order, the k-th node that splits has its children at 2k - 1 and 2k.
+    right_child = 2 * splits.cumsum(axis=1, dtype=np.int32)[exists]
+    edge_table = np.array([np.resize(values, N_BINS) for values in edges])
+    normal, fraud = (counts * forest.class_weights).T
+    share = np.divide(fraud, normal + fraud, out=np.full(len(node), 0.5), where=counts.any(axis=1))
+    nodes = pa.record_batch(
+        {
+            "feature": feature.astype(np.int32),
+            "threshold": pa.array(edge_table[feature, forest.last_left_bin[exists]], mask=is_leaf),
+            "left_child": np.where(is_leaf, -1, right_child - 1),
+            "right_child": np.where(is_leaf, -1, right_child),
+            "n_samples": counts.sum(axis=1).clip(1, np.iinfo(np.int32).max).astype(np.int32),
+            "fraud_share": pa.array(share, mask=~is_leaf),
+        }
+    )
+    starts = np.append(0, exists.sum(axis=1).cumsum())
+    return pa.table(
+        {
+            "tree_id": np.arange(len(exists)),
+            "forest": [RANDOM_FOREST] * len(exists),
+            "nodes": pa.ListArray.from_arrays(starts, nodes.to_struct_array()),
+        }
+    )

@@ -5,16 +5,21 @@
 comes last, so a run that stops half way is never served. One writer at a time is assumed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
+from itertools import batched
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweir import schemas
 from riskweir.functions.numbers import double_from_text, int_from_text
-from riskweir.models.forests import ISOLATION_FOREST, RANDOM_FOREST, RiskModel, fetch_trees
+from riskweir.models.forests import ISOLATION_FOREST, RANDOM_FOREST, RiskModel
 from riskweir.models.scaler import Scaler
+from riskweir.models.settings import MAX_MODEL_NODES
 from riskweir.operators.frames import collect_at_most, local_frame
 from riskweir.sources import files
 from riskweir.sources.inputs import INPUT_SCHEMAS, input_path, read_input
@@ -22,6 +27,7 @@ from riskweir.sources.scratch import scratch_folder
 
 MODEL_NAME = "fraud-detector"
 MAX_VERSIONS = 100_000
+MODELS_PER_READ = 16
 
 _TABLES = ("model_runs", "model_scalers", "model_trees", "model_versions")
 
@@ -65,7 +71,7 @@ class ModelRegistry:
         """A writable copy of this registry in the cluster's shared folder."""
         copy = type(self)(self.spark, scratch_folder(self.spark, "registry").uri, self.name)
         for table in _TABLES:
-            copy._append(table, self._read(table))
+            self._read(table).write.parquet(input_path(copy.folder, table))
         return copy
 
     def _read(self, table: str) -> DataFrame:
@@ -74,7 +80,7 @@ class ModelRegistry:
         return local_frame(self.spark, [], INPUT_SCHEMAS[table])
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        one_file = rows.to(INPUT_SCHEMAS[table]).repartition(1)
+        one_file = rows.to(INPUT_SCHEMAS[table]).coalesce(1)
         one_file.write.mode("append").parquet(input_path(self.folder, table))
 
     def versions(self) -> DataFrame:
@@ -88,34 +94,47 @@ class ModelRegistry:
     def history(self) -> list[Version]:
         """This model's versions, highest first."""
         rows = self.own_versions().select("version", "run_id", F.unix_micros("created_at"))
-        return sorted(map(Version._make, collect_at_most(rows, MAX_VERSIONS, "versions")), reverse=True)
+        versions = map(Version._make, collect_at_most(rows, MAX_VERSIONS, "versions"))
+        return sorted(versions, reverse=True)
 
     def newest(self) -> Version | None:
         """The highest version, which is the one that is served."""
         return next(iter(self.history()), None)
 
-    def load_scaler(self, run_id: str) -> Scaler:
-        """The scaler that the run's trees expect."""
-        saved = self._read("model_scalers").where(F.col("run_id") == run_id).first()
-        if saved is None:
-            raise LookupError(f"run {run_id} has no scaler")
-        if tuple(saved.features) != schemas.FEATURES:
-            raise ValueError(f"run {run_id} was trained on other features: {saved.features}")
-        return Scaler(tuple(saved.means), tuple(saved.scales))
-
-    def trees(self, run_id: str) -> DataFrame:
-        """The run's rows of the tree table."""
-        return self._read("model_trees").where(F.col("run_id") == run_id)
-
-    def load(self, version: Version) -> RiskModel:
-        """The version's forests, ready to score with."""
-        trees, scaler = fetch_trees(self.trees(version.run_id)), self.load_scaler(version.run_id)
-        return RiskModel.from_trees(self.spark, trees, scaler, version.number)
+    def load_scalers(self, run_ids: Set[str]) -> dict[str, Scaler]:
+        """The scaler that each run's trees expect."""
+        saved = self._read("model_scalers").where(F.col("run_id").isin(*run_ids))
+        scalers = {}
+        for row in collect_at_most(saved, len(run_ids), "scalers"):
+            if tuple(row.features) != schemas.FEATURES:
+                raise ValueError(f"run {row.run_id} was trained on other features: {row.features}")
+            scalers[row.run_id] = Scaler(tuple(row.means), tuple(row.scales))
+        if missing := run_ids - scalers.keys():
+            raise LookupError(f"no scaler was saved by {sorted(missing)}")
+        return scalers
+
+    def load(self, versions: Sequence[Version]) -> list[RiskModel]:
+        """The forests of each version, ready to score with. Their size is checked first."""
+        models = []
+        for some in batched(versions, MODELS_PER_READ):
+            run_ids = {version.run_id for version in some}
+            scalers, trees = self.load_scalers(run_ids), self._fetch_trees(run_ids)
+            for number, run_id, _ in some:
+                own = trees.filter(pc.field("run_id") == run_id).sort_by("tree_id")
+                models.append(RiskModel.from_trees(self.spark, own, scalers[run_id], number))
+        return models
 
     def load_newest(self) -> RiskModel | None:
         """The model that is served, or None if no version is registered."""
-        version = self.newest()
-        return self.load(version) if version else None
+        return next(iter(self.load(self.history()[:1])), None)
+
+    def _fetch_trees(self, run_ids: Set[str]) -> pa.Table:
+        trees = self._read("model_trees").where(F.col("run_id").isin(*run_ids))
+        limit = MAX_MODEL_NODES * len(run_ids)
+        sizes = collect_at_most(trees.select(F.size("nodes.feature")), limit, "trees")
+        if sum(size for (size,) in sizes) > limit:
+            raise ValueError(f"the trees of {sorted(run_ids)} are too large to be broadcast")
+        return trees.toArrow()
 
     def saved_pieces(self) -> DataFrame:
         """Per run that saved anything: its trees and nodes, and whether it is `loadable`."""
@@ -123,9 +142,8 @@ class ModelRegistry:
             "run_id", F.col("forest").alias("piece"), F.size("nodes.feature").alias("n_nodes")
         )
         scalers = self._read("model_scalers").select("run_id", F.lit("scaler"), F.lit(0))
-        rf_trees, iso_trees, n_scalers = (
-            F.count_if(F.col("piece") == piece) for piece in (RANDOM_FOREST, ISOLATION_FOREST, "scaler")
-        )
+        pieces = (RANDOM_FOREST, ISOLATION_FOREST, "scaler")
+        rf_trees, iso_trees, n_scalers = (F.count_if(F.col("piece") == piece) for piece in pieces)
         return (
             trees.union(scalers)
             .groupBy("run_id")
@@ -151,9 +169,9 @@ class ModelRegistry:
     def run_summaries(self) -> DataFrame:
         """One row per logged run: the version it became, and its latest params and metrics."""
 
-        def latest(kind: str, key: str):
-            entry = F.when(F.expr(f"kind = '{kind}' AND key = '{key}'"), F.struct("logged_at", "value"))
-            return F.max(entry)["value"].alias(key)
+        def latest(kind: str, key: str) -> Column:
+            is_entry = (F.col("kind") == kind) & (F.col("key") == key)
+            return F.max(F.when(is_entry, F.struct("logged_at", "value")))["value"].alias(key)
 
         logged = self._read("model_runs").groupBy("run_id")
         logged = logged.agg(*(latest(kind, key) for kind, key, _ in _LOGGED))
@@ -173,11 +191,14 @@ class ModelRegistry:
         row = (run_id, schemas.FEATURES, scaler.means, scaler.scales)
         self._append("model_scalers", local_frame(self.spark, [row], schemas.MODEL_SCALER))
 
-    def save_forest(self, run_id: str, trees: DataFrame) -> None:
-        """Save one forest, given as tree rows whose `tree_id` counts from 0."""
+    def save_forests(self, run_id: str, *forests: pa.Table) -> None:
+        """Save fitted forests under the run, their trees numbered on from the registry's last."""
         first_free = self._read("model_trees").agg(F.max("tree_id") + 1).first()[0] or 0
-        renumbered = {"tree_id": F.col("tree_id") + first_free, "run_id": F.lit(run_id)}
-        self._append("model_trees", trees.withColumns(renumbered))
+        layout = to_arrow_schema(schemas.MODEL_TREE[2:])
+        trees = pa.concat_tables(forest.select(layout.names).cast(layout) for forest in forests)
+        trees = trees.append_column("tree_id", [range(first_free, first_free + len(trees))])
+        rows = self.spark.createDataFrame(trees).withColumn("run_id", F.lit(run_id))
+        self._append("model_trees", rows)
 
     def register(self, run_id: str) -> int:
         """Give a run that has saved everything the next version number, and return it."""

@@ -1,4 +1,4 @@
-"""The standard scaler. Spark ML's own divides by the sample deviation; this one by the population's."""
+"""The standard scaler, with the population deviation where Spark ML's has the sample's."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -26,7 +26,11 @@ class Scaler:
         ).first()
         return cls(tuple(means), tuple(scales), n_rows) if n_rows else None
 
-    def scaled_vector(self) -> Column:
-        """The eight feature columns, standardised, as one array."""
+    def scaled_features(self) -> list[Column]:
+        """The eight feature columns, standardised, under their own names."""
         statistics = zip(FEATURES, self.means, self.scales)
-        return F.array(*((F.col(name) - mean) / scale for name, mean, scale in statistics))
+        return [((F.col(name) - mean) / scale).alias(name) for name, mean, scale in statistics]
+
+    def scaled_vector(self) -> Column:
+        """The standardised features as one array."""
+        return F.array(*self.scaled_features())

@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from riskweir.schemas import FEATURES
 
+# A model is broadcast whole, so no run may have more nodes than this in its two forests together.
+# The production settings give at most 511,600, however many rows they are fitted to.
+MAX_MODEL_NODES = 2_000_000
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -16,6 +20,14 @@ class TrainingSettings:
     iso_contamination: float = 0.05
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.rf_n_estimators, self.rf_max_depth, self.iso_n_estimators) < 1:
+            raise ValueError("each forest needs at least one tree and one level")
+        most_nodes = self.rf_n_estimators * (2 ** (self.rf_max_depth + 1) - 1)
+        most_nodes += self.iso_n_estimators * (2 * self.iso_sample_size - 1)
+        if most_nodes > MAX_MODEL_NODES:
+            raise ValueError(f"{most_nodes} tree nodes would be more than can be broadcast")
+
     def logged_params(self) -> dict[str, object]:
         """What the run log records about the settings."""
         return {
@@ -26,3 +38,6 @@ class TrainingSettings:
             "n_features": len(FEATURES),
             "features": ",".join(FEATURES),
         }
+
+
+PRODUCTION = TrainingSettings()

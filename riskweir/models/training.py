@@ -5,17 +5,17 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweir.functions.features import feature_vector
 from riskweir.functions.risk import predicted_label
-from riskweir.models.forests import RandomForest, fetch_trees
+from riskweir.models.forests import RandomForest
 from riskweir.models.isolation_forest import fit_isolation_forest
-from riskweir.models.random_forest import class_sizes, fit_random_forest
+from riskweir.models.random_forest import fit_random_forest
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.scaler import Scaler
-from riskweir.models.settings import TrainingSettings
+from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.operators import training_sets
 from riskweir.operators.evaluation import class_report, f1_by
 from riskweir.operators.frames import spread, union_all
@@ -36,17 +36,18 @@ def with_prediction(rows: DataFrame, forest: RandomForest | None) -> DataFrame:
     return predicted.withColumn("prediction", predicted_label(F.col("rf_fraud_probability")))
 
 
-def train(
-    rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings = TrainingSettings()
-) -> int:
-    """Fit, save, evaluate and register a model, and return its version number.
+def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings = PRODUCTION) -> int:
+    """Fit, evaluate, save and register a model, and return its version number.
 
-    The scaler and both forests see only the training part. The hold-out is scored with the forest
-    as it was saved, so the logged F1 is that of the model which will be served.
+    The scaler and both forests see only the training part. Unusable rows are set aside in the
+    registry's folder, and nothing is written at all if one of the classes is missing.
     """
-    run_id = new_run_id()
     examples = training_sets.usable_examples(rows)
-    n_normal, n_fraud = class_sizes(examples)
+    n_normal, n_fraud = training_sets.class_sizes(examples)
+    if not (n_normal and n_fraud):
+        raise ValueError(f"training needs both classes, got {n_normal} normal and {n_fraud} fraud")
+
+    run_id = new_run_id()
     registry.log(run_id, "param", settings.logged_params())
     unusable = training_sets.with_training_features(rows).where("NOT usable").select(rows.columns)
     unusable.write.parquet(f"{registry.folder}/unusable_rows/run_id={run_id}")
@@ -54,15 +55,10 @@ def train(
     examples = training_sets.with_split(examples, settings.seed)
     training, hold_out = (examples.where(F.col("split") == part) for part in ("train", "test"))
     scaler = Scaler.fit(training)
-    registry.save_scaler(run_id, scaler)
-    registry.save_forest(run_id, fit_random_forest(training, settings, scaler))
-    registry.save_forest(run_id, fit_isolation_forest(training, settings, scaler))
+    random_forest = fit_random_forest(training, settings, scaler)
+    isolation_forest = fit_isolation_forest(training, settings, scaler)
 
-    saved = RandomForest(registry.spark, fetch_trees(registry.trees(run_id)), scaler)
-    predicted = with_prediction(spread(hold_out), saved)
-    report = {row.label: row for row in class_report(predicted, F.col("prediction") == 1).collect()}
-    for line in report.values():
-        logger.info("hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *line)
+    report = _logged_report(hold_out, RandomForest(registry.spark, random_forest, scaler))
     metrics = {
         "f1_score": report["1"].f1_score,
         "train_size": scaler.n_rows,
@@ -70,14 +66,24 @@ def train(
         "fraud_ratio": n_fraud / (n_normal + n_fraud),
     }
     registry.log(run_id, "metric", metrics)
+    registry.save_scaler(run_id, scaler)
+    registry.save_forests(run_id, random_forest, isolation_forest)
 
     version = registry.register(run_id)
     logger.info("registered run %s as %s version %d", run_id, registry.name, version)
     return version
 
 
+def _logged_report(hold_out: DataFrame, forest: RandomForest) -> dict[str, Row]:
+    predicted = with_prediction(spread(hold_out), forest)
+    report = class_report(predicted, F.col("prediction") == 1).collect()
+    for line in report:
+        logger.info("hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *line)
+    return {line.label: line for line in report}
+
+
 def cross_validate(
-    examples: DataFrame, settings: TrainingSettings = TrainingSettings(), parallelism: int = 5
+    examples: DataFrame, settings: TrainingSettings = PRODUCTION, parallelism: int = 5
 ) -> DataFrame:
     """Give every example a `fold` and the prediction of a forest fitted to the other folds."""
     spark = examples.sparkSession
@@ -86,7 +92,7 @@ def cross_validate(
     @inheritable_thread_target(spark)
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        trees = fetch_trees(fit_random_forest(examples.where(~held_out), settings))
+        trees = fit_random_forest(examples.where(~held_out), settings)
         return with_prediction(examples.where(held_out), RandomForest(spark, trees))
 
     with ThreadPoolExecutor(parallelism) as pool:

@@ -1,13 +1,13 @@
 """Trailing totals as a live consumer sees them: over the rows that have arrived so far.
 
-The rows are cut, by user and arrival, into chunks of even size, so a busy user spans many chunks.
-What a row sees in its own chunk is worked out inside the task. Everything in earlier chunks has
-arrived earlier, so for that part only event time matters and the batch operator applies.
+An ordinary user's rows meet in one task, in arrival order. A busy user's rows are cut by arrival
+into chunks of even size. What a row sees in its own chunk is worked out in the same way. All of an
+earlier chunk has arrived earlier, so for the rest only event time matters, as it does in a batch.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,93 +15,92 @@ from pyspark.sql import functions as F
 
 from riskweir import schemas
 from riskweir.functions.event_time import DAY_MS, HOUR_MS
-from riskweir.kernels.range_sums import earlier_in_window
-from riskweir.operators.frames import persisted, union_all
-from riskweir.operators.trailing import TOTALS, with_trailing_totals
+from riskweir.kernels.range_sums import earlier_in_window, whole_groups
+from riskweir.operators.frames import persisted
+from riskweir.operators.skew import route_by_load
+from riskweir.operators.trailing import TOTALS, totals_by_hour_slices
 
 ROWS_PER_CHUNK = 100_000
 
-_HISTORY_LANE = -1
+_ORDER = ("user_id", "arrived_at", "message_id")
+_ADDED = schemas.struct(count_1h=schemas.LONG, count_24h=schemas.LONG, amount_24h=schemas.DOUBLE)
 
 
 @contextmanager
 def totals_in_arrival_order(
-    rows: DataFrame, n_rows: int, history: DataFrame | None = None
+    messages: DataFrame, history: DataFrame | None = None
 ) -> Iterator[DataFrame]:
-    """The rows with trailing totals over themselves, earlier arrivals and all of `history`.
+    """The messages with trailing totals over themselves, earlier arrivals and all of `history`.
 
-    Every row needs a `user_id`, a `timestamp` and an `amount`; `n_rows` says about how many there
-    are. The result must be used inside the block.
+    Every row needs a `user_id`, a `timestamp` and an `amount`. Use the result inside the block.
     """
-    n_chunks = max(1, math.ceil(n_rows / ROWS_PER_CHUNK))
-    with persisted(_within_chunks(rows, n_chunks)) as chunked:
-        lanes = []
-        if n_chunks > 1:
-            lanes.append(_across_chunks(chunked.where("at_chunk_edge"), n_chunks))
-        if history is not None:
-            lanes.append(_against_history(rows, history))
-        own = chunked.drop("chunk", "at_chunk_edge")
-        yield _plus_lane_totals(own, union_all(lanes)) if lanes else own
-
-
-def _within_chunks(rows: DataFrame, n_chunks: int) -> DataFrame:
-    def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        chunk = pa.Table.from_batches(batches)
-        time, amount = chunk["timestamp"].to_numpy(), chunk["amount"].to_numpy()
-        user = chunk["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        count_1h, _ = earlier_in_window(user, time, amount, HOUR_MS)
-        count_24h, amount_24h = earlier_in_window(user, time, amount, DAY_MS)
-        at_edge = (user == user[0]) | (user == user[-1])
-        for name, values in zip(added.names, (count_1h, count_24h, amount_24h, at_edge)):
-            chunk = chunk.append_column(name, pa.array(values))
-        yield from chunk.to_batches()
-
-    added = schemas.struct(
-        count_1h=schemas.LONG,
-        count_24h=schemas.LONG,
-        amount_24h=schemas.DOUBLE,
-        at_chunk_edge=schemas.BOOLEAN,
-    )
-    order = ("user_id", "arrived_at", "message_id")
-    chunks = rows.repartitionByRange(n_chunks, *order).sortWithinPartitions(*order)
-    chunks = chunks.withColumn("chunk", F.spark_partition_id())
-    return chunks.mapInArrow(add_totals, schemas.struct(chunks.schema, added))
+    # History rows have no arrival time, which sorts them first.
+    pool = messages if history is None else messages.unionByName(history, allowMissingColumns=True)
+    with ExitStack() as cached:
 
+        def by_user(rows: DataFrame) -> DataFrame:
+            return _within_partitions(rows.repartition("user_id"))
 
-def _across_chunks(rows: DataFrame, n_chunks: int) -> DataFrame:
-    """Lanes in which every chunk sees every earlier one exactly once.
+        def by_chunk(rows: DataFrame) -> DataFrame:
+            chunks = rows.repartitionByRange(math.ceil(rows.count() / ROWS_PER_CHUNK), *_ORDER)
+            chunks = _within_partitions(chunks).withColumn("chunk", F.spark_partition_id())
+            return _plus_earlier_chunks(cached.enter_context(persisted(chunks)))
+
+        totals = route_by_load(pool, "user_id", ROWS_PER_CHUNK, light=by_user, heavy=by_chunk)
+        yield totals.where(F.col("message_id").isNotNull())
 
-    The chunks are the leaves of a binary tree, and each inner node is a lane: rows below its left
-    child count there, and rows below its right child look on.
-    """
-    height = (n_chunks - 1).bit_length()
-    leaf = F.col("chunk") + 2**height
-    path = F.array(*(F.shiftright(leaf, level) for level in range(height)))
-    looks_on = F.col("node") % 2 == 1
-    return rows.withColumn("node", F.explode(path)).select(
-        "user_id",
-        "timestamp",
-        F.shiftright("node", 1).alias("lane"),
-        F.when(~looks_on, F.col("amount")).alias("amount"),
-        F.when(looks_on, F.col("message_id")).alias("message_id"),
-    )
 
+def _within_partitions(rows: DataFrame) -> DataFrame:
+    names = _ADDED.names
+
+    def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "user_id"):
+            user = table["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+            time, amount = table["timestamp"].to_numpy(), table["amount"].to_numpy()
+            count_1h, _ = earlier_in_window(user, time, amount, HOUR_MS)
+            count_24h, amount_24h = earlier_in_window(user, time, amount, DAY_MS)
+            for name, values in zip(names, (count_1h, count_24h, amount_24h)):
+                table = table.append_column(name, pa.array(values))
+            yield from table.to_batches()
 
-def _against_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """One lane in which the history counts and every row looks on."""
-    onlookers = rows.select("user_id", "timestamp", "message_id")
-    both = history.select(*schemas.USER_HISTORY.names).unionByName(onlookers, True)
-    return both.withColumn("lane", F.lit(_HISTORY_LANE))
+    in_order = rows.sortWithinPartitions(*_ORDER)
+    return in_order.mapInArrow(add_totals, schemas.struct(rows.schema, _ADDED))
 
 
-def _plus_lane_totals(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+def _plus_earlier_chunks(chunks: DataFrame) -> DataFrame:
     seen = (
-        with_trailing_totals(lanes, ("user_id", "lane"))
+        totals_by_hour_slices(_lanes(chunks), ("user_id", "lane"))
         .where(F.col("message_id").isNotNull() & (F.col("count_24h") > 0))
         .groupBy("message_id")
         .agg(F.struct(*(F.sum(name).alias(name) for name in TOTALS)).alias("seen"))
     )
     totals = {name: F.col(name) + F.coalesce(f"seen.{name}", F.lit(0)) for name in TOTALS}
-    return rows.join(seen, "message_id", "left").withColumns(totals).drop("seen")
+    messages = chunks.where(F.col("message_id").isNotNull())
+    return messages.join(seen, "message_id", "left").withColumns(totals).drop("seen", "chunk")
+
+
+def _lanes(chunks: DataFrame) -> DataFrame:
+    """Copies of the rows, in lanes in which every chunk sees each earlier one exactly once.
+
+    A user's chunks are the leaves of a binary tree, and each inner node is a lane: rows below its
+    left child count there, and rows below its right child look on.
+    """
+    trees = chunks.groupBy("user_id").agg(
+        F.min("chunk").alias("first_chunk"),
+        F.expr("length(bin(max(chunk) - min(chunk)))").alias("height"),
+    )
+    leaf = "shiftleft(1, height) + chunk - first_chunk"
+    looks_on = F.col("node") % 2 == 1
+    return (
+        chunks.join(trees, "user_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
+        .withColumn("node", F.expr(f"shiftright({leaf}, level)"))
+        .select(
+            "user_id",
+            "timestamp",
+            F.shiftright("node", 1).alias("lane"),
+            F.when(~looks_on, F.col("amount")).alias("amount"),
+            F.when(looks_on, F.col("message_id")).alias("message_id"),
+        )
+        .dropna(how="all", subset=["amount", "message_id"])
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import types as T
 from riskweir import schemas
 from riskweir.functions.event_time import utc_date
 from riskweir.operators.decoding import (
+    has_wrong_type,
     payload_text,
-    typed_field,
     with_json_fields,
-    with_payload_fields,
+    with_parsed_payload,
 )
 
 _OUTCOMES = ("ok", "missing", "null", "wrong_type", "unreadable")
@@ -23,23 +23,21 @@ def _with_field_names(messages: DataFrame) -> DataFrame:
 
 
 def _outcome(field: T.StructField) -> Column:
-    sent = F.col(f"fields.{field.name}")
-    is_null = sent.isNull() if field.dataType == schemas.STRING else F.is_variant_null(sent)
     # Only a payload that lacks a value is parsed again, to tell a missing field from a null one.
     is_named = F.array_contains(F.json_object_keys(payload_text()), field.name)
     return (
-        F.when(typed_field(field).isNotNull(), "ok")
-        .when(F.col("fields").isNull(), "unreadable")
-        .when(~is_named, "missing")
-        .when(is_null, "null")
-        .otherwise("wrong_type")
+        F.when(F.col(field.name).isNotNull(), "ok")
+        .when(~F.col("readable"), "unreadable")
+        .when(has_wrong_type(field), "wrong_type")
+        .when(is_named, "null")
+        .otherwise("missing")
     )
 
 
 def field_quality(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Per field of the schema, how many messages deliver it and why the others don't."""
     patterns = (
-        with_payload_fields(messages, schema)
+        with_parsed_payload(messages, schema)
         .groupBy(*(_outcome(field).alias(field.name) for field in schema))
         .count()
     )
@@ -52,7 +50,7 @@ def field_quality(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def unknown_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Each top-level field that the schema drops: in how many messages, from when and until when."""
+    """Each top-level field that the schema drops: in how many messages, and from when to when."""
     unknown = F.array_except("names", F.lit(schema.names))
     arrival_date = utc_date(F.unix_millis("arrived_at"))
     return (

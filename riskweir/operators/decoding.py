@@ -21,17 +21,19 @@ _READERS = {
 }
 
 
-def with_json_fields(rows: DataFrame, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
-    """Add `fields`, the parsed text. It is null unless the text is one well-formed JSON object.
+def with_json_fields(
+    rows: DataFrame, text: Column, shape: T.StructType | T.MapType, name: str = "fields"
+) -> DataFrame:
+    """Add the parsed text as `name`: null unless it is one well-formed JSON object of that shape.
 
     Spark's parser stops at the end of the first value and ignores the rest. Parsing the text as
     the first of exactly two array elements turns anything that trails it into an error.
     """
     envelope = schemas.struct(items=T.ArrayType(shape), fault=schemas.STRING)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    whole = "fields.fault IS NULL AND size(fields.items) = 2 AND get(fields.items, 1) IS NULL"
-    parsed = rows.withColumn("fields", F.from_json(wrapped, envelope, _STRICT_JSON))
-    return parsed.withColumn("fields", F.expr(f"if({whole}, get(fields.items, 0), NULL)"))
+    whole = f"{name}.fault IS NULL AND size({name}.items) = 2 AND get({name}.items, 1) IS NULL"
+    parsed = rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT_JSON))
+    return parsed.withColumn(name, F.expr(f"if({whole}, get({name}.items, 0), NULL)"))
 
 
 def payload_text() -> Column:
@@ -39,16 +41,28 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def with_payload_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add `fields`, in which the schema's non-text fields still have their JSON types."""
-    shape = {f.name: T.VariantType() if f.dataType in _READERS else f.dataType for f in schema}
-    return with_json_fields(messages, payload_text(), schemas.struct(**shape))
+def with_parsed_payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the schema's columns, `readable` and `as_sent`.
 
+    Nearly every payload parses straight into the declared types. Only the others are parsed again,
+    into `as_sent`, where a field keeps whatever JSON type it came with.
+    """
+    any_types = {f.name: T.VariantType() if f.dataType in _READERS else f.dataType for f in schema}
+    unparsed = F.when(F.col("well_typed").isNull(), payload_text())
+    parsed = with_json_fields(messages, payload_text(), schema, "well_typed")
+    parsed = with_json_fields(parsed, unparsed, schemas.struct(**any_types), "as_sent")
+
+    columns = {"readable": F.expr("well_typed IS NOT NULL OR as_sent IS NOT NULL")}
+    for field in schema:
+        sent = F.col(f"as_sent.{field.name}")
+        salvaged = _READERS[field.dataType](sent) if field.dataType in _READERS else sent
+        columns[field.name] = F.coalesce(f"well_typed.{field.name}", salvaged)
+    return parsed.withColumns(columns).drop("well_typed")
 
-def typed_field(field: T.StructField) -> Column:
-    """One of the payload's `fields` in its declared type; null if it has another."""
-    value = F.col(f"fields.{field.name}")
-    return _READERS[field.dataType](value) if field.dataType in _READERS else value
+
+def has_wrong_type(field: T.StructField) -> Column:
+    """True if a parsed payload gave the field a value that its declared type doesn't take."""
+    return F.col(field.name).isNull() & F.col(f"as_sent.{field.name}").cast("string").isNotNull()
 
 
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -57,29 +71,27 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     A missing or wrongly typed field is null and the others survive; an unreadable payload makes
     all of them null. Names are case-sensitive and a repeated field's last value wins.
     """
-    typed = with_payload_fields(messages, schema).withColumns(
-        {field.name: typed_field(field) for field in schema}
-    )
-    return pin(typed.drop("fields"), *schema.names)
+    return pin(with_parsed_payload(messages, schema).drop("readable", "as_sent"), *schema.names)
 
 
 def screen_fraud_messages(messages: DataFrame) -> DataFrame:
     """Decode fraud messages and add `reason`: why one can't be scored, or null if it can."""
-    sent_amount = F.col("fields.amount")
+    schema = schemas.FRAUD_EVENT
     reason = (
         F.when(is_finite("amount"), None)
         .when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
-        .when(F.col("fields").isNull(), "malformed")
-        .when(sent_amount.isNull() | F.is_variant_null(sent_amount), "amount_missing")
+        .when(~F.col("readable"), "malformed")
         .when(F.col("amount").isNotNull(), "amount_not_finite")
-        .otherwise("amount_type")
+        .when(has_wrong_type(schema["amount"]), "amount_type")
+        .otherwise("amount_missing")
     )
-    screened = (
-        with_payload_fields(messages, schemas.FRAUD_EVENT)
-        .withColumns({field.name: typed_field(field) for field in schemas.FRAUD_EVENT})
-        .withColumn("reason", reason)
-    )
-    return pin(screened.drop("fields"), *schemas.FRAUD_EVENT.names, "reason")
+    screened = with_parsed_payload(messages, schema).withColumn("reason", reason)
+    return pin(screened.drop("readable", "as_sent"), *schema.names, "reason")
+
+
+def without_accepted_payloads(screened: DataFrame) -> DataFrame:
+    """Only a quarantine needs the raw bytes, so the others are dropped before rows are cached."""
+    return screened.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

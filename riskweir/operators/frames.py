@@ -1,4 +1,4 @@
-"""General DataFrame helpers: checked collects and broadcasts, and control over evaluation."""
+"""General DataFrame helpers: checked collects, and control over evaluation."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Eight megabytes of 64-bit keys.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few literal rows as a DataFrame."""
@@ -33,17 +30,6 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_few(keys: DataFrame) -> tuple[DataFrame | None, bool]:
-    """One column of 64-bit keys marked for broadcast, or None if there are too many for that.
-
-    The second value says whether there is any key at all.
-    """
-    found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows > MAX_BROADCAST_KEYS:
-        return None, True
-    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)), found.num_rows > 0
-
-
 def pin(rows: DataFrame, *costly: str) -> DataFrame:
     """Have the named columns computed once per row, and move them to the end.
 

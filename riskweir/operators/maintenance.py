@@ -36,7 +36,8 @@ def replay(messages: DataFrame, model: RiskModel | None, scored: Table, quaranti
     """Insert the first message of each transaction that the scored table doesn't hold yet."""
     no_id = F.when(F.col("transaction_id").isNull(), "id_missing")
     screened = decoding.screen_fraud_messages(messages)
-    with persisted(screened.withColumn("reason", F.coalesce("reason", no_id))) as screened:
+    screened = screened.withColumn("reason", F.coalesce("reason", no_id))
+    with persisted(decoding.without_accepted_payloads(screened)) as screened:
         quarantine.insert_missing(decoding.rejected(screened), "message_id")
         first = F.min(F.struct("arrived_at", *schemas.DECODED_EVENT.names)).alias("first")
         candidates = decoding.accepted(screened).groupBy("transaction_id").agg(first)
@@ -51,7 +52,8 @@ def rescore(scored: Table, model: RiskModel | None) -> None:
     )
     same_scorer = F.col("model_version").eqNullSafe(F.col("old_version"))
     previous = F.coalesce(F.when(same_scorer, F.col("previous_score")), "old_score")
-    _replace_keeping_count(scored, score_events(before, model).withColumn("previous_score", previous))
+    rescored = score_events(before, model).withColumn("previous_score", previous)
+    _replace_keeping_count(scored, rescored)
 
 
 def merge_payments(messages: DataFrame, payments: Table, quarantine: Table) -> None:

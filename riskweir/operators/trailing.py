@@ -1,77 +1,66 @@
-"""Exact trailing one-hour and 24-hour totals per key, however the rows are skewed.
+"""Exact trailing one-hour and 24-hour totals per user, however the rows are skewed.
 
-A range window puts all rows of a key into one task and re-adds its frame for every row. That is
+A range window puts all rows of a user into one task and re-adds its frame for every row. That is
 the cheapest plan for nearly all users and hopeless for the few that hold much of the data. So one
-narrow pass finds the busy keys, and only those take a longer route whose cost is linear and whose
+narrow pass finds the busy users, and only those take a longer route whose cost is linear and whose
 groups are bounded by the clock instead of by the data.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweir.functions.event_time import DAY_MS, HOUR_MS, epoch_day, epoch_hour
-from riskweir.operators.frames import broadcast_if_few, union_all
+from riskweir.operators.skew import narrow_to, route_by_load
 
-# A key is busy if it has more rows than this on one day; no other key's frame exceeds twice that.
+# A user with more rows than this on one day is busy; no other user's frame exceeds twice that.
 BUSY_ROWS_PER_DAY = 1000
 
 TOTALS = ("count_1h", "count_24h", "amount_24h")
 
 
-def with_trailing_totals(rows: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Add `count_1h`, `count_24h` and `amount_24h` over the rows of the same key.
+def with_trailing_totals(rows: DataFrame) -> DataFrame:
+    """Add `count_1h`, `count_24h` and `amount_24h` over the rows of the same `user_id`.
 
     The windows end at the row's `timestamp` and include both ends, ties and the row itself. A row
-    without a key or a timestamp sees only itself. A row without an `amount` is an onlooker: it
-    gets totals but adds to none.
+    without a user or a timestamp sees only itself.
     """
-    placed = reduce(and_, (F.col(name).isNotNull() for name in (*key, "timestamp")))
-    alone, rows = with_own_totals(rows.where(~placed)), rows.where(placed)
-
-    key_hash = F.xxhash64(*key)
-    daily = rows.groupBy(key_hash.alias("busy_key"), epoch_day("timestamp")).count()
-    busy_keys, any_busy = broadcast_if_few(
-        daily.where(F.col("count") > BUSY_ROWS_PER_DAY).select("busy_key").distinct()
+    placed = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    totals = route_by_load(
+        rows.where(placed),
+        "user_id",
+        BUSY_ROWS_PER_DAY,
+        light=_by_range_frame,
+        heavy=totals_by_hour_slices,
+        per=[epoch_day("timestamp")],
     )
-    if not any_busy:
-        parts = [_by_range_frame(rows, key)]
-    elif busy_keys is None:
-        parts = [_by_hour_slices(rows, key)]
-    else:
-        is_busy = key_hash == F.col("busy_key")
-        parts = [
-            _by_range_frame(rows.join(busy_keys, is_busy, "left_anti"), key),
-            _by_hour_slices(rows.join(busy_keys, is_busy, "left_semi"), key),
-        ]
-    return union_all([*parts, alone])
+    return totals.unionByName(with_own_totals(rows.where(~placed)))
 
 
 def with_own_totals(rows: DataFrame) -> DataFrame:
     """Add the totals of a row that has no history."""
-    count = F.col("amount").isNotNull().cast("long")
-    return rows.withColumns(dict(zip(TOTALS, (count, count, F.coalesce("amount", F.lit(0.0))))))
+    itself = F.lit(1).cast("long")
+    return rows.withColumns(dict(zip(TOTALS, (itself, itself, F.col("amount")))))
 
 
 def _sum_over(value: Column | str, frame: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
-def _by_range_frame(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    in_time = Window.partitionBy(*key).orderBy("timestamp")
+def _by_range_frame(rows: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("user_id").orderBy("timestamp")
     hour, day = in_time.rangeBetween(-HOUR_MS, 0), in_time.rangeBetween(-DAY_MS, 0)
     totals = (F.count("amount").over(hour), F.count("amount").over(day), _sum_over("amount", day))
     return rows.withColumns(dict(zip(TOTALS, totals)))
 
 
-def _by_hour_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
     """A window is the end of its first clock hour, whole hours, and the start of its last one.
 
     Rows are added up per millisecond first, so a slice has at most 3.6 million rows of its own.
-    Nothing is ever subtracted, so a huge amount can't blur the windows that it isn't in.
+    Nothing is ever subtracted, so a huge amount can't blur the windows that it isn't in. A row
+    without an `amount` is an onlooker: it gets totals but adds to none.
     """
     sums = (F.count("amount").alias("n"), F.sum("amount").alias("total"))
     hour = epoch_hour("timestamp")
@@ -95,7 +84,7 @@ def _by_hour_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumn("age", F.explode(F.lit([0, 1, 24])))
         .withColumns({"hour_no": hour + F.col("age"), "ms": F.pmod("timestamp", F.lit(HOUR_MS))})
     )
-    in_slice = Window.partitionBy(*key, "hour_no")
+    in_slice = Window.partitionBy("hour_no", *key)
 
     def part(value: str, age: int) -> Column:
         frame = in_slice.orderBy(F.desc("ms") if age else F.asc("ms"))
@@ -113,14 +102,11 @@ def _by_hour_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumn("count_24h", F.col("count_24h") + F.col("n_between"))
         .withColumn("amount_24h", F.col("amount_24h") + F.col("total_between"))
     )
-    return rows.join(totals.select(*key, "timestamp", *TOTALS), [*key, "timestamp"])
+    return rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
 
 
 def history_near(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Leave out history that no window of `events` reaches, if that can be done without a shuffle."""
+    """Leave out history that no window of `events` reaches, where that needs no shuffle."""
     day = epoch_day("timestamp")
-    user_days = F.array(F.xxhash64("user_id", day), F.xxhash64("user_id", day - 1))
-    reached, _ = broadcast_if_few(events.select(F.explode(user_days).alias("user_day")).distinct())
-    if reached is None:
-        return history
-    return history.join(reached, F.xxhash64("user_id", day) == F.col("user_day"), "left_semi")
+    same_day, day_before = F.xxhash64("user_id", day), F.xxhash64("user_id", day - 1)
+    return narrow_to(history, same_day, events.select(F.explode(F.array(same_day, day_before))))

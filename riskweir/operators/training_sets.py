@@ -21,7 +21,8 @@ PARTS = 5
 def with_training_features(rows: DataFrame) -> DataFrame:
     """Add the derived features and `usable`: a 0/1 label and eight finite features."""
     labelled = F.col("is_fraud").isNotNull() & F.col("is_fraud").isin(*LABELS)
-    return rows.withColumns(derived_features()).withColumn("usable", labelled & has_finite_features())
+    featured = rows.withColumns(derived_features())
+    return featured.withColumn("usable", labelled & has_finite_features())
 
 
 def usable_examples(rows: DataFrame) -> DataFrame:
@@ -34,6 +35,12 @@ def labelled_events(features: DataFrame) -> DataFrame:
     return features.where(F.col("is_fraud").isNotNull() & has_finite_features())
 
 
+def class_sizes(examples: DataFrame) -> tuple[int, int]:
+    """How many normal and how many fraud examples there are."""
+    sizes = (F.count_if(F.col("is_fraud") == label) for label in LABELS)
+    return tuple(examples.agg(*sizes).first())
+
+
 def shuffled(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add `position`, which numbers the rows from 0 in a repeatable random order."""
     return with_position(rows, random_key("row_id", seed, "shuffle"))
@@ -44,10 +51,10 @@ def _stratified_part(
 ) -> Column:
     """The row's part, from 0, when a class of n rows is cut after the ranks `ends_of(n)`."""
     classes = [F.col("is_fraud") == label for label in LABELS]
-    parts = [
-        F.when(in_class, sum((F.lit(end is None or key > end).cast("int") for end in ends), F.lit(0)))
-        for in_class, ends in zip(classes, values_at_ranks(examples, key, ends_of, classes))
-    ]
+    parts = []
+    for in_class, ends in zip(classes, values_at_ranks(examples, key, ends_of, classes)):
+        passed = (F.lit(1) if end is None else (key > end).cast("int") for end in ends)
+        parts.append(F.when(in_class, sum(passed)))
     return F.coalesce(*parts)
 
 

@@ -13,8 +13,7 @@ from riskweir.models.registry import ModelRegistry
 from riskweir.operators import evaluation, replies
 from riskweir.operators.frames import local_frame, spread, union_all
 from riskweir.operators.scoring import score_events, with_component_scores
-from riskweir.plans.scoring import landed_scores, newest_model
-from riskweir.plans.training import usable_rows
+from riskweir.plans.common import landed_scores, newest_model, usable_rows
 from riskweir.sources.inputs import read_input
 
 # A task holds this many models at once; a longer history takes several passes.
@@ -31,7 +30,8 @@ def _scored_examples(spark: SparkSession, data_dir: str, model: RiskModel | None
 
 def rule_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the amount rule's flag agrees with the labels of landed events, in events and money."""
-    return evaluation.money_by_outcome(score_events(read_input(spark, data_dir, "fraud_events"), None))
+    events = read_input(spark, data_dir, "fraud_events")
+    return evaluation.money_by_outcome(score_events(events, model=None))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,10 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     one_per_run = {version.run_id: version for version in registry.history()}
     results = [local_frame(spark, [], _RUN_RESULT)]
     for versions in batched(one_per_run.values(), MODELS_PER_PASS):
-        flags = {v.run_id: is_anomaly(registry.load(v).risk_score(vector)) for v in versions}
+        flags = {
+            version.run_id: is_anomaly(model.risk_score(vector))
+            for version, model in zip(versions, registry.load(versions))
+        }
         results.append(evaluation.compare_flags(examples, "run_id", flags))
     place = F.rank().over(Window.partitionBy("name").orderBy(F.desc("f1_score")))
     ranked = registry.own_versions().join(union_all(results), "run_id")

@@ -7,24 +7,15 @@ from riskweir.functions.numbers import is_finite
 from riskweir.models.registry import ModelRegistry
 from riskweir.operators import requests
 from riskweir.operators.decoding import decode
-from riskweir.operators.event_features import (
-    bursts,
-    daily_drift,
-    event_features,
-    new_event_features,
-)
+from riskweir.operators.event_features import bursts, daily_drift, new_event_features
 from riskweir.operators.frames import persisted, spread
 from riskweir.operators.training_sets import with_training_features
+from riskweir.plans.common import landed_features
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.tables import Warehouse
 
 
-def landed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed event with a finite amount and its eight features, not yet stored."""
-    return event_features(read_input(spark, data_dir, "fraud_events"))
-
-
 def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features and the label of every training row, and whether it is usable."""
     rows = with_training_features(read_input(spark, data_dir, "training_rows"))
@@ -45,12 +36,14 @@ def request_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_velocity_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the number of its user's transactions in the trailing hour."""
-    return landed_features(spark, data_dir).select(*schemas.FRAUD_EVENT.names, "tx_per_user_last_1h")
+    features = landed_features(spark, data_dir)
+    return features.select(*schemas.FRAUD_EVENT.names, "tx_per_user_last_1h")
 
 
 def user_average_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its user's mean amount over the trailing 24 hours."""
-    return landed_features(spark, data_dir).select(*schemas.FRAUD_EVENT.names, "avg_amount_last_24h")
+    features = landed_features(spark, data_dir)
+    return features.select(*schemas.FRAUD_EVENT.names, "avg_amount_last_24h")
 
 
 def event_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +73,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far each feature's mean lies from what the newest model was trained on."""
     registry = ModelRegistry(spark, data_dir)
     version = registry.newest()
-    scaler = registry.load_scaler(version.run_id) if version else None
+    scaler = registry.load_scalers({version.run_id})[version.run_id] if version else None
     return daily_drift(landed_features(spark, data_dir), scaler)

@@ -20,7 +20,7 @@ _PAYLOADS = {"fraud_messages": schemas.FRAUD_EVENT, "payment_messages": schemas.
 
 
 def decode_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five typed fields of every stored fraud message; null where a payload doesn't give one."""
+    """The five typed fields of every stored fraud message; null where a payload gives none."""
     messages = read_input(spark, data_dir, "fraud_messages")
     return decoding.decode(messages, schemas.FRAUD_EVENT).select(schemas.DECODED_EVENT.names)
 
@@ -30,8 +30,8 @@ def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events = warehouse.table("accepted_events", schemas.DECODED_EVENT)
     quarantine = warehouse.table("quarantined_messages", schemas.QUARANTINED_MESSAGE)
-    messages = read_input(spark, data_dir, "fraud_messages")
-    with persisted(decoding.screen_fraud_messages(messages)) as screened:
+    screened = decoding.screen_fraud_messages(read_input(spark, data_dir, "fraud_messages"))
+    with persisted(decoding.without_accepted_payloads(screened)) as screened:
         events.append(decoding.accepted(screened), "stored_topic")
         quarantine.append(decoding.rejected(screened), "stored_topic")
     payload_bytes = F.length("payload").cast("long").alias("payload_bytes")

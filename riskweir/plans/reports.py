@@ -7,7 +7,7 @@ from riskweir.operators import replies, reports
 from riskweir.operators.decoding import decode
 from riskweir.operators.frames import union_all
 from riskweir.operators.scoring import register_sql_score
-from riskweir.plans.scoring import backfilled_table, landed_scores, newest_model
+from riskweir.plans.common import backfilled_table, landed_scores, newest_model
 from riskweir.sources.inputs import read_input
 from riskweir.sources.tables import Warehouse
 

@@ -8,36 +8,15 @@ from riskweir.functions.features import feature_vector, has_finite_features, pla
 from riskweir.functions.risk import is_anomaly, rule_score
 from riskweir.models.forests import RiskModel
 from riskweir.models.isolation_forest import outlier_cutoff
-from riskweir.models.registry import ModelRegistry
-from riskweir.models.settings import TrainingSettings
+from riskweir.models.settings import PRODUCTION
 from riskweir.models.training import with_prediction
-from riskweir.operators import maintenance, replies, requests, scoring
-from riskweir.operators.event_features import event_features
+from riskweir.operators import replies, requests, scoring
 from riskweir.operators.frames import spread
 from riskweir.operators.training_sets import with_training_features
+from riskweir.plans.common import backfilled_table, landed_features, newest_model
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import materialize
-from riskweir.sources.tables import Table, Warehouse
-
-
-def newest_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
-    """The model that the data folder's registry serves, if any."""
-    return ModelRegistry(spark, data_dir).load_newest()
-
-
-def landed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a backfill of the landed events would store."""
-    events = spread(read_input(spark, data_dir, "fraud_events"))
-    return scoring.score_events(events, newest_model(spark, data_dir))
-
-
-def backfilled_table(warehouse: Warehouse, data_dir: str, model: RiskModel | None) -> Table:
-    """The warehouse's scored table, holding the data folder's landed events."""
-    scored = warehouse.table("scored_events", schemas.SCORED_ROW)
-    quarantine = warehouse.table("quarantined_events", schemas.QUARANTINED_EVENT)
-    events = read_input(warehouse.spark, data_dir, "fraud_events")
-    maintenance.backfill(events, model, scored, quarantine, "landed")
-    return scored
+from riskweir.sources.tables import Warehouse
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +24,8 @@ def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_isolation_scores(rows: DataFrame, model: RiskModel | None) -> DataFrame:
-    scored = scoring.with_component_scores(rows.where(has_finite_features()), model, feature_vector())
+    scorable = rows.where(has_finite_features())
+    scored = scoring.with_component_scores(scorable, model, feature_vector())
     return materialize(scored.select("row_id", "isolation_anomaly_score"), "isolation-scores")
 
 
@@ -59,14 +39,15 @@ def score_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_events_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed event's score on its user's real history, beside that on placeholder inputs."""
     model = newest_model(spark, data_dir)
-    features = event_features(read_input(spark, data_dir, "fraud_events"))
-    rule = rule_score(F.col("amount"))
-    score = F.coalesce(scoring.model_score(model, feature_vector()), rule)
-    return features.select(
+    on_history, on_placeholders = (
+        F.coalesce(scoring.model_score(model, vector), rule_score(F.col("amount")))
+        for vector in (feature_vector(), placeholder_vector())
+    )
+    return landed_features(spark, data_dir).select(
         *schemas.FRAUD_EVENT.names,
-        score.alias("ai_risk_score"),
-        is_anomaly(score).alias("ml_is_anomaly"),
-        F.coalesce(scoring.model_score(model, placeholder_vector()), rule).alias("placeholder_score"),
+        on_history.alias("ai_risk_score"),
+        is_anomaly(on_history).alias("ml_is_anomaly"),
+        on_placeholders.alias("placeholder_score"),
     )
 
 
@@ -109,7 +90,7 @@ def isolation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation scores stretched from 0 for the most ordinary training row to 1 for the strangest."""
+    """Isolation scores stretched from 0 for the most ordinary row to 1 for the strangest."""
     rows, model = _training_features(spark, data_dir), newest_model(spark, data_dir)
     scores, raw = _stored_isolation_scores(rows, model), -F.col("isolation_anomaly_score")
     lowest, spread_of_scores = scores.agg(F.min(raw), F.max(raw) - F.min(raw)).first()
@@ -123,7 +104,7 @@ def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation score above which the strangest 5% of the training rows lie."""
     rows, model = _training_features(spark, data_dir), newest_model(spark, data_dir)
     scores, score = _stored_isolation_scores(rows, model), F.col("isolation_anomaly_score")
-    cutoff = F.lit(scores.agg(outlier_cutoff(score, TrainingSettings())).first()[0]).cast("double")
+    cutoff = F.lit(scores.agg(outlier_cutoff(score, PRODUCTION)).first()[0]).cast("double")
     return scores.agg(
         F.lit(model and model.version).cast("int").alias("version"),
         F.count(score).alias("n_rows"),
@@ -135,7 +116,9 @@ def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_score_or_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table score of every remote call: from its reply, or by the rule if the call failed."""
     scored = replies.table_scores(read_input(spark, data_dir, "score_replies"))
-    return scored.select("call_id", "transaction_id", "score_source", "ai_risk_score", "ml_is_anomaly")
+    return scored.select(
+        "call_id", "transaction_id", "score_source", "ai_risk_score", "ml_is_anomaly"
+    )
 
 
 def threshold_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

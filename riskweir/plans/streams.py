@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweir import schemas
 from riskweir.models.registry import ModelRegistry
-from riskweir.models.settings import TrainingSettings
+from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.models.training import train
 from riskweir.sources.inputs import input_path, read_input
-from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.tables import Table, Warehouse
 from riskweir.sources.topics import FolderTopic
 from riskweir.streaming import ingest, totals
@@ -17,8 +16,6 @@ from riskweir.streaming.replay import deliveries
 from riskweir.streaming.runner import StreamSettings
 from riskweir.streaming.scoring import ModelInForce, NewestModel, NewestModelWithHistory
 
-_ONCE_A_YEAR = 365 * 24 * 3600
-
 
 def _stored_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return FolderTopic(input_path(data_dir, topic)).read_stream(spark)
@@ -28,7 +25,15 @@ def _to_the_end(warehouse: Warehouse, job: str) -> StreamSettings:
     return StreamSettings(warehouse.checkpoint(job), trigger_seconds=None)
 
 
-def _run_events(warehouse: Warehouse, messages: DataFrame, enrich: Enrichment, output: Table) -> None:
+def _run_ingest(warehouse: Warehouse, messages: DataFrame) -> Table:
+    payments = warehouse.table("payments", schemas.PAYMENT)
+    ingest.start_ingest(messages, payments, _to_the_end(warehouse, "ingest")).awaitTermination()
+    return payments
+
+
+def _run_events(
+    warehouse: Warehouse, messages: DataFrame, enrich: Enrichment, output: Table
+) -> None:
     quarantine = warehouse.table("quarantined_messages", schemas.QUARANTINED_MESSAGE)
     settings = _to_the_end(warehouse, "events")
     start_event_stream(messages, enrich, output, quarantine, settings).awaitTermination()
@@ -54,7 +59,7 @@ def stream_score_rule_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each fraud message with the version in force at its arrival, and record which it was."""
+    """Score each fraud message with the version in force at its arrival, and record which."""
     scored = _scored_topic(spark, data_dir, ModelInForce(ModelRegistry(spark, data_dir)))
     return scored.select(
         "message_id", "transaction_id", "model_version", "ai_risk_score", "ml_is_anomaly"
@@ -62,7 +67,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_then_score_stream(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """The whole system from an empty registry: train, register, load and score the fraud topic."""
     registry = ModelRegistry.scratch(spark)
@@ -73,7 +78,7 @@ def train_then_score_stream(
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fraud message its user's hourly count and daily average as they stood on arrival."""
+    """Give each fraud message its user's hourly count and daily average as of its arrival."""
     warehouse = Warehouse.scratch(spark)
     output = warehouse.table("message_features", schemas.MESSAGE_FEATURES)
     features = LiveFeatures(warehouse.table("user_history", schemas.USER_HISTORY))
@@ -95,41 +100,20 @@ def stream_score_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the payment topic and append every message to the raw table."""
-    warehouse = Warehouse.scratch(spark)
-    payments = warehouse.table("payments", schemas.PAYMENT)
     messages = _stored_stream(spark, data_dir, "payment_messages")
-    ingest.start_ingest(messages, payments, _to_the_end(warehouse, "ingest")).awaitTermination()
-    return payments.read()
+    return _run_ingest(Warehouse.scratch(spark), messages).read()
 
 
 def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest on top of the landed payments: stop half way, resume, and start once more in vain."""
+    """Ingest on top of the landed payments: stop part way, resume, and start once more in vain."""
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("payments", schemas.PAYMENT)
     payments.append(read_input(spark, data_dir, "payments"), "landed")
-    messages = read_input(spark, data_dir, "payment_messages")
-    files_per_half = max(messages.rdd.getNumPartitions(), 1)
-
-    with scratch_folder(spark, "topic") as folder:
-        messages.repartitionByRange(2 * files_per_half, "message_id").write.parquet(folder.uri)
-
-        def start(trigger_seconds: int | None):
-            stream = FolderTopic(folder.uri, files_per_half).read_stream(spark)
-            settings = StreamSettings(warehouse.checkpoint("ingest"), trigger_seconds)
-            return ingest.start_ingest(stream, warehouse.table("payments", schemas.PAYMENT), settings)
-
-        first_run = start(_ONCE_A_YEAR)
-        while first_run.lastProgress is None and first_run.status["message"] != _WAITING:
-            first_run.awaitTermination(0.05)
-        first_run.stop()
-        for _ in ("the second half", "nothing new"):
-            start(None).awaitTermination()
+    for topic in deliveries(read_input(spark, data_dir, "payment_messages"), then_nothing=True):
+        _run_ingest(warehouse, topic.read_stream(spark))
     return spark.table(payments.name)
 
 
-_WAITING = "Waiting for next trigger"
-
-
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each payment of the topic once, as its first message gave it."""
     warehouse = Warehouse.scratch(spark)

@@ -1,5 +1,8 @@
 """Preparing training sets and fitting the models."""
 
+import logging
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,19 +11,20 @@ from riskweir.functions.features import feature_vector, has_finite_features
 from riskweir.functions.risk import blend, is_anomaly
 from riskweir.models import isolation_forest, training
 from riskweir.models.decision_tree import fit_shallow_tree
-from riskweir.models.forests import IsolationForest, RandomForest, RiskModel, fetch_trees
+from riskweir.models.forests import IsolationForest, RandomForest, RiskModel
 from riskweir.models.random_forest import fit_random_forest
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.scaler import Scaler
-from riskweir.models.settings import TrainingSettings
+from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.operators import training_sets
 from riskweir.operators.frames import local_frame, spread
 from riskweir.operators.scoring import with_component_scores
-from riskweir.plans.features import landed_features
+from riskweir.plans.common import landed_features, usable_rows
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import materialize
 
-_PRODUCTION = TrainingSettings()
+logger = logging.getLogger(__name__)
+
 _SCALER_ROW = schemas.struct(
     feature=schemas.STRING,
     position=schemas.INT,
@@ -30,16 +34,19 @@ _SCALER_ROW = schemas.struct(
 )
 
 
-def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows that have a label and eight finite features."""
-    return training_sets.usable_examples(read_input(spark, data_dir, "training_rows"))
-
-
 def _stored_with_ids(features: DataFrame) -> DataFrame:
     """Events have no unique key, so they get a `row_id`, which is stable once it is written."""
     return materialize(features.withColumn("row_id", F.monotonically_increasing_id()), "features")
 
 
+def _save_unscaled(spark: SparkSession, trees: pa.Table) -> None:
+    """Save a forest that was fitted to the features as they are, with the feature list."""
+    registry, run_id = ModelRegistry.scratch(spark), training.new_run_id()
+    registry.save_scaler(run_id, Scaler())
+    registry.save_forests(run_id, trees)
+    logger.info("saved the forest as run %s in %s", run_id, registry.folder)
+
+
 def training_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training set of the prepared examples and the labelled events."""
 
@@ -64,7 +71,8 @@ def training_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable training rows split 80/20 at random, with the exact share in each class."""
-    return training_sets.with_split(usable_rows(spark, data_dir)).select("row_id", "is_fraud", "split")
+    examples = training_sets.with_split(usable_rows(spark, data_dir))
+    return examples.select("row_id", "is_fraud", "split")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,55 +105,50 @@ def scaled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest_fit(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """Fit and save the random forest, and give its verdict on every train and hold-out row."""
     examples = training_sets.with_split(usable_rows(spark, data_dir), settings.seed)
-    registry, run_id = ModelRegistry.scratch(spark), training.new_run_id()
     trees = fit_random_forest(examples.where(F.col("split") == "train"), settings)
-    registry.save_forest(run_id, trees)
-    registry.save_scaler(run_id, Scaler())
-    forest = RandomForest(spark, fetch_trees(registry.trees(run_id)))
-    return training.with_prediction(spread(examples), forest).select(
+    _save_unscaled(spark, trees)
+    return training.with_prediction(spread(examples), RandomForest(spark, trees)).select(
         "row_id", "is_fraud", "split", "rf_fraud_probability", "prediction"
     )
 
 
 def isolation_forest_fit(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """Grow and save the isolation forest, and list its nodes."""
     grown = isolation_forest.grow_nodes(usable_rows(spark, data_dir), settings)
     nodes = materialize(grown, "isolation-nodes")
-    registry, run_id = ModelRegistry.scratch(spark), training.new_run_id()
-    registry.save_forest(run_id, isolation_forest.tree_rows(nodes))
-    registry.save_scaler(run_id, Scaler())
+    _save_unscaled(spark, isolation_forest.tree_rows(nodes))
     return nodes
 
 
 def isolation_outlier_events(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Mark the strangest 5% of landed events, by an isolation forest fitted to them without labels."""
+    """Mark the strangest 5% of landed events, by an isolation forest that never sees a label."""
     events = _stored_with_ids(landed_features(spark, data_dir).where(has_finite_features()))
-    trees = fetch_trees(isolation_forest.fit_isolation_forest(events, settings))
+    trees = isolation_forest.fit_isolation_forest(events, settings)
     score = IsolationForest(spark, trees).score(feature_vector()) if len(trees) else F.lit(1.0)
-    scored = spread(events).select(*schemas.FRAUD_EVENT.names, score.alias("isolation_anomaly_score"))
-    scored, score = materialize(scored, "isolation-scores"), F.col("isolation_anomaly_score")
-    cutoff = scored.agg(isolation_forest.outlier_cutoff(score, settings)).first()[0]
-    return scored.withColumn("is_outlier", score > cutoff)
+    columns = (*schemas.FRAUD_EVENT.names, score.alias("isolation_anomaly_score"))
+    scored = materialize(spread(events).select(*columns), "isolation-scores")
+    cutoff = scored.agg(isolation_forest.outlier_cutoff("isolation_anomaly_score", settings))
+    return scored.withColumn("is_outlier", F.col("isolation_anomaly_score") > cutoff.first()[0])
 
 
 def event_history_backtest(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """Fit both forests to the older labelled events and score the newest fifth with them."""
     events = _stored_with_ids(training_sets.labelled_events(landed_features(spark, data_dir)))
     is_past = F.col("timestamp") <= training_sets.time_cutoff(events)
     past = events.where(is_past)
     model = RiskModel(
-        RandomForest(spark, fetch_trees(fit_random_forest(past, settings))),
-        IsolationForest(spark, fetch_trees(isolation_forest.fit_isolation_forest(past, settings))),
+        RandomForest(spark, fit_random_forest(past, settings)),
+        IsolationForest(spark, isolation_forest.fit_isolation_forest(past, settings)),
     )
     components = ("rf_fraud_probability", "isolation_anomaly_score")
     risk = blend(*map(F.col, components))
@@ -158,7 +161,7 @@ def event_history_backtest(
 
 
 def forest_cross_validation(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """Five-fold cross-validation: every row's verdict comes from a forest that never saw it."""
     return training.cross_validate(usable_rows(spark, data_dir), settings)
@@ -170,7 +173,7 @@ def fallback_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_register(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = _PRODUCTION
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
     """Train the next version into a copy of the registry, and read back what the run logged."""
     registry = ModelRegistry(spark, data_dir).scratch_copy()

@@ -8,11 +8,12 @@ from riskweir.functions.numbers import is_finite, sum_where
 from riskweir.functions.risk import is_anomaly
 from riskweir.models.registry import ModelRegistry
 from riskweir.operators import audits, maintenance
-from riskweir.plans.scoring import backfilled_table
+from riskweir.plans.common import backfilled_table
 from riskweir.sources.inputs import read_input
 from riskweir.sources.tables import Warehouse
 
-_LANDED_FILES_PER_SPLIT = 16
+# How finely frequent commits are taken to have cut up the landed payments.
+_LANDED_FILES_PER_SPLIT = 8
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def merge_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = warehouse.table("unmerged_payments", schemas.UNMERGED_PAYMENT)
     landed = read_input(spark, data_dir, "payments")
     payments.append(landed.withColumn("origin", F.lit("table")), "landed")
-    maintenance.merge_payments(read_input(spark, data_dir, "payment_messages"), payments, quarantine)
+    messages = read_input(spark, data_dir, "payment_messages")
+    maintenance.merge_payments(messages, payments, quarantine)
     return payments.read()
 
 
@@ -41,9 +43,9 @@ def replay_into_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_with_newest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table scored by the previous version, updated to the newest, with the flags that changed."""
+    """A table scored by the previous version, updated to the newest, with changed flags."""
     registry = ModelRegistry(spark, data_dir)
-    newest, previous, *_ = *map(registry.load, registry.history()[:2]), None, None
+    newest, previous, *_ = *registry.load(registry.history()[:2]), None, None
     scored = backfilled_table(Warehouse.scratch(spark), data_dir, previous)
     maintenance.rescore(scored, newest)
     flag_changed = is_anomaly(F.col("previous_score")) != F.col("ml_is_anomaly")
@@ -59,13 +61,8 @@ def compact_payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     n_files = _LANDED_FILES_PER_SPLIT * max(landed.rdd.getNumPartitions(), 1)
     table.append(landed.repartition(n_files), "landed")
     maintenance.compact(table)
-
-    per_id = (
-        table.read()
-        .withColumn("file", F.xxhash64(F.input_file_name()))
-        .groupBy("event_date")
-    )
-    return per_id.agg(
+    rows = table.read().withColumn("file", F.xxhash64(F.input_file_name()))
+    return rows.groupBy("event_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
         sum_where(is_finite("amount"), "amount").alias("total_amount"),

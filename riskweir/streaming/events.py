@@ -4,7 +4,6 @@ from contextlib import AbstractContextManager
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweir.operators import decoding
@@ -14,7 +13,7 @@ from riskweir.streaming.runner import StreamSettings, start_batches
 
 
 class Enrichment(Protocol):
-    """Turns the accepted events of one batch into output rows, which are valid inside the block."""
+    """Turns a batch's accepted events into output rows, which are valid inside the block."""
 
     def __call__(self, events: DataFrame, commit_id: str) -> AbstractContextManager[DataFrame]: ...
 
@@ -29,9 +28,8 @@ def start_event_stream(
     """Decode each batch once, quarantine messages without a finite amount and append the rest."""
 
     def write(batch: DataFrame, commit_id: str) -> None:
-        kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        screened = decoding.screen_fraud_messages(spread(batch)).withColumn("payload", kept_payload)
-        with persisted(screened):
+        screened = decoding.screen_fraud_messages(spread(batch))
+        with persisted(decoding.without_accepted_payloads(screened)) as screened:
             quarantine.append(decoding.rejected(screened), commit_id)
             with enrich(decoding.accepted(screened), commit_id) as rows:
                 output.append(rows.to(output.schema), commit_id)

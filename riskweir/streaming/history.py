@@ -36,15 +36,13 @@ class LiveFeatures:
         on_time = F.coalesce(F.col("timestamp") >= arrived_ms - MAX_LATENESS_MS, F.lit(False))
         is_tracked = F.col("user_id").isNotNull() & on_time
         tracked, alone = events.where(is_tracked), with_own_totals(events.where(~is_tracked))
-        n_tracked, first_ms, last_ms = tracked.agg(
-            F.count("*"), F.min(arrived_ms), F.max(arrived_ms)
-        ).first()
-        if not n_tracked:
+        first_ms, last_ms = tracked.agg(F.min(arrived_ms), F.max(arrived_ms)).first()
+        if first_ms is None:
             yield features_from_totals(alone)
             return
 
         earlier = self._earlier(tracked, first_ms, commit_id)
-        with totals_in_arrival_order(tracked, n_tracked, earlier) as totals:
+        with totals_in_arrival_order(tracked, earlier) as totals:
             yield features_from_totals(totals.unionByName(alone))
         # Remembered only once the output is in, so a retried batch never finds itself here.
         self._history.append(_still_needed(tracked, last_ms), commit_id)

@@ -44,7 +44,7 @@ def start_id_quarantine(
     messages: DataFrame, quarantine: Table, settings: StreamSettings
 ) -> StreamingQuery:
     """Append the messages that have no id, and so can't be told from their copies."""
-    without_id = decode(messages, schemas.PAYMENT).where(F.col("id").isNull())
+    without_id = decode(messages, schemas.struct(id=schemas.STRING)).where(F.col("id").isNull())
     with_reason = without_id.withColumn("reason", F.lit("id_missing"))
     return start_batches(with_reason, settings, quarantine.append)
 

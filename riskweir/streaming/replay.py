@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.topics import FolderTopic
 
-MESSAGES_PER_DELIVERY = 200_000_000
+MESSAGES_PER_DELIVERY = 1_000_000_000
 MIN_DELIVERIES = 2
+MAX_FILES_PER_DELIVERY = 1000
+MESSAGES_PER_FILE = 80_000
 
 
-def deliveries(messages: DataFrame, count: int | None = None) -> Iterator[FolderTopic]:
-    """Yield one topic again and again, each time holding the next stretch of arrival time too.
+def deliveries(
+    messages: DataFrame, count: int | None = None, then_nothing: bool = False
+) -> Iterator[FolderTopic]:
+    """Yield one topic again and again, each time holding the next stretch of arrivals as well.
 
     Files have no order of their own, so a job that depends on arrival order is run to the end of
-    the topic after each delivery. Messages with the same `arrived_at` are delivered together.
+    the topic after each delivery. Deliveries are of even size, even if many messages tie in time.
+    With `then_nothing` an empty one follows the last.
     """
-    spark = messages.sparkSession
-    count = count or max(MIN_DELIVERIES, math.ceil(messages.count() / MESSAGES_PER_DELIVERY))
-    shares = [step / count for step in range(1, count + 1)]
-    arrived_us = F.unix_micros("arrived_at")
-    ends = sorted(set(messages.agg(F.percentile_approx(arrived_us, shares)).first()[0] or [0]))
-    delivery = F.size(F.filter(F.lit(ends), lambda end: end < arrived_us))
-    with scratch_folder(spark, "replay") as folder:
-        numbered = messages.withColumn("delivery", delivery)
+    n_messages = messages.count()
+    count = count or max(MIN_DELIVERIES, math.ceil(n_messages / MESSAGES_PER_DELIVERY))
+    files_each = min(n_messages // count // MESSAGES_PER_FILE + 1, MAX_FILES_PER_DELIVERY)
+    in_order = messages.repartitionByRange(count * files_each, "arrived_at", "message_id")
+    numbered = in_order.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+    with scratch_folder(messages.sparkSession, "replay") as folder:
         numbered.write.partitionBy("delivery").parquet(folder.uri)
-        for number in range(len(ends)):
+        for number in range(count + then_nothing):
             folder.rename_child(f"delivery={number}", f"delivered-{number}")
             yield FolderTopic(f"{folder.uri}/delivered-*")

@@ -72,11 +72,11 @@ class ModelInForce:
         versions = [] if first_us is None else self._in_force(first_us, last_us)
         for unused in self._models.keys() - set(versions):
             self._models.pop(unused).release()
+        new = [version for version in versions if version not in self._models]
+        self._models.update(zip(new, self._registry.load(new)))
 
         parts = []
         for version in versions:
-            if version not in self._models:
-                self._models[version] = self._registry.load(version)
             in_force = arrived_us >= version.created_us
             parts.append(score_events(events.where(in_force), self._models[version]))
             events = events.where(~in_force)
