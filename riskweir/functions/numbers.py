@@ -8,19 +8,31 @@ from pyspark.sql import functions as F
 _INTEGER_TEXT = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 _DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
+# Estimated quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 10_000
+
 # From here on every double is a whole number.
 _WHOLE_DOUBLES_FROM = 2.0**52
+# Below this many cents, a product in doubles is off by far less than a hundredth of a cent.
+_EXACT_CENTS_BELOW = 1e12
 
 
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities. Spark sorts NaN above every number."""
-    value = F.col(value) if isinstance(value, str) else value
+    if isinstance(value, str):
+        return F.expr(f"{value} IS NOT NULL AND abs(double({value})) < double('Infinity')")
     return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount's shortest decimal form at two decimals, halves away from zero."""
-    return F.round(amount, 2)
+    """The amount's shortest decimal form at two decimals, halves away from zero.
+
+    `round` goes through decimal text, so it is left to the few amounts near half a cent. Adding
+    zero takes the sign off a negative zero.
+    """
+    cents = amount * 100.0
+    is_clear = (F.abs(cents - F.rint(cents)) < 0.49) & (F.abs(cents) < _EXACT_CENTS_BELOW)
+    return F.when(is_clear, F.rint(cents) / 100.0 + 0.0).otherwise(F.round(amount, 2))
 
 
 def to_four_decimals(score: Column) -> Column:

@@ -1,104 +1,184 @@
-"""The arithmetic of one level of a random forest: class histograms, and the best split in each.
+"""The arithmetic of growing a random forest by levels: class histograms and their best splits.
 
 Examples come as cells. A cell is one integer that holds the label in its lowest bit, followed by
-the bin of each feature.
+the bin of each feature, so a test on any feature is a mask and a comparison.
 """
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
 BIN_BITS = 6
 N_BINS = 2**BIN_BITS
 NO_SPLIT = -1
+ROOT = 1
 
+# Cells are worked on in runs of this many, whose intermediate arrays fit a core's cache.
+_CELLS_PER_STEP = 16_384
 
-def bin_offset(feature):
+
+def bin_offset(feature: int | np.ndarray) -> int | np.ndarray:
     """The bit of a cell at which the feature's bin starts."""
     return 1 + feature * BIN_BITS
 
 
+class Sample(NamedTuple):
+    """One tree's bootstrap sample of a block: the cells in it, and how often each was drawn."""
+
+    tree: int
+    cells: np.ndarray
+    drawn: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Chosen splits, one entry per node. `counts` has the examples by side and class."""
+
+    tree: np.ndarray
+    node: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def to_arrow(cls, parts: Iterable[Self]) -> pa.RecordBatch:
+        """One row for each node of all parts."""
+        *columns, counts = map(np.concatenate, zip(*parts))
+        flat_counts = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * 4, counts.ravel())
+        return pa.record_batch([*columns, flat_counts], list(cls._fields))
+
+    @classmethod
+    def from_arrow(cls, rows: pa.Table) -> Self:
+        """The reverse of `to_arrow`."""
+        *columns, counts = (column.combine_chunks() for column in rows.columns)
+        return cls(*map(np.array, columns), np.array(counts.flatten()).reshape(-1, 2, 2))
+
+
 class PartialForest:
-    """Trees grown down to `depth`, as arrays of tree by node. Node k has children 2k and 2k + 1."""
+    """Growing trees, as arrays of tree by node. Node k has the children 2k and 2k + 1.
+
+    A node is open while it awaits its split. All open nodes of a tree are on the same level.
+    """
 
-    def __init__(self, n_trees, n_features, class_weights, seed):
+    def __init__(
+        self, n_trees: int, max_depth: int, n_features: int, weights: Sequence[float], seed: int
+    ):
+        self.n_trees = n_trees
+        self.max_depth = max_depth
         self.n_features = n_features
-        self.class_weights = np.array(class_weights)
+        self.class_weights = np.array(weights)
         self.seed = seed
-        self.depth = 0
-        self.feature = np.full((n_trees, 2), NO_SPLIT, np.int8)
-        self.last_left_bin = np.zeros((n_trees, 2), np.int8)
-        self.is_open = np.tile([False, True], (n_trees, 1))
+        self.feature = np.full((n_trees, 2 ** (max_depth + 1)), NO_SPLIT, np.int8)
+        self.last_left_bin = np.zeros(self.feature.shape, np.int8)
+        self.is_open = np.zeros(self.feature.shape, bool)
+        self.is_open[:, ROOT] = True
+
+    def bootstrap(self, batches: Iterable[pa.RecordBatch], n_shares: int) -> Iterator[Sample]:
+        """The samples of one task's `block` for the unfinished trees of its `share`.
 
-    def histograms(self, trees, block, cells, counts):
-        """Yield each tree with the block's counts by candidate, open node, class and bin."""
+        A bootstrap takes each row Poisson(1) times, and so a `cell` Poisson(`count`) times. Cells
+        of equal count share one run of draws, which every tree reads from another start. A sample
+        is the same whenever it is drawn, at any level and in a task that is run again.
+        """
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        block, share = rows["block"][0].as_py(), rows["share"][0].as_py()
+        cells, counts = rows["cell"].to_numpy(), rows["count"].to_numpy()
         order = np.lexsort((cells, counts))
         cells, counts = cells[order], counts[order]
-        # A bootstrap takes each row Poisson(1) times, and so a cell Poisson(count) times. Cells of
-        # equal count share one run of draws, which every tree reads from another start.
-        n_trees = len(self.feature)
         sizes, run, run_lengths = np.unique(counts, return_inverse=True, return_counts=True)
         random = np.random.default_rng([self.seed, 0, block])
-        draws = random.poisson(np.repeat(sizes, run_lengths + n_trees)).astype(float)
-        first_draw = np.arange(len(cells)) + run * n_trees
-        for tree in trees:
+        draws = random.poisson(np.repeat(sizes, run_lengths + self.n_trees)).astype(float)
+        first_draw = np.arange(len(cells)) + run * self.n_trees
+        for tree in range(share, self.n_trees, n_shares):
             if self.is_open[tree].any():
                 drawn = draws[tree:].take(first_draw)
                 in_bag = np.flatnonzero(drawn > 0)
-                yield tree, self._histogram(tree, cells.take(in_bag), drawn.take(in_bag))
-
-    def _histogram(self, tree, cells, drawn):
-        offset = bin_offset(np.maximum(self.feature[tree], 0).astype(np.int64))
-        tested_bits, limit = (N_BINS - 1) << offset, self.last_left_bin[tree] << offset
-        node = np.ones(len(cells), np.int64)
-        for _ in range(self.depth):
-            goes_right = (cells & tested_bits.take(node)) > limit.take(node)
-            node += node
-            node += goes_right
-
-        # Open nodes are numbered from 1; slot 0 takes the examples that ended in a leaf.
-        slot = (np.cumsum(self.is_open[tree]) * self.is_open[tree]).take(node)
-        first_bin = (slot * 2 + (cells & 1)) * N_BINS
-        histograms = []
-        for features in np.pad(self._candidates(tree), ((0, 0), (1, 0))):
-            bins = (cells >> bin_offset(features).take(slot)) & (N_BINS - 1)
-            totals = np.bincount(first_bin + bins, drawn, len(features) * 2 * N_BINS)
-            histograms.append(totals[2 * N_BINS :])
-        return np.concatenate(histograms, dtype=np.float32)
-
-    def _candidates(self, tree):
-        """For each open node, in columns, the random few features that it may split on."""
-        random = np.random.default_rng([self.seed, self.depth + 1, tree])
-        ranks = random.random((self.n_features, self.is_open[tree].sum())).argsort(axis=0)
-        return ranks[: math.ceil(math.sqrt(self.n_features))]
-
-    def best_splits(self, tree, histogram):
-        """For each open node the split of least weighted Gini impurity, given the whole histogram.
-
-        Returns the nodes, their features and last left bins, and the counts by side and class.
-        """
+                yield Sample(tree, cells.take(in_bag), drawn.take(in_bag))
+
+    def next_histogram(self, sample: Sample) -> np.ndarray:
+        """The sample's share of the histogram from which its tree's open nodes are split."""
+        node = np.full(len(sample.cells), ROOT)
+        depth = int(self.is_open[sample.tree].argmax()).bit_length() - 1
+        self._descend(sample, node, depth)
+        return self._histogram(sample, node)
+
+    def grow_whole(self, sample: Sample) -> Iterator[Splits]:
+        """Grow a tree level by level to its end, given a sample that covers all examples."""
+        node = np.full(len(sample.cells), ROOT)
+        while self.is_open[sample.tree].any():
+            splits = self.best_splits(sample.tree, self._histogram(sample, node))
+            yield splits
+            self.add(splits)
+            self._descend(sample, node, 1)
+
+    def best_splits(self, tree: int, histogram: np.ndarray) -> Splits:
+        """Each open node's split of least weighted Gini impurity, given the whole histogram."""
         nodes, candidates = np.flatnonzero(self.is_open[tree]), self._candidates(tree)
         left = histogram.reshape(*candidates.shape, 2, N_BINS).cumsum(axis=-1)
-        sides = np.stack([left, left[..., -1:] - left])
-        normal, fraud = (sides[..., label, :] * self.class_weights[label] for label in (0, 1))
-        weight = normal + fraud
-        impurity = np.full(weight.shape, np.inf)
-        impurity = np.divide(normal * fraud, weight, out=impurity, where=weight > 0).sum(axis=0)
+        right = left[..., -1:] - left
+        impurity = self._impurity(left) + self._impurity(right)
 
         slot, candidate = np.arange(len(nodes)), impurity.min(axis=-1).argmin(axis=0)
         last_left_bin = impurity[candidate, slot].argmin(axis=-1)
         can_split = np.isfinite(impurity[candidate, slot, last_left_bin])
         feature = np.where(can_split, candidates[candidate, slot], NO_SPLIT)
-        return nodes, feature, last_left_bin, sides[:, candidate, slot, :, last_left_bin]
+        counts = np.stack([side[candidate, slot, :, last_left_bin] for side in (left, right)], 1)
+        return Splits(np.full(len(nodes), tree), nodes, feature, last_left_bin, counts)
 
-    def add_level(self, tree, node, feature, last_left_bin, counts):
-        """Apply the best splits of all trees. Children that hold both classes are open next."""
-        wider = ((0, 0), (0, self.feature.shape[1]))
-        self.feature = np.pad(self.feature, wider, constant_values=NO_SPLIT)
-        self.last_left_bin = np.pad(self.last_left_bin, wider)
+    def add(self, splits: Splits) -> None:
+        """Apply splits of any trees and levels. Children that hold both classes are opened."""
+        tree, node, feature, last_left_bin, counts = splits
         self.feature[tree, node], self.last_left_bin[tree, node] = feature, last_left_bin
-        self.is_open = np.zeros(self.feature.shape, bool)
+        may_grow = (feature != NO_SPLIT) & (2 * node < 2**self.max_depth)
         for side in (0, 1):
-            is_mixed = counts[:, side].all(axis=1)
-            self.is_open[tree, 2 * node + side] = is_mixed & (feature != NO_SPLIT)
-        self.depth += 1
+            self.is_open[tree, 2 * node + side] = may_grow & counts[:, side].all(axis=1)
+        self.is_open[tree, node] = False
+
+    def _descend(self, sample: Sample, node: np.ndarray, levels: int) -> None:
+        """Move each cell's entry of `node` down its tree, in place."""
+        offset = bin_offset(np.maximum(self.feature[sample.tree], 0).astype(np.int64))
+        tested_bits, limit = (N_BINS - 1) << offset, self.last_left_bin[sample.tree] << offset
+        for step in _steps(len(node)):
+            cells, reached = sample.cells[step], node[step]
+            for _ in range(levels):
+                goes_right = (cells & tested_bits.take(reached)) > limit.take(reached)
+                reached += reached
+                reached += goes_right
+
+    def _histogram(self, sample: Sample, node: np.ndarray) -> np.ndarray:
+        """The drawn examples by candidate feature, open node, class and bin, flattened."""
+        is_open = self.is_open[sample.tree]
+        # Open nodes get the slots from 1; slot 0 takes the examples that ended in a leaf.
+        slot = np.cumsum(is_open) * is_open
+        slot_start, size = slot * 2 * N_BINS, (is_open.sum() + 1) * 2 * N_BINS
+        offsets = bin_offset(self._candidates(sample.tree)).take(slot - 1, axis=1)
+        totals = np.zeros((len(offsets), size))
+        for step in _steps(len(node)):
+            cells, reached = sample.cells[step], node[step]
+            first_bin = slot_start.take(reached) + ((cells & 1) << BIN_BITS)
+            for offset, total in zip(offsets, totals):
+                bins = (cells >> offset.take(reached)) & (N_BINS - 1)
+                np.add.at(total, first_bin + bins, sample.drawn[step])
+        return totals[:, 2 * N_BINS :].ravel()
+
+    def _candidates(self, tree: int) -> np.ndarray:
+        """For each open node, in columns, the random few features that it may split on."""
+        nodes = np.flatnonzero(self.is_open[tree])
+        random = np.random.default_rng([self.seed, nodes[0], tree])
+        ranks = random.random((self.n_features, len(nodes))).argsort(axis=0)
+        return ranks[: math.ceil(math.sqrt(self.n_features))]
+
+    def _impurity(self, side: np.ndarray) -> np.ndarray:
+        """One side's share of the weighted Gini impurity; infinite where the side is empty."""
+        normal, fraud = (side[..., label, :] * self.class_weights[label] for label in (0, 1))
+        weight = normal + fraud
+        empty = np.full(weight.shape, np.inf)
+        return np.divide(normal * fraud, weight, out=empty, where=weight > 0)
+
+
+def _steps(n_cells: int) -> Iterator[slice]:
+    return (slice(at, at + _CELLS_PER_STEP) for at in range(0, n_cells, _CELLS_PER_STEP))

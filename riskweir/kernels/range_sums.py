@@ -1,14 +1,17 @@
 """Trailing totals over the rows that came earlier, when arrival order isn't time order.
 
 A window frame can bound only one of the two orders. This is a merge-sort tree over both, built
-level by level: O(n log^2 n) for n rows, however many of them fall into one window.
+level by level: O(n log^2 n) for n rows, however many of them fall into one window. Amounts are only
+ever added, so a huge one can't blur the windows that it isn't in.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
 
-def whole_groups(batches, key):
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup record batches that are sorted by `key` into tables that never part a key's rows."""
     held = []
     for batch in batches:
@@ -20,8 +23,10 @@ def whole_groups(batches, key):
         yield pa.Table.from_batches(held)
 
 
-def earlier_in_window(user, time, amount, width):
-    """Count and sum, for each row i, the rows j <= i of its user with a time in its window.
+def earlier_in_windows(
+    user: np.ndarray, time: np.ndarray, amount: np.ndarray, widths: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count and sum, per width and row i, the rows j <= i of the same user inside i's window.
 
     `user` holds small integer codes. The window of row i is [time[i] - width, time[i]].
     """
@@ -30,23 +35,27 @@ def earlier_in_window(user, time, amount, width):
     user_base = user.astype(np.int64) * len(instants)
     by_time = np.argsort(user_base + instant, kind="stable")
     places = (user_base + instant)[by_time]
-    # In time order, a row's window is the run of blocks `start` to `stop` - 1.
-    start = np.searchsorted(places, (user_base + np.searchsorted(instants, time - width))[by_time])
+    # In the order of user and time, a row's window is the run of blocks `start` to `stop` - 1.
+    oldest = user_base + np.searchsorted(instants, time - np.array(widths)[:, None])
+    start = np.searchsorted(places, oldest[:, by_time])
     stop = np.searchsorted(places, places, side="right")
 
-    counts, totals = np.zeros(n, np.int64), np.zeros(n)
+    counts, totals = np.zeros(start.shape, np.int64), np.zeros(start.shape)
     amount = np.append(amount, 0.0)
     blocks, size = by_time, 1
-    while (start < stop).any():
+    while (unfinished := start < stop).any():
+        # Each block lists its rows by arrival, so those before row i are a prefix of it.
         blocks = np.sort(np.append(blocks, np.full(-blocks.size % size, n)).reshape(-1, size))
-        running = np.pad(np.cumsum(amount[blocks], axis=1), ((0, 0), (1, 0)))
+        running = np.pad(np.cumsum(amount[blocks], axis=1), ((0, 0), (1, 0))).ravel()
         index = (blocks + np.arange(len(blocks))[:, None] * (n + 1)).ravel()
-        # A block at either end of the run is used now if it has no partner at the next level.
-        for end, block in ((start, start), (stop, stop - 1)):
-            unpaired = (start < stop) & (end % 2 == 1)
-            row, block = by_time[unpaired], block[unpaired]
-            n_earlier = np.searchsorted(index, block * (n + 1) + row, side="right") - block * size
-            counts[row] += n_earlier
-            totals[row] += running[block, n_earlier]
-        start, stop, size = (start + 1) // 2, stop // 2, size * 2
-    return counts, totals
+        for window in range(len(widths)):
+            # A block at either end of the run is used now if it has no partner at the next level.
+            for end, shift in ((start[window], 0), (stop, 1)):
+                unpaired = np.flatnonzero(unfinished[window] & (end & 1 == 1))
+                block = end[unpaired] - shift
+                found = np.searchsorted(index, block * (n + 1) + by_time[unpaired], side="right")
+                counts[window][unpaired] += found - block * size
+                totals[window][unpaired] += running[found + block]
+        start, stop, size = (start + 1) >> 1, stop >> 1, size * 2
+    by_arrival = np.argsort(by_time)
+    return counts[:, by_arrival], totals[:, by_arrival]

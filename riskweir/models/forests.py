@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from riskweir.functions.risk import blend
 from riskweir.kernels.isolation_tree import expected_path_length
 from riskweir.kernels.leaf_masks import build, mean_leaf_value
-from riskweir.models.scaler import Scaler
+from riskweir.models.scaler import UNSCALED, Scaler
 
 RANDOM_FOREST = "random_forest"
 ISOLATION_FOREST = "isolation_forest"
 
 
 class _Forest(ABC):
-    """The trees of one kind among rows of the tree table, broadcast as lookup tables."""
+    """The trees of one kind among rows of the tree table, broadcast as lookup tables.
+
+    The rows come from the registry or from a fit, and both have checked their number of nodes.
+    """
 
     kind: str
     edge_value: float
 
-    def __init__(self, spark: SparkSession, trees: pa.Table, scaler: Scaler = Scaler()):
+    def __init__(self, spark: SparkSession, trees: pa.Table, scaler: Scaler = UNSCALED):
         lists = trees.filter(pc.field("forest") == self.kind)["nodes"].combine_chunks()
         if not len(lists):
             raise LookupError(f"the model has no {self.kind} trees")
@@ -71,7 +74,7 @@ class RandomForest(_Forest):
 
     @property
     def probability(self) -> Callable[[Column], Column]:
-        """Feature vector to mean fraud share of its leaves; null unless all features are finite."""
+        """Feature vector to its leaves' mean fraud share; null unless all features are finite."""
         return self._mean_over_trees
 
 
@@ -109,11 +112,7 @@ class RiskModel:
 
     @classmethod
     def from_trees(
-        cls,
-        spark: SparkSession,
-        trees: pa.Table,
-        scaler: Scaler = Scaler(),
-        version: int | None = None,
+        cls, spark: SparkSession, trees: pa.Table, scaler: Scaler, version: int | None = None
     ) -> Self:
         """The model of one run's trees, which expect features scaled by `scaler`."""
         forests = RandomForest(spark, trees, scaler), IsolationForest(spark, trees, scaler)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskweir.functions.numbers import QUANTILE_ACCURACY
 from riskweir.kernels.isolation_tree import grow
 from riskweir.models.forests import ISOLATION_FOREST
-from riskweir.models.scaler import Scaler
+from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
 from riskweir.operators.ranks import random_key
-from riskweir.operators.reports import QUANTILE_ACCURACY
 from riskweir.schemas import DOUBLE, INT, TREE_NODE, struct
 
 NODE_ROW = struct(
@@ -51,7 +51,7 @@ def draw_samples(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     return pool.join(F.broadcast(draws), "slot").drop("slot")
 
 
-def grow_nodes(rows: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()) -> DataFrame:
+def grow_nodes(rows: DataFrame, settings: TrainingSettings, scaler: Scaler = UNSCALED) -> DataFrame:
     """One row per node of a forest fitted to rows with a unique `row_id` and finite features."""
     seed, layout = settings.seed, to_arrow_schema(NODE_ROW)
 
@@ -82,7 +82,7 @@ def tree_rows(nodes: DataFrame) -> pa.Table:
 
 
 def fit_isolation_forest(
-    rows: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()
+    rows: DataFrame, settings: TrainingSettings, scaler: Scaler = UNSCALED
 ) -> pa.Table:
     """Tree rows of a forest fitted to rows with a unique `row_id` and finite features."""
     return tree_rows(grow_nodes(rows, settings, scaler))

@@ -1,10 +1,13 @@
-"""Fit the class-balanced random forest on all rows, with one Spark job per level of its trees.
+"""Fit the class-balanced random forest on all rows.
 
 Rows that fall into the same quantile bin in every feature are alike to the trees, so they are
-counted into cells first, and from there on the cost no longer grows with the rows. Each level maps
-blocks of cells to class histograms and reduces them by tree to the best splits, as in PLANET (Panda
-et al., VLDB 2009). Spark ML's classifier can't bootstrap counted rows and keeps about 2 KB of
-state for each row, which makes it far slower at 200 trees.
+counted into cells first, and from there on the cost no longer grows with the rows. Each level is
+one Spark job that maps blocks of cells to class histograms and reduces them by tree to the best
+splits, as in PLANET (Panda et al., VLDB 2009). If the cells are counted and found to fit one block,
+there is nothing to reduce, and a single job grows the trees side by side.
+
+Spark ML's classifier can't bootstrap counted rows and keeps state for each pair of row and tree,
+which makes it far slower at 200 trees.
 """
 
 import math
@@ -16,22 +19,31 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.kernels.forest_levels import N_BINS, NO_SPLIT, PartialForest, bin_offset
+from riskweir.kernels.forest_levels import (
+    N_BINS,
+    NO_SPLIT,
+    ROOT,
+    PartialForest,
+    Splits,
+    bin_offset,
+)
 from riskweir.models.forests import RANDOM_FOREST
-from riskweir.models.scaler import Scaler
+from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
 from riskweir.operators.frames import collect_at_most, persisted
-from riskweir.operators.training_sets import LABELS
-from riskweir.schemas import FEATURES
+from riskweir.schemas import FEATURES, LABELS
 
-CELLS_PER_BLOCK = 100_000
+# No task holds more cells than about this many, at 16 bytes each.
+CELLS_PER_BLOCK = 500_000
 
 _EDGE_ACCURACY = 1000
-_SPLIT = "tree long, node long, feature long, last_left_bin long, counts array<double>"
+_SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<double>"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def fit_random_forest(
-    examples: DataFrame, settings: TrainingSettings, scaler: Scaler = Scaler()
+    examples: DataFrame, settings: TrainingSettings, scaler: Scaler = UNSCALED
 ) -> pa.Table:
     """Tree rows of a forest fitted to examples with `is_fraud` and eight finite features.
 
@@ -40,25 +52,22 @@ def fit_random_forest(
     rows = examples.select(F.col("is_fraud").cast("long"), *scaler.scaled_features())
     class_sizes, edges = _class_sizes_and_bin_edges(rows)
     weights = [sum(class_sizes) / (len(LABELS) * size) for size in class_sizes]
-    forest = PartialForest(settings.rf_n_estimators, len(FEATURES), weights, settings.seed)
-    class_counts = np.zeros((settings.rf_n_estimators, 2 ** (settings.rf_max_depth + 1), 2))
-
-    with (
-        persisted(_counted_cells(rows, edges)) as cells,
-        persisted(_blocks(cells, settings.rf_n_estimators)) as blocks,
-    ):
-        while forest.depth < settings.rf_max_depth and forest.is_open.any():
-            tree, node, feature, last_left_bin, counts = _next_splits(blocks, forest)
-            forest.add_level(tree, node, feature, last_left_bin, counts)
-            class_counts[tree, node] = counts.sum(axis=1)
+    forest = PartialForest(
+        settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), weights, settings.seed
+    )
+    class_counts = np.zeros((*forest.feature.shape, len(LABELS)))
+    with persisted(_counted_cells(rows, edges)) as cells:
+        for splits in _grow(forest, cells):
+            class_counts[splits.tree, splits.node] = splits.counts.sum(axis=1)
             for side in (0, 1):
-                class_counts[tree, 2 * node + side] = counts[:, side]
+                class_counts[splits.tree, 2 * splits.node + side] = splits.counts[:, side]
     return _tree_rows(forest, class_counts, edges)
 
 
 def _class_sizes_and_bin_edges(rows: DataFrame) -> tuple[list[int], list[np.ndarray]]:
     """Half of a feature's edges are quantiles of each class, so the rare class has its say."""
     shares = [step / (N_BINS // 2) for step in range(1, N_BINS // 2)]
+    shares = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
     quantiles = F.array(*(F.percentile_approx(name, shares, _EDGE_ACCURACY) for name in FEATURES))
     per_class = rows.groupBy("is_fraud").agg(
         F.count("*").alias("size"),
@@ -82,63 +91,65 @@ def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
     return binned.groupBy(F.expr(" | ".join(["is_fraud", *fields])).alias("cell")).count()
 
 
-def _blocks(cells: DataFrame, n_trees: int) -> DataFrame:
-    """One row per task: a block of distinct cells, and the trees to count it for.
+def _grow(forest: PartialForest, cells: DataFrame) -> Iterator[Splits]:
+    """Grow the forest to its end, yielding each job's splits. The settings bound their number.
 
-    While there are fewer blocks than cores, the trees of a block are shared out as well. Then
-    blocks are added until the tasks fill whole waves.
+    A task gets one block of cells. While there are fewer blocks than cores, the trees are dealt
+    into shares as well, and each share has its own copy of the blocks.
     """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     n_blocks = math.ceil(cells.count() / CELLS_PER_BLOCK)
-    n_shares = min(max(cores // n_blocks, 1), n_trees)
-    n_blocks = math.ceil(n_blocks / cores) * cores // n_shares
-    return (
-        cells.groupBy(F.pmod(F.xxhash64("cell"), F.lit(n_blocks)).cast("int").alias("block"))
-        .agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
+    n_shares = min(max(cores // n_blocks, 1), forest.n_trees)
+    if n_blocks > 1:
+        n_blocks = math.ceil(n_blocks / cores) * cores // n_shares
+    blocks = (
+        cells.withColumn("block", F.pmod(F.xxhash64("cell"), F.lit(n_blocks)).cast("int"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
         .repartitionById(n_blocks * n_shares, F.col("block") * n_shares + F.col("share"))
-        .select(
-            "block",
-            F.sequence("share", F.lit(n_trees - 1), F.lit(n_shares)).alias("trees"),
-            "cells.cell",
-            "cells.count",
-        )
     )
 
+    def added(job: DataFrame) -> Splits:
+        splits = Splits.from_arrow(job.toArrow())
+        forest.add(splits)
+        return splits
+
+    if n_blocks == 1:
+        yield added(_whole_trees(blocks, forest, n_shares))
+        return
+    with persisted(blocks):
+        while forest.is_open.any():
+            yield added(_next_level(blocks, forest, n_shares))
+
 
-def _next_splits(blocks: DataFrame, forest: PartialForest) -> list[np.ndarray]:
-    """The best split of every open node; the settings bound how many of those there can be."""
+def _whole_trees(blocks: DataFrame, forest: PartialForest, n_shares: int) -> DataFrame:
+    def grow_trees(block: _Batches) -> _Batches:
+        for sample in forest.bootstrap(block, n_shares):
+            yield Splits.to_arrow(forest.grow_whole(sample))
 
-    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, trees, cells, counts in zip(*batch.columns):
-                examples = cells.values.to_numpy(), counts.values.to_numpy()
-                for tree, histogram in forest.histograms(trees.as_py(), block.as_py(), *examples):
-                    yield pa.record_batch({"tree": [tree], "histogram": [histogram.tobytes()]})
+    return blocks.mapInArrow(grow_trees, _SPLITS)
 
-    def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _next_level(blocks: DataFrame, forest: PartialForest, n_shares: int) -> DataFrame:
+    def count_classes(block: _Batches) -> _Batches:
+        for sample in forest.bootstrap(block, n_shares):
+            histogram = forest.next_histogram(sample).astype(np.float32)
+            yield pa.record_batch({"tree": [sample.tree], "histogram": [histogram.tobytes()]})
+
+    def choose_splits(histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.float64(0)
-        for batch in batches:
+        for batch in histograms:
             tree = batch["tree"][0].as_py()
             for histogram in batch["histogram"]:
                 total = total + np.frombuffer(histogram.as_buffer(), np.float32)
-        node, feature, last_left_bin, counts = forest.best_splits(tree, total)
-        yield pa.record_batch(
-            {
-                "tree": np.full(len(node), tree),
-                "node": node,
-                "feature": feature,
-                "last_left_bin": last_left_bin,
-                "counts": counts.reshape(len(node), -1).tolist(),
-            }
-        )
-
-    n_tasks = min(len(forest.feature), blocks.sparkSession.sparkContext.defaultParallelism)
-    histograms = blocks.mapInArrow(count_classes, "tree long, histogram binary")
-    by_tree = histograms.repartition(n_tasks, "tree").groupBy("tree")
-    *columns, counts = by_tree.applyInArrow(choose_splits, _SPLIT).toArrow().columns
-    by_side_and_class = counts.combine_chunks().flatten().to_numpy().reshape(-1, 2, 2)
-    return [*(column.to_numpy() for column in columns), by_side_and_class]
+        yield Splits.to_arrow([forest.best_splits(tree, total)])
+
+    n_tasks = min(forest.n_trees, blocks.sparkSession.sparkContext.defaultParallelism)
+    return (
+        blocks.mapInArrow(count_classes, "tree long, histogram binary")
+        .repartition(n_tasks, "tree")
+        .groupBy("tree")
+        .applyInArrow(choose_splits, _SPLITS)
+    )
 
 
 def _tree_rows(
@@ -147,7 +158,7 @@ def _tree_rows(
     """The grown trees as `tree_id`, `forest` and `nodes`, as the tree table keeps them."""
     splits = forest.feature != NO_SPLIT
     exists = np.repeat(splits[:, : splits.shape[1] // 2], 2, axis=1)
-    exists[:, 1] = True
+    exists[:, ROOT] = True
     tree, node = np.nonzero(exists)
     feature, is_leaf, counts = forest.feature[exists], ~splits[exists], class_counts[tree, node]
     # In breadth-first order, the k-th node that splits has its children at 2k - 1 and 2k.

@@ -6,6 +6,8 @@ comes last, so a run that stops half way is never served. One writer at a time i
 """
 
 from collections.abc import Mapping, Sequence, Set
+from dataclasses import replace
+from functools import partial
 from itertools import batched
 from typing import NamedTuple, Self
 
@@ -20,7 +22,7 @@ from riskweir.functions.numbers import double_from_text, int_from_text
 from riskweir.models.forests import ISOLATION_FOREST, RANDOM_FOREST, RiskModel
 from riskweir.models.scaler import Scaler
 from riskweir.models.settings import MAX_MODEL_NODES
-from riskweir.operators.frames import collect_at_most, local_frame
+from riskweir.operators.frames import collect_at_most, local_frame, side_by_side
 from riskweir.sources import files
 from riskweir.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from riskweir.sources.scratch import scratch_folder
@@ -70,8 +72,11 @@ class ModelRegistry:
     def scratch_copy(self) -> Self:
         """A writable copy of this registry in the cluster's shared folder."""
         copy = type(self)(self.spark, scratch_folder(self.spark, "registry").uri, self.name)
-        for table in _TABLES:
+
+        def copy_table(table: str) -> None:
             self._read(table).write.parquet(input_path(copy.folder, table))
+
+        side_by_side(self.spark, *(partial(copy_table, table) for table in _TABLES))
         return copy
 
     def _read(self, table: str) -> DataFrame:
@@ -113,17 +118,23 @@ class ModelRegistry:
             raise LookupError(f"no scaler was saved by {sorted(missing)}")
         return scalers
 
-    def load(self, versions: Sequence[Version]) -> list[RiskModel]:
-        """The forests of each version, ready to score with. Their size is checked first."""
-        models = []
-        for some in batched(versions, MODELS_PER_READ):
-            run_ids = {version.run_id for version in some}
-            scalers, trees = self.load_scalers(run_ids), self._fetch_trees(run_ids)
-            for number, run_id, _ in some:
+    def load_runs(self, run_ids: Set[str]) -> dict[str, RiskModel]:
+        """The forests of each run, ready to score with. Their size is checked first."""
+        models = {}
+        for some in map(set, batched(run_ids, MODELS_PER_READ)):
+            scalers, trees = side_by_side(
+                self.spark, partial(self.load_scalers, some), partial(self._fetch_trees, some)
+            )
+            for run_id in some:
                 own = trees.filter(pc.field("run_id") == run_id).sort_by("tree_id")
-                models.append(RiskModel.from_trees(self.spark, own, scalers[run_id], number))
+                models[run_id] = RiskModel.from_trees(self.spark, own, scalers[run_id])
         return models
 
+    def load(self, versions: Sequence[Version]) -> list[RiskModel]:
+        """The model of each version. Versions of one run share its forests."""
+        models = self.load_runs({version.run_id for version in versions})
+        return [replace(models[version.run_id], version=version.number) for version in versions]
+
     def load_newest(self) -> RiskModel | None:
         """The model that is served, or None if no version is registered."""
         return next(iter(self.load(self.history()[:1])), None)
@@ -157,7 +168,8 @@ class ModelRegistry:
 
     def latest_versions(self) -> DataFrame:
         """Per name, its highest version and what that version's run saved."""
-        latest = self.versions().groupBy("name").agg(
+        by_name = self.versions().groupBy("name")
+        latest = by_name.agg(
             F.max("version").alias("version"),
             F.max_by("run_id", "version").alias("run_id"),
             F.count("*").alias("n_versions"),

@@ -11,10 +11,10 @@ from riskweir.schemas import FEATURES
 
 @dataclass(frozen=True)
 class Scaler:
-    """A mean and a positive scale for each feature, in order. The default changes nothing."""
+    """A mean and a positive scale for each feature, in order."""
 
-    means: tuple[float, ...] = (0.0,) * len(FEATURES)
-    scales: tuple[float, ...] = (1.0,) * len(FEATURES)
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
     n_rows: int | None = None
 
     @classmethod
@@ -34,3 +34,6 @@ class Scaler:
     def scaled_vector(self) -> Column:
         """The standardised features as one array."""
         return F.array(*self.scaled_features())
+
+
+UNSCALED = Scaler(means=(0.0,) * len(FEATURES), scales=(1.0,) * len(FEATURES))

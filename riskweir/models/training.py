@@ -2,9 +2,9 @@
 
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,11 +14,11 @@ from riskweir.models.forests import RandomForest
 from riskweir.models.isolation_forest import fit_isolation_forest
 from riskweir.models.random_forest import fit_random_forest
 from riskweir.models.registry import ModelRegistry
-from riskweir.models.scaler import Scaler
+from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.operators import training_sets
 from riskweir.operators.evaluation import class_report, f1_by
-from riskweir.operators.frames import spread, union_all
+from riskweir.operators.frames import side_by_side, spread, union_all
 from riskweir.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -36,29 +36,43 @@ def with_prediction(rows: DataFrame, forest: RandomForest | None) -> DataFrame:
     return predicted.withColumn("prediction", predicted_label(F.col("rf_fraud_probability")))
 
 
+def fit_both_forests(
+    examples: DataFrame, settings: TrainingSettings, scaler: Scaler = UNSCALED
+) -> list[pa.Table]:
+    """Tree rows of the random forest and of the isolation forest, fitted to the same examples."""
+    fits = (fit_random_forest, fit_isolation_forest)
+    steps = (partial(fit, examples, settings, scaler) for fit in fits)
+    return side_by_side(examples.sparkSession, *steps)
+
+
 def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings = PRODUCTION) -> int:
     """Fit, evaluate, save and register a model, and return its version number.
 
-    The scaler and both forests see only the training part. Unusable rows are set aside in the
-    registry's folder, and nothing is written at all if one of the classes is missing.
+    The scaler and both forests see only the training part. The hold-out is scored by the model as
+    it is read back from the registry, so the logged F1 is that of what will be served. Unusable
+    rows are set aside in the registry's folder, and nothing is written if a class is missing.
     """
     examples = training_sets.usable_examples(rows)
     n_normal, n_fraud = training_sets.class_sizes(examples)
     if not (n_normal and n_fraud):
         raise ValueError(f"training needs both classes, got {n_normal} normal and {n_fraud} fraud")
 
-    run_id = new_run_id()
-    registry.log(run_id, "param", settings.logged_params())
+    spark, run_id = rows.sparkSession, new_run_id()
     unusable = training_sets.with_training_features(rows).where("NOT usable").select(rows.columns)
-    unusable.write.parquet(f"{registry.folder}/unusable_rows/run_id={run_id}")
+    examples, *_ = side_by_side(
+        spark,
+        partial(training_sets.with_split, examples, settings.seed),
+        partial(registry.log, run_id, "param", settings.logged_params()),
+        partial(unusable.write.parquet, f"{registry.folder}/unusable_rows/run_id={run_id}"),
+    )
 
-    examples = training_sets.with_split(examples, settings.seed)
     training, hold_out = (examples.where(F.col("split") == part) for part in ("train", "test"))
     scaler = Scaler.fit(training)
-    random_forest = fit_random_forest(training, settings, scaler)
-    isolation_forest = fit_isolation_forest(training, settings, scaler)
+    forests = fit_both_forests(training, settings, scaler)
+    registry.save_scaler(run_id, scaler)
+    registry.save_forests(run_id, *forests)
 
-    report = _logged_report(hold_out, RandomForest(registry.spark, random_forest, scaler))
+    report = _logged_report(hold_out, registry.load_runs({run_id})[run_id].random_forest)
     metrics = {
         "f1_score": report["1"].f1_score,
         "train_size": scaler.n_rows,
@@ -66,8 +80,6 @@ def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings =
         "fraud_ratio": n_fraud / (n_normal + n_fraud),
     }
     registry.log(run_id, "metric", metrics)
-    registry.save_scaler(run_id, scaler)
-    registry.save_forests(run_id, random_forest, isolation_forest)
 
     version = registry.register(run_id)
     logger.info("registered run %s as %s version %d", run_id, registry.name, version)
@@ -82,21 +94,18 @@ def _logged_report(hold_out: DataFrame, forest: RandomForest) -> dict[str, Row]:
     return {line.label: line for line in report}
 
 
-def cross_validate(
-    examples: DataFrame, settings: TrainingSettings = PRODUCTION, parallelism: int = 5
-) -> DataFrame:
+def cross_validate(examples: DataFrame, settings: TrainingSettings = PRODUCTION) -> DataFrame:
     """Give every example a `fold` and the prediction of a forest fitted to the other folds."""
     spark = examples.sparkSession
     examples = training_sets.with_folds(examples, settings.seed)
 
-    @inheritable_thread_target(spark)
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         trees = fit_random_forest(examples.where(~held_out), settings)
         return with_prediction(examples.where(held_out), RandomForest(spark, trees))
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        folds = union_all(pool.map(predict_fold, range(training_sets.PARTS)))
+    steps = (partial(predict_fold, fold) for fold in range(training_sets.PARTS))
+    folds = union_all(side_by_side(spark, *steps))
     columns = ("row_id", "is_fraud", "fold", "rf_fraud_probability", "prediction")
     predicted = materialize(folds.select(*columns), "cross-validation")
     for line in sorted(f1_by(predicted, "fold", F.col("prediction") == 1).collect()):

@@ -1,26 +1,27 @@
 """Trailing totals as a live consumer sees them: over the rows that have arrived so far.
 
 An ordinary user's rows meet in one task, in arrival order. A busy user's rows are cut by arrival
-into chunks of even size. What a row sees in its own chunk is worked out in the same way. All of an
-earlier chunk has arrived earlier, so for the rest only event time matters, as it does in a batch.
+into chunks of even size. What a row sees in its own chunk is worked out in the same way. All of the
+history and of an earlier chunk has arrived earlier, so there only event time matters, as it does in
+a batch.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir import schemas
 from riskweir.functions.event_time import DAY_MS, HOUR_MS
-from riskweir.kernels.range_sums import earlier_in_window, whole_groups
-from riskweir.operators.frames import persisted
+from riskweir.kernels.range_sums import earlier_in_windows, whole_groups
 from riskweir.operators.skew import route_by_load
 from riskweir.operators.trailing import TOTALS, totals_by_hour_slices
+from riskweir.sources.scratch import stored
 
-ROWS_PER_CHUNK = 100_000
+# A task works through this many rows of one user in a few seconds.
+ROWS_PER_CHUNK = 500_000
 
 _ORDER = ("user_id", "arrived_at", "message_id")
 _ADDED = schemas.struct(count_1h=schemas.LONG, count_24h=schemas.LONG, amount_24h=schemas.DOUBLE)
@@ -36,30 +37,34 @@ def totals_in_arrival_order(
     """
     # History rows have no arrival time, which sorts them first.
     pool = messages if history is None else messages.unionByName(history, allowMissingColumns=True)
-    with ExitStack() as cached:
+    with ExitStack() as scratch:
 
         def by_user(rows: DataFrame) -> DataFrame:
             return _within_partitions(rows.repartition("user_id"))
 
         def by_chunk(rows: DataFrame) -> DataFrame:
-            chunks = rows.repartitionByRange(math.ceil(rows.count() / ROWS_PER_CHUNK), *_ORDER)
+            new, old = rows.where(_is_message()), rows.where(~_is_message())
+            chunks = new.repartitionByRange(new.count() // ROWS_PER_CHUNK + 1, *_ORDER)
             chunks = _within_partitions(chunks).withColumn("chunk", F.spark_partition_id())
-            return _plus_earlier_chunks(cached.enter_context(persisted(chunks)))
+            return _plus_earlier_rows(scratch.enter_context(stored(chunks, "chunks")), old)
 
         totals = route_by_load(pool, "user_id", ROWS_PER_CHUNK, light=by_user, heavy=by_chunk)
-        yield totals.where(F.col("message_id").isNotNull())
+        yield totals.where(_is_message())
+
+
+def _is_message() -> Column:
+    return F.col("message_id").isNotNull()
 
 
 def _within_partitions(rows: DataFrame) -> DataFrame:
-    names = _ADDED.names
+    names, widths = _ADDED.names, (HOUR_MS, DAY_MS)
 
     def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "user_id"):
             user = table["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
             time, amount = table["timestamp"].to_numpy(), table["amount"].to_numpy()
-            count_1h, _ = earlier_in_window(user, time, amount, HOUR_MS)
-            count_24h, amount_24h = earlier_in_window(user, time, amount, DAY_MS)
-            for name, values in zip(names, (count_1h, count_24h, amount_24h)):
+            counts, amounts = earlier_in_windows(user, time, amount, widths)
+            for name, values in zip(names, (*counts, amounts[-1])):
                 table = table.append_column(name, pa.array(values))
             yield from table.to_batches()
 
@@ -67,40 +72,44 @@ def _within_partitions(rows: DataFrame) -> DataFrame:
     return in_order.mapInArrow(add_totals, schemas.struct(rows.schema, _ADDED))
 
 
-def _plus_earlier_chunks(chunks: DataFrame) -> DataFrame:
+def _plus_earlier_rows(chunks: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each message's totals what it sees of the history and of the earlier chunks."""
+    asking = chunks.select("user_id", "timestamp", "message_id")
+    with_history = asking.unionByName(history.select(schemas.USER_HISTORY.names), True)
+    spans = _paired_halves(chunks).unionByName(with_history.withColumn("span", F.lit(0)))
     seen = (
-        totals_by_hour_slices(_lanes(chunks), ("user_id", "lane"))
-        .where(F.col("message_id").isNotNull() & (F.col("count_24h") > 0))
+        totals_by_hour_slices(spans, ("user_id", "span"))
+        .where(_is_message() & (F.col("count_24h") > 0))
         .groupBy("message_id")
         .agg(F.struct(*(F.sum(name).alias(name) for name in TOTALS)).alias("seen"))
     )
     totals = {name: F.col(name) + F.coalesce(f"seen.{name}", F.lit(0)) for name in TOTALS}
-    messages = chunks.where(F.col("message_id").isNotNull())
-    return messages.join(seen, "message_id", "left").withColumns(totals).drop("seen", "chunk")
+    return chunks.join(seen, "message_id", "left").withColumns(totals).drop("seen", "chunk")
 
 
-def _lanes(chunks: DataFrame) -> DataFrame:
-    """Copies of the rows, in lanes in which every chunk sees each earlier one exactly once.
+def _paired_halves(chunks: DataFrame) -> DataFrame:
+    """Copies of the rows, grouped so that every chunk sees each earlier one exactly once.
 
-    A user's chunks are the leaves of a binary tree, and each inner node is a lane: rows below its
-    left child count there, and rows below its right child look on.
+    A user's chunks are halved again and again. In each such `span`, the rows of the first half
+    bring their `amount` and those of the second half their `message_id`, to ask for totals. So c
+    chunks take log2(c) copies of each row, and not one for every later chunk.
     """
     trees = chunks.groupBy("user_id").agg(
         F.min("chunk").alias("first_chunk"),
         F.expr("length(bin(max(chunk) - min(chunk)))").alias("height"),
     )
     leaf = "shiftleft(1, height) + chunk - first_chunk"
-    looks_on = F.col("node") % 2 == 1
+    asks = F.col("half") % 2 == 1
     return (
         chunks.join(trees, "user_id")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
-        .withColumn("node", F.expr(f"shiftright({leaf}, level)"))
+        .withColumn("half", F.expr(f"shiftright({leaf}, level)"))
         .select(
             "user_id",
             "timestamp",
-            F.shiftright("node", 1).alias("lane"),
-            F.when(~looks_on, F.col("amount")).alias("amount"),
-            F.when(looks_on, F.col("message_id")).alias("message_id"),
+            F.shiftright("half", 1).alias("span"),
+            F.when(~asks, F.col("amount")).alias("amount"),
+            F.when(asks, F.col("message_id")).alias("message_id"),
         )
         .dropna(how="all", subset=["amount", "message_id"])
     )

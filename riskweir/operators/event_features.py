@@ -14,7 +14,7 @@ from riskweir.functions.features import (
 )
 from riskweir.functions.numbers import is_finite
 from riskweir.models.scaler import Scaler
-from riskweir.operators.trailing import TOTALS, history_near, with_trailing_totals
+from riskweir.operators.trailing import TOTALS, with_trailing_totals
 
 
 def features_from_totals(events: DataFrame) -> DataFrame:
@@ -35,13 +35,6 @@ def event_features(events: DataFrame) -> DataFrame:
     return features_from_totals(with_trailing_totals(events.where(is_finite("amount"))))
 
 
-def new_event_features(new: DataFrame, history: DataFrame) -> DataFrame:
-    """Features for the `new` messages only. They see each other and the events in `history`."""
-    near = history_near(history.select(*schemas.USER_HISTORY.names), new)
-    pool = new.select("message_id", *schemas.USER_HISTORY.names).unionByName(near, True)
-    return event_features(pool).where(F.col("message_id").isNotNull())
-
-
 def bursts(events: DataFrame) -> DataFrame:
     """Each user's high-frequency events, grouped into episodes that an hour of quiet ends.
 
@@ -90,10 +83,11 @@ def daily_drift(features: DataFrame, scaler: Scaler | None) -> DataFrame:
         )
         for name, mean, scale in zip(schemas.FEATURES, means, scales)
     ]
+    daily_means = (F.avg(name).alias(name) for name in schemas.FEATURES)
     return (
         features.where(has_finite_features())
         .groupBy(utc_date("timestamp").alias("event_date"))
-        .agg(F.count("*").alias("n_events"), *(F.avg(name).alias(name) for name in schemas.FEATURES))
+        .agg(F.count("*").alias("n_events"), *daily_means)
         .select("event_date", F.inline(F.array(*comparisons)))
         .withColumn("shift", (F.col("mean") - F.col("trained_mean")) / F.col("trained_scale"))
     )

@@ -7,9 +7,12 @@ from riskweir import schemas
 from riskweir.functions.numbers import is_finite
 from riskweir.models.forests import RiskModel
 from riskweir.operators import decoding
-from riskweir.operators.frames import persisted, spread
+from riskweir.operators.event_features import event_features
+from riskweir.operators.frames import persisted, side_by_side, spread
 from riskweir.operators.scoring import score_events
+from riskweir.operators.trailing import history_near
 from riskweir.session import session_settings
+from riskweir.sources.scratch import stored
 from riskweir.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -28,8 +31,26 @@ def backfill(
 ) -> None:
     """Score landed events into the scored table. A `load_id` that is in already adds nothing."""
     reason = F.when(F.col("amount").isNull(), "amount_missing").otherwise("amount_not_finite")
-    quarantine.append(events.where(~is_finite("amount")).withColumn("reason", reason), load_id)
-    scored.append(as_scored_rows(score_events(spread(events), model)), load_id)
+    unscorable = events.where(~is_finite("amount")).withColumn("reason", reason)
+    side_by_side(
+        events.sparkSession,
+        lambda: quarantine.append(unscorable, load_id),
+        lambda: scored.append(as_scored_rows(score_events(spread(events), model)), load_id),
+    )
+
+
+def extend_features(messages: DataFrame, landed: DataFrame, features: Table) -> None:
+    """Append the history features of those messages that the feature table doesn't hold yet.
+
+    New messages see each other, the landed events and the messages already in the table.
+    """
+    columns = schemas.USER_HISTORY.names
+    decoded = decoding.decode(messages, schemas.USER_HISTORY).where(is_finite("amount"))
+    unseen = features.missing(decoded.select("message_id", *columns), "message_id")
+    history = landed.select(columns).unionByName(features.read().select(columns))
+    with stored(unseen, "messages") as new, stored(history_near(history, new), "history") as near:
+        pool = event_features(new.unionByName(near, allowMissingColumns=True))
+        features.append(pool.where(F.col("message_id").isNotNull()))
 
 
 def replay(messages: DataFrame, model: RiskModel | None, scored: Table, quarantine: Table) -> None:
@@ -56,6 +77,11 @@ def rescore(scored: Table, model: RiskModel | None) -> None:
     _replace_keeping_count(scored, rescored)
 
 
+def land_payments(landed: DataFrame, payments: Table) -> None:
+    """Give the table of current payments its starting rows, unless it has had them."""
+    payments.append(landed.withColumn("origin", F.lit("table")), "landed")
+
+
 def merge_payments(messages: DataFrame, payments: Table, quarantine: Table) -> None:
     """Upsert payment messages, leaving one row per id. Rows without an id go to the quarantine.
 
@@ -63,13 +89,13 @@ def merge_payments(messages: DataFrame, payments: Table, quarantine: Table) -> N
     earlier one; the remaining fields settle ties between stored rows.
     """
     decoded = decoding.decode(messages, schemas.PAYMENT).withColumn("origin", F.lit("topic"))
-    stored, no_id = payments.read(), F.col("id").isNull()
+    current, no_id = payments.read(), F.col("id").isNull()
     with persisted(decoded.withColumn("payload", F.when(no_id, F.col("payload")))) as decoded:
         quarantine.insert_missing(decoded.where(no_id), "message_id")
-        quarantine.append(stored.where(no_id).to(quarantine.schema), f"from_{payments.version()}")
+        quarantine.append(current.where(no_id).to(quarantine.schema), f"from_{payments.version()}")
         contents = [name for name in payments.schema.names if name not in ("id", "timestamp")]
         winner = F.max(F.struct("timestamp", "arrived_at", "message_id", *contents)).alias("winner")
-        candidates = stored.unionByName(decoded, allowMissingColumns=True).where(~no_id)
+        candidates = current.unionByName(decoded, allowMissingColumns=True).where(~no_id)
         payments.replace(candidates.groupBy("id").agg(winner).select("id", "winner.*"))
 
 

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.event_time import DAY_MS, day_of_week, hour_of_day, utc_date
 from riskweir.functions.features import is_night
-from riskweir.functions.numbers import is_finite, sum_where
+from riskweir.functions.numbers import QUANTILE_ACCURACY, is_finite, sum_where
 
-# Estimated quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 10_000
 AMOUNT_PERCENTILES = (25, 50, 75, 90, 95, 99)
 # 2^14 registers estimate a distinct count with a standard error below 1%.
 SKETCH_BITS = 14

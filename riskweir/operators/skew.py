@@ -1,47 +1,38 @@
-"""Picking rows by a set of keys without a shuffle, as long as that set is known to be small."""
+"""Send the few keys that hold much of the data down a route of their own."""
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Eight megabytes of 64-bit keys.
+# Eight megabytes of 64-bit key hashes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Loads are estimated from a sample in which a key at the limit has this many rows. A key at three
+# times the limit then passes for light with a chance below 1e-18.
+_SAMPLED_AT_LIMIT = 50
+
 Route = Callable[[DataFrame], DataFrame]
 
 
 def route_by_load(
     rows: DataFrame, key: str, limit: int, light: Route, heavy: Route, per: Sequence[Column] = ()
 ) -> DataFrame:
-    """Give the keys with over `limit` rows (in any group of `per`) to `heavy`, the rest to `light`.
+    """Give keys with over about `limit` rows (in any group of `per`) to `heavy`, others to `light`.
 
-    Both routes must be right for any key. Should the busy keys be too many to broadcast, all rows
-    take the heavy route.
+    Every row takes exactly one route and both routes must be exact for any key, so the estimate
+    decides only the speed. Should the busy keys be too many to broadcast, all rows go `heavy`.
     """
     key_hash = F.xxhash64(key)
-    loads = rows.groupBy(key_hash.alias("listed"), *per).count()
-    busy = _fetch_if_few(loads.where(F.col("count") > limit).select("listed"))
-    if busy is None:
+    fraction = min(_SAMPLED_AT_LIMIT / max(limit, 1), 1.0)
+    loads = rows.sample(fraction, seed=0).groupBy(key_hash.alias("busy_key"), *per).count()
+    overloaded = loads.where(F.col("count") > limit * fraction)
+    busy = overloaded.select("busy_key").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if busy.num_rows > MAX_BROADCAST_KEYS:
         return heavy(rows)
     if not busy.num_rows:
         return light(rows)
-    light_rows, heavy_rows = (_pick(rows, key_hash, busy, how) for how in ("anti", "semi"))
+    busy = F.broadcast(rows.sparkSession.createDataFrame(busy.group_by("busy_key").aggregate([])))
+    is_busy = key_hash == F.col("busy_key")
+    light_rows, heavy_rows = (rows.join(busy, is_busy, how) for how in ("left_anti", "left_semi"))
     return light(light_rows).unionByName(heavy(heavy_rows))
-
-
-def narrow_to(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> DataFrame:
-    """The rows whose 64-bit `key_hash` is `wanted`, or all rows if too many keys are wanted."""
-    keys = _fetch_if_few(wanted.toDF("listed").distinct())
-    return rows if keys is None else _pick(rows, key_hash, keys, "semi")
-
-
-def _fetch_if_few(keys: DataFrame) -> pa.Table | None:
-    found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    return found if found.num_rows <= MAX_BROADCAST_KEYS else None
-
-
-def _pick(rows: DataFrame, key_hash: Column, keys: pa.Table, how: str) -> DataFrame:
-    listed = F.broadcast(rows.sparkSession.createDataFrame(keys, "listed long"))
-    return rows.join(listed, key_hash == F.col("listed"), how)

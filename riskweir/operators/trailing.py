@@ -7,18 +7,22 @@ groups are bounded by the clock instead of by the data.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweir.functions.event_time import DAY_MS, HOUR_MS, epoch_day, epoch_hour
-from riskweir.operators.skew import narrow_to, route_by_load
+from riskweir.operators.skew import MAX_BROADCAST_KEYS, route_by_load
 
-# A user with more rows than this on one day is busy; no other user's frame exceeds twice that.
+# A user with more rows than about this many on one day is busy.
 BUSY_ROWS_PER_DAY = 1000
 
 TOTALS = ("count_1h", "count_24h", "amount_24h")
 
+# A day in the year 2106. When history is narrowed, clocks beyond it count as that day.
+_LAST_DAY = 50_000
+
 
 def with_trailing_totals(rows: DataFrame) -> DataFrame:
     """Add `count_1h`, `count_24h` and `amount_24h` over the rows of the same `user_id`.
@@ -56,57 +60,69 @@ def _by_range_frame(rows: DataFrame) -> DataFrame:
 
 
 def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
-    """A window is the end of its first clock hour, whole hours, and the start of its last one.
+    """Add the trailing totals per `key`, with no group larger than one key's clock hour.
+
+    The 24 hours up to 14:20 are yesterday's 14:20 to 15:00, then 23 whole hours, then 14:00 to
+    14:20. So the slice of 14:00 gets a copy of yesterday's and of the one before it, which are
+    summed backwards from their ends, and one row for the whole hours.
 
     Rows are added up per millisecond first, so a slice has at most 3.6 million rows of its own.
     Nothing is ever subtracted, so a huge amount can't blur the windows that it isn't in. A row
-    without an `amount` is an onlooker: it gets totals but adds to none.
+    without an `amount` gets totals but adds to none.
     """
-    sums = (F.count("amount").alias("n"), F.sum("amount").alias("total"))
-    hour = epoch_hour("timestamp")
-
-    between = Window.partitionBy(*key).orderBy("hour_no").rangeBetween(-23, -1)
-    whole_hours = (
-        rows.groupBy(*key, hour.alias("hour_no"))
-        .agg(*sums)
-        .select(
-            *key,
-            "hour_no",
-            _sum_over("n", between).alias("n_between"),
-            _sum_over("total", between).alias("total_between"),
-        )
-    )
-
-    # Each millisecond is echoed into the slices 1 and 24 hours later, where windows start on it.
-    echoes = (
+    instants = (
         rows.groupBy(*key, "timestamp")
-        .agg(*sums)
-        .withColumn("age", F.explode(F.lit([0, 1, 24])))
-        .withColumns({"hour_no": hour + F.col("age"), "ms": F.pmod("timestamp", F.lit(HOUR_MS))})
+        .agg(F.count("amount").alias("n"), F.sum("amount").alias("total"))
+        .withColumn("hour_no", epoch_hour("timestamp"))
+        .withColumn("ms", F.pmod("timestamp", F.lit(HOUR_MS)))
+    )
+    copies = instants.withColumn("age", F.explode(F.lit([0, 1, 24])))
+    slices = copies.withColumn("hour_no", F.col("hour_no") + F.col("age")).unionByName(
+        _whole_hours_before(instants, key), allowMissingColumns=True
     )
-    in_slice = Window.partitionBy("hour_no", *key)
 
-    def part(value: str, age: int) -> Column:
-        frame = in_slice.orderBy(F.desc("ms") if age else F.asc("ms"))
-        return _sum_over(F.when(F.col("age") == age, F.col(value)), frame)
+    def running_sum(value: str, age: int, *order: Column) -> Column:
+        in_slice = Window.partitionBy("hour_no", *key).orderBy(*order)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return _sum_over(F.when(F.col("age") == age, F.col(value)), so_far)
+
+    parts = list(zip(TOTALS, ("n", "n", "total"), (1, 24, 24)))
+    backwards, forwards = (F.desc("ms"), F.desc("age")), F.asc("ms")
+    older_hours = {name: running_sum(value, age, *backwards) for name, value, age in parts}
+    own_hour = {name: F.col(name) + running_sum(value, 0, forwards) for name, value, _ in parts}
+    totals = slices.withColumns(older_hours).where(F.col("age") == 0).withColumns(own_hour)
+    # Should a flood of rows share one millisecond, adaptive execution splits that partition.
+    return rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
 
-    ends = (
-        part("n", 0) + part("n", 1),
-        part("n", 0) + part("n", 24),
-        part("total", 0) + part("total", 24),
-    )
-    totals = (
-        echoes.withColumns(dict(zip(TOTALS, ends)))
-        .where(F.col("age") == 0)
-        .join(whole_hours, [*key, "hour_no"])
-        .withColumn("count_24h", F.col("count_24h") + F.col("n_between"))
-        .withColumn("amount_24h", F.col("amount_24h") + F.col("total_between"))
+
+def _whole_hours_before(instants: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each slice the sums of the 23 hours before it, as a row at the end of yesterday's."""
+    between = Window.partitionBy(*key).orderBy("hour_no").rangeBetween(-23, -1)
+    return (
+        instants.groupBy(*key, "hour_no")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .withColumns({name: _sum_over(name, between) for name in ("n", "total")})
+        .withColumns({"age": F.lit(24), "ms": F.lit(HOUR_MS)})
     )
-    return rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
 
 
 def history_near(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Leave out history that no window of `events` reaches, where that needs no shuffle."""
-    day = epoch_day("timestamp")
-    same_day, day_before = F.xxhash64("user_id", day), F.xxhash64("user_id", day - 1)
-    return narrow_to(history, same_day, events.select(F.explode(F.array(same_day, day_before))))
+    """Leave out history that no window of `events` reaches, without shuffling the history.
+
+    History is kept by user and day. To bound that broadcast list, the days with the most events
+    are listed once, for all users, until the events of the others fit.
+    """
+
+    def day(offset: int = 0) -> Column:
+        return F.least(F.greatest(epoch_day("timestamp") + offset, F.lit(0)), F.lit(_LAST_DAY))
+
+    reached = events.select("user_id", F.explode(F.array(day(), day(-1))).alias("day"))
+    loads = sorted(reached.groupBy("day").count().select("count", "day").collect())
+    listed = accumulate(count for count, _ in loads)
+    crowded = [load.day for load, n_keys in zip(loads, listed) if n_keys > MAX_BROADCAST_KEYS]
+
+    def key(on_day: Column) -> Column:
+        return F.xxhash64(on_day, F.when(~on_day.isin(crowded), F.col("user_id")))
+
+    wanted = reached.select(key(F.col("day")).alias("wanted")).distinct()
+    return history.join(F.broadcast(wanted), key(day()) == F.col("wanted"), "left_semi")

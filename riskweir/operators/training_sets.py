@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.features import derived_features, has_finite_features
 from riskweir.operators.ranks import random_key, values_at_ranks, with_position
+from riskweir.schemas import LABELS
 
 SEED = 42
-LABELS = (0, 1)
 # One example in five is held out, by the split and by each fold of a cross-validation.
 PARTS = 5
 

@@ -11,7 +11,8 @@ from riskweir.operators.maintenance import backfill
 from riskweir.operators.scoring import score_events
 from riskweir.operators.training_sets import usable_examples
 from riskweir.sources.inputs import read_input
-from riskweir.sources.tables import Table, Warehouse
+from riskweir.sources.tables import Table
+from riskweir.sources.warehouse import Warehouse
 
 
 def newest_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
@@ -37,8 +38,8 @@ def landed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfilled_table(warehouse: Warehouse, data_dir: str, model: RiskModel | None) -> Table:
     """The warehouse's scored table, holding the data folder's landed events."""
-    scored = warehouse.table("scored_events", schemas.SCORED_ROW)
-    quarantine = warehouse.table("quarantined_events", schemas.QUARANTINED_EVENT)
+    scored = warehouse.table("scored_events")
+    quarantine = warehouse.table("quarantined_events")
     events = read_input(warehouse.spark, data_dir, "fraud_events")
     backfill(events, model, scored, quarantine, "landed")
     return scored

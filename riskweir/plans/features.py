@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir import schemas
-from riskweir.functions.numbers import is_finite
 from riskweir.models.registry import ModelRegistry
-from riskweir.operators import requests
-from riskweir.operators.decoding import decode
-from riskweir.operators.event_features import bursts, daily_drift, new_event_features
-from riskweir.operators.frames import persisted, spread
+from riskweir.operators import maintenance, requests
+from riskweir.operators.event_features import bursts, daily_drift
+from riskweir.operators.frames import spread
 from riskweir.operators.training_sets import with_training_features
 from riskweir.plans.common import landed_features
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import scratch_folder
-from riskweir.sources.tables import Warehouse
+from riskweir.sources.warehouse import Warehouse
 
 
 def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +46,16 @@ def user_average_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table: all eight features of every landed event."""
-    table = Warehouse.scratch(spark).table("event_features", schemas.EVENT_FEATURES)
+    table = Warehouse.scratch(spark).table("event_features")
     table.append(landed_features(spark, data_dir), "landed")
     return table.read()
 
 
 def incremental_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append history features for the new messages, leaving those of landed events alone."""
-    table = Warehouse.scratch(spark).table("message_features", schemas.MESSAGE_FEATURES)
-    messages = decode(read_input(spark, data_dir, "fraud_messages"), schemas.USER_HISTORY)
-    new = messages.where(is_finite("amount")).select("message_id", *schemas.USER_HISTORY.names)
-    with persisted(new):
-        features = new_event_features(new, read_input(spark, data_dir, "fraud_events"))
-        table.insert_missing(features, "message_id")
+    table = Warehouse.scratch(spark).table("message_features")
+    messages = read_input(spark, data_dir, "fraud_messages")
+    maintenance.extend_features(messages, read_input(spark, data_dir, "fraud_events"), table)
     return table.read()
 
 

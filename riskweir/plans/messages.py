@@ -11,8 +11,8 @@ from riskweir.operators.frames import persisted, union_all
 from riskweir.operators.gaps import missing_ranges
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import scratch_folder
-from riskweir.sources.tables import Warehouse
 from riskweir.sources.topics import FolderTopic
+from riskweir.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ def decode_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store scorable messages apart from the rest, and list the rest with their reasons."""
     warehouse = Warehouse.scratch(spark)
-    events = warehouse.table("accepted_events", schemas.DECODED_EVENT)
-    quarantine = warehouse.table("quarantined_messages", schemas.QUARANTINED_MESSAGE)
+    events = warehouse.table("accepted_events")
+    quarantine = warehouse.table("quarantined_messages")
     screened = decoding.screen_fraud_messages(read_input(spark, data_dir, "fraud_messages"))
     with persisted(decoding.without_accepted_payloads(screened)) as screened:
         events.append(decoding.accepted(screened), "stored_topic")

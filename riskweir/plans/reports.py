@@ -9,7 +9,7 @@ from riskweir.operators.frames import union_all
 from riskweir.operators.scoring import register_sql_score
 from riskweir.plans.common import backfilled_table, landed_scores, newest_model
 from riskweir.sources.inputs import read_input
-from riskweir.sources.tables import Warehouse
+from riskweir.sources.warehouse import Warehouse
 
 TOP_ANOMALIES_STATEMENT = """
 SELECT transaction_id, amount, ai_risk_score, ml_is_anomaly

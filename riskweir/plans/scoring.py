@@ -16,7 +16,7 @@ from riskweir.operators.training_sets import with_training_features
 from riskweir.plans.common import backfilled_table, landed_features, newest_model
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import materialize
-from riskweir.sources.tables import Warehouse
+from riskweir.sources.warehouse import Warehouse
 
 
 def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:

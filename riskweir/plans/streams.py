@@ -7,8 +7,9 @@ from riskweir.models.registry import ModelRegistry
 from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.models.training import train
 from riskweir.sources.inputs import input_path, read_input
-from riskweir.sources.tables import Table, Warehouse
+from riskweir.sources.tables import Table
 from riskweir.sources.topics import FolderTopic
+from riskweir.sources.warehouse import Warehouse
 from riskweir.streaming import ingest, totals
 from riskweir.streaming.events import Enrichment, start_event_stream
 from riskweir.streaming.history import LiveFeatures
@@ -26,7 +27,7 @@ def _to_the_end(warehouse: Warehouse, job: str) -> StreamSettings:
 
 
 def _run_ingest(warehouse: Warehouse, messages: DataFrame) -> Table:
-    payments = warehouse.table("payments", schemas.PAYMENT)
+    payments = warehouse.table("payments")
     ingest.start_ingest(messages, payments, _to_the_end(warehouse, "ingest")).awaitTermination()
     return payments
 
@@ -34,14 +35,14 @@ def _run_ingest(warehouse: Warehouse, messages: DataFrame) -> Table:
 def _run_events(
     warehouse: Warehouse, messages: DataFrame, enrich: Enrichment, output: Table
 ) -> None:
-    quarantine = warehouse.table("quarantined_messages", schemas.QUARANTINED_MESSAGE)
+    quarantine = warehouse.table("quarantined_messages")
     settings = _to_the_end(warehouse, "events")
     start_event_stream(messages, enrich, output, quarantine, settings).awaitTermination()
 
 
 def _scored_topic(spark: SparkSession, data_dir: str, scorer: Enrichment) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    scored = warehouse.table("scored_events", schemas.SCORED_ROW)
+    scored = warehouse.table("scored_events")
     _run_events(warehouse, _stored_stream(spark, data_dir, "fraud_messages"), scorer, scored)
     return scored.read()
 
@@ -80,8 +81,8 @@ def train_then_score_stream(
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fraud message its user's hourly count and daily average as of its arrival."""
     warehouse = Warehouse.scratch(spark)
-    output = warehouse.table("message_features", schemas.MESSAGE_FEATURES)
-    features = LiveFeatures(warehouse.table("user_history", schemas.USER_HISTORY))
+    output = warehouse.table("message_features")
+    features = LiveFeatures(warehouse.table("user_history"))
     for topic in deliveries(read_input(spark, data_dir, "fraud_messages")):
         _run_events(warehouse, topic.read_stream(spark), features, output)
     return output.read()
@@ -90,8 +91,8 @@ def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fraud topic on each user's live history instead of the placeholder inputs."""
     warehouse = Warehouse.scratch(spark)
-    scored = warehouse.table("scored_events", schemas.SCORED_ROW)
-    history = warehouse.table("user_history", schemas.USER_HISTORY)
+    scored = warehouse.table("scored_events")
+    history = warehouse.table("user_history")
     scorer = NewestModelWithHistory(ModelRegistry(spark, data_dir), history)
     for topic in deliveries(read_input(spark, data_dir, "fraud_messages")):
         _run_events(warehouse, topic.read_stream(spark), scorer, scored)
@@ -107,7 +108,7 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest on top of the landed payments: stop part way, resume, and start once more in vain."""
     warehouse = Warehouse.scratch(spark)
-    payments = warehouse.table("payments", schemas.PAYMENT)
+    payments = warehouse.table("payments")
     payments.append(read_input(spark, data_dir, "payments"), "landed")
     for topic in deliveries(read_input(spark, data_dir, "payment_messages"), then_nothing=True):
         _run_ingest(warehouse, topic.read_stream(spark))
@@ -117,8 +118,8 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each payment of the topic once, as its first message gave it."""
     warehouse = Warehouse.scratch(spark)
-    payments = warehouse.table("first_payments", schemas.FIRST_PAYMENT)
-    quarantine = warehouse.table("quarantined_payments", schemas.QUARANTINED_MESSAGE)
+    payments = warehouse.table("first_payments")
+    quarantine = warehouse.table("quarantined_messages")
     stored = _stored_stream(spark, data_dir, "payment_messages")
     setting_aside = ingest.start_id_quarantine(stored, quarantine, _to_the_end(warehouse, "no_id"))
     settings = _to_the_end(warehouse, "first_copies")
@@ -131,7 +132,7 @@ def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log what each batch reads of the payment topic, and total it per topic partition."""
     warehouse = Warehouse.scratch(spark)
-    log = warehouse.table("ingest_progress", schemas.BATCH_PROGRESS)
+    log = warehouse.table("ingest_progress")
     messages = _stored_stream(spark, data_dir, "payment_messages")
     ingest.start_progress_log(messages, log, _to_the_end(warehouse, "progress")).awaitTermination()
     return ingest.running_totals(log)
@@ -140,7 +141,7 @@ def stream_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per hour of event time and amount band, correcting past hours for late events."""
     warehouse = Warehouse.scratch(spark)
-    hours = warehouse.table("hourly_risk", schemas.HOURLY_RISK, totals.HOURLY_RISK_KEY)
+    hours = warehouse.table("hourly_risk")
     messages = _stored_stream(spark, data_dir, "fraud_messages")
     totals.start_hourly_risk(messages, hours, _to_the_end(warehouse, "hours")).awaitTermination()
     return hours.read()
@@ -149,7 +150,7 @@ def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per user: totals, rule flags and the latest transaction."""
     warehouse = Warehouse.scratch(spark)
-    users = warehouse.table("user_risk", schemas.USER_RISK, totals.USER_RISK_KEY)
+    users = warehouse.table("user_risk")
     messages = _stored_stream(spark, data_dir, "fraud_messages")
     totals.start_user_risk(messages, users, _to_the_end(warehouse, "users")).awaitTermination()
     return users.read()

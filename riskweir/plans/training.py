@@ -14,7 +14,7 @@ from riskweir.models.decision_tree import fit_shallow_tree
 from riskweir.models.forests import IsolationForest, RandomForest, RiskModel
 from riskweir.models.random_forest import fit_random_forest
 from riskweir.models.registry import ModelRegistry
-from riskweir.models.scaler import Scaler
+from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.operators import training_sets
 from riskweir.operators.frames import local_frame, spread
@@ -42,7 +42,7 @@ def _stored_with_ids(features: DataFrame) -> DataFrame:
 def _save_unscaled(spark: SparkSession, trees: pa.Table) -> None:
     """Save a forest that was fitted to the features as they are, with the feature list."""
     registry, run_id = ModelRegistry.scratch(spark), training.new_run_id()
-    registry.save_scaler(run_id, Scaler())
+    registry.save_scaler(run_id, UNSCALED)
     registry.save_forests(run_id, trees)
     logger.info("saved the forest as run %s in %s", run_id, registry.folder)
 
@@ -94,7 +94,7 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test vectors, standardised with the statistics of the train part alone."""
     examples = training_sets.with_split(usable_rows(spark, data_dir))
-    scaler = Scaler.fit(examples.where(F.col("split") == "train")) or Scaler()
+    scaler = Scaler.fit(examples.where(F.col("split") == "train")) or UNSCALED
     return examples.select(
         "row_id",
         "is_fraud",
@@ -145,11 +145,8 @@ def event_history_backtest(
     """Fit both forests to the older labelled events and score the newest fifth with them."""
     events = _stored_with_ids(training_sets.labelled_events(landed_features(spark, data_dir)))
     is_past = F.col("timestamp") <= training_sets.time_cutoff(events)
-    past = events.where(is_past)
-    model = RiskModel(
-        RandomForest(spark, fit_random_forest(past, settings)),
-        IsolationForest(spark, isolation_forest.fit_isolation_forest(past, settings)),
-    )
+    random_trees, isolation_trees = training.fit_both_forests(events.where(is_past), settings)
+    model = RiskModel(RandomForest(spark, random_trees), IsolationForest(spark, isolation_trees))
     components = ("rf_fraud_probability", "isolation_anomaly_score")
     risk = blend(*map(F.col, components))
     return with_component_scores(spread(events.where(~is_past)), model, feature_vector()).select(

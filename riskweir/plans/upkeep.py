@@ -10,7 +10,7 @@ from riskweir.models.registry import ModelRegistry
 from riskweir.operators import audits, maintenance
 from riskweir.plans.common import backfilled_table
 from riskweir.sources.inputs import read_input
-from riskweir.sources.tables import Warehouse
+from riskweir.sources.warehouse import Warehouse
 
 # How finely frequent commits are taken to have cut up the landed payments.
 _LANDED_FILES_PER_SPLIT = 8
@@ -24,10 +24,9 @@ def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payments after upserting the topic: one current row per id, with its origin."""
     warehouse = Warehouse.scratch(spark)
-    payments = warehouse.table("current_payments", schemas.MERGED_PAYMENT)
-    quarantine = warehouse.table("unmerged_payments", schemas.UNMERGED_PAYMENT)
-    landed = read_input(spark, data_dir, "payments")
-    payments.append(landed.withColumn("origin", F.lit("table")), "landed")
+    payments = warehouse.table("current_payments")
+    quarantine = warehouse.table("unmerged_payments")
+    maintenance.land_payments(read_input(spark, data_dir, "payments"), payments)
     messages = read_input(spark, data_dir, "payment_messages")
     maintenance.merge_payments(messages, payments, quarantine)
     return payments.read()
@@ -37,7 +36,7 @@ def replay_into_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-scored table after replaying the whole topic, as when a checkpoint was lost."""
     warehouse = Warehouse.scratch(spark)
     scored = backfilled_table(warehouse, data_dir, None)
-    quarantine = warehouse.table("quarantined_messages", schemas.QUARANTINED_MESSAGE)
+    quarantine = warehouse.table("quarantined_messages")
     maintenance.replay(read_input(spark, data_dir, "fraud_messages"), None, scored, quarantine)
     return scored.read().select(schemas.SCORED_EVENT.names)
 
@@ -56,7 +55,7 @@ def rescore_with_newest_version(spark: SparkSession, data_dir: str) -> DataFrame
 
 def compact_payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the payments in small files, compact them by event date and give each date's totals."""
-    table = Warehouse.scratch(spark).table("payments", schemas.PAYMENT)
+    table = Warehouse.scratch(spark).table("payments")
     landed = read_input(spark, data_dir, "payments")
     n_files = _LANDED_FILES_PER_SPLIT * max(landed.rdd.getNumPartitions(), 1)
     table.append(landed.repartition(n_files), "landed")

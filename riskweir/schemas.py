@@ -46,6 +46,8 @@ MODEL_INPUT = struct(
 )
 FEATURES = (*MODEL_INPUT.names, "amount_to_avg_ratio", "is_night", "high_frequency")
 TRAINING_ROW = struct(struct(row_id=LONG), MODEL_INPUT, is_fraud=INT)
+# The values of a training row's `is_fraud`: normal and fraud.
+LABELS = (0, 1)
 
 SCORE_REQUEST = struct(request_id=LONG, endpoint=STRING, received_at=TIMESTAMP, body=STRING)
 SCORE_REPLY = struct(

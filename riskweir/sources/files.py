@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The absolute form of `uri`, with its file system's scheme."""
+    file_system, path = _locate(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """True if there is a file or folder at `uri`."""
     file_system, path = _locate(spark, uri)

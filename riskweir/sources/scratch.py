@@ -1,6 +1,8 @@
 """Working space in the cluster's shared folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +27,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write costly rows once and read them back, for a job that passes over them repeatedly."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose).uri
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Write costly rows once and read them back. They stay, so a job's result may rest on them."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only inside the block."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

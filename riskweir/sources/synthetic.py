@@ -67,9 +67,9 @@ class _Draws:
         return F.concat(F.lit("user_"), self.below("user", N_USERS).cast("string"))
 
 
-def past_ticks(spark: SparkSession, count: int, start_ms: int, interval_ms: int = 500) -> DataFrame:
-    """`count` rows of `seq` and `timestamp`, evenly spaced from `start_ms` on."""
-    timestamp = F.col("id") * interval_ms + start_ms
+def past_ticks(spark: SparkSession, count: int, end_ms: int, per_second: int = 2) -> DataFrame:
+    """`count` rows of `seq` and `timestamp`, evenly spaced up to `end_ms`."""
+    timestamp = end_ms - F.floor((count - 1 - F.col("id")) * 1000 / per_second)
     return spark.range(count).select(F.col("id").alias("seq"), timestamp.alias("timestamp"))
 
 

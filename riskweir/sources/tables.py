@@ -14,7 +14,6 @@ Like streaming checkpoints, this needs atomic folder renames and one writer per
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +22,25 @@ from pyspark.sql.types import StructType
 from riskweir.functions.event_time import utc_date
 from riskweir.schemas import LONG, struct
 from riskweir.sources import files
-from riskweir.sources.scratch import scratch_folder
 
 _FIRST_GENERATION = "g000000"
 _DAILY = "_daily"
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # How many commits a stream's own tables collect before they are folded into one.
 FOLD_AFTER_COMMITS = 64
 
 
-def _plain_name(name: str) -> str:
+def plain_name(name: str) -> str:
+    """The name, checked to be safe both in a path and in SQL."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} may hold only letters, digits and underscores")
     return name
 
 
-def _sql_text(text: str) -> str:
+def sql_text(text: str) -> str:
+    """The text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -71,10 +73,10 @@ class Table:
 
     def has_commit(self, commit_id: str) -> bool:
         """True if rows were appended under this id, before or after the latest rewrite."""
-        return bool(self._commits("g*", _plain_name(commit_id)))
+        return bool(self._commits("g*", plain_name(commit_id)))
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
-        """Add the rows, unless a commit of this id is in already. Returns whether they were added."""
+        """Add the rows and return True, unless a commit of this id is in already."""
         commit_id = commit_id or uuid.uuid4().hex
         if self.has_commit(commit_id):
             return False
@@ -89,6 +91,8 @@ class Table:
 
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose `key` the table doesn't hold yet."""
+        if not self.commit_count():
+            return rows
         return rows.join(self.read().select(key).distinct(), key, "left_anti")
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
@@ -149,7 +153,7 @@ class Table:
         files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {backing} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({partitions}) LOCATION {_sql_text(folder)}"
+            f"PARTITIONED BY ({partitions}) LOCATION {sql_text(folder)}"
         )
         if self._commits(generation):
             self.spark.catalog.recoverPartitions(backing)
@@ -160,11 +164,17 @@ class Table:
 
     def _add_partitions(self, generation: str, commit_id: str) -> None:
         backing = f"{self.name}_{generation}"
-        if generation.endswith(_DAILY) or not self.spark.catalog.tableExists(backing):
+        if not self.spark.catalog.tableExists(backing):
             self._declare(generation)
-        else:
-            partition = f"PARTITION (commit_id = '{commit_id}')"
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {partition}")
+        partitions = [f"commit_id = '{commit_id}'"]
+        if generation.endswith(_DAILY):
+            pattern = f"{self.location}/{generation}/commit_id={commit_id}/event_date=*"
+            dates = (name.partition("=")[2] for name in files.matching_names(self.spark, pattern))
+            literals = ("NULL" if date == _NULL_PARTITION else sql_text(date) for date in dates)
+            partitions = [f"{partitions[0]}, event_date = {literal}" for literal in literals]
+        if partitions:
+            added = " ".join(f"PARTITION ({partition})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {added}")
 
 
 class KeyedTable(Table):
@@ -193,30 +203,6 @@ class KeyedTable(Table):
         super()._write(rows.withColumn("revision", F.lit(revision)), uri, generation)
 
     def _current_rows(self, backing: str) -> str:
-        latest = f"max_by(struct({', '.join(self._columns)}), revision) AS latest"
-        return f"SELECT latest.* FROM (SELECT {latest} FROM {backing} GROUP BY {', '.join(self._key)})"
-
-
-class Warehouse:
-    """A catalog namespace, created if absent, whose tables lie under one folder."""
-
-    def __init__(self, spark: SparkSession, namespace: str, location: str):
-        self.spark = spark
-        self.namespace = _plain_name(namespace)
-        self.location = location.rstrip("/")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_sql_text(location)}")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the cluster's shared folder."""
-        folder = scratch_folder(spark, "warehouse").uri
-        return cls(spark, f"riskweir_{folder.rpartition('-')[2]}", folder)
-
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        """Open a table, creating it if absent. With a `key` it holds one row per key."""
-        place = (self.spark, f"{self.namespace}.{_plain_name(name)}", f"{self.location}/{name}")
-        return KeyedTable(*place, schema, key) if key else Table(*place, schema)
-
-    def checkpoint(self, job: str) -> str:
-        """The default checkpoint folder of a streaming job; no two jobs share one."""
-        return f"{self.location}/_checkpoints/{job}"
+        columns, key = ", ".join(self._columns), ", ".join(self._key)
+        latest = f"max_by(struct({columns}), revision) AS latest"
+        return f"SELECT latest.* FROM (SELECT {latest} FROM {backing} GROUP BY {key})"

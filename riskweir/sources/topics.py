@@ -67,10 +67,13 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Stored records: one Parquet file, or a folder that new files are added to."""
+    """Stored records: one Parquet file, or a folder that new files are added to.
+
+    A backlog is read in batches of whole files, of about `max_bytes_per_batch`; with None, at once.
+    """
 
     path: str
-    max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = 64 * 2**30
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages stored so far."""
@@ -79,8 +82,8 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The stored messages, oldest file first, and then those of files that are added."""
         reader = spark.readStream.schema(schemas.MESSAGE)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         if files.is_file(spark, self.path):
             # The file source takes only folders and patterns.
             folder, _, name = self.path.rpartition("/")

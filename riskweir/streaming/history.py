@@ -23,6 +23,9 @@ MAX_LATENESS_MS = DAY_MS
 PARTITION_LAG_MS = HOUR_MS
 RETENTION_MS = MAX_LATENESS_MS + DAY_MS + PARTITION_LAG_MS
 
+# Picking out a batch's own users pays once the history has several rows for each of its events.
+_NARROW_ABOVE_BYTES_PER_EVENT = 100
+
 
 class LiveFeatures:
     """Gives each event its features from itself and the same user's earlier arrivals."""
@@ -32,29 +35,34 @@ class LiveFeatures:
 
     @contextmanager
     def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
-        arrived_ms = F.unix_millis("arrived_at")
+        arrived_ms = F.ceil(F.unix_micros("arrived_at") / 1000)
         on_time = F.coalesce(F.col("timestamp") >= arrived_ms - MAX_LATENESS_MS, F.lit(False))
         is_tracked = F.col("user_id").isNotNull() & on_time
         tracked, alone = events.where(is_tracked), with_own_totals(events.where(~is_tracked))
-        first_ms, last_ms = tracked.agg(F.min(arrived_ms), F.max(arrived_ms)).first()
-        if first_ms is None:
+        span = tracked.agg(F.count("*"), F.min(arrived_ms), F.max(arrived_ms))
+        n_tracked, first_ms, last_ms = span.first()
+        if not n_tracked:
             yield features_from_totals(alone)
             return
 
-        earlier = self._earlier(tracked, first_ms, commit_id)
+        earlier = self._earlier(first_ms, commit_id)
+        is_long = self._history.size_in_bytes() > n_tracked * _NARROW_ABOVE_BYTES_PER_EVENT
+        if earlier is not None and is_long:
+            earlier = history_near(earlier, tracked)
         with totals_in_arrival_order(tracked, earlier) as totals:
             yield features_from_totals(totals.unionByName(alone))
         # Remembered only once the output is in, so a retried batch never finds itself here.
         self._history.append(_still_needed(tracked, last_ms), commit_id)
 
-    def _earlier(self, tracked: DataFrame, first_ms: int, commit_id: str) -> DataFrame | None:
+    def _earlier(self, first_ms: int, commit_id: str) -> DataFrame | None:
+        """The history of earlier batches. Now and then, what no message can need is dropped."""
         commits = self._history.commit_count()
         if not commits or self._history.has_commit(commit_id):
             return None
         if commits >= FOLD_AFTER_COMMITS:
             self._history.replace(_still_needed(self._history.read(), first_ms))
             self._history.drop_own_old_generations()
-        return history_near(_still_needed(self._history.read(), first_ms), tracked)
+        return _still_needed(self._history.read(), first_ms)
 
 
 def _still_needed(history: DataFrame, arrived_ms: int) -> DataFrame:

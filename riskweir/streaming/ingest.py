@@ -9,7 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweir import schemas
 from riskweir.operators.decoding import decode
 from riskweir.sources.tables import Table
-from riskweir.streaming.runner import StreamSettings, start_aggregation, start_batches
+from riskweir.streaming.runner import (
+    StreamSettings,
+    off_heap_state,
+    start_aggregation,
+    start_batches,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +42,8 @@ def start_first_copies(
         .agg(first.alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    return start_aggregation(new_ids.select("first.*"), payments, settings, large_state=True)
+    with off_heap_state(messages.sparkSession):
+        return start_aggregation(new_ids.select("first.*"), payments, settings)
 
 
 def start_id_quarantine(
@@ -69,7 +75,8 @@ def start_progress_log(messages: DataFrame, log: Table, settings: StreamSettings
 
 def running_totals(log: Table) -> DataFrame:
     """Per topic partition, all that the progress log has recorded so far."""
-    return log.read().groupBy("topic_partition").agg(
+    by_partition = log.read().groupBy("topic_partition")
+    return by_partition.agg(
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_bytes").alias("n_bytes"),
         F.min("first_offset").alias("first_offset"),

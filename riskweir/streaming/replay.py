@@ -33,4 +33,4 @@ def deliveries(
         numbered.write.partitionBy("delivery").parquet(folder.uri)
         for number in range(count + then_nothing):
             folder.rename_child(f"delivery={number}", f"delivered-{number}")
-            yield FolderTopic(f"{folder.uri}/delivered-*")
+            yield FolderTopic(f"{folder.uri}/delivered-*", max_bytes_per_batch=None)

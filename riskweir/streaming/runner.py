@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweir.session import session_settings
 from riskweir.sources.tables import Table
 
+DEFAULT_TRIGGER_SECONDS = 10
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -26,7 +30,11 @@ class StreamSettings:
     """
 
     checkpoint: str
-    trigger_seconds: int | None = 10
+    trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
+
+    def for_part(self, name: str) -> Self:
+        """The settings of one of a job's several streams, with a checkpoint inside the job's."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
 def start_batches(
@@ -54,20 +62,27 @@ def start_batches(
     return query
 
 
-def start_aggregation(
-    aggregated: DataFrame, table: Table, settings: StreamSettings, large_state: bool = False
-) -> StreamingQuery:
-    """Start a streaming aggregation and write the groups that each batch changes to the table.
+def off_heap_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in the block keep their state in RocksDB, unless a store is configured."""
+    return session_settings(spark, _ROCKSDB if spark.conf.get(_STATE_STORE, None) is None else {})
 
-    State that grows with the data is kept off the heap, unless the session names a store itself.
-    """
-    spark = aggregated.sparkSession
+
+def start_aggregation(totals: DataFrame, table: Table, settings: StreamSettings) -> StreamingQuery:
+    """Start a streaming aggregation and write the groups that each batch changes to the table."""
 
     def write(changed: DataFrame, commit_id: str) -> None:
         if not table.append(changed, commit_id):
             # The table has this batch already, but the state advances only if the batch is run.
             changed.write.format("noop").mode("append").save()
 
-    store = _ROCKSDB if large_state and spark.conf.get(_STATE_STORE, None) is None else {}
-    with session_settings(spark, store):
-        return start_batches(aggregated, settings, write, "update")
+    return start_batches(totals, settings, write, "update")
+
+
+def run_together(*streams: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()

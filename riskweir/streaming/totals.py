@@ -10,10 +10,7 @@ from riskweir.functions.numbers import is_finite
 from riskweir.functions.risk import is_anomaly, rule_band, rule_score
 from riskweir.operators.decoding import decode
 from riskweir.sources.tables import Table
-from riskweir.streaming.runner import StreamSettings, start_aggregation
-
-HOURLY_RISK_KEY = ("hour_start_ms", "band")
-USER_RISK_KEY = ("user_id",)
+from riskweir.streaming.runner import StreamSettings, off_heap_state, start_aggregation
 
 
 def _events_with(messages: DataFrame, required: str) -> DataFrame:
@@ -21,11 +18,14 @@ def _events_with(messages: DataFrame, required: str) -> DataFrame:
     return events.where(is_finite("amount") & F.col(required).isNotNull())
 
 
-def start_hourly_risk(messages: DataFrame, hours: Table, settings: StreamSettings) -> StreamingQuery:
+def start_hourly_risk(
+    messages: DataFrame, hours: Table, settings: StreamSettings
+) -> StreamingQuery:
     """Keep events, frauds and money per hour and amount band; the calendar bounds the state."""
+    hour, band = hour_start("timestamp"), rule_band(F.col("amount"))
     totals = (
         _events_with(messages, "timestamp")
-        .groupBy(hour_start("timestamp").alias("hour_start_ms"), rule_band(F.col("amount")).alias("band"))
+        .groupBy(hour.alias("hour_start_ms"), band.alias("band"))
         .agg(
             F.count("*").alias("n_events"),
             F.count_if("is_fraud").alias("n_fraud"),
@@ -45,7 +45,10 @@ def start_user_risk(messages: DataFrame, users: Table, settings: StreamSettings)
             F.count("*").alias("n_events"),
             F.sum("amount").alias("total_amount"),
             F.count_if(is_anomaly(rule_score(F.col("amount")))).alias("n_flagged"),
-            *(latest[name].alias(f"last_{name}") for name in ("timestamp", "transaction_id", "amount")),
+            latest["timestamp"].alias("last_timestamp"),
+            latest["transaction_id"].alias("last_transaction_id"),
+            latest["amount"].alias("last_amount"),
         )
     )
-    return start_aggregation(totals, users, settings, large_state=True)
+    with off_heap_state(messages.sparkSession):
+        return start_aggregation(totals, users, settings)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from riskweir.sources.tables import Warehouse
+from riskweir.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
