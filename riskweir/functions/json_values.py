@@ -1,49 +1,86 @@
-"""Typed readings of one JSON value, which is held as a variant so that its JSON type is known.
+"""Typed readings of JSON fields that keep apart what JSON keeps apart.
 
-A missing field is SQL null, while an explicit JSON null is a variant null.
+Spark reads a value of any JSON type into a string column, but then 5 and "5" look alike. So a
+document is marked before it is parsed: each string value gets a leading space, which the text of no
+other value has. The readings below take the fields of such a document.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweir.functions.numbers import double_from_text, int_from_text
+from riskweir.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 
 # How amounts that JSON has no number for travel on the topics.
-_NOT_FINITE_LITERALS = ('"NaN"', '"Infinity"', '"-Infinity"')
+_NOT_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
+
+_MARK = " "
+
+
+def mark_strings(document: Column) -> Column:
+    """Mark the string values of all fields.
+
+    Where the quote after a colon closes a string instead, the mark is mere white space. So the
+    result is well-formed exactly if the document is.
+    """
+    return F.regexp_replace(document, r':\s*+"', f"$0{_MARK}")
+
+
+def mark_nulls(document: Column) -> Column:
+    """Tell null fields from missing ones, for numeric readings: a null becomes an empty array."""
+    return F.regexp_replace(document, r"(:\s*+)null", "$1[]")
+
+
+def _is_string(value: Column) -> Column:
+    return value.startswith(_MARK)
+
+
+def _number(value: Column) -> Column:
+    # The parser gives a number too large for a double as "Infinity", quotes included.
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
+def any_text(value: Column) -> Column:
+    """A string unchanged, and any other value as compact JSON with surrogate pairs escaped."""
+    nested = F.replace(value, F.lit(f':"{_MARK}'), F.lit(':"'))
+    return F.when(_is_string(value), F.substr(value, F.lit(2))).otherwise(nested)
 
 
 def strict_number(value: Column) -> Column:
     """A JSON number as a double; anything else, a quoted number included, is null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(~_is_string(value), _number(value))
 
 
 def strict_amount(value: Column) -> Column:
     """A JSON number, or one of the three strings that stand for NaN and the infinities."""
-    is_amount = F.to_json(value).rlike(f"^(?:[-0-9]|(?:{'|'.join(_NOT_FINITE_LITERALS)})$)")
-    return F.when(is_amount, value.try_cast("double"))
+    is_not_finite = value.isin([_MARK + text for text in _NOT_FINITE_TEXTS])
+    return F.when(~_is_string(value) | is_not_finite, _number(value))
 
 
 def strict_long(value: Column) -> Column:
     """A 64-bit integer literal; 1.0, 1e3 and "1" are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(~_is_string(value), value.try_cast("long"))
 
 
 def strict_boolean(value: Column) -> Column:
     """true or false; 1 and "true" are null."""
-    return F.when(F.to_json(value).isin("true", "false"), value.try_cast("boolean"))
+    return F.when(value == "true", True).when(value == "false", False)
+
+
+def _lenient_number(value: Column, spelling: str) -> Column:
+    digits = (
+        F.when(_is_string(value), F.regexp_extract(value, spelling, 1))
+        .when(value == "true", "1")
+        .when(value == "false", "0")
+        .otherwise(value)
+    )
+    return digits.try_cast("double")
 
 
 def lenient_double(value: Column) -> Column:
     """A number, a boolean as 1 or 0, or decimal text; anything else is null."""
-    from_text = double_from_text(value.cast("string"))
-    return F.when(_is_text(value), from_text).otherwise(value.try_cast("double"))
+    return _lenient_number(value, DECIMAL_TEXT)
 
 
 def lenient_int(value: Column) -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or integer text, if it fits 32 bits."""
-    from_text = int_from_text(value.cast("string"))
-    return F.when(_is_text(value), from_text).otherwise(value.try_cast("double").try_cast("int"))
-
-
-def _is_text(value: Column) -> Column:
-    return F.to_json(value).startswith('"')
+    return _lenient_number(value, INTEGER_TEXT).try_cast("int")

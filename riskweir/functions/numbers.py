@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"(?U)^\s*([+-]?[0-9]+)\s*$"
-_DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# Numbers as callers may spell them in text. The group leaves out the white space around them.
+INTEGER_TEXT = r"(?U)^\s*([+-]?[0-9]+)\s*$"
+DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # Estimated quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
@@ -59,10 +60,10 @@ def sum_where(condition: Column, amount: Column | str) -> Column:
 
 def int_from_text(text: Column) -> Column:
     """The 32-bit integer that the trimmed text spells, else null: "3" but not "3.5"."""
-    return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("int")
+    return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("int")
 
 
 def double_from_text(text: Column) -> Column:
     """The finite number that the trimmed text spells in decimals, else null: "1e3", not "NaN"."""
-    number = F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double")
+    number = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
     return F.when(is_finite(number), number)

@@ -44,8 +44,8 @@ def fit_shallow_tree(examples: DataFrame, levels: int = LEVELS) -> DataFrame:
         mixed = [k for k, node in tree.items() if k >= 2**level and node.n_normal and node.n_fraud]
         if not mixed:
             break
-        placed = binned.withColumn("node_no", _node_reached(tree)).where(F.col("node_no").isin(mixed))
-        for split in _best_splits(placed, root):
+        placed = binned.withColumn("node_no", _node_reached(tree))
+        for split in _best_splits(placed.where(F.col("node_no").isin(mixed)), root):
             node = tree[split.node_no]
             node.feature, node.threshold = FEATURES[split.feature], split.value
             tree[2 * split.node_no] = _Node(split.normal_left, split.fraud_left)
@@ -105,7 +105,8 @@ def _promising_bins(values: DataFrame, root: _Node) -> DataFrame:
         counts[f"{c}_all"] = F.sum(c).over(overall)
     ends = ("before", "after")
     at_best = F.least(*(_impurity(f"normal_{a}", f"fraud_{b}", root) for a in ends for b in ends))
-    reached = F.min(_impurity("normal_after", "fraud_after", root)).over(Window.partitionBy("node_no"))
+    at_the_end = _impurity("normal_after", "fraud_after", root)
+    reached = F.min(at_the_end).over(Window.partitionBy("node_no"))
     return (
         values.groupBy("node_no", "feature", "bin")
         .agg(*_class_counts())
@@ -119,10 +120,7 @@ def _promising_bins(values: DataFrame, root: _Node) -> DataFrame:
 
 def _best_splits(placed: DataFrame, root: _Node) -> list[Row]:
     """The best split of each node whose rows aren't all equal."""
-    cells = [
-        F.struct(F.col(name).cast("double").alias("value"), F.col(f"{name}_bin").cast("int").alias("bin"))
-        for name in FEATURES
-    ]
+    cells = [F.expr(f"struct(double({f}) AS value, int({f}_bin) AS bin)") for f in FEATURES]
     values = placed.select(
         "node_no", "is_fraud", F.posexplode(F.array(*cells)).alias("feature", "cell")
     ).select("node_no", "is_fraud", "feature", "cell.*")

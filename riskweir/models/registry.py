@@ -205,6 +205,8 @@ class ModelRegistry:
 
     def save_forests(self, run_id: str, *forests: pa.Table) -> None:
         """Save fitted forests under the run, their trees numbered on from the registry's last."""
+        if not any(map(len, forests)):
+            return
         first_free = self._read("model_trees").agg(F.max("tree_id") + 1).first()[0] or 0
         layout = to_arrow_schema(schemas.MODEL_TREE[2:])
         trees = pa.concat_tables(forest.select(layout.names).cast(layout) for forest in forests)

@@ -22,13 +22,13 @@ def _with_field_names(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("names", F.map_keys("fields")).drop("fields")
 
 
-def _outcome(field: T.StructField) -> Column:
+def _outcome(name: str) -> Column:
     # Only a payload that lacks a value is parsed again, to tell a missing field from a null one.
-    is_named = F.array_contains(F.json_object_keys(payload_text()), field.name)
+    is_named = F.array_contains(F.json_object_keys(payload_text()), name)
     return (
-        F.when(F.col(field.name).isNotNull(), "ok")
+        F.when(F.col(name).isNotNull(), "ok")
         .when(~F.col("readable"), "unreadable")
-        .when(has_wrong_type(field), "wrong_type")
+        .when(has_wrong_type(name), "wrong_type")
         .when(is_named, "null")
         .otherwise("missing")
     )
@@ -38,7 +38,7 @@ def field_quality(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Per field of the schema, how many messages deliver it and why the others don't."""
     patterns = (
         with_parsed_payload(messages, schema)
-        .groupBy(*(_outcome(field).alias(field.name) for field in schema))
+        .groupBy(*(_outcome(name).alias(name) for name in schema.names))
         .count()
     )
 

@@ -1,11 +1,13 @@
 """Between topic payloads and typed columns. No payload, however broken, fails a job."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweir import schemas
-from riskweir.functions.json_values import strict_amount, strict_boolean, strict_long
+from riskweir.functions import json_values
 from riskweir.functions.numbers import is_finite
 from riskweir.operators.frames import pin
 
@@ -15,25 +17,36 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 _READERS = {
-    schemas.DOUBLE: strict_amount,
-    schemas.LONG: strict_long,
-    schemas.BOOLEAN: strict_boolean,
+    schemas.STRING: json_values.any_text,
+    schemas.DOUBLE: json_values.strict_amount,
+    schemas.LONG: json_values.strict_long,
+    schemas.BOOLEAN: json_values.strict_boolean,
 }
 
+# A field name that no sender can know, so that no text can close the envelope around it.
+_SEAL = f"s{secrets.token_hex(6)}"
+
 
-def with_json_fields(
-    rows: DataFrame, text: Column, shape: T.StructType | T.MapType, name: str = "fields"
-) -> DataFrame:
-    """Add the parsed text as `name`: null unless it is one well-formed JSON object of that shape.
+def with_json_fields(rows: DataFrame, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
+    """Add the parsed text as `fields`: null unless it is one well-formed JSON object of that shape.
 
     Spark's parser stops at the end of the first value and ignores the rest. Parsing the text as
     the first of exactly two array elements turns anything that trails it into an error.
     """
-    envelope = schemas.struct(items=T.ArrayType(shape), fault=schemas.STRING)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    whole = f"{name}.fault IS NULL AND size({name}.items) = 2 AND get({name}.items, 1) IS NULL"
-    parsed = rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT_JSON))
-    return parsed.withColumn(name, F.expr(f"if({whole}, get({name}.items, 0), NULL)"))
+    if isinstance(shape, T.StructType):
+        shape = schemas.struct(shape, **{_SEAL: schemas.STRING})
+    envelope = schemas.struct(**{_SEAL: T.ArrayType(shape)}, fault=schemas.STRING)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    items = f"fields.{_SEAL}"
+    is_whole = f"fields.fault IS NULL AND size({items}) = 2 AND get({items}, 1)['{_SEAL}'] = ''"
+    parsed = rows.withColumn("fields", F.from_json(wrapped, envelope, _STRICT_JSON))
+    return parsed.withColumn("fields", F.expr(f"if({is_whole}, get({items}, 0), NULL)"))
+
+
+def with_json_values(rows: DataFrame, text: Column, names: list[str]) -> DataFrame:
+    """Add `fields`, the named fields of a JSON object, for the readings of `json_values`."""
+    shape = schemas.struct(**dict.fromkeys(names, schemas.STRING))
+    return with_json_fields(rows, json_values.mark_strings(text), shape)
 
 
 def payload_text() -> Column:
@@ -42,27 +55,23 @@ def payload_text() -> Column:
 
 
 def with_parsed_payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the schema's columns, `readable` and `as_sent`.
+    """Add the schema's columns, `readable` and `fields`.
 
     Nearly every payload parses straight into the declared types. Only the others are parsed again,
-    into `as_sent`, where a field keeps whatever JSON type it came with.
+    into `fields`, where a value keeps whatever JSON type it came with.
     """
-    any_types = {f.name: T.VariantType() if f.dataType in _READERS else f.dataType for f in schema}
-    unparsed = F.when(F.col("well_typed").isNull(), payload_text())
-    parsed = with_json_fields(messages, payload_text(), schema, "well_typed")
-    parsed = with_json_fields(parsed, unparsed, schemas.struct(**any_types), "as_sent")
-
-    columns = {"readable": F.expr("well_typed IS NOT NULL OR as_sent IS NOT NULL")}
+    parsed = with_json_fields(messages, payload_text(), schema).withColumnRenamed("fields", "typed")
+    parsed = with_json_values(parsed, F.when(F.col("typed").isNull(), payload_text()), schema.names)
+    columns = {"readable": F.expr("typed IS NOT NULL OR fields IS NOT NULL")}
     for field in schema:
-        sent = F.col(f"as_sent.{field.name}")
-        salvaged = _READERS[field.dataType](sent) if field.dataType in _READERS else sent
-        columns[field.name] = F.coalesce(f"well_typed.{field.name}", salvaged)
-    return parsed.withColumns(columns).drop("well_typed")
+        salvaged = _READERS[field.dataType](F.col(f"fields.{field.name}"))
+        columns[field.name] = F.coalesce(f"typed.{field.name}", salvaged)
+    return parsed.withColumns(columns).drop("typed")
 
 
-def has_wrong_type(field: T.StructField) -> Column:
+def has_wrong_type(name: str) -> Column:
     """True if a parsed payload gave the field a value that its declared type doesn't take."""
-    return F.col(field.name).isNull() & F.col(f"as_sent.{field.name}").cast("string").isNotNull()
+    return F.expr(f"{name} IS NULL AND fields.{name} IS NOT NULL")
 
 
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -71,7 +80,7 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     A missing or wrongly typed field is null and the others survive; an unreadable payload makes
     all of them null. Names are case-sensitive and a repeated field's last value wins.
     """
-    return pin(with_parsed_payload(messages, schema).drop("readable", "as_sent"), *schema.names)
+    return pin(with_parsed_payload(messages, schema).drop("readable", "fields"), *schema.names)
 
 
 def screen_fraud_messages(messages: DataFrame) -> DataFrame:
@@ -82,11 +91,11 @@ def screen_fraud_messages(messages: DataFrame) -> DataFrame:
         .when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
         .when(~F.col("readable"), "malformed")
         .when(F.col("amount").isNotNull(), "amount_not_finite")
-        .when(has_wrong_type(schema["amount"]), "amount_type")
+        .when(has_wrong_type("amount"), "amount_type")
         .otherwise("amount_missing")
     )
     screened = with_parsed_payload(messages, schema).withColumn("reason", reason)
-    return pin(screened.drop("readable", "as_sent"), *schema.names, "reason")
+    return pin(screened.drop("readable", "fields"), *schema.names, "reason")
 
 
 def without_accepted_payloads(screened: DataFrame) -> DataFrame:

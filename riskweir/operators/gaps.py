@@ -1,4 +1,4 @@
-"""Missing stretches in sequences of 64-bit integers, without ever sorting a sequence in one task."""
+"""Missing stretches in sequences of 64-bit integers, without sorting a sequence in one task."""
 
 from collections.abc import Sequence
 
@@ -42,7 +42,7 @@ def _present_runs(rows: DataFrame, number: str, by: Sequence[str]) -> DataFrame:
 
 
 def _link_within(runs: DataFrame, by: Sequence[str], block: Column) -> DataFrame:
-    """Give each run the number `before` it in its block; the block's first run stands for all of it.
+    """Give each run the number `before` it in its block; a block's first run stands for all of it.
 
     Runs that are linked already pass through, each in a group of its own.
     """

@@ -1,15 +1,13 @@
-"""The logged replies of a remote scorer: what they said, how often they failed, how true they were."""
+"""A remote scorer's logged replies: what they said, how often they failed, how true they were."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskweir import schemas
 from riskweir.functions.event_time import hour_start
 from riskweir.functions.json_values import strict_number
 from riskweir.functions.numbers import is_finite, to_two_decimals
 from riskweir.functions.risk import is_anomaly, rule_score
-from riskweir.operators.decoding import with_json_fields
+from riskweir.operators.decoding import with_json_values
 from riskweir.operators.frames import pin
 
 HTTP_OK = 200
@@ -19,7 +17,7 @@ CALIBRATION_BANDS = 10
 def with_replied_score(replies: DataFrame) -> DataFrame:
     """Add `risk_score`: the number in a successful, well-formed reply, else null."""
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = with_json_fields(replies, body, schemas.struct(risk_score=T.VariantType()))
+    parsed = with_json_values(replies, body, ["risk_score"])
     scored = parsed.withColumn("risk_score", strict_number(F.col("fields.risk_score")))
     return pin(scored.drop("fields"), "risk_score")
 

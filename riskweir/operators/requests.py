@@ -6,17 +6,16 @@ from pyspark.sql import types as T
 
 from riskweir import schemas
 from riskweir.functions.features import derived_features, feature_vector, placeholder_inputs
-from riskweir.functions.json_values import lenient_double, lenient_int
+from riskweir.functions.json_values import lenient_double, lenient_int, mark_nulls
 from riskweir.functions.numbers import is_finite, to_four_decimals
 from riskweir.functions.risk import blend, is_anomaly
 from riskweir.models.forests import RiskModel
-from riskweir.operators.decoding import with_json_fields
+from riskweir.operators.decoding import with_json_fields, with_json_values
 from riskweir.operators.scoring import with_component_scores
 
 # What a caller gets for an input that it leaves out. A missing average is the amount itself.
 INPUT_DEFAULTS = {"amount": 0.0, "hour": 12, "day_of_week": 0, "tx_per_user_last_1h": 1}
 
-_INSTANCE = schemas.struct(**dict.fromkeys(schemas.MODEL_INPUT.names, T.VariantType()))
 _BATCH = schemas.struct(instances=T.ArrayType(schemas.STRING))
 _NO_MODEL = "no model is registered"
 
@@ -43,23 +42,22 @@ def _batch_instances(requests: DataFrame) -> DataFrame:
     return elements.withColumn("instance", F.when(instance.startswith("{"), instance))
 
 
-def _given_or(field: T.StructField, default: Column) -> Column:
-    given = F.col(f"fields.{field.name}")
-    convert = lenient_double if field.dataType == schemas.DOUBLE else lenient_int
+def _given_or(name: str, default: Column) -> Column:
+    given = F.col(f"fields.{name}")
+    convert = lenient_int if schemas.MODEL_INPUT[name].dataType == schemas.INT else lenient_double
     return F.when(given.isNotNull(), convert(given)).when(F.col("fields").isNotNull(), default)
 
 
 def _validated(instances: DataFrame) -> DataFrame:
     """Add the eight features and `error`. Where there is an error, some feature isn't finite."""
-    inputs = schemas.MODEL_INPUT
     error = F.coalesce(
         F.when(F.col("fields").isNull(), "expected a JSON object of model inputs"),
         *(F.when(~is_finite(name), f"{name} is not a valid number") for name in schemas.FEATURES),
     )
     return (
-        with_json_fields(instances, F.col("instance"), _INSTANCE)
-        .withColumns({name: _given_or(inputs[name], F.lit(v)) for name, v in INPUT_DEFAULTS.items()})
-        .withColumn("avg_amount_last_24h", _given_or(inputs["avg_amount_last_24h"], F.col("amount")))
+        with_json_values(instances, mark_nulls(F.col("instance")), schemas.MODEL_INPUT.names)
+        .withColumns({name: _given_or(name, F.lit(v)) for name, v in INPUT_DEFAULTS.items()})
+        .withColumn("avg_amount_last_24h", _given_or("avg_amount_last_24h", F.col("amount")))
         .withColumns(derived_features())
         .select("request_id", "position", *schemas.FEATURES, error.alias("error"))
     )

@@ -51,7 +51,9 @@ def score_events(
     return with_table_score(events.where(is_finite("amount")), model_score(model, vector), version)
 
 
-def register_sql_score(spark: SparkSession, model: RiskModel | None, name: str = "risk_score") -> None:
+def register_sql_score(
+    spark: SparkSession, model: RiskModel | None, name: str = "risk_score"
+) -> None:
     """Offer `name(amount, epoch_millis)` to this session's SQL. It equals `score_events`.
 
     It is a SQL function, so all but the two forests is inlined into the caller's plan.
@@ -74,8 +76,9 @@ def register_sql_score(spark: SparkSession, model: RiskModel | None, name: str =
             int({hour} IN {features.NIGHT_HOURS}),
             int({features.PLACEHOLDER_HOURLY_COUNT} > {features.HIGH_FREQUENCY_ABOVE}))"""
         typical_path = model.isolation_forest.typical_path_length
-        blend = f"""{name}_forest({vector}) * {risk.FOREST_WEIGHT}D
-            + power(2, -{name}_path_length({vector}) / {typical_path}D) * {risk.ISOLATION_WEIGHT}D"""
+        forest = f"{name}_forest({vector})"
+        isolation = f"power(2, -{name}_path_length({vector}) / {typical_path}D)"
+        blend = f"{forest} * {risk.FOREST_WEIGHT}D + {isolation} * {risk.ISOLATION_WEIGHT}D"
         score = f"coalesce(floor(rint(({blend}) * 1e4) / 1e4 * 100 + 0.5) / 100, {score})"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(amount DOUBLE, epoch_millis BIGINT) "

@@ -92,7 +92,8 @@ def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) ->
     own_hour = {name: F.col(name) + running_sum(value, 0, forwards) for name, value, _ in parts}
     totals = slices.withColumns(older_hours).where(F.col("age") == 0).withColumns(own_hour)
     # Should a flood of rows share one millisecond, adaptive execution splits that partition.
-    return rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
+    joined = rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
+    return joined.select(*rows.columns, *TOTALS)
 
 
 def _whole_hours_before(instants: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def logged_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered version's F1 on the same rows, to see whether the newest is also the best."""
+    """Every registered version's F1 on the same rows, to see whether the newest is the best."""
     registry = ModelRegistry(spark, data_dir)
     examples, vector = spread(usable_rows(spark, data_dir)), feature_vector()
     one_per_run = {version.run_id: version for version in registry.history()}

@@ -71,7 +71,8 @@ FROM (
 RANKING_QUALITY = f"""
 WITH scores AS (
     SELECT is_fraud, unnest(['rule', 'forest', 'isolation', 'blend']) AS scorer,
-        unnest([{RULE_SCORE}, {four_decimals("probability")}, {four_decimals("isolation")}, {BLEND}])
+        unnest([{RULE_SCORE}, {four_decimals("probability")},
+            {four_decimals("isolation")}, {BLEND}])
             AS score
     FROM {_SCORED_EXAMPLES}
 ), ranked AS (

@@ -28,7 +28,8 @@ FROM {TRAINING_ROWS}
 REQUEST_BODIES = f"""
 SELECT transaction_id, timestamp, concat(
     '{{"amount":', {cents("amount")}, ',"hour":', {EVENT_HOUR}, ',"day_of_week":', {EVENT_WEEKDAY},
-    ',"tx_per_user_last_1h":1,"avg_amount_last_24h":', {cents("0.8::DOUBLE * amount")}, '}}') AS body
+    ',"tx_per_user_last_1h":1,"avg_amount_last_24h":', {cents("0.8::DOUBLE * amount")}, '}}'
+) AS body
 FROM fraud_events WHERE isfinite(amount) AND timestamp IS NOT NULL
 """
 
@@ -49,7 +50,8 @@ _INSTANCES = f"""(
     SELECT request_id, endpoint, 0 AS position, body AS instance
     FROM score_requests WHERE endpoint = 'single'
     UNION ALL
-    SELECT request_id, endpoint, generate_subscripts(elements, 1)::INT - 1, unnest(elements)::VARCHAR
+    SELECT request_id, endpoint, generate_subscripts(elements, 1)::INT - 1,
+        unnest(elements)::VARCHAR
     FROM (
         SELECT *, json_extract(json_instances, '$[*]') AS elements
         FROM {with_json_fields("score_requests", "body", "instances")}

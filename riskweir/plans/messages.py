@@ -49,12 +49,12 @@ def _publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def publish_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed events to a topic that the scoring stream reads; each with its message."""
+    """Publish the landed events to a topic for the scoring stream; each with its message."""
     return _publish(spark, data_dir, "fraud_events")
 
 
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed payments to a topic that the ingest stream reads; each with its message."""
+    """Publish the landed payments to a topic for the ingest stream; each with its message."""
     return _publish(spark, data_dir, "payments")
 
 

@@ -12,7 +12,7 @@ def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the registry in which runs that stopped just short of registering have a version."""
+    """A copy of the registry in which runs that stopped short of registering have a version."""
     registry = ModelRegistry(spark, data_dir).scratch_copy()
     added = registry.register_finished_runs()
     is_new = (F.col("name") == registry.name) & F.col("version").isin(added)

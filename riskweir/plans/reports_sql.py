@@ -28,7 +28,8 @@ FROM {LANDED_SCORES} GROUP BY event_date
 MOST_FLAGGED_USERS = f"""
 SELECT event_date,
     row_number() OVER (
-        PARTITION BY event_date ORDER BY n_flagged DESC, max_risk_score DESC, user_id)::INT AS place,
+        PARTITION BY event_date ORDER BY n_flagged DESC, max_risk_score DESC, user_id
+    )::INT AS place,
     user_id, n_flagged, max_risk_score,
     (SELECT count(*) FROM payments
         WHERE user_id = flagged.user_id AND {EVENT_DATE} = event_date AND status = 'failed')

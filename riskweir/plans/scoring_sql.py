@@ -19,7 +19,8 @@ from riskweir.plans.shared_sql import (
 
 SCORED_EVENTS = f"SELECT * FROM {LANDED_SCORES}"
 
-_WITH_PLACEHOLDER = f"(SELECT {EVENT_COLUMNS}, ai_risk_score AS placeholder_score FROM {LANDED_SCORES})"
+_WITH_PLACEHOLDER = f"""(
+    SELECT {EVENT_COLUMNS}, ai_risk_score AS placeholder_score FROM {LANDED_SCORES})"""
 
 SCORES_WITH_HISTORY = f"""
 SELECT {EVENT_COLUMNS}, ai_risk_score, ml_is_anomaly, placeholder_score
@@ -71,8 +72,8 @@ REPLY_SCORES = f"""
 SELECT call_id, transaction_id,
     CASE WHEN risk_score IS NOT NULL THEN 'model' WHEN isfinite(amount) THEN 'rule' ELSE 'none' END
         AS score_source,
-    CASE score_source WHEN 'model' THEN {two_decimals("risk_score")} WHEN 'rule' THEN {RULE_SCORE} END
-        AS ai_risk_score,
+    CASE score_source WHEN 'model' THEN {two_decimals("risk_score")}
+        WHEN 'rule' THEN {RULE_SCORE} END AS ai_risk_score,
     ai_risk_score >= 0.5 AS ml_is_anomaly
 FROM {REPLIES}
 """

@@ -16,7 +16,8 @@ EVENT_DATE = "epoch_ms(timestamp)::DATE"
 EVENT_HOUR = "hour(epoch_ms(timestamp))::INT"
 EVENT_WEEKDAY = "dayofweek(epoch_ms(timestamp))::INT"
 
-RULE_SCORE = "(CASE WHEN amount > 5000 THEN 0.75 WHEN amount > 2000 THEN 0.45 ELSE 0.15 END)::DOUBLE"
+RULE_SCORE = """(
+    CASE WHEN amount > 5000 THEN 0.75 WHEN amount > 2000 THEN 0.45 ELSE 0.15 END)::DOUBLE"""
 
 SERVED_VERSIONS = """(
     SELECT version::INT AS version, run_id, created_at FROM model_versions
@@ -143,7 +144,7 @@ def _unsplit_path(n: str) -> str:
 
 
 def with_model_scores(rows: str, run: str = NEWEST_RUN) -> str:
-    """Rows that have a `vector`, with `probability`, `path_length` and `isolation` by tree walks."""
+    """Rows that have a `vector`, with `probability`, `path_length` and `isolation` by walks."""
     positions = range(1, 9)
     scaled = ", ".join(f"(vector[{k}] - means[{k}]) / scales[{k}] AS x{k}" for k in positions)
     values = ", ".join(f"x{k}" for k in positions)

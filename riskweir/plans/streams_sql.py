@@ -63,7 +63,9 @@ FROM {with_table_scores(with_derived_features(_LIVE_INPUTS, "1e-9"))}
 
 INGESTED_PAYMENTS = f"SELECT {PAYMENT_COLUMNS} FROM {PAYMENT_TOPIC}"
 
-LANDED_AND_INGESTED_PAYMENTS = f"SELECT {PAYMENT_COLUMNS} FROM payments UNION ALL {INGESTED_PAYMENTS}"
+LANDED_AND_INGESTED_PAYMENTS = f"""
+SELECT {PAYMENT_COLUMNS} FROM payments UNION ALL {INGESTED_PAYMENTS}
+"""
 
 FIRST_PAYMENT_COPIES = f"""
 SELECT {PAYMENT_COLUMNS}, message_id FROM {PAYMENT_TOPIC} WHERE id IS NOT NULL

@@ -12,7 +12,6 @@ def build_session(app_name: str) -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .getOrCreate()
     )
 

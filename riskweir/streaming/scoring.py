@@ -58,7 +58,8 @@ class ModelInForce:
     """Scores each message with the highest version that was registered when it arrived.
 
     The registry is read anew for every batch, so new versions are taken up without a restart. Only
-    the models of the current batch stay loaded.
+    the models of the current batch stay loaded. While the registry can't be read, the stream goes
+    on with those, or by the amount rule if it has none.
     """
 
     def __init__(self, registry: ModelRegistry):
@@ -69,24 +70,34 @@ class ModelInForce:
     def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
         arrived_us = F.unix_micros("arrived_at")
         first_us, last_us = events.agg(F.min(arrived_us), F.max(arrived_us)).first()
-        versions = [] if first_us is None else self._in_force(first_us, last_us)
-        for unused in self._models.keys() - set(versions):
-            self._models.pop(unused).release()
-        new = [version for version in versions if version not in self._models]
-        self._models.update(zip(new, self._registry.load(new)))
+        if first_us is not None:
+            self._refresh(first_us, last_us)
 
         parts = []
-        for version in versions:
+        for version in sorted(self._models, reverse=True):
             in_force = arrived_us >= version.created_us
             parts.append(score_events(events.where(in_force), self._models[version]))
             events = events.where(~in_force)
         yield union_all([*parts, score_events(events, None)])
 
-    def _in_force(self, first_us: int, last_us: int) -> list[Version]:
-        """The versions that are the highest at some moment of the span, latest first."""
-        versions = []
-        for version in self._registry.history():
-            if first_us <= last_us and version.created_us <= last_us:
-                versions.append(version)
-                last_us = version.created_us - 1
-        return versions
+    def _refresh(self, first_us: int, last_us: int) -> None:
+        try:
+            versions = _in_force(self._registry.history(), first_us, last_us)
+            new = [version for version in versions if version not in self._models]
+            self._models.update(zip(new, self._registry.load(new)))
+        except Exception:
+            name = self._registry.name
+            logger.warning("could not load %s; scoring as before", name, exc_info=True)
+            return
+        for unused in self._models.keys() - set(versions):
+            self._models.pop(unused).release()
+
+
+def _in_force(highest_first: list[Version], first_us: int, last_us: int) -> list[Version]:
+    """The versions that are the highest at some moment of the span."""
+    versions = []
+    for version in highest_first:
+        if first_us <= last_us and version.created_us <= last_us:
+            versions.append(version)
+            last_us = version.created_us - 1
+    return versions

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskweir.sources.warehouse import Warehouse
+from tests import awkward
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -37,6 +40,21 @@ def larger_sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward.FEEDS | awkward.REGISTRY)
+
+
+@pytest.fixture(scope="session")
+def no_model_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("no_model"), awkward.FEEDS)
+
+
+@pytest.fixture(scope="session")
+def no_rows_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("no_rows"), awkward.REGISTRY)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -1,8 +1,9 @@
 """Comparing results, and building small inputs."""
 
+import json
 import math
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -27,11 +28,28 @@ def instant(millis: float) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
 
 
+def message(
+    message_id: int, payload: dict | str | bytes | None, arrived_ms: float = MONDAY
+) -> tuple:
+    """A topic record. Its partition and offset follow from its id."""
+    text = json.dumps(payload) if isinstance(payload, dict) else payload
+    content = text.encode() if isinstance(text, str) else text
+    return message_id, message_id % 2, message_id // 2, instant(arrived_ms), content
+
+
 def write_rows(path: Path | str, schema: StructType, rows: Iterable[Sequence]) -> None:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """A data folder with the given rows. The other input tables are there, but empty."""
+    for table, schema in INPUT_SCHEMAS.items():
+        write_rows(input_path(str(folder), table), schema, tables.get(table, ()))
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
@@ -49,9 +67,16 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """A column's values in rising order, nulls last."""
+    values = rows.select(name).toArrow()[0].to_pylist()
+    return sorted(values, key=lambda value: (value is None, value))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [(value != value, value == value and value) for value in row if isinstance(value, float)]
+    doubles = (value for value in row if isinstance(value, float))
+    inexact = [(1, 0.0) if math.isnan(value) else (0, value) for value in doubles]
     return exact, [value is None for value in row], inexact
 
 
@@ -71,12 +96,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         for got, wanted in zip(actual, expected)
         if len(got) != len(wanted) or not all(map(_same, got, wanted))
     ]
-    assert (len(actual), differing[:3]) == (len(expected), []), (len(actual), len(expected), differing[:3])
+    assert not differing, f"{len(differing)} rows differ, as (got, wanted): {differing[:3]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
-    assert columns[0] == columns[1], columns
+    got, wanted = (list(zip(t.schema.names, t.schema.types)) for t in (actual, expected))
+    assert got == wanted, f"columns {got} instead of {wanted}"
     assert_same_rows(tuples(actual), tuples(expected))

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state, compared with that SQL as DuckDB runs it."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweir.plans import (
     evaluation,
@@ -24,6 +26,20 @@ from riskweir.plans import (
 )
 from tests.support import assert_matches_sql
 
+
+def _without_wording(answers: DataFrame) -> DataFrame:
+    has_error = F.coalesce(F.length("error") > 0, F.lit(False))
+    return answers.withColumn("has_error", has_error).drop("error")
+
+
+def single_answers(spark, data_dir):
+    return _without_wording(scoring.predict_single_requests(spark, data_dir))
+
+
+def batch_answers(spark, data_dir):
+    return _without_wording(scoring.predict_batch_requests(spark, data_dir))
+
+
 JOBS = [
     (messages.decode_fraud_messages, messages_sql.DECODED_FRAUD_MESSAGES),
     (messages.quarantine_fraud_messages, messages_sql.QUARANTINED_FRAUD_MESSAGES),
@@ -47,6 +63,8 @@ JOBS = [
     (scoring.score_fraud_events, scoring_sql.SCORED_EVENTS),
     (scoring.score_events_with_velocity, scoring_sql.SCORES_WITH_HISTORY),
     (scoring.sql_callable_score, scoring_sql.SCORED_PAYMENTS),
+    (single_answers, scoring_sql.SINGLE_ANSWERS),
+    (batch_answers, scoring_sql.BATCH_ANSWERS),
     (scoring.forest_probability, scoring_sql.FOREST_PROBABILITIES),
     (scoring.isolation_score, scoring_sql.ISOLATION_SCORES),
     (scoring.isolation_score_minmax, scoring_sql.STRETCHED_ISOLATION_SCORES),
@@ -86,9 +104,26 @@ JOBS = [
     (reports.model_call_health, reports_sql.CALL_HEALTH),
 ]
 
-every_job = pytest.mark.parametrize("job, sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
 
+def each_of(jobs):
+    return pytest.mark.parametrize("job, sql", jobs, ids=[job.__name__ for job, _ in jobs])
 
-@every_job
+
+@each_of(JOBS)
 def test_on_the_sample_tables(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
+
+
+@each_of(JOBS)
+def test_on_awkward_rows(spark, awkward_dir, job, sql):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
+
+
+@each_of([(job, sql) for job, sql in JOBS if "model_versions" in sql])
+def test_with_an_empty_registry(spark, no_model_dir, job, sql):
+    assert_matches_sql(job(spark, no_model_dir), no_model_dir, sql)
+
+
+@each_of(JOBS)
+def test_without_any_rows(spark, no_rows_dir, job, sql):
+    assert_matches_sql(job(spark, no_rows_dir), no_rows_dir, sql)
