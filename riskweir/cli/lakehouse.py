@@ -1,0 +1,43 @@
+"""Commands that stream into catalog tables of a format such as Iceberg or Delta."""
+
+from argparse import ArgumentParser, Namespace
+
+from pyspark.sql import SparkSession
+
+from riskweir.cli import options
+from riskweir.cli.options import command
+from riskweir.streaming.catalog import CatalogTable, start_ingest, start_scoring
+from riskweir.streaming.runner import run_together
+from riskweir.streaming.scoring import load_or_fall_back
+
+
+def _target_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="such as lake.risk.scores")
+    parser.add_argument("--format", default="iceberg", help="default: %(default)s")
+    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="this job's own")
+
+
+@command(options.topic_options, _target_options, options.pace_options)
+def ingest_to_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Decode the payment topic into a catalog table, which is created if it is absent."""
+    start_ingest(
+        options.topic_of(args).read_stream(spark),
+        CatalogTable(args.table, args.format),
+        options.paced(args, args.checkpoint),
+    ).awaitTermination()
+
+
+@command(options.topic_options, _target_options, options.pace_options, options.registry_options)
+def score_to_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Score the fraud topic into a catalog table, which is created if it is absent.
+
+    Messages without a finite amount go to TABLE_quarantine.
+    """
+    streams = start_scoring(
+        options.topic_of(args).read_stream(spark),
+        load_or_fall_back(options.registry_of(spark, args)),
+        CatalogTable(args.table, args.format),
+        CatalogTable(f"{args.table}_quarantine", args.format),
+        options.paced(args, args.checkpoint),
+    )
+    run_together(*streams)

@@ -73,11 +73,8 @@ def table_option(default: str) -> Option:
     return option("--table", default=default, help="the table to write (default: %(default)s)")
 
 
-def stream_options(parser: ArgumentParser) -> None:
-    """The options that `stream_settings_of` reads."""
-    parser.add_argument(
-        "--checkpoint", metavar="FOLDER", help="default: the table's own, inside the warehouse"
-    )
+def pace_options(parser: ArgumentParser) -> None:
+    """The options that `paced` reads."""
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument(
         "--trigger-seconds",
@@ -89,10 +86,22 @@ def stream_options(parser: ArgumentParser) -> None:
     pace.add_argument("--once", action="store_true", help="read what the topic holds, then end")
 
 
+def paced(args: Namespace, checkpoint: str) -> StreamSettings:
+    """The settings of a stream with the given checkpoint."""
+    return StreamSettings(checkpoint.rstrip("/"), None if args.once else args.trigger_seconds)
+
+
+def stream_options(parser: ArgumentParser) -> None:
+    """The options that `stream_settings_of` reads."""
+    parser.add_argument(
+        "--checkpoint", metavar="FOLDER", help="default: the table's own, inside the warehouse"
+    )
+    pace_options(parser)
+
+
 def stream_settings_of(args: Namespace, warehouse: Warehouse, table: str) -> StreamSettings:
     """The checkpoint and pace of the stream that writes `table`."""
-    checkpoint = args.checkpoint or warehouse.checkpoint(table)
-    return StreamSettings(checkpoint.rstrip("/"), None if args.once else args.trigger_seconds)
+    return paced(args, args.checkpoint or warehouse.checkpoint(table))
 
 
 def registry_options(parser: ArgumentParser) -> None:

@@ -75,25 +75,21 @@ class PartialForest:
         self.is_open = np.zeros(self.feature.shape, bool)
         self.is_open[:, ROOT] = True
 
-    def bootstrap(self, batches: Iterable[pa.RecordBatch], n_shares: int) -> Iterator[Sample]:
-        """The samples of one task's `block` for the unfinished trees of its `share`.
+    def bootstrap(self, block: pa.Table, trees: Iterable[int]) -> Iterator[Sample]:
+        """A sample of the block for each of the trees that is unfinished.
 
         A bootstrap takes each row Poisson(1) times, and so a `cell` Poisson(`count`) times. Cells
         of equal count share one run of draws, which every tree reads from another start. A sample
         is the same whenever it is drawn, at any level and in a task that is run again.
         """
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches)
-        block, share = rows["block"][0].as_py(), rows["share"][0].as_py()
-        cells, counts = rows["cell"].to_numpy(), rows["count"].to_numpy()
+        cells, counts = block["cell"].to_numpy(), block["count"].to_numpy()
         order = np.lexsort((cells, counts))
         cells, counts = cells[order], counts[order]
         sizes, run, run_lengths = np.unique(counts, return_inverse=True, return_counts=True)
-        random = np.random.default_rng([self.seed, 0, block])
+        random = np.random.default_rng([self.seed, 0, cells[0]])
         draws = random.poisson(np.repeat(sizes, run_lengths + self.n_trees)).astype(float)
         first_draw = np.arange(len(cells)) + run * self.n_trees
-        for tree in range(share, self.n_trees, n_shares):
+        for tree in trees:
             if self.is_open[tree].any():
                 drawn = draws[tree:].take(first_draw)
                 in_bag = np.flatnonzero(drawn > 0)

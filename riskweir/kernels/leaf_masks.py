@@ -88,8 +88,10 @@ def mean_leaf_value(forest, points):
         for first in range(0, len(points), _BLOCK_ROWS):
             batch = slice(first, first + _BLOCK_ROWS)
             reached = _intersect(lookups, batch)
+            # A lone bit's position is the number of bits below it. "wrap" skips the bounds check.
             reached -= np.uint64(1)
-            totals[batch] += worth_of_bit.take(np.bitwise_count(reached) + word_offset).sum(axis=1)
+            worth = worth_of_bit.take(np.bitwise_count(reached) + word_offset, mode="wrap")
+            totals[batch] += np.einsum("ij->i", worth)
     return totals / n_trees
 
 

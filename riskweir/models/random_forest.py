@@ -33,8 +33,10 @@ from riskweir.models.settings import TrainingSettings
 from riskweir.operators.frames import collect_at_most, persisted
 from riskweir.schemas import FEATURES, LABELS
 
-# No task holds more cells than about this many, at 16 bytes each.
-CELLS_PER_BLOCK = 500_000
+# No task holds more than about this many cells, which is 32 MB.
+MAX_CELLS_PER_BLOCK = 2_000_000
+# A smaller block would send more histograms than it has cells to count.
+MIN_CELLS_PER_BLOCK = 100_000
 
 _EDGE_ACCURACY = 1000
 _SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<double>"
@@ -92,50 +94,47 @@ def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
 
 
 def _grow(forest: PartialForest, cells: DataFrame) -> Iterator[Splits]:
-    """Grow the forest to its end, yielding each job's splits. The settings bound their number.
-
-    A task gets one block of cells. While there are fewer blocks than cores, the trees are dealt
-    into shares as well, and each share has its own copy of the blocks.
-    """
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(cells.count() / CELLS_PER_BLOCK)
-    n_shares = min(max(cores // n_blocks, 1), forest.n_trees)
-    if n_blocks > 1:
-        n_blocks = math.ceil(n_blocks / cores) * cores // n_shares
-    blocks = (
-        cells.withColumn("block", F.pmod(F.xxhash64("cell"), F.lit(n_blocks)).cast("int"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
-        .repartitionById(n_blocks * n_shares, F.col("block") * n_shares + F.col("share"))
-    )
+    """Grow the forest to its end, yielding each job's splits. The settings bound their number."""
+    cores, n_cells = cells.sparkSession.sparkContext.defaultParallelism, cells.count()
 
     def added(job: DataFrame) -> Splits:
         splits = Splits.from_arrow(job.toArrow())
         forest.add(splits)
         return splits
 
-    if n_blocks == 1:
-        yield added(_whole_trees(blocks, forest, n_shares))
+    if n_cells <= MAX_CELLS_PER_BLOCK:
+        yield added(_whole_trees(cells, forest, min(cores, forest.n_trees)))
         return
-    with persisted(blocks):
+    n_blocks = max(n_cells // MAX_CELLS_PER_BLOCK + 1, min(cores, n_cells // MIN_CELLS_PER_BLOCK))
+    with persisted(cells.repartition(n_blocks, "cell")) as blocks:
         while forest.is_open.any():
-            yield added(_next_level(blocks, forest, n_shares))
+            yield added(_next_level(blocks, forest, min(cores, forest.n_trees)))
 
 
-def _whole_trees(blocks: DataFrame, forest: PartialForest, n_shares: int) -> DataFrame:
-    def grow_trees(block: _Batches) -> _Batches:
-        for sample in forest.bootstrap(block, n_shares):
+def _whole_trees(cells: DataFrame, forest: PartialForest, n_tasks: int) -> DataFrame:
+    """All splits of all trees. Each task gets the one block and its share of the trees."""
+
+    def grow_trees(batches: _Batches) -> _Batches:
+        block = pa.Table.from_batches(batches)
+        trees = range(block["task"][0].as_py(), forest.n_trees, n_tasks)
+        for sample in forest.bootstrap(block, trees):
             yield Splits.to_arrow(forest.grow_whole(sample))
 
-    return blocks.mapInArrow(grow_trees, _SPLITS)
+    copies = cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    return copies.repartitionById(n_tasks, "task").mapInArrow(grow_trees, _SPLITS)
+
 
+def _next_level(blocks: DataFrame, forest: PartialForest, n_tasks: int) -> DataFrame:
+    """The splits of all open nodes, from histograms that are summed over the blocks."""
 
-def _next_level(blocks: DataFrame, forest: PartialForest, n_shares: int) -> DataFrame:
-    def count_classes(block: _Batches) -> _Batches:
-        for sample in forest.bootstrap(block, n_shares):
+    def count_classes(batches: _Batches) -> _Batches:
+        if not (block := list(batches)):
+            return
+        for sample in forest.bootstrap(pa.Table.from_batches(block), range(forest.n_trees)):
             histogram = forest.next_histogram(sample).astype(np.float32)
             yield pa.record_batch({"tree": [sample.tree], "histogram": [histogram.tobytes()]})
 
-    def choose_splits(histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose_splits(histograms: _Batches) -> _Batches:
         total = np.float64(0)
         for batch in histograms:
             tree = batch["tree"][0].as_py()
@@ -143,7 +142,6 @@ def _next_level(blocks: DataFrame, forest: PartialForest, n_shares: int) -> Data
                 total = total + np.frombuffer(histogram.as_buffer(), np.float32)
         yield Splits.to_arrow([forest.best_splits(tree, total)])
 
-    n_tasks = min(forest.n_trees, blocks.sparkSession.sparkContext.defaultParallelism)
     return (
         blocks.mapInArrow(count_classes, "tree long, histogram binary")
         .repartition(n_tasks, "tree")

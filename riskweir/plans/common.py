@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweir import schemas
 from riskweir.models.forests import RiskModel
 from riskweir.models.registry import ModelRegistry
 from riskweir.operators.event_features import event_features

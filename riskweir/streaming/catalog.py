@@ -1,0 +1,61 @@
+"""Ingestion and scoring straight into catalog tables whose format commits by itself.
+
+This is the route for a lakehouse format such as Iceberg or Delta, and for object stores: Spark's
+own streaming sink does the writing, so no folder is ever renamed.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from riskweir import schemas
+from riskweir.models.forests import RiskModel
+from riskweir.operators import decoding
+from riskweir.operators.scoring import score_events
+from riskweir.sources.tables import plain_name
+from riskweir.streaming.runner import StreamSettings
+
+
+class CatalogTable(NamedTuple):
+    """A table by its dotted name, such as `lake.risk.scores`, and the format to create it in."""
+
+    name: str
+    format: str
+
+
+def start_ingest(
+    messages: DataFrame, payments: CatalogTable, settings: StreamSettings
+) -> StreamingQuery:
+    """Append one decoded row per payment message, even for a message that yields only nulls."""
+    rows = decoding.decode(messages, schemas.PAYMENT)
+    return _start_append(rows, schemas.PAYMENT, payments, settings)
+
+
+def start_scoring(
+    messages: DataFrame,
+    model: RiskModel | None,
+    scored: CatalogTable,
+    quarantine: CatalogTable,
+    settings: StreamSettings,
+) -> list[StreamingQuery]:
+    """Start one stream for the scored events, and one for the messages without a finite amount."""
+    screened = decoding.screen_fraud_messages(messages)
+    events, others = score_events(decoding.accepted(screened), model), decoding.rejected(screened)
+    return [
+        _start_append(events, schemas.SCORED_EVENT, scored, settings.for_part("scored")),
+        _start_append(others, schemas.QUARANTINED_MESSAGE, quarantine, settings.for_part("others")),
+    ]
+
+
+def _start_append(
+    rows: DataFrame, schema: StructType, table: CatalogTable, settings: StreamSettings
+) -> StreamingQuery:
+    spark, table_format = rows.sparkSession, plain_name(table.format)
+    *namespace, _ = map(plain_name, table.name.split("."))
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(namespace)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} ({schema.toDDL()}) USING {table_format}")
+    writer = settings.writer_of(rows.select(schema.names))
+    return writer.toTable(table.name, format=table_format, outputMode="append")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweir.session import session_settings
 from riskweir.sources.tables import Table
@@ -36,6 +36,13 @@ class StreamSettings:
         """The settings of one of a job's several streams, with a checkpoint inside the job's."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def writer_of(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer of the stream with this checkpoint and pace."""
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
+        if self.trigger_seconds is None:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+
 
 def start_batches(
     rows: DataFrame,
@@ -52,12 +59,7 @@ def start_batches(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch, f"{stream_id.result()}_{batch_id:09d}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    if settings.trigger_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
-    query = writer.option("checkpointLocation", settings.checkpoint).start()
+    query = settings.writer_of(rows).outputMode(output_mode).foreachBatch(write_batch).start()
     stream_id.set_result(query.id.replace("-", ""))
     return query
 

@@ -8,6 +8,7 @@ import pytest
 from riskweir.cli import COMMANDS, build_parser, main, options
 from riskweir.plans import features_sql, streams_sql, upkeep_sql
 from riskweir.sources.topics import KafkaTopic
+from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, column
 
 SMALL_FORESTS = "--trees 8 --max-depth 3 --isolation-trees 4"
@@ -92,6 +93,23 @@ def test_a_command_fills_its_table(shell, awkward_dir, table):
     assert_matches_sql(shell.sql(f"TABLE {table}"), awkward_dir, sql)
 
 
+def test_streams_into_catalog_tables_resume_without_doubling(spark, shell, awkward_dir):
+    namespace = f"test_{uuid.uuid4().hex}"
+    lines = {
+        "raw": f"ingest-to-catalog --topic {_PAYMENTS}",
+        "scores": f"score-to-catalog --topic {_EVENTS} --registry {{data}}",
+    }
+    for table, line in [*lines.items()] * 2:
+        target = f"--table {namespace}.{table} --checkpoint {{out}}/{table}"
+        shell(line, target, "--format parquet --once")
+
+    raw, scores = (spark.table(f"{namespace}.{table}") for table in lines)
+    assert_matches_sql(raw, awkward_dir, streams_sql.INGESTED_PAYMENTS)
+    assert_matches_sql(scores, awkward_dir, streams_sql.SCORED_MESSAGES)
+    n_quarantined = spark.table(f"{namespace}.scores_quarantine").count()
+    assert scores.count() + n_quarantined == len(awkward.FEEDS["fraud_messages"])
+
+
 def test_backfill_then_replay(shell, awkward_dir):
     places = "--registry {out}/no_models {warehouse}"
     shell("backfill --input {data}/fraud_events.parquet --load-id february", places)

@@ -63,7 +63,7 @@ def test_both_forests_score_as_a_walk_of_their_trees_does(spark, depth):
 def test_a_forest_generalises_however_many_blocks_it_is_grown_from(
     spark, larger_sample_dir, monkeypatch, cells_per_block
 ):
-    monkeypatch.setattr(random_forest, "CELLS_PER_BLOCK", cells_per_block)
+    monkeypatch.setattr(random_forest, "MAX_CELLS_PER_BLOCK", cells_per_block)
     seen, held_out = usable_rows(spark, larger_sample_dir).randomSplit([0.7, 0.3], seed=1)
     trees = random_forest.fit_random_forest(seen, SMALL)["nodes"].to_pylist()
 
