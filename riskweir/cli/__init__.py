@@ -24,6 +24,7 @@ COMMANDS = (
     models.predict,
     upkeep.backfill,
     upkeep.replay,
+    upkeep.repair,
     upkeep.rescore,
     upkeep.features,
     upkeep.merge,

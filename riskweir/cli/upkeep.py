@@ -51,6 +51,17 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(*_scored_table_options)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Replay the quarantined messages whose only fault is a quoted amount or the case of names."""
+    warehouse = options.warehouse_of(spark, args)
+    maintenance.replay_repaired(
+        options.registry_of(spark, args).load_newest(),
+        warehouse.table("scored_events", args.table),
+        warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
+    )
+
+
 @command(*_scored_table_options)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Replace every score in the scored table by that of the newest version."""

@@ -69,8 +69,12 @@ def feature_vector() -> Column:
     return F.array(*FEATURES).cast("array<double>")
 
 
-def placeholder_vector() -> Column:
-    """The feature vector of an event from its `amount` and `timestamp` alone."""
-    inputs = placeholder_inputs()
+def vector_of(inputs: dict[str, Column]) -> Column:
+    """The feature vector that the five model inputs give."""
     features = inputs | derived_features(inputs)
     return F.array(*(features[name] for name in FEATURES)).cast("array<double>")
+
+
+def placeholder_vector() -> Column:
+    """The feature vector of an event from its `amount` and `timestamp` alone."""
+    return vector_of(placeholder_inputs())

@@ -20,7 +20,7 @@ RANDOM_FOREST = "random_forest"
 ISOLATION_FOREST = "isolation_forest"
 
 
-class _Forest(ABC):
+class Forest(ABC):
     """The trees of one kind among rows of the tree table, broadcast as lookup tables.
 
     The rows come from the registry or from a fit, and both have checked their number of nodes.
@@ -34,6 +34,7 @@ class _Forest(ABC):
         if not len(lists):
             raise LookupError(f"the model has no {self.kind} trees")
         nodes = pa.Table.from_struct_array(lists.flatten())
+        self.scaler = scaler
         self._nodes = {name: nodes[name].to_numpy() for name in nodes.column_names}
         tables = build(
             lists.value_lengths().to_numpy(),
@@ -63,7 +64,7 @@ class _Forest(ABC):
         self._broadcast.unpersist()
 
 
-class RandomForest(_Forest):
+class RandomForest(Forest):
     """Says how likely a row is to be fraud."""
 
     kind = RANDOM_FOREST
@@ -78,7 +79,7 @@ class RandomForest(_Forest):
         return self._mean_over_trees
 
 
-class IsolationForest(_Forest):
+class IsolationForest(Forest):
     """Says how strange a row is, by how few random cuts set it apart."""
 
     kind = ISOLATION_FOREST

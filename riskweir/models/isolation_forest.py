@@ -13,7 +13,7 @@ from riskweir.kernels.isolation_tree import grow
 from riskweir.models.forests import ISOLATION_FOREST
 from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
-from riskweir.operators.ranks import random_key
+from riskweir.operators.ranks import as_fraction, random_key
 from riskweir.schemas import DOUBLE, INT, TREE_NODE, struct
 
 NODE_ROW = struct(
@@ -46,7 +46,7 @@ def draw_samples(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     # Ten deviations more than m rows pass this filter, which spares the top-m nearly all rows.
     key = random_key("row_id", settings.seed, "isolation")
     passing = (len(distinct) + 10 * math.sqrt(len(distinct)) + 100) / max(n_rows, 1)
-    smallest = rows.where(key / 2.0**64 + 0.5 <= passing).orderBy(key).limit(len(distinct))
+    smallest = rows.where(as_fraction(key) <= passing).orderBy(key).limit(len(distinct))
     pool = smallest.withColumn("slot", F.row_number().over(Window.orderBy(key)))
     return pool.join(F.broadcast(draws), "slot").drop("slot")
 

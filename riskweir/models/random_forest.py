@@ -30,15 +30,18 @@ from riskweir.kernels.forest_levels import (
 from riskweir.models.forests import RANDOM_FOREST
 from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
-from riskweir.operators.frames import collect_at_most, persisted
+from riskweir.operators.frames import fetch_at_most, persisted
+from riskweir.operators.ranks import as_fraction, random_key
+from riskweir.operators.training_sets import class_sizes
 from riskweir.schemas import FEATURES, LABELS
 
 # No task holds more than about this many cells, which is 32 MB.
 MAX_CELLS_PER_BLOCK = 2_000_000
 # A smaller block would send more histograms than it has cells to count.
 MIN_CELLS_PER_BLOCK = 100_000
+# About this many rows of each class say where the bins end. The trees then learn from all rows.
+EDGE_SAMPLE_PER_CLASS = 10_000
 
-_EDGE_ACCURACY = 1000
 _SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<double>"
 
 _Batches = Iterator[pa.RecordBatch]
@@ -47,13 +50,16 @@ _Batches = Iterator[pa.RecordBatch]
 def fit_random_forest(
     examples: DataFrame, settings: TrainingSettings, scaler: Scaler = UNSCALED
 ) -> pa.Table:
-    """Tree rows of a forest fitted to examples with `is_fraud` and eight finite features.
+    """Tree rows of a forest fitted to rows with a unique `row_id`, a label and finite features.
 
     Both classes weigh the same in total. The trees expect features scaled by `scaler`.
     """
-    rows = examples.select(F.col("is_fraud").cast("long"), *scaler.scaled_features())
-    class_sizes, edges = _class_sizes_and_bin_edges(rows)
-    weights = [sum(class_sizes) / (len(LABELS) * size) for size in class_sizes]
+    rows = examples.select("row_id", F.col("is_fraud").cast("int"), *scaler.scaled_features())
+    sizes = class_sizes(rows)
+    if not all(sizes):
+        raise ValueError("training needs both normal and fraud examples")
+    edges = _bin_edges(rows, sizes, settings.seed)
+    weights = [sum(sizes) / (len(LABELS) * size) for size in sizes]
     forest = PartialForest(
         settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), weights, settings.seed
     )
@@ -66,22 +72,15 @@ def fit_random_forest(
     return _tree_rows(forest, class_counts, edges)
 
 
-def _class_sizes_and_bin_edges(rows: DataFrame) -> tuple[list[int], list[np.ndarray]]:
+def _bin_edges(rows: DataFrame, sizes: Sequence[int], seed: int) -> list[np.ndarray]:
     """Half of a feature's edges are quantiles of each class, so the rare class has its say."""
-    shares = [step / (N_BINS // 2) for step in range(1, N_BINS // 2)]
-    shares = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
-    quantiles = F.array(*(F.percentile_approx(name, shares, _EDGE_ACCURACY) for name in FEATURES))
-    per_class = rows.groupBy("is_fraud").agg(
-        F.count("*").alias("size"),
-        quantiles.alias("quantiles"),
-        F.array(*map(F.min, FEATURES)).alias("lowest"),
-    )
-    classes = sorted(collect_at_most(per_class, len(LABELS), "classes"))
-    if tuple(row.is_fraud for row in classes) != LABELS:
-        raise ValueError("training needs both normal and fraud examples")
-    normal, fraud = classes
-    edges = np.c_[np.minimum(normal.lowest, fraud.lowest), normal.quantiles, fraud.quantiles]
-    return [normal.size, fraud.size], [np.unique(values) for values in edges]
+    chance = F.get(F.lit([EDGE_SAMPLE_PER_CLASS / size for size in sizes]), "is_fraud")
+    drawn = rows.where(as_fraction(random_key("row_id", seed, "edges")) <= chance)
+    sample = fetch_at_most(drawn, 2 * len(LABELS) * EDGE_SAMPLE_PER_CLASS, "rows in the sample")
+    points, labels = np.column_stack(sample.select(FEATURES).columns), np.array(sample["is_fraud"])
+    shares = np.linspace(0, 1, N_BINS // len(LABELS), endpoint=False)[1:]
+    quantiles = (np.quantile(points[labels == k], shares, axis=0, method="lower") for k in LABELS)
+    return [np.unique(edges) for edges in np.vstack([points.min(axis=0), *quantiles]).T]
 
 
 def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:

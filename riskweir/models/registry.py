@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweir import schemas
 from riskweir.functions.numbers import double_from_text, int_from_text
-from riskweir.models.forests import ISOLATION_FOREST, RANDOM_FOREST, RiskModel
+from riskweir.models.forests import ISOLATION_FOREST, RANDOM_FOREST, Forest, RiskModel
 from riskweir.models.scaler import Scaler
 from riskweir.models.settings import MAX_MODEL_NODES
 from riskweir.operators.frames import collect_at_most, local_frame, side_by_side
@@ -118,6 +118,11 @@ class ModelRegistry:
             raise LookupError(f"no scaler was saved by {sorted(missing)}")
         return scalers
 
+    def load_forest[T: Forest](self, run_id: str, kind: type[T]) -> T:
+        """One forest of a run, ready to score with. The run needn't be registered or complete."""
+        scaler = self.load_scalers({run_id})[run_id]
+        return kind(self.spark, self._fetch_trees({run_id}), scaler)
+
     def load_runs(self, run_ids: Set[str]) -> dict[str, RiskModel]:
         """The forests of each run, ready to score with. Their size is checked first."""
         models = {}
@@ -126,7 +131,7 @@ class ModelRegistry:
                 self.spark, partial(self.load_scalers, some), partial(self._fetch_trees, some)
             )
             for run_id in some:
-                own = trees.filter(pc.field("run_id") == run_id).sort_by("tree_id")
+                own = trees.filter(pc.field("run_id") == run_id)
                 models[run_id] = RiskModel.from_trees(self.spark, own, scalers[run_id])
         return models
 
@@ -145,7 +150,7 @@ class ModelRegistry:
         sizes = collect_at_most(trees.select(F.size("nodes.feature")), limit, "trees")
         if sum(size for (size,) in sizes) > limit:
             raise ValueError(f"the trees of {sorted(run_ids)} are too large to be broadcast")
-        return trees.toArrow()
+        return trees.toArrow().sort_by("tree_id")
 
     def saved_pieces(self) -> DataFrame:
         """Per run that saved anything: its trees and nodes, and whether it is `loadable`."""

@@ -72,7 +72,7 @@ def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings =
     registry.save_scaler(run_id, scaler)
     registry.save_forests(run_id, *forests)
 
-    report = _logged_report(hold_out, registry.load_runs({run_id})[run_id].random_forest)
+    report = _logged_report(hold_out, registry.load_forest(run_id, RandomForest))
     metrics = {
         "f1_score": report["1"].f1_score,
         "train_size": scaler.n_rows,

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from riskweir import schemas
 from riskweir.functions.event_time import utc_date
 from riskweir.operators.decoding import (
+    ALL_FIELDS,
     has_wrong_type,
     payload_text,
     with_json_fields,
@@ -18,7 +19,7 @@ _OUTCOMES = ("ok", "missing", "null", "wrong_type", "unreadable")
 
 def _with_field_names(messages: DataFrame) -> DataFrame:
     """Add `names`, the top-level field names of a readable payload."""
-    parsed = with_json_fields(messages, payload_text(), T.MapType(schemas.STRING, schemas.STRING))
+    parsed = with_json_fields(messages, payload_text(), ALL_FIELDS)
     return parsed.withColumn("names", F.map_keys("fields")).drop("fields")
 
 

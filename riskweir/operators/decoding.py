@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from riskweir import schemas
 from riskweir.functions import json_values
-from riskweir.functions.numbers import is_finite
+from riskweir.functions.numbers import double_from_text, is_finite
 from riskweir.operators.frames import pin
 
 _STRICT_JSON = {
@@ -23,6 +23,9 @@ _READERS = {
     schemas.BOOLEAN: json_values.strict_boolean,
 }
 
+# The shape that takes every field of an object, whatever its name and type.
+ALL_FIELDS = T.MapType(schemas.STRING, schemas.STRING)
+
 # A field name that no sender can know, so that no text can close the envelope around it.
 _SEAL = f"s{secrets.token_hex(6)}"
 
@@ -116,3 +119,20 @@ def rejected(screened: DataFrame) -> DataFrame:
 def encode(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Add `value`: the schema's columns as one line of JSON that decodes to the same values."""
     return rows.withColumn("value", F.to_json(F.struct(*schema.names)))
+
+
+def repair_fraud_messages(quarantined: DataFrame) -> DataFrame:
+    """Decode those quarantined messages that a lenient reading finds a finite amount in.
+
+    That reading ignores the case of field names and takes an amount that was sent as decimal text.
+    """
+    schema = schemas.FRAUD_EVENT
+
+    def last_value(name: str) -> Column:
+        entries = F.filter(F.map_entries("fields"), lambda entry: F.lower(entry["key"]) == name)
+        return F.try_element_at(entries, F.lit(-1))["value"]
+
+    columns = {field.name: _READERS[field.dataType](last_value(field.name)) for field in schema}
+    columns["amount"] = double_from_text(last_value("amount"))
+    parsed = with_json_fields(quarantined, json_values.mark_strings(payload_text()), ALL_FIELDS)
+    return pin(parsed.withColumns(columns).drop("fields"), *schema.names).dropna(subset="amount")

@@ -32,6 +32,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def fetch_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """Like `collect_at_most`, as Arrow columns."""
+    fetched = rows.limit(limit + 1).toArrow()
+    if len(fetched) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return fetched
+
+
 def pin(rows: DataFrame, *costly: str) -> DataFrame:
     """Have the named columns computed once per row, and move them to the end.
 

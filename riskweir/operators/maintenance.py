@@ -66,6 +66,14 @@ def replay(messages: DataFrame, model: RiskModel | None, scored: Table, quaranti
         scored.append(as_scored_rows(score_events(unseen, model)))
 
 
+def replay_repaired(model: RiskModel | None, scored: Table, quarantine: Table) -> None:
+    """Replay the quarantined messages that can be repaired. The quarantine keeps the originals."""
+    events = decoding.repair_fraud_messages(quarantine.read())
+    encoded = decoding.encode(events, schemas.FRAUD_EVENT)
+    messages = encoded.withColumn("payload", F.col("value").cast("binary"))
+    replay(messages.select(schemas.MESSAGE.names), model, scored, quarantine)
+
+
 def rescore(scored: Table, model: RiskModel | None) -> None:
     """Replace every score by that of `model`, and keep the one before it in `previous_score`."""
     before = scored.read().withColumnsRenamed(

@@ -19,6 +19,11 @@ def random_key(row_id: Column | str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}/{seed}"), row_id)
 
 
+def as_fraction(key: Column) -> Column:
+    """A `random_key` as a number from 0 to 1, in the same order."""
+    return key / 2.0**64 + 0.5
+
+
 def with_position(rows: DataFrame, key: Column) -> DataFrame:
     """Add `position`, from 0, in the order of a `random_key`.
 

@@ -82,13 +82,11 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered version's F1 on the same rows, to see whether the newest is the best."""
     registry = ModelRegistry(spark, data_dir)
     examples, vector = spread(usable_rows(spark, data_dir)), feature_vector()
-    one_per_run = {version.run_id: version for version in registry.history()}
+    run_ids = sorted({version.run_id for version in registry.history()})
     results = [local_frame(spark, [], _RUN_RESULT)]
-    for versions in batched(one_per_run.values(), MODELS_PER_PASS):
-        flags = {
-            version.run_id: is_anomaly(model.risk_score(vector))
-            for version, model in zip(versions, registry.load(versions))
-        }
+    for some in batched(run_ids, MODELS_PER_PASS):
+        models = registry.load_runs(set(some))
+        flags = {run_id: is_anomaly(models[run_id].risk_score(vector)) for run_id in some}
         results.append(evaluation.compare_flags(examples, "run_id", flags))
     place = F.rank().over(Window.partitionBy("name").orderBy(F.desc("f1_score")))
     ranked = registry.own_versions().join(union_all(results), "run_id")

@@ -40,6 +40,13 @@ def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined events whose only fault is a quoted amount or the case of their names."""
+    screened = decoding.screen_fraud_messages(read_input(spark, data_dir, "fraud_messages"))
+    repaired = decoding.repair_fraud_messages(decoding.rejected(screened))
+    return repaired.select(*schemas.DECODED_EVENT.names, "reason")
+
+
 def _publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows = read_input(spark, data_dir, table)
     messages = decoding.encode(rows, rows.schema)

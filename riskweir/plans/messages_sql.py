@@ -6,7 +6,9 @@ from riskweir.plans.shared_sql import (
     PAYLOAD_TEXT,
     PAYMENT_COLUMNS,
     PAYMENT_TOPIC,
+    decoded_field,
     json_object,
+    with_json_fields,
 )
 
 DECODED_FRAUD_MESSAGES = f"SELECT message_id, {EVENT_COLUMNS} FROM {FRAUD_TOPIC}"
@@ -22,6 +24,17 @@ SELECT message_id, topic_partition, topic_offset,
 FROM {FRAUD_TOPIC} WHERE isfinite(amount) IS NOT TRUE
 """
 
+_QUARANTINE = f"(FROM fraud_messages JOIN ({QUARANTINED_FRAUD_MESSAGES}) USING (message_id))"
+
+REPAIRED_FRAUD_MESSAGES = rf"""
+SELECT message_id, {decoded_field("transaction_id")} AS transaction_id,
+    {decoded_field("user_id")} AS user_id,
+    try_cast(regexp_extract(json_amount ->> '$', '^\s*([-+.0-9eE]+)\s*$', 1) AS DOUBLE) AS amount,
+    {decoded_field("timestamp")} AS timestamp, {decoded_field("is_fraud")} AS is_fraud, reason
+FROM {with_json_fields(_QUARANTINE, PAYLOAD_TEXT, EVENT_COLUMNS, key="lower(field.key)")}
+WHERE isfinite(amount)
+"""
+
 PAYMENT_FIELD_QUALITY = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS field, count({name}) AS n_ok,

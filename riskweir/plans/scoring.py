@@ -10,7 +10,7 @@ from riskweir.models.forests import RiskModel
 from riskweir.models.isolation_forest import outlier_cutoff
 from riskweir.models.settings import PRODUCTION
 from riskweir.models.training import with_prediction
-from riskweir.operators import replies, requests, scoring
+from riskweir.operators import reasons, replies, requests, scoring
 from riskweir.operators.frames import spread
 from riskweir.operators.training_sets import with_training_features
 from riskweir.plans.common import backfilled_table, landed_features, newest_model
@@ -51,6 +51,12 @@ def score_events_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether amount, hour or velocity is behind each flag that the model gives on real history."""
+    events, model = landed_features(spark, data_dir), newest_model(spark, data_dir)
+    return reasons.flagged_with_reasons(events, model).drop(*set(schemas.FEATURES) - {"amount"})
+
+
 def sql_callable_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make `risk_score(amount, epoch_millis)` callable from SQL and score the payments with it."""
     scoring.register_sql_score(spark, newest_model(spark, data_dir))

@@ -61,10 +61,10 @@ def json_object(text: str) -> str:
         AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN {text} END"""
 
 
-def with_json_fields(rows: str, text: str, names: str) -> str:
+def with_json_fields(rows: str, text: str, names: str, key: str = "field.key") -> str:
     """The rows with `document`, and the last JSON value of each name as `json_<name>`."""
     values = ", ".join(
-        f"arg_max(field.value, field.id) FILTER (field.key = '{name}') AS json_{name}"
+        f"arg_max(field.value, field.id) FILTER ({key} = '{name}') AS json_{name}"
         for name in names.split(", ")
     )
     return f"""(

@@ -39,9 +39,9 @@ def _stored_with_ids(features: DataFrame) -> DataFrame:
     return materialize(features.withColumn("row_id", F.monotonically_increasing_id()), "features")
 
 
-def _save_unscaled(spark: SparkSession, trees: pa.Table) -> None:
+def _save_unscaled(trees: pa.Table, registry: ModelRegistry) -> None:
     """Save a forest that was fitted to the features as they are, with the feature list."""
-    registry, run_id = ModelRegistry.scratch(spark), training.new_run_id()
+    run_id = training.new_run_id()
     registry.save_scaler(run_id, UNSCALED)
     registry.save_forests(run_id, trees)
     logger.info("saved the forest as run %s in %s", run_id, registry.folder)
@@ -105,24 +105,30 @@ def scaled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest_fit(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = PRODUCTION,
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
     """Fit and save the random forest, and give its verdict on every train and hold-out row."""
     examples = training_sets.with_split(usable_rows(spark, data_dir), settings.seed)
     trees = fit_random_forest(examples.where(F.col("split") == "train"), settings)
-    _save_unscaled(spark, trees)
+    _save_unscaled(trees, registry or ModelRegistry.scratch(spark))
     return training.with_prediction(spread(examples), RandomForest(spark, trees)).select(
         "row_id", "is_fraud", "split", "rf_fraud_probability", "prediction"
     )
 
 
 def isolation_forest_fit(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = PRODUCTION,
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
     """Grow and save the isolation forest, and list its nodes."""
     grown = isolation_forest.grow_nodes(usable_rows(spark, data_dir), settings)
     nodes = materialize(grown, "isolation-nodes")
-    _save_unscaled(spark, isolation_forest.tree_rows(nodes))
+    _save_unscaled(isolation_forest.tree_rows(nodes), registry or ModelRegistry.scratch(spark))
     return nodes
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -45,6 +45,7 @@ BROKEN_PAYLOADS = (
     "{}",
     '{"amount": null, "seq": null}',
     '{"AMOUNT": 5, "Id": "x"}',
+    '{"TRANSACTION_ID": "shouted", "AMOUNT": 6000, "TIMESTAMP": 5}',
     '{"amount": "1.5", "seq": "7"}',
     '{"amount": "", "seq": "", "timestamp": ""}',
     '{"amount": "+Infinity"}',

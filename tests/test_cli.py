@@ -110,13 +110,18 @@ def test_streams_into_catalog_tables_resume_without_doubling(spark, shell, awkwa
     assert scores.count() + n_quarantined == len(awkward.FEEDS["fraud_messages"])
 
 
-def test_backfill_then_replay(shell, awkward_dir):
+def test_backfill_replay_and_repair(shell, awkward_dir):
     places = "--registry {out}/no_models {warehouse}"
     shell("backfill --input {data}/fraud_events.parquet --load-id february", places)
     shell(f"replay --input {_EVENTS}", places)
     scored = shell.sql("TABLE scored_events").drop("model_version", "message_id", "previous_score")
     assert_matches_sql(scored, awkward_dir, upkeep_sql.REPLAYED_SCORED_TABLE)
 
+    for _ in range(2):
+        shell("repair", places)
+    added = shell.sql("TABLE scored_events").select(scored.columns).exceptAll(scored)
+    assert_same_rows(added, [("shouted", None, 6000.0, 5, None, 0.75, True)])
+
 
 def test_predict_answers_as_the_job_does(shell):
     requests = "--input {data}/score_requests.parquet"

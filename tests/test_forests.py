@@ -15,6 +15,7 @@ from riskweir import schemas
 from riskweir.functions.features import feature_vector
 from riskweir.models import decision_tree, isolation_forest, random_forest
 from riskweir.models.forests import IsolationForest, RandomForest
+from riskweir.models.registry import ModelRegistry
 from riskweir.models.settings import TrainingSettings
 from riskweir.operators.frames import local_frame
 from riskweir.plans import features, training, training_sql
@@ -82,11 +83,19 @@ def test_a_forest_generalises_however_many_blocks_it_is_grown_from(
 
 def test_classes_weigh_the_same_where_nothing_tells_them_apart(spark):
     alike = (F.lit(1.0).alias(name) for name in schemas.FEATURES)
-    rows = spark.range(21_000).select(F.expr("int(id < 1000) AS is_fraud"), *alike)
+    labelled = spark.range(21_000).selectExpr("id AS row_id", "int(id < 1000) AS is_fraud")
+    rows = labelled.select("*", *alike)
     trees = random_forest.fit_random_forest(rows, SMALL)["nodes"].to_pylist()
     assert brute_force.forest_probability(trees, [1.0] * 8) == pytest.approx(0.5, abs=0.02)
 
 
+def test_a_forest_does_not_depend_on_the_layout_of_the_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(random_forest, "EDGE_SAMPLE_PER_CLASS", 100)
+    rows = usable_rows(spark, awkward_dir)
+    first, second = (random_forest.fit_random_forest(rows.repartition(n), SMALL) for n in (1, 5))
+    assert first.equals(second)
+
+
 def test_forests_too_large_to_broadcast_are_refused():
     with pytest.raises(ValueError, match="broadcast"):
         TrainingSettings(rf_max_depth=20)
@@ -105,6 +114,21 @@ def test_a_fit_is_repeatable_on_awkward_rows(spark, awkward_dir):
     assert first.dropna().count() == usable_rows(spark, awkward_dir).count()
 
 
+@pytest.mark.parametrize(
+    "job, kind, score",
+    [
+        (training.random_forest_fit, RandomForest, "probability"),
+        (training.isolation_forest_fit, IsolationForest, "score"),
+    ],
+)
+def test_a_forest_saved_on_its_own_loads_and_finds_fraud(spark, awkward_dir, job, kind, score):
+    registry = ModelRegistry.scratch(spark)
+    job(spark, awkward_dir, SMALL, registry)
+    forest = registry.load_forest(registry.saved_pieces().first().run_id, kind)
+    scored = usable_rows(spark, awkward_dir)["is_fraud", getattr(forest, score)(feature_vector())]
+    assert brute_force.roc_auc(*zip(*tuples(scored))) >= 0.8
+
+
 def test_cross_validation_predicts_every_usable_row_once(spark, awkward_dir, caplog):
     caplog.set_level("INFO", "riskweir")
     predicted = training.forest_cross_validation(spark, awkward_dir, SMALL)

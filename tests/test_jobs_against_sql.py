@@ -43,6 +43,7 @@ def batch_answers(spark, data_dir):
 JOBS = [
     (messages.decode_fraud_messages, messages_sql.DECODED_FRAUD_MESSAGES),
     (messages.quarantine_fraud_messages, messages_sql.QUARANTINED_FRAUD_MESSAGES),
+    (messages.repair_quarantined_messages, messages_sql.REPAIRED_FRAUD_MESSAGES),
     (messages.payment_field_quality, messages_sql.PAYMENT_FIELD_QUALITY),
     (messages.unknown_field_census, messages_sql.UNKNOWN_FIELDS),
     (messages.topic_offset_gaps, messages_sql.OFFSET_GAPS),
@@ -62,6 +63,7 @@ JOBS = [
     (features.feature_drift, features_sql.FEATURE_DRIFT),
     (scoring.score_fraud_events, scoring_sql.SCORED_EVENTS),
     (scoring.score_events_with_velocity, scoring_sql.SCORES_WITH_HISTORY),
+    (scoring.alert_reasons, scoring_sql.ALERT_REASONS),
     (scoring.sql_callable_score, scoring_sql.SCORED_PAYMENTS),
     (single_answers, scoring_sql.SINGLE_ANSWERS),
     (batch_answers, scoring_sql.BATCH_ANSWERS),

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskweir.operators.frames import collect_at_most
+from riskweir.operators.trailing import with_trailing_totals
 from riskweir.plans import evaluation, features, messages, reports, scoring, training, upkeep
 from riskweir.session import session_settings
 from riskweir.sources import files, scratch
@@ -69,6 +70,25 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, job)
     assert 0 < max(map(int, sizes[1:])) < 8000
 
 
+def test_a_flood_of_copies_is_split_over_tasks_when_it_gets_its_totals(spark, capsys):
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id < 3000, string(id), 'busy') AS user_id",
+        "if(id % 3 = 0, 0, id) AS timestamp",
+        "sqrt(id) AS amount",
+    )
+    in_miniature = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with session_settings(spark, in_miniature):
+        totals = with_trailing_totals(rows)
+        assert len(totals.toArrow()) == 90_000
+        totals.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_a_checked_collect_fails_rather_than_return_a_part(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
