@@ -53,4 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskweir").setLevel(logging.INFO)
-    args.action(spark or build_session(f"riskweir {args.command}"), args)
+    try:
+        args.action(spark or build_session(f"riskweir {args.command}"), args)
+    except KeyboardInterrupt:
+        raise SystemExit("stopped") from None

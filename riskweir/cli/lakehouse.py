@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from riskweir.cli import options
 from riskweir.cli.options import command
 from riskweir.streaming.catalog import CatalogTable, start_ingest, start_scoring
-from riskweir.streaming.runner import run_together
+from riskweir.streaming.runner import follow
 from riskweir.streaming.scoring import load_or_fall_back
 
 
@@ -20,11 +20,12 @@ def _target_options(parser: ArgumentParser) -> None:
 @command(options.topic_options, _target_options, options.pace_options)
 def ingest_to_catalog(spark: SparkSession, args: Namespace) -> None:
     """Decode the payment topic into a catalog table, which is created if it is absent."""
-    start_ingest(
+    stream = start_ingest(
         options.topic_of(args).read_stream(spark),
         CatalogTable(args.table, args.format),
         options.paced(args, args.checkpoint),
-    ).awaitTermination()
+    )
+    follow(stream)
 
 
 @command(options.topic_options, _target_options, options.pace_options, options.registry_options)
@@ -40,4 +41,4 @@ def score_to_catalog(spark: SparkSession, args: Namespace) -> None:
         CatalogTable(f"{args.table}_quarantine", args.format),
         options.paced(args, args.checkpoint),
     )
-    run_together(*streams)
+    follow(*streams)

@@ -57,9 +57,9 @@ def topic_of(args: Namespace) -> Topic:
     return KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
 
 
-def warehouse_options(parser: ArgumentParser) -> None:
+def warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
     """The options that `warehouse_of` reads."""
-    parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="where tables lie")
+    parser.add_argument("--warehouse", required=required, metavar="FOLDER", help="where tables lie")
     parser.add_argument("--namespace", default="risk", help="their namespace in the catalog")
 
 
@@ -104,9 +104,9 @@ def stream_settings_of(args: Namespace, warehouse: Warehouse, table: str) -> Str
     return paced(args, args.checkpoint or warehouse.checkpoint(table))
 
 
-def registry_options(parser: ArgumentParser) -> None:
+def registry_options(parser: ArgumentParser, required: bool = True) -> None:
     """The options that `registry_of` reads."""
-    parser.add_argument("--registry", required=True, metavar="FOLDER", help="the model registry")
+    parser.add_argument("--registry", required=required, metavar="FOLDER", help="where models lie")
     parser.add_argument("--model-name", default=MODEL_NAME, help="default: %(default)s")
 
 

@@ -2,12 +2,12 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir.cli import options
 from riskweir.cli.options import command, option
-from riskweir.models.registry import MODEL_NAME
 from riskweir.operators.scoring import register_sql_score
 from riskweir.plans import (
     evaluation,
@@ -54,15 +54,18 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 @command(
     option("statement"),
-    options.warehouse_options,
-    option("--registry", metavar="FOLDER", help="offer risk_score(amount, epoch_millis) from it"),
-    option("--model-name", default=MODEL_NAME, help="default: %(default)s"),
+    partial(options.warehouse_options, required=False),
+    partial(options.registry_options, required=False),
     _result_options,
 )
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer an SQL statement over the warehouse's tables, each known by its name."""
-    for name, table in options.warehouse_of(spark, args).stored_tables().items():
-        table.read().createOrReplaceTempView(name)
+    """Answer an SQL statement over the catalog and over the warehouse's tables, known by name.
+
+    With a registry, the statement can call risk_score(amount, epoch_millis).
+    """
+    if args.warehouse:
+        for name, table in options.warehouse_of(spark, args).stored_tables().items():
+            table.read().createOrReplaceTempView(name)
     if args.registry:
         register_sql_score(spark, options.registry_of(spark, args).load_newest())
     _deliver(spark.sql(args.statement), args)

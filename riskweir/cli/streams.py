@@ -22,7 +22,7 @@ from riskweir.streaming.ingest import (
     start_ingest,
     start_progress_log,
 )
-from riskweir.streaming.runner import StreamSettings, run_together, start_batches
+from riskweir.streaming.runner import StreamSettings, follow, start_batches
 from riskweir.streaming.scoring import ModelInForce, NewestModel, NewestModelWithHistory
 
 logger = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     rows = generate(synthetic.live_ticks(spark, args.per_second), seed)
     with scratch_folder(spark, "producer") as checkpoint:
         settings = StreamSettings(checkpoint.uri, trigger_seconds=1)
-        start_batches(rows, settings, lambda batch, _: _send(batch, args)).awaitTermination()
+        follow(start_batches(rows, settings, lambda batch, _: _send(batch, args)))
 
 
 @command(_feed_option, options.input_option("rows of that feed"), options.topic_options)
@@ -75,11 +75,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode the payment topic and append every message to the raw table."""
     warehouse = options.warehouse_of(spark, args)
-    start_ingest(
+    stream = start_ingest(
         options.topic_of(args).read_stream(spark),
         warehouse.table("payments", args.table),
         options.stream_settings_of(args, warehouse, args.table),
-    ).awaitTermination()
+    )
+    follow(stream)
 
 
 @command(*_consumer_options, options.table_option("first_payments"))
@@ -93,7 +94,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     payments = warehouse.table("first_payments", args.table)
     quarantine = warehouse.table("quarantined_messages", f"{args.table}_quarantine")
     settings = options.stream_settings_of(args, warehouse, args.table)
-    run_together(
+    follow(
         start_first_copies(messages, payments, settings.for_part("first_copies")),
         start_id_quarantine(messages, quarantine, settings.for_part("quarantine")),
     )
@@ -127,13 +128,14 @@ def score(spark: SparkSession, args: Namespace) -> None:
         scorer = NewestModelWithHistory(registry, history)
     else:
         scorer = ModelInForce(registry) if args.refresh else NewestModel(registry)
-    start_event_stream(
+    stream = start_event_stream(
         options.topic_of(args).read_stream(spark),
         scorer,
         warehouse.table("scored_events", args.table),
         warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
         options.stream_settings_of(args, warehouse, args.table),
-    ).awaitTermination()
+    )
+    follow(stream)
 
 
 @command(
@@ -156,4 +158,4 @@ def track(spark: SparkSession, args: Namespace) -> None:
         features = LiveFeatures(warehouse.table("user_history", f"{name}_history"))
         quarantine = warehouse.table("quarantined_messages", f"{name}_quarantine")
         stream = start_event_stream(messages, features, table, quarantine, settings)
-    stream.awaitTermination()
+    follow(stream)

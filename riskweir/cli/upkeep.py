@@ -39,12 +39,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(options.input_option("records of the fraud topic"), *_scored_table_options)
+@command(options.topic_options, *_scored_table_options)
 def replay(spark: SparkSession, args: Namespace) -> None:
     """After a lost checkpoint, insert the transactions that the scored table doesn't hold yet."""
     warehouse = options.warehouse_of(spark, args)
     maintenance.replay(
-        options.read_parquet(spark, args.input, schemas.MESSAGE),
+        options.topic_of(args).read(spark),
         options.registry_of(spark, args).load_newest(),
         warehouse.table("scored_events", args.table),
         warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
@@ -89,7 +89,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    options.input_option("records of the payment topic"),
+    options.topic_options,
     option("--landed", metavar="PATH", help="Parquet payments that the table starts from"),
     options.warehouse_options,
     options.table_option("current_payments"),
@@ -105,7 +105,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         landed = options.read_parquet(spark, args.landed, schemas.PAYMENT)
         maintenance.land_payments(landed, payments)
     maintenance.merge_payments(
-        options.read_parquet(spark, args.input, schemas.MESSAGE),
+        options.topic_of(args).read(spark),
         payments,
         warehouse.table("unmerged_payments", f"{args.table}_quarantine"),
     )

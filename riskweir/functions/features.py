@@ -10,6 +10,7 @@ from riskweir.functions.event_time import day_of_week, hour_of_day
 from riskweir.functions.numbers import is_finite, to_cents
 from riskweir.schemas import FEATURES, MODEL_INPUT
 
+# The hours that count as night, and the hourly count above which a user is high-frequency.
 NIGHT_HOURS = (0, 1, 2, 3, 4, 5, 23)
 HIGH_FREQUENCY_ABOVE = 5
 

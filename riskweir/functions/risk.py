@@ -20,6 +20,7 @@ class Band(NamedTuple):
 # The rule that scores an event when the model can't, highest band first.
 BANDS = (Band("high", 5000.0, 0.75), Band("medium", 2000.0, 0.45), Band("low", None, 0.15))
 
+# Each forest's share of the risk score, and the score from which an event is flagged.
 FOREST_WEIGHT = 0.7
 ISOLATION_WEIGHT = 0.3
 ANOMALY_THRESHOLD = 0.5

@@ -141,7 +141,7 @@ class PartialForest:
         for step in _steps(len(node)):
             cells, reached = sample.cells[step], node[step]
             for _ in range(levels):
-                goes_right = (cells & tested_bits.take(reached)) > limit.take(reached)
+                goes_right = (cells & _look_up(tested_bits, reached)) > _look_up(limit, reached)
                 reached += reached
                 reached += goes_right
 
@@ -155,9 +155,9 @@ class PartialForest:
         totals = np.zeros((len(offsets), size))
         for step in _steps(len(node)):
             cells, reached = sample.cells[step], node[step]
-            first_bin = slot_start.take(reached) + ((cells & 1) << BIN_BITS)
+            first_bin = _look_up(slot_start, reached) + ((cells & 1) << BIN_BITS)
             for offset, total in zip(offsets, totals):
-                bins = (cells >> offset.take(reached)) & (N_BINS - 1)
+                bins = (cells >> _look_up(offset, reached)) & (N_BINS - 1)
                 np.add.at(total, first_bin + bins, sample.drawn[step])
         return totals[:, 2 * N_BINS :].ravel()
 
@@ -176,5 +176,10 @@ class PartialForest:
         return np.divide(normal * fraud, weight, out=empty, where=weight > 0)
 
 
+def _look_up(by_node: np.ndarray, node: np.ndarray) -> np.ndarray:
+    # "wrap" skips the bounds check, which costs more than the look-up.
+    return by_node.take(node, mode="wrap")
+
+
 def _steps(n_cells: int) -> Iterator[slice]:
     return (slice(at, at + _CELLS_PER_STEP) for at in range(0, n_cells, _CELLS_PER_STEP))

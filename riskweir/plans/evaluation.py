@@ -35,7 +35,10 @@ def rule_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest forest's precision, recall, F1 and support per class; no rows without a model."""
+    """The newest forest's precision, recall, F1 and support per class; no rows without a model.
+
+    It is measured on all usable training rows, and ends with accuracy and the two averages.
+    """
     model = newest_model(spark, data_dir)
     flagged = predicted_label(F.col("rf_fraud_probability")) == 1
     report = evaluation.class_report(_scored_examples(spark, data_dir, model), flagged)
@@ -43,13 +46,19 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every possible flag threshold would catch, miss and wrongly flag among landed events."""
+    """What every possible flag threshold would catch, miss and wrongly flag among landed events.
+
+    There is one row per hundredth from 0 to 1. The tables flag from 50 on.
+    """
     labelled = landed_scores(spark, data_dir).where(F.col("is_fraud").isNotNull())
     return evaluation.sweep_thresholds(labelled)
 
 
 def score_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the rule, each forest and their blend rank fraud above normal training rows."""
+    """How well the rule, each forest and their blend rank fraud above normal training rows.
+
+    ROC AUC and average precision are exact. Without a model only the rule is measured.
+    """
     model = newest_model(spark, data_dir)
     scorers = {"rule": rule_score(F.col("amount"))}
     if model:
@@ -59,7 +68,10 @@ def score_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flags of every blend of the two forests in steps of 10%; no rows without a model."""
+    """The flags of every blend of the two forests in steps of 10%; no rows without a model.
+
+    The served blend gives the random forest 70%. This shows whether another would have a better F1.
+    """
     model = newest_model(spark, data_dir)
     forest, isolation = F.col("rf_fraud_probability"), F.col("isolation_anomaly_score")
     flags = {
@@ -72,14 +84,20 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A remote scorer's predicted risk against the observed fraud rate, per score band."""
+    """A remote scorer's predicted risk against the observed fraud rate, per score band.
+
+    Each labelled transaction counts once, with its latest good reply.
+    """
     return replies.calibration(
         read_input(spark, data_dir, "score_replies"), read_input(spark, data_dir, "fraud_events")
     )
 
 
 def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered version's F1 on the same rows, to see whether the newest is the best."""
+    """Every registered version's F1 on the same rows, to see whether the newest is the best.
+
+    Versions of one run are scored once and share their place.
+    """
     registry = ModelRegistry(spark, data_dir)
     examples, vector = spread(usable_rows(spark, data_dir)), feature_vector()
     run_ids = sorted({version.run_id for version in registry.history()})

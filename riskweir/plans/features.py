@@ -15,44 +15,67 @@ from riskweir.sources.warehouse import Warehouse
 
 
 def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight features and the label of every training row, and whether it is usable."""
+    """The eight features and the label of every training row, and whether it is usable.
+
+    A model can use a row if it has a 0/1 label and all eight features are finite.
+    """
     rows = with_training_features(read_input(spark, data_dir, "training_rows"))
     return rows.select("row_id", *schemas.FEATURES, "is_fraud", "usable")
 
 
 def model_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each event's request for a remote scorer, one per line, and return the bodies."""
+    """Export each event's request for a remote scorer, one per line, and return the bodies.
+
+    Amounts have exactly two decimals. An event without a finite amount or a time has no request.
+    """
     bodies = requests.with_request_body(spread(read_input(spark, data_dir, "fraud_events")))
     bodies.select("body").write.text(scratch_folder(spark, "request-bodies").uri)
     return bodies.select("transaction_id", "timestamp", "body")
 
 
 def request_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated features of every instance in the single and batch scoring requests."""
+    """The validated features of every instance in the single and batch scoring requests.
+
+    An input that is left out takes its default, but one that is null or not a number makes the
+    instance invalid. Numbers may be sent as text.
+    """
     return requests.request_features(spread(read_input(spark, data_dir, "score_requests")))
 
 
 def user_velocity_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the number of its user's transactions in the trailing hour."""
+    """Every event with the number of its user's transactions in the trailing hour.
+
+    The hour includes both its ends, so the event itself counts. Events without a finite amount take
+    no part, and one without a user or a time sees only itself.
+    """
     features = landed_features(spark, data_dir)
     return features.select(*schemas.FRAUD_EVENT.names, "tx_per_user_last_1h")
 
 
 def user_average_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its user's mean amount over the trailing 24 hours."""
+    """Every event with its user's mean amount over the trailing 24 hours.
+
+    The same events take part, in the same way, as in `user_velocity_1h`.
+    """
     features = landed_features(spark, data_dir)
     return features.select(*schemas.FRAUD_EVENT.names, "avg_amount_last_24h")
 
 
 def event_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature table: all eight features of every landed event."""
+    """Build the feature table: all eight features of every landed event.
+
+    Count and average come from the user's real history up to the event, never from after it.
+    """
     table = Warehouse.scratch(spark).table("event_features")
     table.append(landed_features(spark, data_dir), "landed")
     return table.read()
 
 
 def incremental_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append history features for the new messages, leaving those of landed events alone."""
+    """Append history features for the new messages, leaving those of landed events alone.
+
+    Only event time matters here: a late message sees the history around its own timestamp.
+    """
     table = Warehouse.scratch(spark).table("message_features")
     messages = read_input(spark, data_dir, "fraud_messages")
     maintenance.extend_features(messages, read_input(spark, data_dir, "fraud_events"), table)
@@ -60,12 +83,19 @@ def incremental_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_frequency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per burst of a user's high-frequency events, so that a burst raises one alert."""
+    """One row per burst of a user's high-frequency events, so that a burst raises one alert.
+
+    An event is high-frequency if its user has over five in the hour up to it. More than an hour
+    without such an event ends the burst.
+    """
     return bursts(read_input(spark, data_dir, "fraud_events"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how far each feature's mean lies from what the newest model was trained on."""
+    """Day by day, how far each feature's mean lies from what the newest model was trained on.
+
+    `shift` is in standard deviations of the training data; without a model it is null.
+    """
     registry = ModelRegistry(spark, data_dir)
     version = registry.newest()
     scaler = registry.load_scalers({version.run_id})[version.run_id] if version else None

@@ -20,13 +20,21 @@ _PAYLOADS = {"fraud_messages": schemas.FRAUD_EVENT, "payment_messages": schemas.
 
 
 def decode_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five typed fields of every stored fraud message; null where a payload gives none."""
+    """The five typed fields of every stored fraud message; null where a payload gives none.
+
+    No message is dropped or merged. A payload that isn't one JSON object gives five nulls, while a
+    single mistyped field costs only that field.
+    """
     messages = read_input(spark, data_dir, "fraud_messages")
     return decoding.decode(messages, schemas.FRAUD_EVENT).select(schemas.DECODED_EVENT.names)
 
 
 def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store scorable messages apart from the rest, and list the rest with their reasons."""
+    """Store scorable messages apart from the rest, and list the rest with their reasons.
+
+    Only the amount decides. The reasons are `empty`, `malformed`, `amount_missing`,
+    `amount_not_finite` and `amount_type`, and the stored payload is untouched, for repair.
+    """
     warehouse = Warehouse.scratch(spark)
     events = warehouse.table("accepted_events")
     quarantine = warehouse.table("quarantined_messages")
@@ -56,22 +64,34 @@ def _publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def publish_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed events to a topic for the scoring stream; each with its message."""
+    """Publish the landed events to a topic for the scoring stream; each with its message.
+
+    Decoding a message gives back exactly its row, so history can be replayed through the stream.
+    """
     return _publish(spark, data_dir, "fraud_events")
 
 
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed payments to a topic for the ingest stream; each with its message."""
+    """Publish the landed payments to a topic for the ingest stream; each with its message.
+
+    Every row is sent, even one of nothing but nulls, and the number sent is logged.
+    """
     return _publish(spark, data_dir, "payments")
 
 
 def payment_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payment field, how many messages deliver it and why it is null in the others."""
+    """Per payment field, how many messages deliver it and why it is null in the others.
+
+    Decoding turns missing, null, mistyped and unreadable alike into null; this tells them apart.
+    """
     return audits.field_quality(read_input(spark, data_dir, "payment_messages"), schemas.PAYMENT)
 
 
 def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that senders put on either topic and that decoding drops."""
+    """The fields that senders put on either topic and that decoding drops.
+
+    The first and last dates of arrival show when a sender changed its format.
+    """
     return union_all(
         audits.unknown_fields(read_input(spark, data_dir, topic), schema).select(
             F.lit(topic).alias("topic"), "*"
@@ -81,7 +101,10 @@ def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges lost from each topic partition, which the streams skip in silence."""
+    """The offset ranges lost from each topic partition, which the streams skip in silence.
+
+    Ranges include both ends. Nothing is known about offsets outside those that were stored.
+    """
     offsets = union_all(
         read_input(spark, data_dir, topic).withColumn("topic", F.lit(topic)) for topic in _PAYLOADS
     )
@@ -89,7 +112,10 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of sender's numbers that reached neither the payments table nor the topic."""
+    """The ranges of sender's numbers that reached neither the payments table nor the topic.
+
+    A number that occurs twice, after a retry or a sender's restart, is simply present.
+    """
     landed = read_input(spark, data_dir, "payments").select("seq")
     sent = decoding.decode(read_input(spark, data_dir, "payment_messages"), landed.schema)
     return missing_ranges(landed.unionByName(sent.select("seq")), "seq")

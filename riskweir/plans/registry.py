@@ -12,7 +12,11 @@ def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the registry in which runs that stopped short of registering have a version."""
+    """A copy of the registry in which runs that stopped short of registering have a version.
+
+    A run qualifies once it has logged an F1 and saved a scaler and both forests. The oldest comes
+    first, and gaps among the versions are never filled.
+    """
     registry = ModelRegistry(spark, data_dir).scratch_copy()
     added = registry.register_finished_runs()
     is_new = (F.col("name") == registry.name) & F.col("version").isin(added)
@@ -20,5 +24,8 @@ def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged params and metrics of all training runs side by side, with their versions."""
+    """The logged params and metrics of all training runs side by side, with their versions.
+
+    A value that was logged again counts in its latest form. One that isn't a number is null.
+    """
     return ModelRegistry(spark, data_dir).run_summaries()

@@ -35,7 +35,10 @@ GROUP BY peak_risk
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten flagged transactions with the highest risk score, by SQL over the scored table."""
+    """The ten flagged transactions with the highest risk score, by SQL over the scored table.
+
+    Ties go to the smaller transaction id and then to the smaller amount, so the list is repeatable.
+    """
     scored = backfilled_table(Warehouse.scratch(spark), data_dir, newest_model(spark, data_dir))
     return spark.sql(TOP_ANOMALIES_STATEMENT, args={"scored_table": scored.name})
 
@@ -56,7 +59,10 @@ def adhoc_sql(
 
 
 def daily_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: volume, flagged events and money, mean risk, and how much fraud was caught."""
+    """Per day: volume, flagged events and money, mean risk, and how much fraud was caught.
+
+    Days are in UTC, and events without a timestamp form one more, with a null date.
+    """
     return reports.daily_summary(landed_scores(spark, data_dir))
 
 
@@ -72,17 +78,23 @@ def fraud_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments, users, failures and completed money per currency and category, with subtotals."""
+    """Payments, users, failures and completed money per currency and category, with subtotals.
+
+    Currencies are never added together. `level` tells a subtotal from a null category.
+    """
     return reports.category_rollup(read_input(spark, data_dir, "payments"))
 
 
 def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how often calls to the remote scorer failed and how slow they were."""
+    """Hour by hour, how often calls to the remote scorer failed and how slow they were.
+
+    Every call that wasn't answered with a readable score forced the fallback rule.
+    """
     return replies.hourly_health(read_input(spark, data_dir, "score_replies"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amount percentiles per label, to judge where the rule's bands should lie."""
+    """Estimated amount percentiles per label, to see where the rule's bands should lie."""
     return reports.amount_quantiles(read_input(spark, data_dir, "fraud_events"))
 
 

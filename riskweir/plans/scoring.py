@@ -30,14 +30,21 @@ def _stored_isolation_scores(rows: DataFrame, model: RiskModel | None) -> DataFr
 
 
 def score_fraud_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the scored table from landed events, with the scores that the stream would give."""
+    """Backfill the scored table from landed events, with the scores that the stream would give.
+
+    `score_source` says whether the model or the amount rule gave the score. Events without a finite
+    amount are quarantined.
+    """
     scored = backfilled_table(Warehouse.scratch(spark), data_dir, newest_model(spark, data_dir))
     source = F.when(F.col("model_version").isNull(), "rule").otherwise("model")
     return scored.read().select(*schemas.SCORED_EVENT.names, source.alias("score_source"))
 
 
 def score_events_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed event's score on its user's real history, beside that on placeholder inputs."""
+    """Each landed event's score on its user's real history, beside that on placeholder inputs.
+
+    The difference shows what the stream would gain by keeping history.
+    """
     model = newest_model(spark, data_dir)
     on_history, on_placeholders = (
         F.coalesce(scoring.model_score(model, vector), rule_score(F.col("amount")))
@@ -58,7 +65,10 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_callable_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make `risk_score(amount, epoch_millis)` callable from SQL and score the payments with it."""
+    """Make `risk_score(amount, epoch_millis)` callable from SQL and score the payments with it.
+
+    The function never fails a statement: without a finite amount it gives null.
+    """
     scoring.register_sql_score(spark, newest_model(spark, data_dir))
     scored = spark.sql(
         "SELECT id, amount, timestamp, risk_score(amount, timestamp) AS ai_risk_score FROM {rows}",
@@ -68,26 +78,39 @@ def sql_callable_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_single_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's answer to every single scoring request, or an error."""
+    """The newest model's answer to every single scoring request, or an error.
+
+    An answer has the blended risk score, its flag and both forests' own scores, at four decimals.
+    """
     rows = read_input(spark, data_dir, "score_requests")
     return requests.answer_single(rows, newest_model(spark, data_dir))
 
 
 def predict_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's answer to every instance of every batch request, or an error."""
+    """The newest model's answer to every instance of every batch request, or an error.
+
+    A bad instance scores 0 with an error and leaves its neighbours alone. A request without
+    instances gets one error row, at position -1.
+    """
     rows = spread(read_input(spark, data_dir, "score_requests"))
     return requests.answer_batch(rows, newest_model(spark, data_dir))
 
 
 def forest_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest random forest's fraud probability and prediction for every training row."""
+    """The newest random forest's fraud probability and prediction for every training row.
+
+    Both are null without a model or without finite features. The label plays no part.
+    """
     model = newest_model(spark, data_dir)
     predicted = with_prediction(_training_features(spark, data_dir), model and model.random_forest)
     return predicted.select("row_id", "rf_fraud_probability", "prediction")
 
 
 def isolation_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest isolation forest's mean path length and anomaly score for every training row."""
+    """The newest isolation forest's mean path length and anomaly score for every training row.
+
+    Strange rows are set apart by few cuts, so a short path means a high score.
+    """
     model, vector = newest_model(spark, data_dir), feature_vector()
     path_length = model.isolation_forest.path_length(vector) if model else F.lit(None)
     return scoring.with_component_scores(_training_features(spark, data_dir), model, vector).select(
@@ -96,7 +119,10 @@ def isolation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation scores stretched from 0 for the most ordinary row to 1 for the strangest."""
+    """Isolation scores stretched from 0 for the most ordinary row to 1 for the strangest.
+
+    `raw_score` is the negated score. If all rows score alike, there is nothing to stretch: null.
+    """
     rows, model = _training_features(spark, data_dir), newest_model(spark, data_dir)
     scores, raw = _stored_isolation_scores(rows, model), -F.col("isolation_anomaly_score")
     lowest, spread_of_scores = scores.agg(F.min(raw), F.max(raw) - F.min(raw)).first()
@@ -107,7 +133,10 @@ def isolation_score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The isolation score above which the strangest 5% of the training rows lie."""
+    """The isolation score above which the strangest 5% of the training rows lie.
+
+    The cutoff is an estimate; the count of rows above it is exact. There is no row without a model.
+    """
     rows, model = _training_features(spark, data_dir), newest_model(spark, data_dir)
     scores, score = _stored_isolation_scores(rows, model), F.col("isolation_anomaly_score")
     cutoff = F.lit(scores.agg(outlier_cutoff(score, PRODUCTION)).first()[0]).cast("double")
@@ -120,7 +149,10 @@ def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_score_or_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table score of every remote call: from its reply, or by the rule if the call failed."""
+    """The table score of every remote call: from its reply, or by the rule if the call failed.
+
+    A reply counts only with status 200 and a JSON number as `risk_score`; its own flag is ignored.
+    """
     scored = replies.table_scores(read_input(spark, data_dir, "score_replies"))
     return scored.select(
         "call_id", "transaction_id", "score_source", "ai_risk_score", "ml_is_anomaly"
@@ -128,7 +160,10 @@ def reply_score_or_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls that the table flags at two decimals though the scorer doesn't at four."""
+    """Calls that the table flags at two decimals though the scorer doesn't at four.
+
+    These are the scores from 0.495 to just under 0.5, which round up to the threshold.
+    """
     scored = replies.table_scores(read_input(spark, data_dir, "score_replies"))
     return scored.where(is_anomaly(F.col("risk_score")) != F.col("ml_is_anomaly")).select(
         "call_id", "transaction_id", "risk_score", "ai_risk_score"

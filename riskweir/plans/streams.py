@@ -48,7 +48,10 @@ def _scored_topic(spark: SparkSession, data_dir: str, scorer: Enrichment) -> Dat
 
 
 def stream_score_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the fraud topic with the newest registered model, or by the rule where it can't."""
+    """Score the fraud topic with the newest registered model, or by the rule where it can't.
+
+    Every message with a finite amount gives one row, and every other goes to the quarantine.
+    """
     scorer = NewestModel(ModelRegistry(spark, data_dir))
     return _scored_topic(spark, data_dir, scorer).select(schemas.SCORED_EVENT.names)
 
@@ -60,7 +63,10 @@ def stream_score_rule_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each fraud message with the version in force at its arrival, and record which."""
+    """Score each fraud message with the version in force at its arrival, and record which.
+
+    A version is in force from its registration until a higher one is. Before any, the rule scores.
+    """
     scored = _scored_topic(spark, data_dir, ModelInForce(ModelRegistry(spark, data_dir)))
     return scored.select(
         "message_id", "transaction_id", "model_version", "ai_risk_score", "ml_is_anomaly"
@@ -79,7 +85,11 @@ def train_then_score_stream(
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fraud message its user's hourly count and daily average as of its arrival."""
+    """Give each fraud message its user's hourly count and daily average as of its arrival.
+
+    A message sees itself and earlier arrivals, and later ones never revise it. One that is more
+    than a day late, or lacks a user or a time, stands alone.
+    """
     warehouse = Warehouse.scratch(spark)
     output = warehouse.table("message_features")
     features = LiveFeatures(warehouse.table("user_history"))
@@ -100,13 +110,19 @@ def stream_score_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the payment topic and append every message to the raw table."""
+    """Decode the payment topic and append every message to the raw table.
+
+    A broken payload lands as a row of nulls, so the table has exactly one row per message.
+    """
     messages = _stored_stream(spark, data_dir, "payment_messages")
     return _run_ingest(Warehouse.scratch(spark), messages).read()
 
 
 def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest on top of the landed payments: stop part way, resume, and start once more in vain."""
+    """Ingest on top of the landed payments: stop part way, resume, and start once more in vain.
+
+    It ends with every landed row and one row per message, wherever the stops fall.
+    """
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("payments")
     payments.append(read_input(spark, data_dir, "payments"), "landed")
@@ -116,7 +132,10 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each payment of the topic once, as its first message gave it."""
+    """Land each payment of the topic once, as its first message gave it.
+
+    Later copies are dropped even if they differ. Messages without an id are quarantined.
+    """
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("first_payments")
     quarantine = warehouse.table("quarantined_messages")
@@ -148,7 +167,10 @@ def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per user: totals, rule flags and the latest transaction."""
+    """Keep one current row per user: totals, rule flags and the latest transaction.
+
+    A late message adds to the totals, but doesn't displace a transaction with a later timestamp.
+    """
     warehouse = Warehouse.scratch(spark)
     users = warehouse.table("user_risk")
     messages = _stored_stream(spark, data_dir, "fraud_messages")

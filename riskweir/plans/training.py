@@ -48,7 +48,10 @@ def _save_unscaled(trees: pa.Table, registry: ModelRegistry) -> None:
 
 
 def training_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One training set of the prepared examples and the labelled events."""
+    """One training set of the prepared examples and the labelled events.
+
+    Unlabelled events are no examples, but they still count in their users' history.
+    """
 
     def examples(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
         return rows.select(
@@ -64,7 +67,10 @@ def training_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training row's position in a repeatable random order."""
+    """Every training row's position in a repeatable random order.
+
+    Positions run from 0 without gaps and depend only on the ids and the seed.
+    """
     rows = read_input(spark, data_dir, "training_rows").select("row_id", "is_fraud")
     return training_sets.shuffled(rows)
 
@@ -76,12 +82,18 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's size, share, split sizes and balanced training weight."""
+    """Each class's size, share, split sizes and balanced training weight.
+
+    With these weights, both classes carry the same total weight in the training part.
+    """
     return training_sets.class_balance(usable_rows(spark, data_dir))
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the scaler: each feature's mean and population standard deviation."""
+    """Fit and save the scaler: each feature's mean and population standard deviation.
+
+    A feature that never varies gets scale 1, so that scaling never divides by zero.
+    """
     scaler = Scaler.fit(usable_rows(spark, data_dir))
     statistics = [(0, None, None)] * len(schemas.FEATURES)
     if scaler:
@@ -110,7 +122,10 @@ def random_forest_fit(
     settings: TrainingSettings = PRODUCTION,
     registry: ModelRegistry | None = None,
 ) -> DataFrame:
-    """Fit and save the random forest, and give its verdict on every train and hold-out row."""
+    """Fit and save the random forest, and give its verdict on every train and hold-out row.
+
+    It is fitted to the training part alone, and saved in `registry` as a run without a version.
+    """
     examples = training_sets.with_split(usable_rows(spark, data_dir), settings.seed)
     trees = fit_random_forest(examples.where(F.col("split") == "train"), settings)
     _save_unscaled(trees, registry or ModelRegistry.scratch(spark))
@@ -125,7 +140,11 @@ def isolation_forest_fit(
     settings: TrainingSettings = PRODUCTION,
     registry: ModelRegistry | None = None,
 ) -> DataFrame:
-    """Grow and save the isolation forest, and list its nodes."""
+    """Grow and save the isolation forest, and list its nodes.
+
+    Each tree cuts its own sample at random until rows are alone or the depth limit is reached. A
+    leaf has no feature, threshold or children.
+    """
     grown = isolation_forest.grow_nodes(usable_rows(spark, data_dir), settings)
     nodes = materialize(grown, "isolation-nodes")
     _save_unscaled(isolation_forest.tree_rows(nodes), registry or ModelRegistry.scratch(spark))
@@ -148,7 +167,10 @@ def isolation_outlier_events(
 def event_history_backtest(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Fit both forests to the older labelled events and score the newest fifth with them."""
+    """Fit both forests to the older labelled events and score the newest fifth with them.
+
+    Unlike a random hold-out, this shows how a model does on events that come after its training.
+    """
     events = _stored_with_ids(training_sets.labelled_events(landed_features(spark, data_dir)))
     is_past = F.col("timestamp") <= training_sets.time_cutoff(events)
     random_trees, isolation_trees = training.fit_both_forests(events.where(is_past), settings)
@@ -166,12 +188,18 @@ def event_history_backtest(
 def forest_cross_validation(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Five-fold cross-validation: every row's verdict comes from a forest that never saw it."""
+    """Five-fold cross-validation: every row's verdict comes from a forest that never saw it.
+
+    The fraud class's F1 in each fold is logged, which shows how much one hold-out can be trusted.
+    """
     return training.cross_validate(usable_rows(spark, data_dir), settings)
 
 
 def fallback_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A three-level decision tree, as a readable candidate to replace the fixed amount bands."""
+    """A three-level decision tree, as a readable candidate to replace the fixed amount bands.
+
+    Node k sends rows at or below its threshold to node 2k, and the others to node 2k + 1.
+    """
     return fit_shallow_tree(usable_rows(spark, data_dir))
 
 

@@ -17,12 +17,18 @@ _LANDED_FILES_PER_SPLIT = 8
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that landed more than once, telling plain retries from conflicting copies."""
+    """Transactions that landed more than once, telling plain retries from conflicting copies.
+
+    One variant means that all copies are alike. `label_conflict` marks those labelled both ways.
+    """
     return audits.repeated_transactions(read_input(spark, data_dir, "fraud_events"))
 
 
 def merge_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed payments after upserting the topic: one current row per id, with its origin."""
+    """The landed payments after upserting the topic: one current row per id, with its origin.
+
+    The row with the latest timestamp wins whole, so a correction replaces what it corrects.
+    """
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("current_payments")
     quarantine = warehouse.table("unmerged_payments")
@@ -33,7 +39,10 @@ def merge_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_into_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule-scored table after replaying the whole topic, as when a checkpoint was lost."""
+    """The rule-scored table after replaying the whole topic, as when a checkpoint was lost.
+
+    Stored rows never change. Each transaction that is new to the table gets its first message.
+    """
     warehouse = Warehouse.scratch(spark)
     scored = backfilled_table(warehouse, data_dir, None)
     quarantine = warehouse.table("quarantined_messages")
@@ -42,7 +51,10 @@ def replay_into_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_with_newest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table scored by the previous version, updated to the newest, with changed flags."""
+    """A table scored by the previous version, updated to the newest, with changed flags.
+
+    With fewer than two versions the amount rule stands in for the missing ones.
+    """
     registry = ModelRegistry(spark, data_dir)
     newest, previous, *_ = *registry.load(registry.history()[:2]), None, None
     scored = backfilled_table(Warehouse.scratch(spark), data_dir, previous)
@@ -54,7 +66,10 @@ def rescore_with_newest_version(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the payments in small files, compact them by event date and give each date's totals."""
+    """Land the payments in small files, compact them by event date and give each date's totals.
+
+    The totals are read from the rewritten table, as a check that no row has changed.
+    """
     table = Warehouse.scratch(spark).table("payments")
     landed = read_input(spark, data_dir, "payments")
     n_files = _LANDED_FILES_PER_SPLIT * max(landed.rdd.getNumPartitions(), 1)

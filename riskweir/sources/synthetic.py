@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.numbers import to_cents
 
+# The shape of the two made-up feeds: users, label and failure rates, amounts and categories.
 N_USERS = 1000
 FRAUD_SHARE = 0.05
 FAILED_SHARE = 0.05
@@ -31,6 +32,7 @@ class Behaviour(NamedTuple):
     daily_average: tuple[float, float]
 
 
+# Made-up fraud is large, frequent and at night.
 NORMAL = Behaviour(0, (3.5, 1.0), tuple(range(6, 23)), 2.0, (3.5, 0.8))
 FRAUD = Behaviour(1, (6.5, 1.5), (0, 1, 2, 3, 4, 5, 23), 8.0, (3.0, 0.5))
 

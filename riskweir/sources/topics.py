@@ -53,6 +53,11 @@ class KafkaTopic:
             "maxRecordsPerPartition": "1000000",
         }
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
+        options = self.source_options() | {"startingOffsets": "earliest"}
+        return _as_messages(spark.read.load(format="kafka", **options))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as they arrive."""
         return _as_messages(spark.readStream.load(format="kafka", **self.source_options()))

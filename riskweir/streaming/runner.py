@@ -1,5 +1,6 @@
 """How streams are started, and how their batches are tied to commits in the tables."""
 
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from contextlib import AbstractContextManager
@@ -14,6 +15,7 @@ from riskweir.sources.tables import Table
 
 DEFAULT_TRIGGER_SECONDS = 10
 
+_POLL_SECONDS = 0.2
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -80,11 +82,13 @@ def start_aggregation(totals: DataFrame, table: Table, settings: StreamSettings)
     return start_batches(totals, settings, write, "update")
 
 
-def run_together(*streams: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+def follow(*streams: StreamingQuery) -> None:
+    """Wait until all streams have ended. An error in one, or an interrupt, stops them all."""
     try:
-        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
-            pass
+        while any(s.isActive for s in streams) and not any(s.exception() for s in streams):
+            time.sleep(_POLL_SECONDS)
     finally:
         for stream in streams:
             stream.stop()
+    for stream in streams:
+        stream.awaitTermination()

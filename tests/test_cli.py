@@ -4,6 +4,7 @@ import shlex
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskweir.cli import COMMANDS, build_parser, main, options
 from riskweir.plans import features_sql, streams_sql, upkeep_sql
@@ -80,7 +81,7 @@ _TABLE_COMMANDS = {
     ),
     "event_features": ("features --input {data}/fraud_events.parquet", features_sql.EVENT_FEATURES),
     "current_payments": (
-        f"merge --landed {{data}}/payments.parquet --input {_PAYMENTS}",
+        f"merge --landed {{data}}/payments.parquet --topic {_PAYMENTS}",
         upkeep_sql.MERGED_PAYMENTS,
     ),
 }
@@ -113,7 +114,7 @@ def test_streams_into_catalog_tables_resume_without_doubling(spark, shell, awkwa
 def test_backfill_replay_and_repair(shell, awkward_dir):
     places = "--registry {out}/no_models {warehouse}"
     shell("backfill --input {data}/fraud_events.parquet --load-id february", places)
-    shell(f"replay --input {_EVENTS}", places)
+    shell(f"replay --topic {_EVENTS}", places)
     scored = shell.sql("TABLE scored_events").drop("model_version", "message_id", "previous_score")
     assert_matches_sql(scored, awkward_dir, upkeep_sql.REPLAYED_SCORED_TABLE)
 
@@ -139,6 +140,14 @@ def test_an_input_of_the_wrong_kind_is_refused(shell):
         shell("publish events --input {data}/payments.parquet --topic {out}/topic")
 
 
+def test_a_failed_stream_fails_its_command_and_leaves_none_running(spark, shell, tmp_path):
+    # A topic file that is corrupted on purpose.
+    (tmp_path / "topic.parquet").write_text("this is not Parquet")
+    with pytest.raises(StreamingQueryException):
+        shell("deduplicate --topic {out}/topic.parquet {warehouse}")
+    assert not spark.streams.active
+
+
 def test_a_stream_runs_every_ten_seconds_from_its_own_checkpoint_by_default(warehouse):
     line = "ingest --topic payments --servers broker.invalid:9092 --warehouse tables"
     args = build_parser().parse_args(line.split())

@@ -20,6 +20,7 @@ from riskweir.models.settings import TrainingSettings
 from riskweir.operators.frames import local_frame
 from riskweir.plans import features, training, training_sql
 from riskweir.plans.common import usable_rows
+from riskweir.session import session_settings
 from tests import awkward, brute_force
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
@@ -58,6 +59,10 @@ def test_both_forests_score_as_a_walk_of_their_trees_does(spark, depth):
         [(n, *pair) for n, pair in enumerate(tuples(scores))],
         [(n, *pair) for n, pair in enumerate(expected + [(None, None)] * 3)],
     )
+    # Equal features must score exactly alike, whichever rows share their batch.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        one_by_one = tuples(scores.select("*"))
+    assert one_by_one == tuples(scores)
 
 
 @pytest.mark.parametrize("cells_per_block", [10**6, 1500, 300], ids=["one", "few", "many"])

@@ -1,9 +1,13 @@
 """Every job whose result SQL can state, compared with that SQL as DuckDB runs it."""
 
+from functools import partial
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweir.operators.frames import side_by_side
 from riskweir.plans import (
     evaluation,
     evaluation_sql,
@@ -107,25 +111,18 @@ JOBS = [
 ]
 
 
-def each_of(jobs):
-    return pytest.mark.parametrize("job, sql", jobs, ids=[job.__name__ for job, _ in jobs])
-
-
-@each_of(JOBS)
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
-
-
-@each_of(JOBS)
-def test_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
-
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, no_model_dir, no_rows_dir):
+    """A session for each data folder, so that a job can be run on all of them at once."""
+    # The first stream would set this up, but streams that start together would race to.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    folders = (sample_dir, awkward_dir, no_model_dir, no_rows_dir)
+    return {data_dir: spark.newSession() for data_dir in folders}
 
-@each_of([(job, sql) for job, sql in JOBS if "model_versions" in sql])
-def test_with_an_empty_registry(spark, no_model_dir, job, sql):
-    assert_matches_sql(job(spark, no_model_dir), no_model_dir, sql)
 
+@pytest.mark.parametrize("job, sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_on_sample_and_awkward_rows_and_without_a_model_or_rows(spark, sessions, job, sql):
+    def compare(data_dir):
+        assert_matches_sql(job(sessions[data_dir], data_dir), data_dir, sql)
 
-@each_of(JOBS)
-def test_without_any_rows(spark, no_rows_dir, job, sql):
-    assert_matches_sql(job(spark, no_rows_dir), no_rows_dir, sql)
+    side_by_side(spark, *(partial(compare, data_dir) for data_dir in sessions))
