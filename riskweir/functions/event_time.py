@@ -25,8 +25,8 @@ def epoch_day(millis: Column | str) -> Column:
 
 
 def hour_start(millis: Column | str) -> Column:
-    """The start of the hour, in epoch milliseconds."""
-    return epoch_hour(millis) * HOUR_MS
+    """The start of the hour, in epoch milliseconds; null if that doesn't fit 64 bits."""
+    return F.try_multiply(epoch_hour(millis), F.lit(HOUR_MS))
 
 
 def hour_of_day(millis: Column | str) -> Column:

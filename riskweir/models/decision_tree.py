@@ -7,10 +7,10 @@ inside it can achieve, and only bins that might beat the best bin end are looked
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskweir.models.binning import BIN_COLUMNS, bin_edges, with_bins
 from riskweir.operators.frames import local_frame
 from riskweir.schemas import DOUBLE, FEATURES, INT, LONG, STRING, struct
 
@@ -39,7 +39,7 @@ def fit_shallow_tree(examples: DataFrame, levels: int = LEVELS) -> DataFrame:
     root = _Node(*examples.agg(*_class_counts()).first())
     tree = {1: root}
     if root.n_normal and root.n_fraud:
-        binned = _with_bins(examples, root.n_normal + root.n_fraud)
+        binned = _binned(examples, root)
     for level in range(levels):
         mixed = [k for k, node in tree.items() if k >= 2**level and node.n_normal and node.n_fraud]
         if not mixed:
@@ -63,16 +63,12 @@ def _class_counts() -> list[Column]:
     return [F.count_if(F.col("is_fraud") == label).alias(c) for label, c in enumerate(_CLASSES)]
 
 
-def _with_bins(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Add each feature's quantile bin. Bins only divide the work; they never affect the tree."""
-    n_bins = min(max(n_rows // ROWS_PER_BIN, MIN_BINS), MAX_BINS)
-    discretizer = QuantileDiscretizer(
-        numBuckets=n_bins,
-        relativeError=0.25 / n_bins,
-        inputCols=list(FEATURES),
-        outputCols=[f"{name}_bin" for name in FEATURES],
-    )
-    return discretizer.fit(examples).transform(examples)
+def _binned(examples: DataFrame, root: _Node) -> DataFrame:
+    """Add `bins`, one per feature. Bins only divide the work; they never affect the tree."""
+    sizes = (root.n_normal, root.n_fraud)
+    n_bins = min(max(sum(sizes) // ROWS_PER_BIN, MIN_BINS), MAX_BINS)
+    binned = with_bins(examples, bin_edges(examples, sizes, n_bins, seed=0))
+    return binned.withColumn("bins", F.array(*BIN_COLUMNS).cast("array<int>"))
 
 
 def _node_reached(tree: dict[int, _Node], k: int = 1) -> Column:
@@ -120,10 +116,9 @@ def _promising_bins(values: DataFrame, root: _Node) -> DataFrame:
 
 def _best_splits(placed: DataFrame, root: _Node) -> list[Row]:
     """The best split of each node whose rows aren't all equal."""
-    cells = [F.expr(f"struct(double({f}) AS value, int({f}_bin) AS bin)") for f in FEATURES]
     values = placed.select(
-        "node_no", "is_fraud", F.posexplode(F.array(*cells)).alias("feature", "cell")
-    ).select("node_no", "is_fraud", "feature", "cell.*")
+        "node_no", "is_fraud", "bins", F.posexplode(F.array(*FEATURES)).alias("feature", "value")
+    ).withColumn("bin", F.get("bins", "feature"))
     bin_key = ["node_no", "feature", "bin"]
     bin_counts = [f"{c}_{part}" for c in _CLASSES for part in ("before", "all")]
     up_to = Window.partitionBy(*bin_key).orderBy("value")

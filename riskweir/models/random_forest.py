@@ -10,12 +10,10 @@ Spark ML's classifier can't bootstrap counted rows and keeps state for each pair
 which makes it far slower at 200 trees.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +25,11 @@ from riskweir.kernels.forest_levels import (
     Splits,
     bin_offset,
 )
+from riskweir.models.binning import BIN_COLUMNS, bin_edges, with_bins
 from riskweir.models.forests import RANDOM_FOREST
 from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
-from riskweir.operators.frames import fetch_at_most, persisted
-from riskweir.operators.ranks import as_fraction, random_key
+from riskweir.operators.frames import persisted
 from riskweir.operators.training_sets import class_sizes
 from riskweir.schemas import FEATURES, LABELS
 
@@ -39,8 +37,6 @@ from riskweir.schemas import FEATURES, LABELS
 MAX_CELLS_PER_BLOCK = 2_000_000
 # A smaller block would send more histograms than it has cells to count.
 MIN_CELLS_PER_BLOCK = 100_000
-# About this many rows of each class say where the bins end. The trees then learn from all rows.
-EDGE_SAMPLE_PER_CLASS = 10_000
 
 _SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<double>"
 
@@ -58,7 +54,7 @@ def fit_random_forest(
     sizes = class_sizes(rows)
     if not all(sizes):
         raise ValueError("training needs both normal and fraud examples")
-    edges = _bin_edges(rows, sizes, settings.seed)
+    edges = bin_edges(rows, sizes, N_BINS, settings.seed)
     weights = [sum(sizes) / (len(LABELS) * size) for size in sizes]
     forest = PartialForest(
         settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), weights, settings.seed
@@ -72,24 +68,11 @@ def fit_random_forest(
     return _tree_rows(forest, class_counts, edges)
 
 
-def _bin_edges(rows: DataFrame, sizes: Sequence[int], seed: int) -> list[np.ndarray]:
-    """Half of a feature's edges are quantiles of each class, so the rare class has its say."""
-    chance = F.get(F.lit([EDGE_SAMPLE_PER_CLASS / size for size in sizes]), "is_fraud")
-    drawn = rows.where(as_fraction(random_key("row_id", seed, "edges")) <= chance)
-    sample = fetch_at_most(drawn, 2 * len(LABELS) * EDGE_SAMPLE_PER_CLASS, "rows in the sample")
-    points, labels = np.column_stack(sample.select(FEATURES).columns), np.array(sample["is_fraud"])
-    shares = np.linspace(0, 1, N_BINS // len(LABELS), endpoint=False)[1:]
-    quantiles = (np.quantile(points[labels == k], shares, axis=0, method="lower") for k in LABELS)
-    return [np.unique(edges) for edges in np.vstack([points.min(axis=0), *quantiles]).T]
-
-
 def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """Each `cell` that occurs and the `count` of its rows. A bin ends with its edge."""
-    bins = [f"{name}_bin" for name in FEATURES]
-    starts = [[-math.inf, *np.nextafter(values, math.inf), math.inf] for values in edges]
-    binned = Bucketizer(splitsArray=starts, inputCols=FEATURES, outputCols=bins).transform(rows)
-    fields = (f"shiftleft(bigint({name}), {bin_offset(at)})" for at, name in enumerate(bins))
-    return binned.groupBy(F.expr(" | ".join(["is_fraud", *fields])).alias("cell")).count()
+    """Each `cell` that occurs and the `count` of its rows."""
+    bins = (f"shiftleft(bigint({name}), {bin_offset(at)})" for at, name in enumerate(BIN_COLUMNS))
+    cell = F.expr(" | ".join(["is_fraud", *bins])).alias("cell")
+    return with_bins(rows, edges).groupBy(cell).count()
 
 
 def _grow(forest: PartialForest, cells: DataFrame) -> Iterator[Splits]:

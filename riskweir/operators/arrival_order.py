@@ -94,6 +94,7 @@ def _paired_halves(chunks: DataFrame) -> DataFrame:
     bring their `amount` and those of the second half their `message_id`, to ask for totals. So c
     chunks take log2(c) copies of each row, and not one for every later chunk.
     """
+    # One row per busy user, which adaptive execution broadcasts once it has seen their size.
     trees = chunks.groupBy("user_id").agg(
         F.min("chunk").alias("first_chunk"),
         F.expr("length(bin(max(chunk) - min(chunk)))").alias("height"),

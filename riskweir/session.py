@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A busy user's clock hour overflows the default of 4,096 rows into a much slower, spillable buffer.
+_WINDOW_ROWS_IN_MEMORY = 100_000
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for one job. The master and resources come from spark-submit."""
@@ -12,6 +15,7 @@ def build_session(app_name: str) -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.windowExec.buffer.in.memory.threshold", _WINDOW_ROWS_IN_MEMORY)
         .getOrCreate()
     )
 

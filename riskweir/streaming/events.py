@@ -11,6 +11,9 @@ from riskweir.operators.frames import persisted, spread
 from riskweir.sources.tables import Table
 from riskweir.streaming.runner import StreamSettings, start_batches
 
+# Each task writes a file, so a quiet topic's batch is gathered into few of them.
+MIN_ROWS_PER_TASK = 10_000
+
 
 class Enrichment(Protocol):
     """Turns a batch's accepted events into output rows, which are valid inside the block."""
@@ -29,7 +32,8 @@ def start_event_stream(
 
     def write(batch: DataFrame, commit_id: str) -> None:
         screened = decoding.screen_fraud_messages(spread(batch))
-        with persisted(decoding.without_accepted_payloads(screened)) as screened:
+        with persisted(decoding.without_accepted_payloads(screened)) as cached:
+            screened = cached.coalesce(cached.count() // MIN_ROWS_PER_TASK + 1)
             quarantine.append(decoding.rejected(screened), commit_id)
             with enrich(decoding.accepted(screened), commit_id) as rows:
                 output.append(rows.to(output.schema), commit_id)

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.features import feature_vector
+from riskweir.functions.features import feature_vector, placeholder_vector
 from riskweir.models.forests import RiskModel
 from riskweir.models.registry import ModelRegistry, Version
 from riskweir.operators.frames import union_all
-from riskweir.operators.scoring import score_events
+from riskweir.operators.scoring import model_score, score_events, with_table_score
 from riskweir.sources.tables import Table
 from riskweir.streaming.history import LiveFeatures
 
@@ -73,12 +73,15 @@ class ModelInForce:
         if first_us is not None:
             self._refresh(first_us, last_us)
 
-        parts = []
+        vector, parts = placeholder_vector(), []
         for version in sorted(self._models, reverse=True):
             in_force = arrived_us >= version.created_us
-            parts.append(score_events(events.where(in_force), self._models[version]))
+            score = model_score(self._models[version], vector).alias("score")
+            number = F.lit(version.number).alias("version")
+            parts.append(events.where(in_force).select("*", score, number))
             events = events.where(~in_force)
-        yield union_all([*parts, score_events(events, None)])
+        unscored = events.withColumns({"score": model_score(None, vector), "version": F.lit(None)})
+        yield with_table_score(union_all([*parts, unscored]), F.col("score"), F.col("version"))
 
     def _refresh(self, first_us: int, last_us: int) -> None:
         try:

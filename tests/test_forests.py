@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweir import schemas
 from riskweir.functions.features import feature_vector
-from riskweir.models import decision_tree, isolation_forest, random_forest
+from riskweir.models import binning, decision_tree, isolation_forest, random_forest
 from riskweir.models.forests import IsolationForest, RandomForest
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.settings import TrainingSettings
@@ -95,7 +95,7 @@ def test_classes_weigh_the_same_where_nothing_tells_them_apart(spark):
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_the_rows(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(random_forest, "EDGE_SAMPLE_PER_CLASS", 100)
+    monkeypatch.setattr(binning, "EDGE_SAMPLE_PER_CLASS", 100)
     rows = usable_rows(spark, awkward_dir)
     first, second = (random_forest.fit_random_forest(rows.repartition(n), SMALL) for n in (1, 5))
     assert first.equals(second)

@@ -1,7 +1,7 @@
 """The streams across batches, failures and restarts. All messages are made up for the tests."""
 
 import time
-from itertools import count
+from itertools import count, starmap
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from riskweir import schemas
 from riskweir.models.registry import ModelRegistry
 from riskweir.plans import shared_sql, streams_sql
+from riskweir.plans.streams import stream_score_rule_fallback
 from riskweir.sources.inputs import input_path, read_input
 from riskweir.sources.tables import Table
 from riskweir.sources.topics import FolderTopic
@@ -157,6 +158,18 @@ def test_an_unreadable_registry_is_reported_and_the_rule_scores(
     assert_same_rows(scored.read().select("ai_risk_score", "model_version"), [(0.75, None)])
 
 
+def test_an_absurd_clock_does_not_stop_the_hourly_totals(spark, warehouse, once, tmp_path):
+    events = [{"amount": 1, "timestamp": clock} for clock in (-(2**63), MONDAY, 2**63 - 1)]
+    write_rows(tmp_path / "0.parquet", schemas.MESSAGE, starmap(message, enumerate(events)))
+    hours, messages = warehouse.table("hourly_risk"), FolderTopic(str(tmp_path)).read_stream(spark)
+    totals.start_hourly_risk(messages, hours, once).awaitTermination()
+    assert column(hours.read(), "n_events") == [1, 1, 1]
+
+
+def test_a_small_batch_is_written_as_one_file(spark, awkward_dir):
+    assert len(stream_score_rule_fallback(spark, awkward_dir).inputFiles()) == 1
+
+
 def test_payments_without_an_id_are_quarantined_untouched(spark, warehouse, awkward_dir, once):
     quarantine = warehouse.table("quarantined_messages")
     messages = FolderTopic(input_path(awkward_dir, "payment_messages")).read_stream(spark)
