@@ -52,14 +52,17 @@ def fit_random_forest(
     """
     rows = examples.select("row_id", F.col("is_fraud").cast("int"), *scaler.scaled_features())
     sizes = class_sizes(rows)
-    if not all(sizes):
-        raise ValueError("training needs both normal and fraud examples")
-    edges = bin_edges(rows, sizes, N_BINS, settings.seed)
-    weights = [sum(sizes) / (len(LABELS) * size) for size in sizes]
+    weights = [sum(sizes) / (len(LABELS) * max(size, 1)) for size in sizes]
     forest = PartialForest(
         settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), weights, settings.seed
     )
     class_counts = np.zeros((*forest.feature.shape, len(LABELS)))
+    if not all(sizes):
+        # With one class there is nothing to tell apart, and every tree is a single leaf.
+        class_counts[:, ROOT] = sizes
+        return _tree_rows(forest, class_counts, edges=[np.zeros(1)])
+
+    edges = bin_edges(rows, sizes, N_BINS, settings.seed)
     with persisted(_counted_cells(rows, edges)) as cells:
         for splits in _grow(forest, cells):
             class_counts[splits.tree, splits.node] = splits.counts.sum(axis=1)

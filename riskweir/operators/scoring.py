@@ -56,7 +56,8 @@ def register_sql_score(
 ) -> None:
     """Offer `name(amount, epoch_millis)` to this session's SQL. It equals `score_events`.
 
-    It is a SQL function, so all but the two forests is inlined into the caller's plan.
+    Called with an amount alone, it scores a transaction that is made now. It is a SQL function, so
+    all but the two forests is inlined into the caller's plan.
     """
     *upper, lowest = risk.BANDS
     bands = " ".join(f"WHEN amount > {band.above} THEN {band.score}D" for band in upper)
@@ -81,6 +82,7 @@ def register_sql_score(
         blend = f"{forest} * {risk.FOREST_WEIGHT}D + {isolation} * {risk.ISOLATION_WEIGHT}D"
         score = f"coalesce(floor(rint(({blend}) * 1e4) / 1e4 * 100 + 0.5) / 100, {score})"
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(amount DOUBLE, epoch_millis BIGINT) "
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}"
+        "(amount DOUBLE, epoch_millis BIGINT DEFAULT unix_millis(current_timestamp())) "
         f"RETURNS DOUBLE RETURN if(abs(amount) < double('Infinity'), {score}, NULL)"
     )

@@ -13,7 +13,7 @@ from riskweir.sources.warehouse import Warehouse
 
 TOP_ANOMALIES_STATEMENT = """
 SELECT transaction_id, amount, ai_risk_score, ml_is_anomaly
-FROM IDENTIFIER(:scored_table)
+FROM {scored_table}
 WHERE ml_is_anomaly = true
 ORDER BY ai_risk_score DESC, transaction_id NULLS LAST, amount
 LIMIT 10
@@ -40,7 +40,7 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties go to the smaller transaction id and then to the smaller amount, so the list is repeatable.
     """
     scored = backfilled_table(Warehouse.scratch(spark), data_dir, newest_model(spark, data_dir))
-    return spark.sql(TOP_ANOMALIES_STATEMENT, args={"scored_table": scored.name})
+    return spark.sql(TOP_ANOMALIES_STATEMENT.format(scored_table=scored.name))
 
 
 def adhoc_sql(

@@ -174,7 +174,10 @@ def event_history_backtest(
     events = _stored_with_ids(training_sets.labelled_events(landed_features(spark, data_dir)))
     is_past = F.col("timestamp") <= training_sets.time_cutoff(events)
     random_trees, isolation_trees = training.fit_both_forests(events.where(is_past), settings)
-    model = RiskModel(RandomForest(spark, random_trees), IsolationForest(spark, isolation_trees))
+    model = None
+    if len(isolation_trees):
+        forests = RandomForest(spark, random_trees), IsolationForest(spark, isolation_trees)
+        model = RiskModel(*forests)
     components = ("rf_fraud_probability", "isolation_anomaly_score")
     risk = blend(*map(F.col, components))
     return with_component_scores(spread(events.where(~is_past)), model, feature_vector()).select(

@@ -1,6 +1,7 @@
 """A catalog namespace over one folder, and the kinds of table that the jobs keep in it."""
 
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +45,7 @@ class Warehouse:
         self.namespace = plain_name(namespace)
         self.location = files.qualified(spark, location)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(self.location)}")
-        declared = spark.catalog.getDatabase(namespace).locationUri
+        declared = unquote(spark.catalog.getDatabase(namespace).locationUri)
         if files.qualified(spark, declared) != self.location:
             raise ValueError(f"the namespace {namespace} already lies in {declared}")
 

@@ -210,9 +210,27 @@ def test_the_backtest_scores_exactly_the_events_after_the_cutoff(spark, awkward_
     assert_same_rows(scored.select(names), [e for e in events if e.timestamp > cutoff])
 
 
-@pytest.mark.parametrize("job", [training.isolation_forest_fit, training.isolation_outlier_events])
-def test_nothing_is_isolated_among_no_rows(spark, no_rows_dir, job):
-    assert job(spark, no_rows_dir, SMALL).isEmpty()
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.training_shuffle,
+        training.scaled_feature_rows,
+        training.random_forest_fit,
+        training.forest_cross_validation,
+        training.isolation_forest_fit,
+        training.isolation_outlier_events,
+        training.event_history_backtest,
+    ],
+)
+def test_no_rows_give_no_rows(spark, no_rows_dir, job):
+    assert tuples(job(spark, no_rows_dir)) == []
+
+
+@pytest.mark.parametrize("label", schemas.LABELS)
+def test_a_forest_that_saw_one_class_predicts_it(spark, awkward_dir, label):
+    rows = usable_rows(spark, awkward_dir).where(F.col("is_fraud") == label)
+    trees = random_forest.fit_random_forest(rows, SMALL)["nodes"].to_pylist()
+    assert brute_force.forest_probability(trees, [1.0] * 8) == label
 
 
 def test_coarse_bins_do_not_change_the_shallow_tree(spark, awkward_dir, monkeypatch):

@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from riskweir.plans import messages
 from riskweir.sources.inputs import read_input
 from riskweir.sources.topics import FolderTopic, KafkaTopic
 from tests import awkward
-from tests.support import assert_same_rows, column, message, tuples
+from tests.support import assert_same_rows, column, instant, message, tuples
 
 _PUNCTUATION = ':"\\{}[], \n0-.en'
 
@@ -114,9 +115,20 @@ def test_a_folder_topic_gives_back_what_was_published(spark, tmp_path):
     assert_same_rows(decoded.select(rows.columns), events * 2)
 
 
-def test_a_live_topic_starts_at_the_latest_offset_and_skips_lost_ones():
-    options = KafkaTopic("broker.invalid:9092", "events").source_options()
-    assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
+def test_a_live_topic_starts_at_the_latest_offset_and_a_replay_at_the_earliest(spark):
+    # A made-up reader that gives one record in the layout of Spark's Kafka source.
+    layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    reader = Mock()
+    reader.load.return_value = spark.createDataFrame([(None, b"{}", 3, 7, instant(5))], layout)
+    session = Mock(read=reader, readStream=reader)
+    topic = KafkaTopic("broker.invalid:9092", "events")
+
+    for read, start in ((topic.read_stream, "latest"), (topic.read, "earliest")):
+        records, options = read(session), reader.load.call_args.kwargs
+        assert records.schema.simpleString() == schemas.MESSAGE.simpleString()
+        assert tuples(records) == [(3 * 2**40 + 7, 3, 7, instant(5), b"{}")]
+        assert (options["format"], options["subscribe"]) == ("kafka", "events")
+        assert (options["startingOffsets"], options["failOnDataLoss"]) == (start, "false")
 
 
 def test_screening_leaves_rejected_payloads_untouched(spark):

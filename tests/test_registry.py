@@ -10,6 +10,7 @@ from riskweir.models.forests import IsolationForest, RandomForest, RiskModel
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.scaler import Scaler
 from riskweir.models.settings import TrainingSettings
+from riskweir.operators.scoring import register_sql_score
 from riskweir.operators.training_sets import with_split
 from riskweir.plans.common import usable_rows
 from riskweir.plans.streams import train_then_score_stream
@@ -67,6 +68,14 @@ def test_a_loaded_model_scores_as_the_fitted_one_did(spark, awkward_dir):
     assert before == after
 
 
+def test_sql_scores_a_bare_amount_as_of_now(spark, awkward_dir):
+    register_sql_score(spark, ModelRegistry(spark, awkward_dir).load_newest(), "risk_of")
+    amounts = "SELECT explode(array(12.5, 7000, NULL)) AS amount"
+    both = "risk_of(amount) AS bare, risk_of(amount, unix_millis(now())) AS dated"
+    bare, dated = zip(*tuples(spark.sql(f"SELECT {both} FROM ({amounts})")))
+    assert bare == dated and bare.count(None) == 1
+
+
 def test_training_fails_and_writes_nothing_if_a_class_is_missing(spark, rows, tmp_path):
     with pytest.raises(ValueError, match="both classes"):
         training.train(rows.where("is_fraud = 0"), ModelRegistry(spark, str(tmp_path)), SMALL)

@@ -62,6 +62,14 @@ def test_a_new_catalog_finds_the_tables_in_the_folder(spark, warehouse):
     assert tuples(spark.table(f"{reopened.namespace}.recent")) == [("ann", 1.0, MONDAY)]
 
 
+def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, warehouse, tmp_path):
+    odd = Warehouse(spark, f"{warehouse.namespace}_odd", f"{tmp_path}/the team's café/")
+    table = odd.table("user_history")
+    table.append(history(spark, ("ann", 1.0, MONDAY)))
+    maintenance.compact(table)
+    assert table.read().count() == 1
+
+
 def test_mistaken_names_are_refused(spark, warehouse, tmp_path):
     warehouse.table("user_history", "recent")
     with pytest.raises(ValueError, match="holds user_history"):
