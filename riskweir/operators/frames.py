@@ -50,13 +50,16 @@ def pin(rows: DataFrame, *costly: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*costly))))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, by_size: bool = False) -> DataFrame:
     """Share a scan out ahead of costly per-row work, if it would leave most cores idle.
 
-    Large inputs come in more splits than there are cores, and are not shuffled.
+    Large inputs come in more splits than there are cores, and are not shuffled. With `by_size`,
+    adaptive execution picks the number of tasks, so that a handful of rows stays in one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.hint("rebalance") if by_size else rows.repartition(cores)
 
 
 @contextmanager

@@ -45,7 +45,7 @@ def extend_features(messages: DataFrame, landed: DataFrame, features: Table) ->
     New messages see each other, the landed events and the messages already in the table.
     """
     columns = schemas.USER_HISTORY.names
-    decoded = decoding.decode(messages, schemas.USER_HISTORY).where(is_finite("amount"))
+    decoded = decoding.decode(spread(messages), schemas.USER_HISTORY).where(is_finite("amount"))
     unseen = features.missing(decoded.select("message_id", *columns), "message_id")
     history = landed.select(columns).unionByName(features.read().select(columns))
     with stored(unseen, "messages") as new, stored(history_near(history, new), "history") as near:
@@ -56,7 +56,7 @@ def extend_features(messages: DataFrame, landed: DataFrame, features: Table) ->
 def replay(messages: DataFrame, model: RiskModel | None, scored: Table, quarantine: Table) -> None:
     """Insert the first message of each transaction that the scored table doesn't hold yet."""
     no_id = F.when(F.col("transaction_id").isNull(), "id_missing")
-    screened = decoding.screen_fraud_messages(messages)
+    screened = decoding.screen_fraud_messages(spread(messages))
     screened = screened.withColumn("reason", F.coalesce("reason", no_id))
     with persisted(decoding.without_accepted_payloads(screened)) as screened:
         quarantine.insert_missing(decoding.rejected(screened), "message_id")
@@ -96,7 +96,8 @@ def merge_payments(messages: DataFrame, payments: Table, quarantine: Table) -> N
     The latest timestamp wins. On a tie a message beats a stored row and a later message an
     earlier one; the remaining fields settle ties between stored rows.
     """
-    decoded = decoding.decode(messages, schemas.PAYMENT).withColumn("origin", F.lit("topic"))
+    decoded = decoding.decode(spread(messages), schemas.PAYMENT)
+    decoded = decoded.withColumn("origin", F.lit("topic"))
     current, no_id = payments.read(), F.col("id").isNull()
     with persisted(decoded.withColumn("payload", F.when(no_id, F.col("payload")))) as decoded:
         quarantine.insert_missing(decoded.where(no_id), "message_id")

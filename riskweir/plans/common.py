@@ -19,6 +19,11 @@ def newest_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
     return ModelRegistry(spark, data_dir).load_newest()
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table of JSON documents, which cost far more to parse than to read."""
+    return spread(read_input(spark, data_dir, table))
+
+
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that have a label and eight finite features."""
     return usable_examples(read_input(spark, data_dir, "training_rows"))

@@ -13,7 +13,7 @@ from riskweir.models.registry import ModelRegistry
 from riskweir.operators import evaluation, replies
 from riskweir.operators.frames import local_frame, spread, union_all
 from riskweir.operators.scoring import score_events, with_component_scores
-from riskweir.plans.common import landed_scores, newest_model, usable_rows
+from riskweir.plans.common import landed_scores, newest_model, read_for_parsing, usable_rows
 from riskweir.sources.inputs import read_input
 
 # A task holds this many models at once; a longer history takes several passes.
@@ -88,9 +88,8 @@ def logged_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each labelled transaction counts once, with its latest good reply.
     """
-    return replies.calibration(
-        read_input(spark, data_dir, "score_replies"), read_input(spark, data_dir, "fraud_events")
-    )
+    calls = read_for_parsing(spark, data_dir, "score_replies")
+    return replies.calibration(calls, read_input(spark, data_dir, "fraud_events"))
 
 
 def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

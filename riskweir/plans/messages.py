@@ -9,6 +9,7 @@ from riskweir import schemas
 from riskweir.operators import audits, decoding
 from riskweir.operators.frames import persisted, union_all
 from riskweir.operators.gaps import missing_ranges
+from riskweir.plans.common import read_for_parsing
 from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.topics import FolderTopic
@@ -38,7 +39,7 @@ def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events = warehouse.table("accepted_events")
     quarantine = warehouse.table("quarantined_messages")
-    screened = decoding.screen_fraud_messages(read_input(spark, data_dir, "fraud_messages"))
+    screened = decoding.screen_fraud_messages(read_for_parsing(spark, data_dir, "fraud_messages"))
     with persisted(decoding.without_accepted_payloads(screened)) as screened:
         events.append(decoding.accepted(screened), "stored_topic")
         quarantine.append(decoding.rejected(screened), "stored_topic")
@@ -50,7 +51,7 @@ def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined events whose only fault is a quoted amount or the case of their names."""
-    screened = decoding.screen_fraud_messages(read_input(spark, data_dir, "fraud_messages"))
+    screened = decoding.screen_fraud_messages(read_for_parsing(spark, data_dir, "fraud_messages"))
     repaired = decoding.repair_fraud_messages(decoding.rejected(screened))
     return repaired.select(*schemas.DECODED_EVENT.names, "reason")
 
@@ -84,7 +85,8 @@ def payment_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Decoding turns missing, null, mistyped and unreadable alike into null; this tells them apart.
     """
-    return audits.field_quality(read_input(spark, data_dir, "payment_messages"), schemas.PAYMENT)
+    messages = read_for_parsing(spark, data_dir, "payment_messages")
+    return audits.field_quality(messages, schemas.PAYMENT)
 
 
 def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     The first and last dates of arrival show when a sender changed its format.
     """
     return union_all(
-        audits.unknown_fields(read_input(spark, data_dir, topic), schema).select(
+        audits.unknown_fields(read_for_parsing(spark, data_dir, topic), schema).select(
             F.lit(topic).alias("topic"), "*"
         )
         for topic, schema in _PAYLOADS.items()
@@ -117,5 +119,5 @@ def payment_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     A number that occurs twice, after a retry or a sender's restart, is simply present.
     """
     landed = read_input(spark, data_dir, "payments").select("seq")
-    sent = decoding.decode(read_input(spark, data_dir, "payment_messages"), landed.schema)
+    sent = decoding.decode(read_for_parsing(spark, data_dir, "payment_messages"), landed.schema)
     return missing_ranges(landed.unionByName(sent.select("seq")), "seq")

@@ -7,7 +7,7 @@ from riskweir.operators import replies, reports
 from riskweir.operators.decoding import decode
 from riskweir.operators.frames import union_all
 from riskweir.operators.scoring import register_sql_score
-from riskweir.plans.common import backfilled_table, landed_scores, newest_model
+from riskweir.plans.common import backfilled_table, landed_scores, newest_model, read_for_parsing
 from riskweir.sources.inputs import read_input
 from riskweir.sources.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every call that wasn't answered with a readable score forced the fallback rule.
     """
-    return replies.hourly_health(read_input(spark, data_dir, "score_replies"))
+    return replies.hourly_health(read_for_parsing(spark, data_dir, "score_replies"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +106,5 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the fraud topic each day, to choose how long history must be kept."""
-    messages = read_input(spark, data_dir, "fraud_messages")
+    messages = read_for_parsing(spark, data_dir, "fraud_messages")
     return reports.arrival_delays(decode(messages, schemas.struct(timestamp=schemas.LONG)))

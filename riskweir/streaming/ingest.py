@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskweir import schemas
 from riskweir.operators.decoding import decode
+from riskweir.operators.frames import spread
 from riskweir.sources.tables import Table
 from riskweir.streaming.runner import (
     StreamSettings,
@@ -21,7 +22,11 @@ logger = logging.getLogger(__name__)
 
 def start_ingest(messages: DataFrame, payments: Table, settings: StreamSettings) -> StreamingQuery:
     """Append one decoded row per message, even for a message that yields only nulls."""
-    return start_batches(decode(messages, schemas.PAYMENT), settings, payments.append)
+
+    def write(batch: DataFrame, commit_id: str) -> None:
+        payments.append(decode(spread(batch, by_size=True), schemas.PAYMENT), commit_id)
+
+    return start_batches(messages, settings, write)
 
 
 def start_first_copies(

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from riskweir import schemas
 from riskweir.models.registry import ModelRegistry
 from riskweir.plans import shared_sql, streams_sql
-from riskweir.plans.streams import stream_score_rule_fallback
+from riskweir.plans.streams import stream_ingest_payments, stream_score_rule_fallback
 from riskweir.sources.inputs import input_path, read_input
 from riskweir.sources.tables import Table
 from riskweir.sources.topics import FolderTopic
@@ -166,8 +166,9 @@ def test_an_absurd_clock_does_not_stop_the_hourly_totals(spark, warehouse, once,
     assert column(hours.read(), "n_events") == [1, 1, 1]
 
 
-def test_a_small_batch_is_written_as_one_file(spark, awkward_dir):
-    assert len(stream_score_rule_fallback(spark, awkward_dir).inputFiles()) == 1
+@pytest.mark.parametrize("job", [stream_ingest_payments, stream_score_rule_fallback])
+def test_a_small_batch_is_written_as_one_file(spark, awkward_dir, job):
+    assert len(job(spark, awkward_dir).inputFiles()) == 1
 
 
 def test_payments_without_an_id_are_quarantined_untouched(spark, warehouse, awkward_dir, once):
