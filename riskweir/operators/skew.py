@@ -1,4 +1,4 @@
-"""Send the few keys that hold much of the data down a route of their own."""
+"""Split the few keys that hold much of the data, or send them down a route of their own."""
 
 from collections.abc import Callable, Sequence
 
@@ -36,3 +36,34 @@ def route_by_load(
     is_busy = key_hash == F.col("busy_key")
     light_rows, heavy_rows = (rows.join(busy, is_busy, how) for how in ("left_anti", "left_semi"))
     return light(light_rows).unionByName(heavy(heavy_rows))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which any number may share a key, with a `table` of few rows per key.
+
+    A sample finds the keys that would fill over half a shuffle partition. Their rows are dealt
+    over several salts by `spread_by`, and their table rows are copied to each salt. There is room
+    for only about two such keys per partition, which bounds the broadcast. `rows` is read three
+    times, so it should be a scan. `how` is any join that keeps no unmatched table rows.
+    """
+    spark = rows.sparkSession
+    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BROADCAST_KEYS)
+    fraction = min(_SAMPLED_AT_LIMIT * shares / max(rows.count(), 1), 1.0)
+    key_hash = F.xxhash64(*on)
+    loads = rows.sample(fraction, seed=0).groupBy(key_hash.alias("busy_key")).count()
+    salts = F.ceil(F.col("count") / _SAMPLED_AT_LIMIT)
+    busy = loads.select("busy_key", salts.alias("salts")).where("salts > 1").toArrow()
+    if not busy.num_rows:
+        return rows.join(table, list(on), how)
+    busy = F.broadcast(spark.createDataFrame(busy))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(busy, key_hash == F.col("busy_key"), "left")
+        return side.withColumn("salt", salt).drop("busy_key", "salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    rows = salted(rows, F.pmod(F.xxhash64(F.lit("salt"), spread_by), salts))
+    table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [*on, "salt"], how).drop("salt")
