@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ MAX_BROADCAST_KEYS = 1_000_000
 # times the limit then passes for light with a chance below 1e-18.
 _SAMPLED_AT_LIMIT = 50
 
+# A salted join counts rows in at most 65,536 cells, which bounds what it collects and broadcasts.
+_MAX_SHARES = 8192
+_CELLS_PER_SHARE = 8
+_FEWEST_PER_SALT = 200
+
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -39,31 +46,35 @@ def route_by_load(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join `rows`, of which any number may share a key, with a `table` of few rows per key.
 
-    A sample finds the keys that would fill over half a shuffle partition. Their rows are dealt
-    over several salts by `spread_by`, and their table rows are copied to each salt. There is room
-    for only about two such keys per partition, which bounds the broadcast. `rows` is read three
-    times, so it should be a scan. `how` is any join that keeps no unmatched table rows.
+    A histogram of the key hashes finds the cells that would fill over half a shuffle partition.
+    Their rows are dealt over several salts by `spread_by`, and their table rows are copied to each
+    salt. `rows` is read twice, so it should be a scan. `how` is any join that keeps no unmatched
+    table rows.
     """
     spark = rows.sparkSession
-    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BROADCAST_KEYS)
-    fraction = min(_SAMPLED_AT_LIMIT * shares / max(rows.count(), 1), 1.0)
-    key_hash = F.xxhash64(*on)
-    loads = rows.sample(fraction, seed=0).groupBy(key_hash.alias("busy_key")).count()
-    salts = F.ceil(F.col("count") / _SAMPLED_AT_LIMIT)
-    busy = loads.select("busy_key", salts.alias("salts")).where("salts > 1").toArrow()
+    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    cell = F.pmod(F.xxhash64(*on), F.lit(shares * _CELLS_PER_SHARE))
+    cells, loads = rows.groupBy(cell).count().toArrow().columns
+    loads = loads.to_numpy()
+    salts = np.ceil(loads / max(loads.sum() / shares, _FEWEST_PER_SALT)).astype(np.int32)
+    busy = pa.table({"busy_cell": cells, "salts": salts}).filter(salts > 1)
     if not busy.num_rows:
         return rows.join(table, list(on), how)
     busy = F.broadcast(spark.createDataFrame(busy))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(busy, key_hash == F.col("busy_key"), "left")
-        return side.withColumn("salt", salt).drop("busy_key", "salts")
+        side = side.join(busy, cell == F.col("busy_cell"), "left")
+        return side.withColumn("salt", salt).drop("busy_cell", "salts")
 
-    salts = F.coalesce("salts", F.lit(1))
-    rows = salted(rows, F.pmod(F.xxhash64(F.lit("salt"), spread_by), salts))
-    table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    n_salts = F.coalesce("salts", F.lit(1)).cast("long")
+    rows = salted(rows, F.pmod(F.xxhash64(F.lit("salt"), spread_by), n_salts))
+    table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(table, [*on, "salt"], how).drop("salt")
