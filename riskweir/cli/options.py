@@ -120,6 +120,8 @@ def training_options(parser: ArgumentParser) -> None:
     for flag, default, meaning in (
         ("--trees", PRODUCTION.rf_n_estimators, "trees of the random forest"),
         ("--max-depth", PRODUCTION.rf_max_depth, "their greatest depth"),
+        ("--max-bins", PRODUCTION.rf_max_bins, "bins per feature, between which they split"),
+        ("--edge-sample", PRODUCTION.rf_edge_sample, "rows per class that place the bins"),
         ("--isolation-trees", PRODUCTION.iso_n_estimators, "trees of the isolation forest"),
         ("--seed", PRODUCTION.seed, "seed of the split and of both forests"),
     ):
@@ -132,6 +134,8 @@ def training_settings_of(args: Namespace) -> TrainingSettings:
     return TrainingSettings(
         rf_n_estimators=args.trees,
         rf_max_depth=args.max_depth,
+        rf_max_bins=args.max_bins,
+        rf_edge_sample=args.edge_sample,
         iso_n_estimators=args.isolation_trees,
         seed=args.seed,
     )

@@ -1,23 +1,25 @@
-"""The arithmetic of growing a random forest by levels: class histograms and their best splits.
+"""The two steps that add a level to a random forest: counting classes, and choosing splits.
 
 Examples come as cells. A cell is one integer that holds the label in its lowest bit, followed by
 the bin of each feature, so a test on any feature is a mask and a comparison.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from statistics import NormalDist
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-BIN_BITS = 6
-N_BINS = 2**BIN_BITS
+BIN_BITS = 7
+MAX_BINS = 2**BIN_BITS
 NO_SPLIT = -1
 ROOT = 1
 
-# Cells are worked on in runs of this many, whose intermediate arrays fit a core's cache.
-_CELLS_PER_STEP = 16_384
+# Poisson draws are read off this many quantiles, which are the normal ones above the given mean.
+_QUANTILE_BITS = 12
+_NORMAL_ABOVE = 63
 
 
 def bin_offset(feature: int | np.ndarray) -> int | np.ndarray:
@@ -25,12 +27,33 @@ def bin_offset(feature: int | np.ndarray) -> int | np.ndarray:
     return 1 + feature * BIN_BITS
 
 
-class Sample(NamedTuple):
-    """One tree's bootstrap sample of a block: the cells in it, and how often each was drawn."""
+class Bootstrap:
+    """How often each tree draws each cell of a block.
 
-    tree: int
-    cells: np.ndarray
-    drawn: np.ndarray
+    A bootstrap takes each row Poisson(1) times, and so a cell Poisson(`count`) times. The draw is a
+    function of the cell's `hash` and the tree alone, so it doesn't matter which block holds a cell.
+    """
+
+    def __init__(self, block: pa.Table):
+        counts = block["count"].to_numpy()
+        large = counts > _NORMAL_ABOVE
+        self._hashes = block["hash"].to_numpy().view(np.uint64)
+        self._first_quantile = np.where(large, 0, counts) << _QUANTILE_BITS
+        self._shift, self._scale = counts * large + 0.5, np.where(large, np.sqrt(counts), 1)
+
+        shares = (np.arange(2**_QUANTILE_BITS) + 0.5) / 2**_QUANTILE_BITS
+        quantiles = [list(map(NormalDist().inv_cdf, shares.tolist()))]
+        for mean in range(1, _NORMAL_ABOVE + 1):
+            chances = np.cumprod(np.append(math.exp(-mean), mean / np.arange(1, 3 * _NORMAL_ABOVE)))
+            quantiles.append(np.searchsorted(chances.cumsum(), shares))
+        self._quantiles = np.concatenate(quantiles, dtype=np.float32)
+
+    def draws(self, tree: int) -> np.ndarray:
+        """One count per cell."""
+        multiplier = np.random.PCG64(tree).random_raw() | 1
+        share = (self._hashes * multiplier >> (64 - _QUANTILE_BITS)).view(np.int64)
+        quantile = self._quantiles.take(self._first_quantile + share)
+        return (self._shift + self._scale * quantile).astype(np.int64)
 
 
 class Splits(NamedTuple):
@@ -42,12 +65,11 @@ class Splits(NamedTuple):
     last_left_bin: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def to_arrow(cls, parts: Iterable[Self]) -> pa.RecordBatch:
-        """One row for each node of all parts."""
-        *columns, counts = map(np.concatenate, zip(*parts))
+    def to_arrow(self) -> pa.RecordBatch:
+        """One row per node."""
+        *columns, counts = self
         flat_counts = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * 4, counts.ravel())
-        return pa.record_batch([*columns, flat_counts], list(cls._fields))
+        return pa.record_batch([*columns, flat_counts], list(self._fields))
 
     @classmethod
     def from_arrow(cls, rows: pa.Table) -> Self:
@@ -59,15 +81,22 @@ class Splits(NamedTuple):
 class PartialForest:
     """Growing trees, as arrays of tree by node. Node k has the children 2k and 2k + 1.
 
-    A node is open while it awaits its split. All open nodes of a tree are on the same level.
+    A node is open while it awaits its split. All open nodes are at the same `depth`.
     """
 
     def __init__(
-        self, n_trees: int, max_depth: int, n_features: int, weights: Sequence[float], seed: int
+        self,
+        n_trees: int,
+        max_depth: int,
+        n_features: int,
+        n_bins: int,
+        weights: Sequence[float],
+        seed: int,
     ):
-        self.n_trees = n_trees
+        self.depth = 0
         self.max_depth = max_depth
         self.n_features = n_features
+        self.n_bins = n_bins
         self.class_weights = np.array(weights)
         self.seed = seed
         self.feature = np.full((n_trees, 2 ** (max_depth + 1)), NO_SPLIT, np.int8)
@@ -75,46 +104,36 @@ class PartialForest:
         self.is_open = np.zeros(self.feature.shape, bool)
         self.is_open[:, ROOT] = True
 
-    def bootstrap(self, block: pa.Table, trees: Iterable[int]) -> Iterator[Sample]:
-        """A sample of the block for each of the trees that is unfinished.
+    def histograms(self, block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per unfinished tree, the non-zero entries of the block's histogram, and their counts.
 
-        A bootstrap takes each row Poisson(1) times, and so a `cell` Poisson(`count`) times. Cells
-        of equal count share one run of draws, which every tree reads from another start. A sample
-        is the same whenever it is drawn, at any level and in a task that is run again.
+        A histogram has the drawn examples by candidate feature, open node, class and bin.
         """
-        cells, counts = block["cell"].to_numpy(), block["count"].to_numpy()
-        order = np.lexsort((cells, counts))
-        cells, counts = cells[order], counts[order]
-        sizes, run, run_lengths = np.unique(counts, return_inverse=True, return_counts=True)
-        random = np.random.default_rng([self.seed, 0, cells[0]])
-        draws = random.poisson(np.repeat(sizes, run_lengths + self.n_trees)).astype(float)
-        first_draw = np.arange(len(cells)) + run * self.n_trees
-        for tree in trees:
-            if self.is_open[tree].any():
-                drawn = draws[tree:].take(first_draw)
-                in_bag = np.flatnonzero(drawn > 0)
-                yield Sample(tree, cells.take(in_bag), drawn.take(in_bag))
-
-    def next_histogram(self, sample: Sample) -> np.ndarray:
-        """The sample's share of the histogram from which its tree's open nodes are split."""
-        node = np.full(len(sample.cells), ROOT)
-        depth = int(self.is_open[sample.tree].argmax()).bit_length() - 1
-        self._descend(sample, node, depth)
-        return self._histogram(sample, node)
-
-    def grow_whole(self, sample: Sample) -> Iterator[Splits]:
-        """Grow a tree level by level to its end, given a sample that covers all examples."""
-        node = np.full(len(sample.cells), ROOT)
-        while self.is_open[sample.tree].any():
-            splits = self.best_splits(sample.tree, self._histogram(sample, node))
-            yield splits
-            self.add(splits)
-            self._descend(sample, node, 1)
+        all_cells, bootstrap = block["cell"].to_numpy(), Bootstrap(block)
+        for tree in np.flatnonzero(self.is_open.any(axis=1)).tolist():
+            drawn = bootstrap.draws(tree)
+            in_bag = np.flatnonzero(drawn > 0)
+            cells, drawn = all_cells.take(in_bag), drawn.take(in_bag)
+            slots = (np.cumsum(self.is_open[tree]) * self.is_open[tree]).take(self._nodes(tree, cells))
+            waiting = np.flatnonzero(slots > 0)
+            cells, drawn, slots = cells.take(waiting), drawn.take(waiting), slots.take(waiting) - 1
+
+            offsets = bin_offset(self._candidates(tree))
+            first_bins = (2 * slots + (cells & 1)) * self.n_bins
+            histogram = np.zeros((len(offsets), offsets.shape[1] * 2 * self.n_bins), np.int64)
+            for offset, counts in zip(offsets, histogram):
+                np.add.at(counts, first_bins + (cells >> offset.take(slots) & MAX_BINS - 1), drawn)
+            entries = np.flatnonzero(histogram > 0)
+            yield tree, entries.astype(np.int32), histogram.take(entries)
+
+    def empty_histogram(self, tree: int) -> np.ndarray:
+        """Where the blocks' entries for the tree are added up."""
+        return np.zeros(self._candidates(tree).size * 2 * self.n_bins, np.int64)
 
     def best_splits(self, tree: int, histogram: np.ndarray) -> Splits:
         """Each open node's split of least weighted Gini impurity, given the whole histogram."""
         nodes, candidates = np.flatnonzero(self.is_open[tree]), self._candidates(tree)
-        left = histogram.reshape(*candidates.shape, 2, N_BINS).cumsum(axis=-1)
+        left = histogram.reshape(*candidates.shape, 2, self.n_bins).cumsum(axis=-1)
         right = left[..., -1:] - left
         impurity = self._impurity(left) + self._impurity(right)
 
@@ -125,47 +144,29 @@ class PartialForest:
         counts = np.stack([side[candidate, slot, :, last_left_bin] for side in (left, right)], 1)
         return Splits(np.full(len(nodes), tree), nodes, feature, last_left_bin, counts)
 
-    def add(self, splits: Splits) -> None:
-        """Apply splits of any trees and levels. Children that hold both classes are opened."""
+    def add_level(self, splits: Splits) -> None:
+        """Apply the splits of all open nodes. Children that hold both classes are opened."""
         tree, node, feature, last_left_bin, counts = splits
         self.feature[tree, node], self.last_left_bin[tree, node] = feature, last_left_bin
-        may_grow = (feature != NO_SPLIT) & (2 * node < 2**self.max_depth)
+        self.depth += 1
+        may_grow = (feature != NO_SPLIT) & (self.depth < self.max_depth)
         for side in (0, 1):
             self.is_open[tree, 2 * node + side] = may_grow & counts[:, side].all(axis=1)
         self.is_open[tree, node] = False
 
-    def _descend(self, sample: Sample, node: np.ndarray, levels: int) -> None:
-        """Move each cell's entry of `node` down its tree, in place."""
-        offset = bin_offset(np.maximum(self.feature[sample.tree], 0).astype(np.int64))
-        tested_bits, limit = (N_BINS - 1) << offset, self.last_left_bin[sample.tree] << offset
-        for step in _steps(len(node)):
-            cells, reached = sample.cells[step], node[step]
-            for _ in range(levels):
-                goes_right = (cells & _look_up(tested_bits, reached)) > _look_up(limit, reached)
-                reached += reached
-                reached += goes_right
-
-    def _histogram(self, sample: Sample, node: np.ndarray) -> np.ndarray:
-        """The drawn examples by candidate feature, open node, class and bin, flattened."""
-        is_open = self.is_open[sample.tree]
-        # Open nodes get the slots from 1; slot 0 takes the examples that ended in a leaf.
-        slot = np.cumsum(is_open) * is_open
-        slot_start, size = slot * 2 * N_BINS, (is_open.sum() + 1) * 2 * N_BINS
-        offsets = bin_offset(self._candidates(sample.tree)).take(slot - 1, axis=1)
-        totals = np.zeros((len(offsets), size))
-        for step in _steps(len(node)):
-            cells, reached = sample.cells[step], node[step]
-            first_bin = _look_up(slot_start, reached) + ((cells & 1) << BIN_BITS)
-            for offset, total in zip(offsets, totals):
-                bins = (cells >> _look_up(offset, reached)) & (N_BINS - 1)
-                np.add.at(total, first_bin + bins, sample.drawn[step])
-        return totals[:, 2 * N_BINS :].ravel()
+    def _nodes(self, tree: int, cells: np.ndarray) -> np.ndarray:
+        """The node that each cell reaches at the present depth; below a leaf, one that isn't open."""
+        offset = bin_offset(np.maximum(self.feature[tree], 0).astype(np.int64))
+        tested_bits, limit = (MAX_BINS - 1) << offset, self.last_left_bin[tree] << offset
+        nodes = np.full(len(cells), ROOT)
+        for _ in range(self.depth):
+            nodes += nodes + ((cells & tested_bits.take(nodes)) > limit.take(nodes))
+        return nodes
 
     def _candidates(self, tree: int) -> np.ndarray:
         """For each open node, in columns, the random few features that it may split on."""
-        nodes = np.flatnonzero(self.is_open[tree])
-        random = np.random.default_rng([self.seed, nodes[0], tree])
-        ranks = random.random((self.n_features, len(nodes))).argsort(axis=0)
+        random = np.random.default_rng([self.seed, self.depth, tree])
+        ranks = random.random((self.n_features, self.is_open[tree].sum())).argsort(axis=0)
         return ranks[: math.ceil(math.sqrt(self.n_features))]
 
     def _impurity(self, side: np.ndarray) -> np.ndarray:
@@ -174,12 +175,3 @@ class PartialForest:
         weight = normal + fraud
         empty = np.full(weight.shape, np.inf)
         return np.divide(normal * fraud, weight, out=empty, where=weight > 0)
-
-
-def _look_up(by_node: np.ndarray, node: np.ndarray) -> np.ndarray:
-    # "wrap" skips the bounds check, which costs more than the look-up.
-    return by_node.take(node, mode="wrap")
-
-
-def _steps(n_cells: int) -> Iterator[slice]:
-    return (slice(at, at + _CELLS_PER_STEP) for at in range(0, n_cells, _CELLS_PER_STEP))

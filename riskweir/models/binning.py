@@ -14,21 +14,19 @@ from riskweir.schemas import FEATURES, LABELS
 
 BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
-# A sample says where the bins end, and all rows are then counted into them. It takes this many
-# rows of each class, or more if there are many bins.
-EDGE_SAMPLE_PER_CLASS = 10_000
 _SAMPLED_PER_BIN = 2
+_SMALLEST_SAMPLE = 100
 
 
 def bin_edges(
-    rows: DataFrame, class_sizes: Sequence[int], n_bins: int, seed: int
+    rows: DataFrame, class_sizes: Sequence[int], n_bins: int, per_class: int, seed: int
 ) -> list[np.ndarray]:
     """For each feature, rising edges that make at most `n_bins` bins.
 
-    Half of them are quantiles of each class, so the rare class has its say. They depend on the
-    rows' unique `row_id`, but not on how the rows are partitioned.
+    Half of them are quantiles of about `per_class` rows of each class, so the rare class has its
+    say. They depend on the rows' unique `row_id`, but not on how the rows are partitioned.
     """
-    wanted = max(EDGE_SAMPLE_PER_CLASS, _SAMPLED_PER_BIN * n_bins)
+    wanted = max(per_class, _SAMPLED_PER_BIN * n_bins, _SMALLEST_SAMPLE)
     chance = F.get(F.lit([wanted / size for size in class_sizes]), "is_fraud")
     drawn = rows.where(as_fraction(random_key("row_id", seed, "edges")) <= chance)
     sample = fetch_at_most(drawn.select("is_fraud", *FEATURES), 4 * wanted, "rows in the sample")

@@ -21,6 +21,7 @@ TIE_TOLERANCE = 1e-12
 ROWS_PER_BIN = 1_000_000
 MIN_BINS = 128
 MAX_BINS = 32_768
+_EDGE_SAMPLE = 10_000
 
 _NODE_ROW = struct(node_no=INT, feature=STRING, threshold=DOUBLE, n_rows=LONG, n_fraud=LONG)
 _CLASSES = ("normal", "fraud")
@@ -67,7 +68,7 @@ def _binned(examples: DataFrame, root: _Node) -> DataFrame:
     """Add `bins`, one per feature. Bins only divide the work; they never affect the tree."""
     sizes = (root.n_normal, root.n_fraud)
     n_bins = min(max(sum(sizes) // ROWS_PER_BIN, MIN_BINS), MAX_BINS)
-    binned = with_bins(examples, bin_edges(examples, sizes, n_bins, seed=0))
+    binned = with_bins(examples, bin_edges(examples, sizes, n_bins, _EDGE_SAMPLE, seed=0))
     return binned.withColumn("bins", F.array(*BIN_COLUMNS).cast("array<int>"))
 
 

@@ -2,43 +2,42 @@
 
 Rows that fall into the same quantile bin in every feature are alike to the trees, so they are
 counted into cells first, and from there on the cost no longer grows with the rows. Each level is
-one Spark job that maps blocks of cells to class histograms and reduces them by tree to the best
-splits, as in PLANET (Panda et al., VLDB 2009). If the cells are counted and found to fit one block,
-there is nothing to reduce, and a single job grows the trees side by side.
+one Spark job that maps blocks of cells to sparse class histograms and reduces them by tree to the
+best splits, as in PLANET (Panda et al., VLDB 2009). All counts are integers and all draws are
+hashes, so the same rows and seed give the same forest on any cluster.
 
-Spark ML's classifier can't bootstrap counted rows and keeps state for each pair of row and tree,
-which makes it far slower at 200 trees.
+Spark ML's classifier bootstraps by partition and keeps state for each pair of row and tree, so its
+forest changes with the layout and is far slower to fit at 200 trees.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.kernels.forest_levels import (
-    N_BINS,
-    NO_SPLIT,
-    ROOT,
-    PartialForest,
-    Splits,
-    bin_offset,
-)
+from riskweir.kernels.forest_levels import NO_SPLIT, ROOT, PartialForest, Splits, bin_offset
 from riskweir.models.binning import BIN_COLUMNS, bin_edges, with_bins
 from riskweir.models.forests import RANDOM_FOREST
 from riskweir.models.scaler import UNSCALED, Scaler
 from riskweir.models.settings import TrainingSettings
 from riskweir.operators.frames import persisted
+from riskweir.operators.ranks import random_key
 from riskweir.operators.training_sets import class_sizes
 from riskweir.schemas import FEATURES, LABELS
 
-# No task holds more than about this many cells, which is 32 MB.
+# No task holds more than about this many cells, which is 48 MB.
 MAX_CELLS_PER_BLOCK = 2_000_000
-# A smaller block would send more histograms than it has cells to count.
-MIN_CELLS_PER_BLOCK = 100_000
+# A smaller block isn't worth a task of its own.
+MIN_CELLS_PER_BLOCK = 8_000
 
-_SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<double>"
+_TREES_PER_BATCH = 16
+
+_HISTOGRAMS = "tree int, entries binary, counts binary"
+_SPLITS = "tree long, node long, feature long, last_left_bin long, counts array<long>"
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -53,86 +52,65 @@ def fit_random_forest(
     rows = examples.select("row_id", F.col("is_fraud").cast("int"), *scaler.scaled_features())
     sizes = class_sizes(rows)
     weights = [sum(sizes) / (len(LABELS) * max(size, 1)) for size in sizes]
-    forest = PartialForest(
-        settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), weights, settings.seed
-    )
-    class_counts = np.zeros((*forest.feature.shape, len(LABELS)))
+    shape = settings.rf_n_estimators, settings.rf_max_depth, len(FEATURES), settings.rf_max_bins
+    forest = PartialForest(*shape, weights, settings.seed)
+    class_counts = np.zeros((*forest.feature.shape, len(LABELS)), np.int64)
     if not all(sizes):
         # With one class there is nothing to tell apart, and every tree is a single leaf.
         class_counts[:, ROOT] = sizes
         return _tree_rows(forest, class_counts, edges=[np.zeros(1)])
 
-    edges = bin_edges(rows, sizes, N_BINS, settings.seed)
-    with persisted(_counted_cells(rows, edges)) as cells:
-        for splits in _grow(forest, cells):
-            class_counts[splits.tree, splits.node] = splits.counts.sum(axis=1)
-            for side in (0, 1):
-                class_counts[splits.tree, 2 * splits.node + side] = splits.counts[:, side]
+    edges = bin_edges(rows, sizes, settings.rf_max_bins, settings.rf_edge_sample, settings.seed)
+    with persisted(_counted_cells(rows, edges, settings.seed)) as cells:
+        with persisted(cells.repartition(_block_count(cells), "cell")) as blocks:
+            while forest.is_open.any():
+                splits = _next_level(blocks, forest)
+                forest.add_level(splits)
+                class_counts[splits.tree, splits.node] = splits.counts.sum(axis=1)
+                for side in (0, 1):
+                    class_counts[splits.tree, 2 * splits.node + side] = splits.counts[:, side]
     return _tree_rows(forest, class_counts, edges)
 
 
-def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """Each `cell` that occurs and the `count` of its rows."""
+def _counted_cells(rows: DataFrame, edges: Sequence[np.ndarray], seed: int) -> DataFrame:
+    """Each `cell` that occurs, the `count` of its rows, and the `hash` that its draws rest on."""
     bins = (f"shiftleft(bigint({name}), {bin_offset(at)})" for at, name in enumerate(BIN_COLUMNS))
     cell = F.expr(" | ".join(["is_fraud", *bins])).alias("cell")
-    return with_bins(rows, edges).groupBy(cell).count()
+    counted = with_bins(rows, edges).groupBy(cell).count()
+    return counted.withColumn("hash", random_key("cell", seed, "bootstrap"))
 
 
-def _grow(forest: PartialForest, cells: DataFrame) -> Iterator[Splits]:
-    """Grow the forest to its end, yielding each job's splits. The settings bound their number."""
+def _block_count(cells: DataFrame) -> int:
     cores, n_cells = cells.sparkSession.sparkContext.defaultParallelism, cells.count()
+    return max(n_cells // MAX_CELLS_PER_BLOCK + 1, min(cores, n_cells // MIN_CELLS_PER_BLOCK))
 
-    def added(job: DataFrame) -> Splits:
-        splits = Splits.from_arrow(job.toArrow())
-        forest.add(splits)
-        return splits
-
-    if n_cells <= MAX_CELLS_PER_BLOCK:
-        yield added(_whole_trees(cells, forest, min(cores, forest.n_trees)))
-        return
-    n_blocks = max(n_cells // MAX_CELLS_PER_BLOCK + 1, min(cores, n_cells // MIN_CELLS_PER_BLOCK))
-    with persisted(cells.repartition(n_blocks, "cell")) as blocks:
-        while forest.is_open.any():
-            yield added(_next_level(blocks, forest, min(cores, forest.n_trees)))
-
-
-def _whole_trees(cells: DataFrame, forest: PartialForest, n_tasks: int) -> DataFrame:
-    """All splits of all trees. Each task gets the one block and its share of the trees."""
 
-    def grow_trees(batches: _Batches) -> _Batches:
-        block = pa.Table.from_batches(batches)
-        trees = range(block["task"][0].as_py(), forest.n_trees, n_tasks)
-        for sample in forest.bootstrap(block, trees):
-            yield Splits.to_arrow(forest.grow_whole(sample))
-
-    copies = cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    return copies.repartitionById(n_tasks, "task").mapInArrow(grow_trees, _SPLITS)
-
-
-def _next_level(blocks: DataFrame, forest: PartialForest, n_tasks: int) -> DataFrame:
-    """The splits of all open nodes, from histograms that are summed over the blocks."""
+def _next_level(blocks: DataFrame, forest: PartialForest) -> Splits:
+    """The splits of all open nodes, whose number the settings bound."""
 
     def count_classes(batches: _Batches) -> _Batches:
         if not (block := list(batches)):
             return
-        for sample in forest.bootstrap(pa.Table.from_batches(block), range(forest.n_trees)):
-            histogram = forest.next_histogram(sample).astype(np.float32)
-            yield pa.record_batch({"tree": [sample.tree], "histogram": [histogram.tobytes()]})
-
-    def choose_splits(histograms: _Batches) -> _Batches:
-        total = np.float64(0)
-        for batch in histograms:
-            tree = batch["tree"][0].as_py()
-            for histogram in batch["histogram"]:
-                total = total + np.frombuffer(histogram.as_buffer(), np.float32)
-        yield Splits.to_arrow([forest.best_splits(tree, total)])
-
-    return (
-        blocks.mapInArrow(count_classes, "tree long, histogram binary")
-        .repartition(n_tasks, "tree")
-        .groupBy("tree")
-        .applyInArrow(choose_splits, _SPLITS)
-    )
+        for some in batched(forest.histograms(pa.Table.from_batches(block)), _TREES_PER_BATCH):
+            trees, *arrays = zip(*some)
+            cells = ([array.tobytes() for array in column] for column in arrays)
+            yield pa.record_batch([np.int32(trees), *cells], ["tree", "entries", "counts"])
+
+    def choose_splits(batches: _Batches) -> _Batches:
+        rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        chosen = []
+        for tree, parts in groupby(rows, itemgetter(0)):
+            histogram = forest.empty_histogram(tree)
+            for _, entries, counts in parts:
+                histogram[np.frombuffer(entries, np.int32)] += np.frombuffer(counts, np.int64)
+            chosen.append(forest.best_splits(tree, histogram).to_arrow())
+        if chosen:
+            yield pa.concat_batches(chosen)
+
+    n_tasks = min(blocks.sparkSession.sparkContext.defaultParallelism, len(forest.feature))
+    by_tree = blocks.mapInArrow(count_classes, _HISTOGRAMS).repartitionById(n_tasks, "tree")
+    splits = by_tree.sortWithinPartitions("tree").mapInArrow(choose_splits, _SPLITS)
+    return Splits.from_arrow(splits.toArrow())
 
 
 def _tree_rows(
@@ -146,7 +124,7 @@ def _tree_rows(
     feature, is_leaf, counts = forest.feature[exists], ~splits[exists], class_counts[tree, node]
     # In breadth-first order, the k-th node that splits has its children at 2k - 1 and 2k.
     right_child = 2 * splits.cumsum(axis=1, dtype=np.int32)[exists]
-    edge_table = np.array([np.resize(values, N_BINS) for values in edges])
+    edge_table = np.array([np.resize(values, forest.n_bins) for values in edges])
     normal, fraud = (counts * forest.class_weights).T
     share = np.divide(fraud, normal + fraud, out=np.full(len(node), 0.5), where=counts.any(axis=1))
     nodes = pa.record_batch(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from riskweir.kernels.forest_levels import MAX_BINS
 from riskweir.schemas import FEATURES
 
 # A model is broadcast whole, so no run may have more nodes than this in its two forests together.
@@ -11,10 +12,16 @@ MAX_MODEL_NODES = 2_000_000
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The sizes of the two forests. The defaults are those of the production model."""
+    """The sizes of the two forests. The defaults are those of the production model.
+
+    The random forest splits each feature only between its `rf_max_bins` bins. Their edges are
+    quantiles of about `rf_edge_sample` rows per class; all rows are then counted into them.
+    """
 
     rf_n_estimators: int = 200
     rf_max_depth: int = 10
+    rf_max_bins: int = 64
+    rf_edge_sample: int = 10_000
     iso_n_estimators: int = 200
     iso_sample_size: int = 256
     iso_contamination: float = 0.05
@@ -23,6 +30,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if min(self.rf_n_estimators, self.rf_max_depth, self.iso_n_estimators) < 1:
             raise ValueError("each forest needs at least one tree and one level")
+        if not 4 <= self.rf_max_bins <= MAX_BINS:
+            raise ValueError(f"a feature can have from 4 to {MAX_BINS} bins")
         most_nodes = self.rf_n_estimators * (2 ** (self.rf_max_depth + 1) - 1)
         most_nodes += self.iso_n_estimators * (2 * self.iso_sample_size - 1)
         if most_nodes > MAX_MODEL_NODES:

@@ -19,7 +19,8 @@ from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.operators import training_sets
 from riskweir.operators.evaluation import class_report, f1_by
 from riskweir.operators.frames import side_by_side, spread, union_all
-from riskweir.sources.scratch import materialize
+from riskweir.schemas import FEATURES
+from riskweir.sources.scratch import materialize, stored
 
 logger = logging.getLogger(__name__)
 
@@ -52,13 +53,23 @@ def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings =
     it is read back from the registry, so the logged F1 is that of what will be served. Unusable
     rows are set aside in the registry's folder, and nothing is written if a class is missing.
     """
-    examples = training_sets.usable_examples(rows)
+    columns = ("row_id", "is_fraud", *FEATURES)
+    with stored(training_sets.usable_examples(rows).select(*columns), "examples") as examples:
+        unusable = training_sets.with_training_features(rows).where("NOT usable")
+        run_id = _logged_run(examples, unusable.select(rows.columns), registry, settings)
+    version = registry.register(run_id)
+    logger.info("registered run %s as %s version %d", run_id, registry.name, version)
+    return version
+
+
+def _logged_run(
+    examples: DataFrame, unusable: DataFrame, registry: ModelRegistry, settings: TrainingSettings
+) -> str:
     n_normal, n_fraud = training_sets.class_sizes(examples)
     if not (n_normal and n_fraud):
         raise ValueError(f"training needs both classes, got {n_normal} normal and {n_fraud} fraud")
 
-    spark, run_id = rows.sparkSession, new_run_id()
-    unusable = training_sets.with_training_features(rows).where("NOT usable").select(rows.columns)
+    spark, run_id = examples.sparkSession, new_run_id()
     examples, *_ = side_by_side(
         spark,
         partial(training_sets.with_split, examples, settings.seed),
@@ -80,10 +91,7 @@ def train(rows: DataFrame, registry: ModelRegistry, settings: TrainingSettings =
         "fraud_ratio": n_fraud / (n_normal + n_fraud),
     }
     registry.log(run_id, "metric", metrics)
-
-    version = registry.register(run_id)
-    logger.info("registered run %s as %s version %d", run_id, registry.name, version)
-    return version
+    return run_id
 
 
 def _logged_report(hold_out: DataFrame, forest: RandomForest) -> dict[str, Row]:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweir import schemas
 from riskweir.functions.features import feature_vector
-from riskweir.models import binning, decision_tree, isolation_forest, random_forest
+from riskweir.kernels.forest_levels import Bootstrap
+from riskweir.models import decision_tree, isolation_forest, random_forest
 from riskweir.models.forests import IsolationForest, RandomForest
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.settings import TrainingSettings
@@ -65,13 +67,14 @@ def test_both_forests_score_as_a_walk_of_their_trees_does(spark, depth):
     assert one_by_one == tuples(scores)
 
 
-@pytest.mark.parametrize("cells_per_block", [10**6, 1500, 300], ids=["one", "few", "many"])
-def test_a_forest_generalises_however_many_blocks_it_is_grown_from(
-    spark, larger_sample_dir, monkeypatch, cells_per_block
+def test_one_forest_grows_from_any_number_of_blocks_and_generalises(
+    spark, larger_sample_dir, monkeypatch
 ):
-    monkeypatch.setattr(random_forest, "MAX_CELLS_PER_BLOCK", cells_per_block)
     seen, held_out = usable_rows(spark, larger_sample_dir).randomSplit([0.7, 0.3], seed=1)
-    trees = random_forest.fit_random_forest(seen, SMALL)["nodes"].to_pylist()
+    monkeypatch.setattr(random_forest, "_block_count", Mock(side_effect=[1, 3, 8]))
+    fits = (random_forest.fit_random_forest(seen, SMALL) for _ in range(3))
+    trees, *others = (fit["nodes"].to_pylist() for fit in fits)
+    assert others == [trees, trees]
 
     n_seen = seen.count()
     assert len(trees) == SMALL.rf_n_estimators
@@ -94,13 +97,22 @@ def test_classes_weigh_the_same_where_nothing_tells_them_apart(spark):
     assert brute_force.forest_probability(trees, [1.0] * 8) == pytest.approx(0.5, abs=0.02)
 
 
-def test_a_forest_does_not_depend_on_the_layout_of_the_rows(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(binning, "EDGE_SAMPLE_PER_CLASS", 100)
-    rows = usable_rows(spark, awkward_dir)
-    first, second = (random_forest.fit_random_forest(rows.repartition(n), SMALL) for n in (1, 5))
+def test_a_forest_does_not_depend_on_the_layout_of_the_rows(spark, awkward_dir):
+    rows, sampled = usable_rows(spark, awkward_dir), replace(SMALL, rf_edge_sample=100)
+    first, second = (random_forest.fit_random_forest(rows.repartition(n), sampled) for n in (1, 5))
     assert first.equals(second)
 
 
+@pytest.mark.parametrize("count", [1, 5, 63, 64, 10**10])
+def test_a_cell_is_drawn_a_poisson_number_of_times_by_each_tree_on_its_own(count):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 100_000)
+    bootstrap = Bootstrap(pa.table({"hash": hashes, "count": np.full(len(hashes), count)}))
+    first, second = bootstrap.draws(0), bootstrap.draws(1)
+    assert first.min() >= 0 and first.mean() == pytest.approx(count, abs=0.02 * math.sqrt(count))
+    assert first.var() == pytest.approx(count, rel=0.03)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+
+
 def test_forests_too_large_to_broadcast_are_refused():
     with pytest.raises(ValueError, match="broadcast"):
         TrainingSettings(rf_max_depth=20)
