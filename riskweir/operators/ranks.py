@@ -7,9 +7,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweir.sources.scratch import materialize
+
 _HISTOGRAM_BITS = 12
 _MAX_BUCKET_BITS = 20
 
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 
 def random_key(row_id: Column | str, seed: int, purpose: str) -> Column:
     """A pseudo-random 64-bit key, independent for each purpose.
@@ -44,6 +49,22 @@ def with_position(rows: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def numbered_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `position`, from 0, in any order. The rows are sorted and stored in the shared folder.
+
+    Only the sizes of the sorted partitions are added up in one place and broadcast.
+    """
+    # The first numbering only lets the sort split a flood of equal rows.
+    in_order = rows.withColumn("position", F.monotonically_increasing_id()).sort(*order, "position")
+    in_order = materialize(in_order.withColumn("position", F.monotonically_increasing_id()), "sorted")
+    in_order = in_order.withColumn("part", F.shiftright("position", _ROW_BITS))
+    rows_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    offsets = in_order.groupBy("part").count().select("part", rows_before.alias("offset"))
+    position = F.col("offset") + F.col("position") % (1 << _ROW_BITS)
+    numbered = in_order.join(F.broadcast(offsets), "part")
+    return numbered.select(*rows.columns, position.alias("position"))
+
+
 class _Span(NamedTuple):
     """The values from `low` to `high` among the rows of one stratum."""
 

@@ -17,6 +17,8 @@ SEED = 42
 # One example in five is held out, by the split and by each fold of a cross-validation.
 PARTS = 5
 
+COPIES_PER_TASK = 1_000_000
+
 
 def with_training_features(rows: DataFrame) -> DataFrame:
     """Add the derived features and `usable`: a 0/1 label and eight finite features."""
@@ -35,6 +37,22 @@ def labelled_events(features: DataFrame) -> DataFrame:
     return features.where(F.col("is_fraud").isNotNull() & has_finite_features())
 
 
+def with_content_ids(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add a `row_id` that depends on no other row: a hash of `content` and of a copy number.
+
+    Rows with equal content must agree in the other columns. They are counted into one and dealt out
+    again, so a flood of copies never passes through one task.
+    """
+    others = [F.min(name).alias(name) for name in rows.columns if name not in content]
+    counted = rows.groupBy(*content).agg(F.count("*").alias("copies"), *others)
+    last_copy = F.col("copies") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_TASK)))
+    lots = counted.withColumn("first", firsts).repartition(*content, "first")
+    copies = F.explode(F.sequence("first", F.least(lots["first"] + COPIES_PER_TASK - 1, last_copy)))
+    row_id = F.xxhash64(F.to_json(F.struct(*content)), "copy")
+    return lots.withColumn("copy", copies).select(*rows.columns, row_id.alias("row_id"))
+
+
 def class_sizes(examples: DataFrame) -> tuple[int, int]:
     """How many normal and how many fraud examples there are."""
     sizes = (F.count_if(F.col("is_fraud") == label) for label in LABELS)

@@ -35,8 +35,9 @@ _SCALER_ROW = schemas.struct(
 
 
 def _stored_with_ids(features: DataFrame) -> DataFrame:
-    """Events have no unique key, so they get a `row_id`, which is stable once it is written."""
-    return materialize(features.withColumn("row_id", F.monotonically_increasing_id()), "features")
+    """Events have no unique key, so they get a `row_id` from their own five fields."""
+    identified = training_sets.with_content_ids(features, schemas.FRAUD_EVENT.names)
+    return materialize(identified, "features")
 
 
 def _save_unscaled(trees: pa.Table, registry: ModelRegistry) -> None:

@@ -23,8 +23,9 @@ from riskweir.operators.frames import local_frame
 from riskweir.plans import features, training, training_sql
 from riskweir.plans.common import usable_rows
 from riskweir.session import session_settings
+from riskweir.sources.inputs import read_input
 from tests import awkward, brute_force
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples, write_data_folder
 
 SMALL = TrainingSettings(rf_n_estimators=12, rf_max_depth=5, iso_n_estimators=12)
 
@@ -222,6 +223,40 @@ def test_the_backtest_scores_exactly_the_events_after_the_cutoff(spark, awkward_
     assert_same_rows(scored.select(names), [e for e in events if e.timestamp > cutoff])
 
 
+def test_editing_a_later_event_changes_no_other_users_backtest_score(spark, sample_dir, tmp_path):
+    before = tuples(training.event_history_backtest(spark, sample_dir, SMALL))
+    edited = min(row[:5] for row in before if None not in row)
+    events = tuples(read_input(spark, sample_dir, "fraud_events"))
+    events = [(row[0], "someone new", *row[2:]) if row == edited else row for row in events]
+    edited_dir = write_data_folder(tmp_path, {"fraud_events": events})
+    after = tuples(training.event_history_backtest(spark, edited_dir, SMALL))
+    involved = (edited[1], "someone new")
+    assert_same_rows(*([row for row in rows if row[1] not in involved] for rows in (after, before)))
+
+
+def test_outliers_do_not_depend_on_the_number_of_partitions(spark, sample_dir):
+    def outliers(partitions):
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with session_settings(spark, settings):
+            return tuples(training.isolation_outlier_events(spark, sample_dir, SMALL))
+
+    assert_same_rows(outliers("4"), outliers("7"))
+
+
+@pytest.mark.parametrize(
+    "job, unseen",
+    [(training.random_forest_fit, "split = 'test'"), (training.forest_cross_validation, "fold = 0")],
+)
+def test_rows_that_are_left_out_do_not_shape_the_forest(spark, sample_dir, tmp_path, job, unseen):
+    before = sorted(tuples(job(spark, sample_dir, SMALL).where(unseen)))
+    edited = {row[0] for row in before[::2]}
+    rows = tuples(read_input(spark, sample_dir, "training_rows"))
+    rows = [(row[0], 50 * row[1] + 1, *row[2:]) if row[0] in edited else row for row in rows]
+    after = job(spark, write_data_folder(tmp_path, {"training_rows": rows}), SMALL).where(unseen)
+    after = sorted(tuples(after))
+    assert after[1::2] == before[1::2] and after[::2] != before[::2]
+
+
 @pytest.mark.parametrize(
     "job",
     [

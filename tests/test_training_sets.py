@@ -12,11 +12,12 @@ from riskweir import schemas
 from riskweir.models.scaler import Scaler
 from riskweir.operators import training_sets
 from riskweir.operators.frames import local_frame
-from riskweir.operators.ranks import values_at_ranks
+from riskweir.operators.ranks import numbered_by, values_at_ranks
 from riskweir.plans import training
 from riskweir.plans.common import usable_rows
+from riskweir.session import session_settings
 from tests import awkward
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, column, tuples
 
 
 def labelled(spark, n_normal, n_fraud, partitions=3):
@@ -85,3 +86,22 @@ def test_exact_ranks_among_ties_and_extremes(spark):
     ranks = [1, 2, 170, 300, 420, len(values)]
     [found] = values_at_ranks(rows, F.col("x"), lambda n: ranks, [F.lit(True)])
     assert found == [sorted(values)[rank - 1] for rank in ranks]
+
+
+def test_rows_are_numbered_in_order_despite_a_flood_of_ties(spark):
+    rows = spark.range(3000).select(F.expr("if(id % 3 = 0, 7, -id * id) AS value"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = numbered_by(rows, "value").select("position", "value")
+    assert sorted(tuples(numbered)) == list(enumerate(column(rows, "value")))
+
+
+def test_content_ids_are_distinct_and_ignore_the_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(training_sets, "COPIES_PER_TASK", 4)
+    schema = schemas.struct(a=schemas.STRING, b=schemas.STRING, derived=schemas.INT)
+    rows = [("x", None, 1)] * 10 + [(None, "x", 2), (None, None, None)]
+    first, second = (
+        tuples(training_sets.with_content_ids(local_frame(spark, some, schema), ["a", "b"]))
+        for some in (rows, [("new", "row", 3), *reversed(rows)])
+    )
+    assert Counter(row[:3] for row in first) == Counter(rows)
+    assert len({row[3] for row in first}) == len(rows) and set(first) < set(second)
