@@ -9,13 +9,13 @@ from collections.abc import Callable
 from contextlib import ExitStack
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskweir.llm.kernels.text import CHUNK_BYTES, chunks
 from riskweir.operators.frames import spread
-from riskweir.operators.ranks import random_key
+from riskweir.operators.ranks import numbered_by, random_key
 from riskweir.session import session_settings
 from riskweir.sources.scratch import materialize, stored
 
@@ -27,9 +27,6 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-# Spark's increasing ids count the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 class Corpus:
     """A table under fixed working names, so that no input column can clash with a helper column.
@@ -64,15 +61,7 @@ def _with_key(rows: DataFrame) -> DataFrame:
         if n_rows == n_ids:
             return rows.withColumn("key", F.col("id").cast("long"))
     content = F.xxhash64(F.struct(*rows.columns).cast("string"))
-    # The first numbering only lets the sort split a flood of equal rows.
-    numbered = rows.withColumn("key", F.monotonically_increasing_id())
-    numbered = numbered.orderBy(F.asc_nulls_last("id"), content, "key")
-    numbered = keep(numbered.withColumn("key", F.monotonically_increasing_id()), "numbered")
-    numbered = numbered.withColumn("part", F.shiftright("key", _ROW_BITS))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    parts = numbered.groupBy("part").count().select("part", before.alias("before"))
-    key = F.col("before") + F.col("key") % (1 << _ROW_BITS)
-    return numbered.join(F.broadcast(parts), "part").select(*rows.columns, key.alias("key"))
+    return numbered_by(rows, F.asc_nulls_last("id"), content).withColumnRenamed("position", "key")
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:

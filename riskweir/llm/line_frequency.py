@@ -135,9 +135,8 @@ def _base_counts(name: str) -> Column:
 def _words_in_repeated_triples(its_words: Column) -> Column:
     """Sorting the windows by hash puts equal ones side by side, so long texts stay cheap."""
 
-    def window(word: Column, at: Column) -> Column:
-        triple = F.xxhash64(word, its_words[at + 1], its_words[at + 2])
-        return F.struct(triple.alias("triple"), at.alias("at"))
+    def hashed(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, its_words[at + 1], its_words[at + 2])
 
     def covered(ordered: Column) -> Column:
         def recurs(it: Column, rank: Column) -> Column:
@@ -147,5 +146,10 @@ def _words_in_repeated_triples(its_words: Column) -> Column:
         places = F.transform(F.filter(ordered, recurs), lambda it: F.sequence(it.at, it.at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
+    def count(triples: Column) -> Column:
+        placed = F.transform(triples, lambda it, at: F.struct(it.alias("triple"), at.alias("at")))
+        any_repeat = F.size(F.array_distinct(triples)) < F.size(triples)
+        return F.when(any_repeat, let(F.sort_array(placed), covered)).otherwise(0)
+
     first_words = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    return let(F.transform(first_words, hashed), count)
