@@ -43,6 +43,14 @@ class Corpus:
         rows = _with_key(rows) if "id" in columns else rows
         self.rows = spread(rows)
 
+    def joined(self, findings: DataFrame, how: str = "left") -> DataFrame:
+        """The rows with their `findings`, a narrow table that has at most one row per `key`.
+
+        Findings grow with the corpus, so they are never broadcast. Hashing them by partition spares
+        the texts a sort.
+        """
+        return self.rows.join(findings.hint("shuffle_hash"), "key", how)
+
     def result(self, rows: DataFrame, **added: Column) -> DataFrame:
         """The input columns of `rows` under their own names again, followed by `added`."""
         names = zip(self._inner, self._outer, strict=True)

@@ -77,7 +77,7 @@ def resample(
         weights, place, lambda n_docs: [round(share * n_docs)], [place.isNotNull()]
     )
     return corpus.result(
-        corpus.rows.join(weights, "key"),
+        corpus.joined(weights),
         log_weight=F.col("log_weight"),
         sampling_key=F.col("sampling_key"),
         kept=F.coalesce(place <= F.lit(last_place), F.lit(False)),

@@ -63,7 +63,7 @@ def remove_frequent_lines(
         )
         removed = keep(removed, "removed-lines")
 
-    counted = pin(corpus.rows.withColumn("counts", _base_counts("text")), "counts")
+    corpus.rows = pin(corpus.rows.withColumn("counts", _base_counts("text")), "counts")
     counts = F.col("counts")
     numbers = F.coalesce("numbers", F.array())
     removed_words = F.coalesce("removed_words", F.lit(0))
@@ -72,8 +72,8 @@ def remove_frequent_lines(
     mostly_removed = 100 * removed_words > limits.max_removed_percent * counts.n_words
     depleted = (counts.n_words - removed_words < limits.min_words_left) | mostly_removed
     return corpus.result(
-        counted.join(removed, "key", "left"),
-        **{name: counts[name] for name in counted.schema["counts"].dataType.names},
+        corpus.joined(removed),
+        **{name: counts[name] for name in corpus.rows.schema["counts"].dataType.names},
         base_failed=base_failed,
         kept=~base_failed & ~depleted,
         n_removed_lines=F.size(numbers).cast("long"),

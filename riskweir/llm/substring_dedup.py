@@ -58,13 +58,13 @@ def remove_repeated_words(
         expected = corpus.text_bytes() / BYTES_PER_WORD
         candidates = anchors.candidate_windows(corpus.rows, rolling_blocks, expected)
         candidates = scratch.store(candidates, "candidates")
-        firsts = _first_occurrences(corpus.rows.join(candidates, "key"), min_words, expected)
+        firsts = _first_occurrences(corpus.joined(candidates, "inner"), min_words, expected)
         spans = keep(anchors.repeated_spans(candidates, firsts, min_words), "repeated-words")
 
     removed = anchors.spans_or_none()
     cut = text_udf(_without_words, "n_words long, text string")("text", removed)
     return corpus.result(
-        corpus.rows.join(spans, "key", "left"),
+        corpus.joined(spans),
         n_words=cut.n_words,
         n_removed=anchors.total_length(removed),
         removed_spans=removed,

@@ -126,10 +126,10 @@ def score_texts(
     requests = parcels.send(corpus.rows.select("key", "text"), request_rare)
     rare = parcels.per_bucket(model.counts.union(requests), score_rare, f"key long, {_SUMS_SCHEMA}")
     rare = rare.groupBy("key").agg(F.struct(*(F.sum(it).alias(it) for it in _SUMS)).alias("rare"))
-    scored = corpus.rows.withColumn("frequent", text_udf(score_frequent, _SUMS_SCHEMA)("text"))
+    corpus.rows = corpus.rows.withColumn("frequent", text_udf(score_frequent, _SUMS_SCHEMA)("text"))
     sums = {it: F.col("frequent")[it] + F.zeroifnull(F.col("rare")[it]) for it in _SUMS}
     return corpus.result(
-        scored.join(keep(rare, "scores"), "key", "left"),
+        corpus.joined(keep(rare, "scores")),
         n_tokens=sums["n_tokens"],
         n_known=sums["n_known"],
         train_tokens=F.lit(int(model.tree.counts[ROOT])).cast("long"),

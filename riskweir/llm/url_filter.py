@@ -99,7 +99,7 @@ def judge_urls(
 
     probability = (1 + F.tanh(F.col("log_odds") / 2)) / 2
     return corpus.result(
-        corpus.rows.join(judged, "key"),
+        corpus.joined(judged),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("rule"),
