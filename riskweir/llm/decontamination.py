@@ -5,14 +5,17 @@ and Smith-Waterman alignment of the words scores each such pair.
 """
 
 import math
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, Scratch, keep
+from riskweir.llm.counting import total_counts
 from riskweir.llm.kernels import alignment
 from riskweir.llm.kernels.alignment import MATCH, SEED_LENGTHS, SeedIndex, Seeds, Tokens
 from riskweir.llm.kernels.arrays import run_starts
@@ -88,7 +91,7 @@ def find_contamination(
 
 
 @contextmanager
-def _broadcast(spark: SparkSession, value: object):
+def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
     shared = spark.sparkContext.broadcast(value)
     try:
         yield shared
@@ -97,7 +100,7 @@ def _broadcast(spark: SparkSession, value: object):
 
 
 @contextmanager
-def _aligned(texts: DataFrame, block: DataFrame, max_seed_rate: float):
+def _aligned(texts: DataFrame, block: DataFrame, max_seed_rate: float) -> Iterator[DataFrame]:
     """The best alignment of each seeded pair of a text and an item, as rows of `_ALIGNMENTS`."""
     fetched = block.toArrow()
     item_tokens = alignment.tokens_of(fetched["text"].combine_chunks())
@@ -129,19 +132,15 @@ def _rare_seeds(texts: DataFrame, seeds: Seeds, max_rate: float) -> Seeds:
     """Count the seeds in all texts, and drop the short ones that are common phrases."""
     n_seeds = len(seeds.hashes)
 
-    def count_seeds(batches: Batches) -> Batches:
-        index, counts = SeedIndex(shared.value), np.zeros(n_seeds + 1, np.int64)
-        for batch in in_chunks(batches):
-            tokens = alignment.tokens_of(batch["text"])
-            np.add.at(counts, index.find(tokens)[1], 1)
-            counts[n_seeds] += len(tokens.hashes)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"seed": seen, "n": counts[seen]})
+    def count_seeds(counters: np.ndarray, chunks: Batches) -> None:
+        index = SeedIndex(shared.value)
+        for chunk in chunks:
+            tokens = alignment.tokens_of(chunk["text"])
+            np.add.at(counters, index.find(tokens)[1], 1)
+            counters[n_seeds] += len(tokens.hashes)
 
     with _broadcast(texts.sparkSession, seeds.hashes) as shared:
-        seen = texts.mapInArrow(count_seeds, "seed long, n long").groupBy("seed").sum("n").toArrow()
-    totals = np.zeros(n_seeds + 1, np.int64)
-    totals[seen[0].to_numpy()] = seen[1].to_numpy()
+        totals = total_counts(texts, count_seeds, n_seeds + 1)
     counts, n_words = totals[np.searchsorted(seeds.hashes, seeds.hashes)], totals[n_seeds]
 
     # The median count of an item's seeds tells how often the item itself was copied.

@@ -4,17 +4,19 @@ A word's script narrows its candidate languages, letter n-grams score it under e
 the Viterbi path with a penalty per switch divides the text into spans of one language.
 """
 
-from collections import defaultdict
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from riskweir.llm.corpus import Corpus, text_udf
+from riskweir.llm.counting import total_counts
 from riskweir.llm.kernels.arrays import offsets_of, ranges
 from riskweir.llm.kernels.languages import (
     N_NGRAMS,
@@ -24,7 +26,6 @@ from riskweir.llm.kernels.languages import (
     best_spans,
     letter_table,
 )
-from riskweir.llm.kernels.text import in_chunks
 from riskweir.llm.parcels import Batches
 from riskweir.operators.frames import collect_at_most
 
@@ -64,24 +65,19 @@ def fit_language_profiles(
     labels = collect_at_most(rows.select("label").distinct(), MAX_LANGUAGES, "languages")
     languages = sorted(row.label for row in labels)
     letters = docs.sparkSession.sparkContext.broadcast(letter_table())
-    n_features = N_NGRAMS + N_SCRIPTS
-
-    def count_features(batches: Batches) -> Batches:
-        totals = defaultdict(lambda: np.zeros(n_features, np.int64))
-        for batch in in_chunks(batches, 4 * _CHUNK_BYTES):
-            numbers = np.searchsorted(np.array(languages, object), batch["label"].to_pylist())
-            for number in set(numbers.tolist()):
-                words = LetterWords(batch["text"].filter(numbers == number), letters.value)
-                totals[number][:N_NGRAMS] += np.bincount(words.ngrams.ravel(), minlength=N_NGRAMS)
-                np.add.at(totals[number], N_NGRAMS + words.scripts, words.lengths)
-        for number, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": number * n_features + seen, "n": counts[seen]})
-
-    texts = rows.select("label", F.make_valid_utf8("text").alias("text"))
-    cells = texts.mapInArrow(count_features, "cell long, n long").groupBy("cell").sum("n").toArrow()
-    counts = np.zeros((len(languages), n_features))
-    counts.put(cells[0].to_numpy(), cells[1].to_numpy())
+    shape = (len(languages), N_NGRAMS + N_SCRIPTS)
+
+    def count_features(counters: np.ndarray, chunks: Batches) -> None:
+        by_language = dict(zip(languages, counters.reshape(shape)))
+        for chunk in chunks:
+            for label in chunk["label"].unique():
+                texts = chunk["text"].filter(pc.equal(chunk["label"], label))
+                words, counts = LetterWords(texts, letters.value), by_language[label.as_py()]
+                counts[:N_NGRAMS] += np.bincount(words.ngrams.ravel(), minlength=N_NGRAMS)
+                np.add.at(counts, N_NGRAMS + words.scripts, words.lengths)
+
+    rows = rows.select("label", F.make_valid_utf8("text").alias("text"))
+    counts = total_counts(rows, count_features, math.prod(shape), 4 * _CHUNK_BYTES).reshape(shape)
     learned = np.flatnonzero(counts.any(axis=1))
     ngrams, scripts = counts[learned, :N_NGRAMS] + _PSEUDO_COUNT, counts[learned, N_NGRAMS:]
     return LanguageProfiles(
