@@ -11,31 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, keep, text_udf, uniform
+from riskweir.llm.counting import total_counts
 from riskweir.llm.kernels.arrays import window_hashes
-from riskweir.llm.kernels.text import PUNCTUATION_APART, Words, in_chunks, window_starts
+from riskweir.llm.kernels.text import PUNCTUATION_APART, Words, window_starts
 from riskweir.llm.parcels import Batches
 from riskweir.operators.ranks import values_at_ranks
 
 # Unigrams and bigrams each have buckets of their own.
 _ORDERS = 2
-_BUCKET_BITS = 17
-_N_BUCKETS = _ORDERS << _BUCKET_BITS
+_BUCKET_BITS = 20
+
+# Keeps every probability above 0.
+_PSEUDO_COUNT = 1e-3
 
 # Sampling keys are compared as integers in steps of 2**-40.
 _KEY_SCALE = 2.0**40
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, *, prior: float = 1.0, text_column: str = "text"
+    target: DataFrame,
+    raw: DataFrame,
+    *,
+    deviations: float = 3.0,
+    tolerance: float = 1.5,
+    text_column: str = "text",
 ) -> np.ndarray:
     """Per bucket, the log of the target model's probability over the raw model's.
 
-    Both models count all of their texts. The target model leans on the raw one by `prior`
-    occurrences per bucket, so the ratio is 1 where there is no evidence, or no target at all.
+    Both models count all of their texts. The target model is smoothed towards the raw one: each of
+    its counts moves as far that way as `deviations` Poisson standard deviations and then a factor
+    of `tolerance` allow. So the many slight differences don't drown the few telling ones in a long
+    text. Without a target, all ratios are 1.
     """
     in_target, in_raw = (_bucket_counts(docs, text_column) for docs in (target, raw))
-    expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
-    return np.log((in_target + prior) / (expected + prior))
+    raw_model = (in_raw + _PSEUDO_COUNT) / (in_raw + _PSEUDO_COUNT).sum()
+    # The square root of a Poisson count has a standard deviation of one half.
+    fewest = np.maximum(np.sqrt(in_target) - deviations / 2, 0) ** 2 / tolerance
+    most = (np.sqrt(in_target + _PSEUDO_COUNT) + deviations / 2) ** 2 * tolerance
+    smoothed = np.clip(raw_model * max(in_target.sum(), 1), fewest, most)
+    return np.log(smoothed / smoothed.sum() / raw_model)
 
 
 def resample(
@@ -97,14 +111,9 @@ def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket_counts(docs: DataFrame, text_column: str) -> np.ndarray:
-    def count_ngrams(batches: Batches) -> Batches:
-        counts = np.zeros(_N_BUCKETS, np.int64)
-        for batch in in_chunks(batches):
-            counts += np.bincount(_hashed_ngrams(batch["text"])[1], minlength=_N_BUCKETS)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "n": counts[seen]})
+    def count_ngrams(counters: np.ndarray, chunks: Batches) -> None:
+        for chunk in chunks:
+            np.add.at(counters, _hashed_ngrams(chunk["text"])[1], 1)
 
     texts = Corpus(docs, text=text_column).rows.select("text")
-    seen = texts.mapInArrow(count_ngrams, "bucket long, n long").groupBy("bucket").sum("n")
-    buckets, counts = (column.to_numpy() for column in seen.toArrow().columns)
-    return np.bincount(buckets, counts, _N_BUCKETS)
+    return total_counts(texts, count_ngrams, _ORDERS << _BUCKET_BITS)

@@ -17,6 +17,7 @@ from riskweir.llm.suffix_dedup import remove_repeated_bytes
 from riskweir.llm.suffix_tree import fit_suffix_tree, score_texts
 from riskweir.llm.url_filter import ALLOW, BLOCK, fit_word_model, judge_urls
 from riskweir.operators.frames import local_frame
+from riskweir.operators.skew import MAX_BROADCAST_KEYS
 
 # The standard mix: weights for the sources in turn, and its size relative to the corpus.
 MIX_WEIGHTS = (3, 1, 2)
@@ -70,9 +71,11 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     is_target = (labels.quality == 1) & (labels.toxic == 0)
-    share = labels.agg(F.coalesce(F.avg(is_target.cast("int")), F.lit(1.0))).first()[0]
-    target = docs.join(labels.where(is_target), "doc_id", "left_semi")
-    sampled = resample(docs, fit_log_ratios(target, docs), share)
+    n_targets, n_labelled = labels.agg(F.count_if(is_target), F.count(is_target)).first()
+    ids = labels.where(is_target).select("doc_id")
+    ids = F.broadcast(ids) if n_targets <= MAX_BROADCAST_KEYS else ids
+    log_ratios = fit_log_ratios(docs.join(ids, "doc_id", "left_semi"), docs)
+    sampled = resample(docs, log_ratios, n_targets / n_labelled if n_labelled else 1.0)
     return sampled.select("doc_id", "kept", "log_weight", "sampling_key")
 
 

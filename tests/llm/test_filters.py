@@ -104,7 +104,8 @@ def test_resampling_prefers_text_like_the_target_and_takes_an_exact_number(spark
 
 def test_resampling_draws_in_proportion_to_the_weights(spark):
     docs = documents(spark, ["heavy", "light"] * 10_000)
-    ratios = fit_log_ratios(documents(spark, ["heavy"] * 3_000 + ["light"] * 1_000), docs)
+    target = documents(spark, ["heavy"] * 3_000 + ["light"] * 1_000)
+    ratios = fit_log_ratios(target, docs, deviations=0, tolerance=1)
     rows = by_id(resample(docs, ratios, 0.05, example_ngrams=1))
     assert math.exp(rows[0]["log_weight"] - rows[1]["log_weight"]) == pytest.approx(3, rel=0.01)
     drawn = Counter(row["text"] for row in rows if row["kept"])
