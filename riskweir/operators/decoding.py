@@ -124,15 +124,18 @@ def encode(rows: DataFrame, schema: T.StructType) -> DataFrame:
 def repair_fraud_messages(quarantined: DataFrame) -> DataFrame:
     """Decode those quarantined messages that a lenient reading finds a finite amount in.
 
-    That reading ignores the case of field names and takes an amount that was sent as decimal text.
+    That reading takes an amount that was sent as decimal text, and for a field that is missing one
+    whose name differs only in case. Messages with any other `reason` are beyond repair.
     """
     schema = schemas.FRAUD_EVENT
 
     def last_value(name: str) -> Column:
         entries = F.filter(F.map_entries("fields"), lambda entry: F.lower(entry["key"]) == name)
-        return F.try_element_at(entries, F.lit(-1))["value"]
+        exact = F.filter(entries, lambda entry: entry["key"] == name)
+        return F.try_element_at(F.concat(entries, exact), F.lit(-1))["value"]
 
     columns = {field.name: _READERS[field.dataType](last_value(field.name)) for field in schema}
     columns["amount"] = double_from_text(last_value("amount"))
-    parsed = with_json_fields(quarantined, json_values.mark_strings(payload_text()), ALL_FIELDS)
+    repairable = quarantined.where(F.col("reason").isin("amount_missing", "amount_type"))
+    parsed = with_json_fields(repairable, json_values.mark_strings(payload_text()), ALL_FIELDS)
     return pin(parsed.withColumns(columns).drop("fields"), *schema.names).dropna(subset="amount")

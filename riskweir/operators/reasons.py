@@ -1,17 +1,18 @@
-"""Why the model flags an event: what it would have scored had one thing about it been ordinary."""
+"""Why an event is flagged: what it would have scored had one thing about it been ordinary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.features import feature_vector, vector_of
-from riskweir.functions.risk import is_anomaly
+from riskweir.functions.features import placeholder_inputs, vector_of
 from riskweir.models.forests import RiskModel
 from riskweir.models.scaler import UNSCALED
-from riskweir.operators.frames import pin
 from riskweir.operators.scoring import model_score
-from riskweir.schemas import FEATURES, MODEL_INPUT
+from riskweir.schemas import FEATURES
+
+BY_RULE = "amount_rule"
 
 NOON = 12
+WEDNESDAY = 3
 
 
 def _ordinary_inputs(model: RiskModel | None) -> dict[str, dict[str, float]]:
@@ -20,25 +21,26 @@ def _ordinary_inputs(model: RiskModel | None) -> dict[str, dict[str, float]]:
     return {
         "amount": {name: means[name] for name in ("amount", "avg_amount_last_24h")},
         "hour": {"hour": NOON},
-        "velocity": {"tx_per_user_last_1h": 1},
+        "weekday": {"day_of_week": WEDNESDAY},
     }
 
 
-def flagged_with_reasons(events: DataFrame, model: RiskModel | None) -> DataFrame:
-    """The event feature rows that the model flags, with a `score_without_<reason>` for each reason.
+def flagged_with_reasons(scored: DataFrame, model: RiskModel | None) -> DataFrame:
+    """The flagged rows of a table that `model` scored on placeholder inputs, with `main_reason`.
 
-    `main_reason` is the first one whose removal lowers the score most, or null if none lowers it.
-    Only flagged events are scored again.
+    A flag of the model has a `score_without_<reason>` for each reason, and the main one is the
+    first whose removal lowers the score most, or null if none lowers it. A flag of the amount rule
+    has no such scores and the reason `amount_rule`. Only flagged rows are scored again.
     """
-    scored = events.withColumn("ai_risk_score", model_score(model, feature_vector()))
-    flagged = pin(scored, "ai_risk_score").where(is_anomaly(F.col("ai_risk_score")))
 
-    own_inputs = {name: F.col(name) for name in MODEL_INPUT.names}
-    outcomes = [F.struct(F.col("ai_risk_score").alias("score"), F.lit(None).alias("reason"))]
-    scores = {}
+    def outcome(score: str, reason: str | None) -> Column:
+        return F.struct(F.col(score).alias("score"), F.lit(reason).alias("reason"))
+
+    by_model, scores = F.col("model_version").isNotNull(), {}
+    outcomes = [outcome("ai_risk_score", None)]
     for reason, ordinary in _ordinary_inputs(model).items():
-        inputs = own_inputs | {name: F.lit(value) for name, value in ordinary.items()}
-        column = f"score_without_{reason}"
-        scores[column] = model_score(model, vector_of(inputs))
-        outcomes.append(F.struct(F.col(column).alias("score"), F.lit(reason).alias("reason")))
-    return flagged.withColumns(scores).withColumn("main_reason", F.least(*outcomes)["reason"])
+        inputs = placeholder_inputs() | {name: F.lit(value) for name, value in ordinary.items()}
+        scores[f"score_without_{reason}"] = F.when(by_model, model_score(model, vector_of(inputs)))
+        outcomes.append(outcome(f"score_without_{reason}", reason))
+    main_reason = F.when(by_model, F.least(*outcomes)["reason"]).otherwise(BY_RULE)
+    return scored.where("ml_is_anomaly").withColumns(scores).withColumn("main_reason", main_reason)

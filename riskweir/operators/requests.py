@@ -35,9 +35,13 @@ def _batch_instances(requests: DataFrame) -> DataFrame:
     # with a brace leaves real objects as the only elements that do.
     body = F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" ')
     batches = with_json_fields(requests.where(F.col("endpoint") == "batch"), body, _BATCH)
-    elements = batches.select(
-        "request_id", F.posexplode_outer("fields.instances").alias("position", "instance")
-    )
+    # A mistyped `instances` fails that parse even if a later one wins, so such a body is read again.
+    batches = batches.withColumnRenamed("fields", "typed")
+    batches = with_json_values(batches, F.when(F.col("typed").isNull(), body), _BATCH.names)
+    last = F.col("fields.instances")
+    salvaged = F.from_json(F.when(last.startswith("["), last), _BATCH["instances"].dataType)
+    instances = F.posexplode_outer(F.coalesce("typed.instances", salvaged))
+    elements = batches.select("request_id", instances.alias("position", "instance"))
     instance = F.col("instance")
     return elements.withColumn("instance", F.when(instance.startswith("{"), instance))
 

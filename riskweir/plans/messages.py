@@ -30,13 +30,15 @@ def decode_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.decode(messages, schemas.FRAUD_EVENT).select(schemas.DECODED_EVENT.names)
 
 
-def quarantine_fraud_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_fraud_messages(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store scorable messages apart from the rest, and list the rest with their reasons.
 
     Only the amount decides. The reasons are `empty`, `malformed`, `amount_missing`,
     `amount_not_finite` and `amount_type`, and the stored payload is untouched, for repair.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     events = warehouse.table("accepted_events")
     quarantine = warehouse.table("quarantined_messages")
     screened = decoding.screen_fraud_messages(read_for_parsing(spark, data_dir, "fraud_messages"))

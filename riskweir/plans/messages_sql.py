@@ -24,7 +24,9 @@ SELECT message_id, topic_partition, topic_offset,
 FROM {FRAUD_TOPIC} WHERE isfinite(amount) IS NOT TRUE
 """
 
-_QUARANTINE = f"(FROM fraud_messages JOIN ({QUARANTINED_FRAUD_MESSAGES}) USING (message_id))"
+_QUARANTINE = f"""(
+    FROM fraud_messages JOIN ({QUARANTINED_FRAUD_MESSAGES}) USING (message_id)
+    WHERE reason IN ('amount_missing', 'amount_type'))"""
 
 REPAIRED_FRAUD_MESSAGES = rf"""
 SELECT message_id, {decoded_field("transaction_id")} AS transaction_id,

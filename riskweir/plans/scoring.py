@@ -59,9 +59,10 @@ def score_events_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether amount, hour or velocity is behind each flag that the model gives on real history."""
-    events, model = landed_features(spark, data_dir), newest_model(spark, data_dir)
-    return reasons.flagged_with_reasons(events, model).drop(*set(schemas.FEATURES) - {"amount"})
+    """Whether amount, hour, weekday or the amount rule is behind each flag of the scored table."""
+    model = newest_model(spark, data_dir)
+    scored = scoring.score_events(spread(read_input(spark, data_dir, "fraud_events")), model)
+    return reasons.flagged_with_reasons(scored, model).drop("model_version", "ml_is_anomaly")
 
 
 def sql_callable_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ from riskweir.plans.features_sql import CHECKED_INSTANCES
 from riskweir.plans.shared_sql import (
     BLEND,
     EVENT_COLUMNS,
-    LANDED_FEATURES,
+    EVENT_HOUR,
+    EVENT_WEEKDAY,
     LANDED_SCORES,
     NEWEST_RUN,
+    PLACEHOLDER_AMOUNT,
+    PLACEHOLDER_AVERAGE,
     REPLIES,
     RULE_SCORE,
     TRAINING_ROWS,
@@ -31,26 +34,28 @@ FROM {with_table_scores(with_history_features(_WITH_PLACEHOLDER))}
 """
 
 _WITH_ONE_ORDINARY_INPUT = f"""(
-    SELECT alert_no, reason, day_of_week, if(reason = 'amount', means[1], amount) AS amount,
-        if(reason = 'amount', means[5], avg_amount_last_24h) AS avg_amount_last_24h,
-        if(reason = 'hour', 12, hour) AS hour,
-        if(reason = 'velocity', 1, tx_per_user_last_1h) AS tx_per_user_last_1h
-    FROM (SELECT *, unnest(['amount', 'hour', 'velocity']) AS reason FROM alerts)
-    JOIN model_scalers ON run_id = {NEWEST_RUN})"""
+    SELECT alert_no, reason, 1 AS tx_per_user_last_1h,
+        if(reason = 'amount', means[5], {PLACEHOLDER_AVERAGE}) AS avg_amount_last_24h,
+        if(reason = 'amount', means[1], {PLACEHOLDER_AMOUNT}) AS amount,
+        if(reason = 'hour', 12, {EVENT_HOUR}) AS hour,
+        if(reason = 'weekday', 3, {EVENT_WEEKDAY}) AS day_of_week
+    FROM (SELECT *, unnest(['amount', 'hour', 'weekday']) AS reason FROM alerts)
+    JOIN model_scalers ON run_id = {NEWEST_RUN}
+    WHERE score_source = 'model')"""
 
 ALERT_REASONS = f"""
 WITH alerts AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS alert_no FROM {with_table_scores(LANDED_FEATURES)}
-    WHERE ml_is_anomaly AND score_source = 'model'
+    SELECT *, row_number() OVER () AS alert_no FROM {LANDED_SCORES} WHERE ml_is_anomaly
 ), outcomes AS (
     SELECT alert_no, list(ai_risk_score ORDER BY reason) AS scores,
         first(reason ORDER BY ai_risk_score, reason) AS strongest
     FROM {with_table_scores(with_derived_features(_WITH_ONE_ORDINARY_INPUT))} GROUP BY alert_no
 )
 SELECT {EVENT_COLUMNS}, ai_risk_score, scores[1] AS score_without_amount,
-    scores[2] AS score_without_hour, scores[3] AS score_without_velocity,
-    if(list_min(scores) < ai_risk_score, strongest, NULL) AS main_reason
-FROM alerts JOIN outcomes USING (alert_no)
+    scores[2] AS score_without_hour, scores[3] AS score_without_weekday,
+    CASE WHEN score_source = 'rule' THEN 'amount_rule'
+        WHEN list_min(scores) < ai_risk_score THEN strongest END AS main_reason
+FROM alerts LEFT JOIN outcomes USING (alert_no)
 """
 
 SCORED_PAYMENTS = f"""

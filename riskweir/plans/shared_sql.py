@@ -64,7 +64,8 @@ def json_object(text: str) -> str:
 def with_json_fields(rows: str, text: str, names: str, key: str = "field.key") -> str:
     """The rows with `document`, and the last JSON value of each name as `json_<name>`."""
     values = ", ".join(
-        f"arg_max(field.value, field.id) FILTER ({key} = '{name}') AS json_{name}"
+        f"arg_max(field.value, (field.key = '{name}', field.id)) FILTER ({key} = '{name}')"
+        f" AS json_{name}"
         for name in names.split(", ")
     )
     return f"""(
@@ -189,10 +190,13 @@ def with_table_scores(rows: str, run: str = NEWEST_RUN) -> str:
         FROM {with_model_scores(rows, run)})"""
 
 
+PLACEHOLDER_AMOUNT = f"try({cents('amount')}::VARCHAR::DOUBLE)"
+PLACEHOLDER_AVERAGE = f"try({cents('0.8::DOUBLE * amount')}::VARCHAR::DOUBLE)"
+
+
 def with_placeholder_scores(events: str, run: str = NEWEST_RUN) -> str:
     """The events with a finite amount, scored without their user's history."""
-    amount = f"try({cents('amount')}::VARCHAR::DOUBLE)"
-    average = f"try({cents('0.8::DOUBLE * amount')}::VARCHAR::DOUBLE)"
+    amount, average = PLACEHOLDER_AMOUNT, PLACEHOLDER_AVERAGE
     rows = f"""(
         SELECT *, [{amount}, {EVENT_HOUR}, {EVENT_WEEKDAY}, 1, {average},
             {amount} / nullif({average} + 1, 0), ({EVENT_HOUR} NOT BETWEEN 6 AND 22)::INT, 0]

@@ -45,6 +45,8 @@ BROKEN_PAYLOADS = (
     "{}",
     '{"amount": null, "seq": null}',
     '{"AMOUNT": 5, "Id": "x"}',
+    '{"amount":"NaN","AMOUNT":5}',
+    '{"amount": "2.5", "AMOUNT": 5}',
     '{"TRANSACTION_ID": "shouted", "AMOUNT": 6000, "TIMESTAMP": 5}',
     '{"amount": "1.5", "seq": "7"}',
     '{"amount": "", "seq": "", "timestamp": ""}',
@@ -177,6 +179,7 @@ def _requests() -> list[tuple]:
     singles = [*INSTANCES, None, "", '{"amount": 5', '{"amount": 5} x']
     batches = [f'{{"instances": [{", ".join(INSTANCES)}]}}', '{"instances": [{}, {}]}']
     batches += [*EMPTY_BATCHES, '{"instances": null}', '{"instances": "x"}']
+    batches += ['{"instances":5,"instances":[{"amount":1}]}', '{"instances":[{}],"instances":"[{}]"}']
     bodies = [*(("single", body) for body in singles), *(("batch", body) for body in batches)]
     return [(n, endpoint, instant(MONDAY), body) for n, (endpoint, body) in enumerate(bodies)]
 

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskweir import schemas
+from riskweir.functions.numbers import is_finite
 from riskweir.operators import decoding
 from riskweir.operators.frames import local_frame
 from riskweir.operators.gaps import missing_ranges
@@ -142,6 +143,22 @@ def test_screening_leaves_rejected_payloads_untouched(spark):
     assert column(decoding.accepted(screened), "message_id") == [1]
 
 
+def test_accepted_and_quarantined_messages_are_both_stored(spark, warehouse, awkward_dir):
+    messages.quarantine_fraud_messages(spark, awkward_dir, warehouse)
+    decoded = messages.decode_fraud_messages(spark, awkward_dir).where(is_finite("amount"))
+    assert_same_rows(warehouse.table("accepted_events").read(), tuples(decoded))
+    others = read_input(spark, awkward_dir, "fraud_messages").join(decoded, "message_id", "anti")
+    assert_same_rows(warehouse.table("quarantined_messages").read().drop("reason"), tuples(others))
+
+
+def test_a_repair_never_overrules_an_exactly_named_amount(spark):
+    payloads = ['{"amount":"NaN","AMOUNT":5}', '{"amount":"2.5","AMOUNT":5}', '{"AMOUNT":5}']
+    records = [message(number, payload) for number, payload in enumerate(payloads)]
+    screened = decoding.screen_fraud_messages(local_frame(spark, records, schemas.MESSAGE))
+    repaired = decoding.repair_fraud_messages(decoding.rejected(screened))
+    assert_same_rows(repaired["message_id", "amount"], [(1, 2.5), (2, 5.0)])
+
+
 def test_gaps_are_found_across_every_block_border(spark):
     draw = random.Random(2)
     borders = (0, 64, 128, 2**22, 2**23, 5 * 2**22, 2**43, 3 * 2**43, -(2**43), 2**62)
