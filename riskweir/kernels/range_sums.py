@@ -24,9 +24,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 
 
 def earlier_in_windows(
-    user: np.ndarray, time: np.ndarray, amount: np.ndarray, widths: Sequence[int]
+    user: np.ndarray, time: np.ndarray, count: np.ndarray, amount: np.ndarray, widths: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Count and sum, per width and row i, the rows j <= i of the same user inside i's window.
+    """Per width and row i, total `count` and `amount` of its user's rows j <= i in i's window.
 
     `user` holds small integer codes. The window of row i is [time[i] - width, time[i]].
     """
@@ -40,13 +40,13 @@ def earlier_in_windows(
     start = np.searchsorted(places, oldest[:, by_time])
     stop = np.searchsorted(places, places, side="right")
 
-    counts, totals = np.zeros(start.shape, np.int64), np.zeros(start.shape)
-    amount = np.append(amount, 0.0)
+    values = np.append(count, 0), np.append(amount, 0.0)
+    totals = [np.zeros(start.shape, column.dtype) for column in values]
     blocks, size = by_time, 1
     while (unfinished := start < stop).any():
         # Each block lists its rows by arrival, so those before row i are a prefix of it.
         blocks = np.sort(np.append(blocks, np.full(-blocks.size % size, n)).reshape(-1, size))
-        running = np.pad(np.cumsum(amount[blocks], axis=1), ((0, 0), (1, 0))).ravel()
+        running = [np.pad(it[blocks].cumsum(axis=1), ((0, 0), (1, 0))).ravel() for it in values]
         index = (blocks + np.arange(len(blocks))[:, None] * (n + 1)).ravel()
         for window in range(len(widths)):
             # A block at either end of the run is used now if it has no partner at the next level.
@@ -54,8 +54,8 @@ def earlier_in_windows(
                 unpaired = np.flatnonzero(unfinished[window] & (end & 1 == 1))
                 block = end[unpaired] - shift
                 found = np.searchsorted(index, block * (n + 1) + by_time[unpaired], side="right")
-                counts[window][unpaired] += found - block * size
-                totals[window][unpaired] += running[found + block]
+                for total, prefixes in zip(totals, running):
+                    total[window][unpaired] += prefixes[found + block]
         start, stop, size = (start + 1) >> 1, stop >> 1, size * 2
     by_arrival = np.argsort(by_time)
-    return counts[:, by_arrival], totals[:, by_arrival]
+    return totals[0][:, by_arrival], totals[1][:, by_arrival]

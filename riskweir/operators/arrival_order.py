@@ -33,10 +33,13 @@ def totals_in_arrival_order(
 ) -> Iterator[DataFrame]:
     """The messages with trailing totals over themselves, earlier arrivals and all of `history`.
 
-    Every row needs a `user_id`, a `timestamp` and an `amount`. Use the result inside the block.
+    Every row needs a `user_id`, a `timestamp` and an `amount`. A row of the history may stand for
+    `n_events` events, with their total amount. Use the result inside the block.
     """
     # History rows have no arrival time, which sorts them first.
-    pool = messages if history is None else messages.unionByName(history, allowMissingColumns=True)
+    pool = messages.withColumn("n_events", F.lit(None).cast("long"))
+    pool = pool if history is None else pool.unionByName(history, allowMissingColumns=True)
+    pool = pool.fillna(1, "n_events")
     with ExitStack() as scratch:
 
         def by_user(rows: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def totals_in_arrival_order(
             return _plus_earlier_rows(scratch.enter_context(stored(chunks, "chunks")), old)
 
         totals = route_by_load(pool, "user_id", ROWS_PER_CHUNK, light=by_user, heavy=by_chunk)
-        yield totals.where(_is_message())
+        yield totals.where(_is_message()).drop("n_events")
 
 
 def _is_message() -> Column:
@@ -62,8 +65,8 @@ def _within_partitions(rows: DataFrame) -> DataFrame:
     def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "user_id"):
             user = table["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-            time, amount = table["timestamp"].to_numpy(), table["amount"].to_numpy()
-            counts, amounts = earlier_in_windows(user, time, amount, widths)
+            columns = (table[name].to_numpy() for name in ("timestamp", "n_events", "amount"))
+            counts, amounts = earlier_in_windows(user, *columns, widths)
             for name, values in zip(names, (*counts, amounts[-1])):
                 table = table.append_column(name, pa.array(values))
             yield from table.to_batches()
@@ -75,10 +78,10 @@ def _within_partitions(rows: DataFrame) -> DataFrame:
 def _plus_earlier_rows(chunks: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each message's totals what it sees of the history and of the earlier chunks."""
     asking = chunks.select("user_id", "timestamp", "message_id")
-    with_history = asking.unionByName(history.select(schemas.USER_HISTORY.names), True)
+    with_history = asking.unionByName(history.select(schemas.USER_HOUR.names), True)
     spans = _paired_halves(chunks).unionByName(with_history.withColumn("span", F.lit(0)))
     seen = (
-        totals_by_hour_slices(spans, ("user_id", "span"))
+        totals_by_hour_slices(spans, ("user_id", "span"), F.col("n_events"))
         .where(_is_message() & (F.col("count_24h") > 0))
         .groupBy("message_id")
         .agg(F.struct(*(F.sum(name).alias(name) for name in TOTALS)).alias("seen"))
@@ -108,6 +111,7 @@ def _paired_halves(chunks: DataFrame) -> DataFrame:
         .select(
             "user_id",
             "timestamp",
+            "n_events",
             F.shiftright("half", 1).alias("span"),
             F.when(~asks, F.col("amount")).alias("amount"),
             F.when(asks, F.col("message_id")).alias("message_id"),

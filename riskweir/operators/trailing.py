@@ -7,13 +7,15 @@ groups are bounded by the clock instead of by the data.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweir.functions.event_time import DAY_MS, HOUR_MS, epoch_day, epoch_hour
-from riskweir.operators.skew import MAX_BROADCAST_KEYS, route_by_load
+from riskweir.operators.skew import MAX_BROADCAST_KEYS, route_by_load, salted_join
 
 # A user with more rows than about this many on one day is busy.
 BUSY_ROWS_PER_DAY = 1000
@@ -22,6 +24,7 @@ TOTALS = ("count_1h", "count_24h", "amount_24h")
 
 # A day in the year 2106. When history is narrowed, clocks beyond it count as that day.
 _LAST_DAY = 50_000
+_MAX_DAY_RANGES = 16
 
 
 def with_trailing_totals(rows: DataFrame) -> DataFrame:
@@ -59,7 +62,9 @@ def _by_range_frame(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(TOTALS, totals)))
 
 
-def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
+def totals_by_hour_slices(
+    rows: DataFrame, key: Sequence[str] = ("user_id",), weight: Column | int = 1
+) -> DataFrame:
     """Add the trailing totals per `key`, with no group larger than one key's clock hour.
 
     The 24 hours up to 14:20 are yesterday's 14:20 to 15:00, then 23 whole hours, then 14:00 to
@@ -68,11 +73,12 @@ def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) ->
 
     Rows are added up per millisecond first, so a slice has at most 3.6 million rows of its own.
     Nothing is ever subtracted, so a huge amount can't blur the windows that it isn't in. A row
-    without an `amount` gets totals but adds to none.
+    without an `amount` gets totals but adds to none, and any other counts `weight` times.
     """
+    n_events = F.sum(F.when(F.col("amount").isNotNull(), weight))
     instants = (
         rows.groupBy(*key, "timestamp")
-        .agg(F.count("amount").alias("n"), F.sum("amount").alias("total"))
+        .agg(n_events.alias("n"), F.sum("amount").alias("total"))
         .withColumn("hour_no", epoch_hour("timestamp"))
         .withColumn("ms", F.pmod("timestamp", F.lit(HOUR_MS)))
     )
@@ -91,8 +97,9 @@ def totals_by_hour_slices(rows: DataFrame, key: Sequence[str] = ("user_id",)) ->
     older_hours = {name: running_sum(value, age, *backwards) for name, value, age in parts}
     own_hour = {name: F.col(name) + running_sum(value, 0, forwards) for name, value, _ in parts}
     totals = slices.withColumns(older_hours).where(F.col("age") == 0).withColumns(own_hour)
-    # Should a flood of rows share one millisecond, adaptive execution splits that partition.
-    joined = rows.join(totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key])
+    # A flood of equal rows differs only in the partitions that it comes from.
+    place = F.struct(F.spark_partition_id(), *rows.columns)
+    joined = salted_join(rows, totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key], place)
     return joined.select(*rows.columns, *TOTALS)
 
 
@@ -111,7 +118,8 @@ def history_near(history: DataFrame, events: DataFrame) -> DataFrame:
     """Leave out history that no window of `events` reaches, without shuffling the history.
 
     History is kept by user and day. To bound that broadcast list, the days with the most events
-    are listed once, for all users, until the events of the others fit.
+    are listed once, for all users, until the events of the others fit. The days also become ranges
+    of `event_date`, or without one of `timestamp`, by which the scan skips files.
     """
 
     def day(offset: int = 0) -> Column:
@@ -126,4 +134,23 @@ def history_near(history: DataFrame, events: DataFrame) -> DataFrame:
         return F.xxhash64(on_day, F.when(~on_day.isin(crowded), F.col("user_id")))
 
     wanted = reached.select(key(F.col("day")).alias("wanted")).distinct()
+    history = history.where(_on_days(history, sorted(load.day for load in loads)))
     return history.join(F.broadcast(wanted), key(day()) == F.col("wanted"), "left_semi")
+
+
+def _on_days(history: DataFrame, days: Sequence[int]) -> Column:
+    """A few ranges that cover the sorted days, leaving out the widest gaps between them."""
+
+    def from_day(day: int) -> Column:
+        if "event_date" in history.columns:
+            return F.col("event_date") >= F.date_from_unix_date(F.lit(day))
+        return F.col("timestamp") >= day * DAY_MS
+
+    gaps = [(last, first) for last, first in pairwise(days) if first > last + 1]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1])
+    firsts, lasts = [*days[:1], *(it for _, it in gaps)], [*(it for it, _ in gaps), *days[-1:]]
+    ranges = (
+        (from_day(first) | F.lit(first == 0)) & (~from_day(last + 1) | F.lit(last == _LAST_DAY))
+        for first, last in zip(firsts, lasts)
+    )
+    return reduce(or_, ranges, F.lit(False))

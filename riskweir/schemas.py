@@ -68,10 +68,22 @@ SCORED_ROW = struct(SCORED_EVENT, model_version=INT, message_id=LONG, previous_s
 QUARANTINED_MESSAGE = struct(MESSAGE, reason=STRING)
 QUARANTINED_EVENT = struct(FRAUD_EVENT, reason=STRING)
 DECODED_EVENT = struct(struct(message_id=LONG), FRAUD_EVENT)
-FIRST_PAYMENT = struct(PAYMENT, message_id=LONG)
+FIRST_PAYMENT = struct(PAYMENT, message_id=LONG, arrived_at=TIMESTAMP)
 MERGED_PAYMENT = struct(PAYMENT, origin=STRING)
+PAYMENT_REVISION = struct(MERGED_PAYMENT, message_id=LONG, arrived_at=TIMESTAMP)
 UNMERGED_PAYMENT = struct(MERGED_PAYMENT, MESSAGE)
 
+# A message that waits for its turn. A row without a `message_id` marks its batch's horizon.
+HELD_MESSAGE = struct(
+    DECODED_EVENT, topic_partition=INT, arrived_at=TIMESTAMP, reason=STRING, batch=STRING
+)
+
+ALERT = struct(user_id=STRING, timestamp=LONG)
+WATCHED_PAYMENT = struct(
+    message_id=LONG, id=STRING, user_id=STRING, amount=DOUBLE, currency=STRING, timestamp=LONG
+)
+PAYMENT_REVIEW = struct(WATCHED_PAYMENT, n_alerts=LONG, last_alert_ms=LONG)
+
 EVENT_FEATURES = struct(
     FRAUD_EVENT,
     hour=INT,
@@ -83,6 +95,8 @@ EVENT_FEATURES = struct(
     high_frequency=INT,
 )
 USER_HISTORY = struct(user_id=STRING, amount=DOUBLE, timestamp=LONG)
+# A user's events of one clock hour: its start, their number and their total `amount`.
+USER_HOUR = struct(USER_HISTORY, n_events=LONG)
 MESSAGE_FEATURES = struct(
     struct(message_id=LONG), USER_HISTORY, tx_per_user_last_1h=LONG, avg_amount_last_24h=DOUBLE
 )

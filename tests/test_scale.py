@@ -1,14 +1,20 @@
 """Properties of the physical plans and of shared storage that matter only on large data."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskweir.operators.frames import collect_at_most
-from riskweir.operators.trailing import with_trailing_totals
+from riskweir import schemas
+from riskweir.operators.frames import collect_at_most, local_frame
+from riskweir.operators.skew import salted_join
+from riskweir.operators.trailing import history_near, with_trailing_totals
 from riskweir.plans import evaluation, features, messages, reports, scoring, training, upkeep
 from riskweir.session import session_settings
 from riskweir.sources import files, scratch
+from riskweir.sources.inputs import read_input
+from tests.support import DAY, MONDAY, tuples
 
 
 @pytest.fixture
@@ -70,23 +76,45 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, job)
     assert 0 < max(map(int, sizes[1:])) < 8000
 
 
-def test_a_flood_of_copies_is_split_over_tasks_when_it_gets_its_totals(spark, capsys):
-    rows = spark.range(90_000, numPartitions=8).selectExpr(
+_WITHOUT_ADAPTING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def rows_per_task(rows):
+    return Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+
+
+def test_a_flood_of_copies_is_split_over_tasks_when_it_gets_its_totals(spark):
+    rows = spark.range(90_000, numPartitions=32).selectExpr(
         "if(id < 3000, string(id), 'busy') AS user_id",
         "if(id % 3 = 0, 0, id) AS timestamp",
-        "sqrt(id) AS amount",
+        "1.0D AS amount",
     )
-    in_miniature = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    with session_settings(spark, in_miniature):
-        totals = with_trailing_totals(rows)
-        assert len(totals.toArrow()) == 90_000
-        totals.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    with session_settings(spark, _WITHOUT_ADAPTING):
+        loads = rows_per_task(with_trailing_totals(rows))
+    assert loads.total() == 90_000 and max(loads.values()) < 15_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, how):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 4, nullif(id % 500, 7)) AS key", "id")
+    table = spark.range(0, 600, 2).selectExpr("id AS key", "explode(array(1, 2)) AS value")
+    with session_settings(spark, _WITHOUT_ADAPTING):
+        joined = salted_join(rows, table, ["key"], "id", how)
+        loads = rows_per_task(joined)
+    assert Counter(tuples(joined)) == Counter(tuples(rows.join(table, "key", how)))
+    assert max(loads.values()) < loads.total() / 6
+
+
+def test_history_is_narrowed_by_ranges_that_reach_the_scan(spark, sample_dir, capsys):
+    events = local_frame(spark, [("ann", 1.0, MONDAY)], schemas.USER_HISTORY)
+    history_near(read_input(spark, sample_dir, "fraud_events"), events).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert f"GreaterThanOrEqual(timestamp,{MONDAY - DAY})" in pushed
+    assert f"LessThan(timestamp,{MONDAY + DAY})" in pushed
 
 
 def test_a_checked_collect_fails_rather_than_return_a_part(spark):

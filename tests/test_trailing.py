@@ -62,12 +62,13 @@ def test_totals_in_arrival_order(spark, monkeypatch, rows_per_chunk, n_history):
     history = made_up_history(n_history, 2)
     arrivals = [(*row, instant(n // 70), n) for n, row in enumerate(made_up_history(500, 3))]
     expected = [
-        (n, *totals_among(history + arrivals[: n + 1], user, time))
+        (n, *totals_among(2 * history + arrivals[: n + 1], user, time))
         for user, _, time, _, n in arrivals
     ]
 
     messages = local_frame(spark, arrivals[::-1], _ARRIVAL)
-    earlier = local_frame(spark, history, schemas.USER_HISTORY) if history else None
+    doubled = [(user, 2 * amount, time, 2) for user, amount, time in history]
+    earlier = local_frame(spark, doubled, schemas.USER_HOUR) if history else None
     with (
         session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
         arrival_order.totals_in_arrival_order(messages, earlier) as totals,
@@ -80,11 +81,11 @@ def test_totals_in_arrival_order(spark, monkeypatch, rows_per_chunk, n_history):
 def test_range_sums_match_a_double_loop(rows):
     user, time, amount = np.array(rows).T
     widths = (0, 2, 20)
-    counts, totals = earlier_in_windows(user, time, amount.astype(float), widths)
+    counts, totals = earlier_in_windows(user, time, abs(amount), amount.astype(float), widths)
     for width, count, total in zip(widths, counts, totals):
         age = time[:, None] - time
         sees = np.tril((user[:, None] == user) & (age >= 0) & (age <= width))
-        assert count.tolist() == sees.sum(axis=1).tolist()
+        assert count.tolist() == (sees @ abs(amount)).tolist()
         assert total.tolist() == (sees @ amount).tolist()
 
 
