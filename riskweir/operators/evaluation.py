@@ -18,7 +18,8 @@ def _is_fraud() -> Column:
     return F.col("is_fraud").cast("boolean")
 
 
-def _cells(flagged: Column) -> list[Column]:
+def confusion_cells(flagged: Column) -> list[Column]:
+    """Aggregates: the four `CELLS` of the flag against the label."""
     fraud = _is_fraud()
     conditions = (flagged & fraud, flagged & ~fraud, ~flagged & fraud, ~flagged & ~fraud)
     return [F.count_if(condition).alias(cell) for cell, condition in zip(CELLS, conditions)]
@@ -43,7 +44,7 @@ def compare_flags(rows: DataFrame, name: str, flags: Mapping[object, Column]) ->
         "is_fraud", *(flag.alias(f"flag_{number}") for number, flag in enumerate(flags.values()))
     )
     counts = [
-        F.struct(F.lit(key).alias(name), *_cells(F.col(f"flag_{number}")))
+        F.struct(F.lit(key).alias(name), *confusion_cells(F.col(f"flag_{number}")))
         for number, key in enumerate(flags)
     ]
     compared = flagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
@@ -52,7 +53,7 @@ def compare_flags(rows: DataFrame, name: str, flags: Mapping[object, Column]) ->
 
 def f1_by(rows: DataFrame, group: str, flagged: Column) -> DataFrame:
     """The fraud class's F1 within each group."""
-    counts = rows.groupBy(group).agg(*_cells(flagged))
+    counts = rows.groupBy(group).agg(*confusion_cells(flagged))
     return counts.select(group, class_measures()["f1_score"].alias("f1_score"))
 
 
@@ -79,7 +80,7 @@ def class_report(rows: DataFrame, flagged: Column) -> DataFrame:
         )
         for label, (measures, support) in lines.items()
     ]
-    counts = rows.withColumn("flagged", flagged).agg(*_cells(F.col("flagged")))
+    counts = rows.withColumn("flagged", flagged).agg(*confusion_cells(F.col("flagged")))
     return counts.select(F.inline(F.array(*report)))
 
 

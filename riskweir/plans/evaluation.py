@@ -10,8 +10,8 @@ from riskweir.functions.features import feature_vector
 from riskweir.functions.risk import blend, is_anomaly, predicted_label, rule_score
 from riskweir.models.forests import RiskModel
 from riskweir.models.registry import ModelRegistry
-from riskweir.operators import evaluation, replies
-from riskweir.operators.frames import local_frame, spread, union_all
+from riskweir.operators import evaluation, importance, replies
+from riskweir.operators.frames import local_frame, spread
 from riskweir.operators.scoring import score_events, with_component_scores
 from riskweir.plans.common import landed_scores, newest_model, read_for_parsing, usable_rows
 from riskweir.sources.inputs import read_input
@@ -100,11 +100,21 @@ def model_version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = ModelRegistry(spark, data_dir)
     examples, vector = spread(usable_rows(spark, data_dir)), feature_vector()
     run_ids = sorted({version.run_id for version in registry.history()})
-    results = [local_frame(spark, [], _RUN_RESULT)]
+    results = []
     for some in batched(run_ids, MODELS_PER_PASS):
         models = registry.load_runs(set(some))
         flags = {run_id: is_anomaly(models[run_id].risk_score(vector)) for run_id in some}
-        results.append(evaluation.compare_flags(examples, "run_id", flags))
+        results += evaluation.compare_flags(examples, "run_id", flags).collect()
+        for model in models.values():
+            model.release()
     place = F.rank().over(Window.partitionBy("name").orderBy(F.desc("f1_score")))
-    ranked = registry.own_versions().join(union_all(results), "run_id")
+    ranked = registry.own_versions().join(local_frame(spark, results, _RUN_RESULT), "run_id")
     return ranked.select("version", *_RUN_RESULT.names, place.alias("place"))
+
+
+def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much F1 the newest model loses when one input is swapped between the training rows.
+
+    It shows what the stream gives up by filling the two history inputs with placeholders.
+    """
+    return importance.input_importance(usable_rows(spark, data_dir), newest_model(spark, data_dir))

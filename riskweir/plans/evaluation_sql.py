@@ -10,6 +10,7 @@ from riskweir.plans.shared_sql import (
     USABLE_ROWS,
     four_decimals,
     ratio_or_zero,
+    with_derived_features,
     with_model_scores,
 )
 
@@ -124,3 +125,30 @@ FROM (
     FROM {SERVED_VERSIONS} LEFT JOIN {with_model_scores(_EXAMPLES_PER_RUN, "run")} ON run = run_id
     GROUP BY version, run_id)
 """
+
+_INPUTS = ["amount", "hour", "day_of_week", "tx_per_user_last_1h", "avg_amount_last_24h"]
+
+_WITH_ONE_INPUT_SWAPPED = f"""(
+    WITH numbered AS (
+        SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS i, count(*) OVER () AS n
+        FROM {USABLE_ROWS}
+    )
+    SELECT own.row_id, own.is_fraud, model_input,
+        {", ".join(f"if(model_input = '{it}', other.{it}, own.{it}) AS {it}" for it in _INPUTS)}
+    FROM (SELECT *, unnest({["none", *_INPUTS]}) AS model_input FROM numbered) AS own
+    JOIN numbered AS other ON other.i = (own.i + own.n // 2) % own.n)"""
+
+INPUT_IMPORTANCE = f"""
+WITH flags AS (
+    SELECT model_input, is_fraud, coalesce({BLEND} >= 0.5, false) AS flagged,
+        bool_or(flagged AND model_input = 'none') OVER (PARTITION BY row_id) AS unchanged
+    FROM {with_model_scores(with_derived_features(_WITH_ONE_INPUT_SWAPPED))}
+    WHERE {NEWEST_RUN} IS NOT NULL
+), counts AS (
+    SELECT model_input, {_confusion("flagged")}, count(*) FILTER (flagged <> unchanged) AS n_changed
+    FROM flags GROUP BY model_input
+)
+SELECT model_input, tp, fp, fn, n_changed, {_F1} AS f1_score,
+    max(f1_score) FILTER (model_input = 'none') OVER () - f1_score AS f1_drop
+FROM counts
+"""
