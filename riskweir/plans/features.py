@@ -1,5 +1,7 @@
 """Model features of training rows, requests, landed events and new messages."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweir import schemas
@@ -13,6 +15,8 @@ from riskweir.sources.inputs import read_input
 from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features and the label of every training row, and whether it is usable.
@@ -23,13 +27,18 @@ def training_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", *schemas.FEATURES, "is_fraud", "usable")
 
 
-def model_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_request_bodies(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Export each event's request for a remote scorer, one per line, and return the bodies.
 
     Amounts have exactly two decimals. An event without a finite amount or a time has no request.
+    `target` names a new folder; by default one is made in the shared folder, and logged.
     """
     bodies = requests.with_request_body(spread(read_input(spark, data_dir, "fraud_events")))
-    bodies.select("body").write.text(scratch_folder(spark, "request-bodies").uri)
+    target = target or scratch_folder(spark, "request-bodies").uri
+    bodies.select("body").write.text(target)
+    logger.info("wrote the request bodies to %s", target)
     return bodies.select("transaction_id", "timestamp", "body")
 
 

@@ -90,15 +90,18 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_sets.class_balance(usable_rows(spark, data_dir))
 
 
-def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaler_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit and save the scaler: each feature's mean and population standard deviation.
 
-    A feature that never varies gets scale 1, so that scaling never divides by zero.
+    A feature that never varies gets scale 1, so that scaling never divides by zero. It is saved
+    as a new run in the registry folder `target`, by default a new one, and the place is logged.
     """
     scaler = Scaler.fit(usable_rows(spark, data_dir))
     statistics = [(0, None, None)] * len(schemas.FEATURES)
     if scaler:
-        ModelRegistry.scratch(spark).save_scaler(training.new_run_id(), scaler)
+        registry = ModelRegistry(spark, target) if target else ModelRegistry.scratch(spark)
+        registry.save_scaler(run_id := training.new_run_id(), scaler)
+        logger.info("saved the scaler as run %s in %s", run_id, registry.folder)
         statistics = [(scaler.n_rows, *pair) for pair in zip(scaler.means, scaler.scales)]
     rows = [(name, at, *statistics[at]) for at, name in enumerate(schemas.FEATURES)]
     return local_frame(spark, rows, _SCALER_ROW)

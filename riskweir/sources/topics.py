@@ -29,11 +29,6 @@ def _as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
-    sent = Observation()
-    return messages.select("value").observe(sent, F.count("*").alias("messages")), sent
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A live topic. Spark's Kafka connector must be on the class path."""
@@ -64,10 +59,9 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> int:
         """Send the `value` of every row, without a key. Returns the number sent."""
-        values, sent = _counted(messages)
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        values.write.save(format="kafka", mode="append", **options)
-        return sent.get["messages"]
+        messages.select("value").write.save(format="kafka", mode="append", **options)
+        return messages.count()
 
 
 @dataclass(frozen=True)
@@ -104,7 +98,8 @@ class FolderTopic:
         first_free = 0
         if files.exists(spark, self.path):
             first_free = self.read(spark).agg(F.max("topic_partition") + 1).first()[0] or 0
-        values, sent = _counted(messages)
+        sent = Observation()
+        values = messages.select("value").observe(sent, F.count("*").alias("messages"))
         records = values.withColumns(
             {
                 "partition": F.spark_partition_id() + first_free,
