@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from riskweir.cli import lakehouse, models, queries, streams, upkeep
+from riskweir.cli import models, queries, streams, upkeep
 from riskweir.session import build_session
 
 COMMANDS = (
@@ -17,8 +17,7 @@ COMMANDS = (
     streams.deduplicate,
     streams.score,
     streams.track,
-    lakehouse.ingest_to_catalog,
-    lakehouse.score_to_catalog,
+    streams.review,
     models.train,
     models.register_finished,
     models.predict,

@@ -22,13 +22,16 @@ def _example_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", metavar="PATH", help="Parquet training rows")
     source.add_argument("--synthetic", action="store_true", help="train on made-up examples")
+    for name, default in (("normal", synthetic.N_NORMAL), ("fraud", synthetic.N_FRAUD)):
+        text = f"made-up {name} examples (default: {default})"
+        parser.add_argument(f"--{name}-rows", type=int, default=default, metavar="N", help=text)
 
 
 @command(_example_options, options.registry_options, options.training_options)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit and evaluate both forests, save them, and register them as the next version."""
     if args.synthetic:
-        rows = synthetic.training_rows(spark, seed=args.seed)
+        rows = synthetic.training_rows(spark, args.normal_rows, args.fraud_rows, args.seed)
     else:
         rows = options.read_parquet(spark, args.input, schemas.TRAINING_ROW)
     training.train(rows, options.registry_of(spark, args), options.training_settings_of(args))

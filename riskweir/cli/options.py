@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from riskweir.models.registry import MODEL_NAME, ModelRegistry
 from riskweir.models.settings import PRODUCTION, TrainingSettings
+from riskweir.sources.catalog import CatalogNamespace
 from riskweir.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskweir.sources.warehouse import Warehouse
+from riskweir.streaming.ordering import Horizon, SlowestPartition, UnreadFiles
 from riskweir.streaming.runner import DEFAULT_TRIGGER_SECONDS, StreamSettings
 
 Option = Callable[[ArgumentParser], object]
@@ -52,9 +54,30 @@ def topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--servers", help="Kafka bootstrap servers, for a Kafka topic")
 
 
-def topic_of(args: Namespace) -> Topic:
-    """The topic that the command reads or writes."""
-    return KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
+def topic_of(args: Namespace, name: str | None = None) -> Topic:
+    """The topic that the command reads or writes, or another one on the same servers."""
+    name = name or args.topic
+    return KafkaTopic(args.servers, name) if args.servers else FolderTopic(name)
+
+
+def order_options(parser: ArgumentParser) -> None:
+    """The options that `horizon_of` reads."""
+    parser.add_argument(
+        "--partitions",
+        type=int,
+        metavar="N",
+        help="for live history: hold messages until all N topic partitions have passed them "
+        "(a folder topic can do without, and waits for its unread files instead)",
+    )
+
+
+def horizon_of(args: Namespace) -> Horizon:
+    """How a stream that depends on arrival order tells that nothing earlier is still unread."""
+    if args.partitions:
+        return SlowestPartition(args.partitions)
+    if args.servers:
+        raise SystemExit("live history on a Kafka topic needs --partitions")
+    return UnreadFiles(FolderTopic(args.topic))
 
 
 def warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
@@ -64,17 +87,36 @@ def warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
 
 
 def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The warehouse that holds the command's tables."""
+    """The warehouse that holds the command's tables, or a stream's checkpoint and history."""
+    if not args.warehouse:
+        raise SystemExit(f"{args.command} needs --warehouse")
     return Warehouse(spark, args.namespace, args.warehouse)
 
 
+def store_options(parser: ArgumentParser) -> None:
+    """The options that `store_of` reads."""
+    warehouse_options(parser, required=False)
+    parser.add_argument("--catalog", help="keep the tables in this catalog, not in the warehouse")
+    parser.add_argument("--format", default="iceberg", help="of new catalog tables (%(default)s)")
+
+
+def store_of(spark: SparkSession, args: Namespace) -> Warehouse | CatalogNamespace:
+    """Where the command's tables are kept."""
+    if args.catalog:
+        return CatalogNamespace(spark, f"{args.catalog}.{args.namespace}", args.format)
+    return warehouse_of(spark, args)
+
+
 def table_option(default: str) -> Option:
     """`--table`, the name of the command's main table."""
     return option("--table", default=default, help="the table to write (default: %(default)s)")
 
 
-def pace_options(parser: ArgumentParser) -> None:
-    """The options that `paced` reads."""
+def stream_options(parser: ArgumentParser) -> None:
+    """The options that `stream_settings_of` reads."""
+    parser.add_argument(
+        "--checkpoint", metavar="FOLDER", help="default: the table's own, inside the warehouse"
+    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument(
         "--trigger-seconds",
@@ -86,22 +128,10 @@ def pace_options(parser: ArgumentParser) -> None:
     pace.add_argument("--once", action="store_true", help="read what the topic holds, then end")
 
 
-def paced(args: Namespace, checkpoint: str) -> StreamSettings:
-    """The settings of a stream with the given checkpoint."""
-    return StreamSettings(checkpoint.rstrip("/"), None if args.once else args.trigger_seconds)
-
-
-def stream_options(parser: ArgumentParser) -> None:
-    """The options that `stream_settings_of` reads."""
-    parser.add_argument(
-        "--checkpoint", metavar="FOLDER", help="default: the table's own, inside the warehouse"
-    )
-    pace_options(parser)
-
-
-def stream_settings_of(args: Namespace, warehouse: Warehouse, table: str) -> StreamSettings:
+def stream_settings_of(spark: SparkSession, args: Namespace, table: str) -> StreamSettings:
     """The checkpoint and pace of the stream that writes `table`."""
-    return paced(args, args.checkpoint or warehouse.checkpoint(table))
+    checkpoint = args.checkpoint or warehouse_of(spark, args).checkpoint(table)
+    return StreamSettings(checkpoint.rstrip("/"), None if args.once else args.trigger_seconds)
 
 
 def registry_options(parser: ArgumentParser, required: bool = True) -> None:

@@ -12,6 +12,7 @@ from riskweir.operators.scoring import register_sql_score
 from riskweir.plans import (
     evaluation,
     features,
+    generators,
     messages,
     registry,
     reports,
@@ -21,7 +22,18 @@ from riskweir.plans import (
     upkeep,
 )
 
-_PLANS = (messages, features, scoring, training, evaluation, registry, streams, upkeep, reports)
+_PLANS = (
+    generators,
+    messages,
+    features,
+    scoring,
+    training,
+    evaluation,
+    registry,
+    streams,
+    upkeep,
+    reports,
+)
 
 # Every public function of those modules is a job.
 JOBS = {
@@ -65,7 +77,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """
     if args.warehouse:
         for name, table in options.warehouse_of(spark, args).stored_tables().items():
-            table.read().createOrReplaceTempView(name)
+            spark.table(table.name).createOrReplaceTempView(name)
     if args.registry:
         register_sql_score(spark, options.registry_of(spark, args).load_newest())
     _deliver(spark.sql(args.statement), args)
@@ -74,8 +86,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 @command(
     _job_option,
     option("--data", required=True, metavar="FOLDER", help="holds the input tables"),
+    option("--target", metavar="FOLDER", help="for a job that exports files: where to put them"),
     _result_options,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the whole jobs and reports over a data folder."""
-    _deliver(JOBS[args.job](spark, args.data), args)
+    job = JOBS[args.job]
+    if args.target:
+        if "target" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} exports no files")
+        job = partial(job, target=args.target)
+    _deliver(job(spark, args.data), args)

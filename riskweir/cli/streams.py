@@ -22,8 +22,10 @@ from riskweir.streaming.ingest import (
     start_ingest,
     start_progress_log,
 )
+from riskweir.streaming.ordering import InArrivalOrder
+from riskweir.streaming.reviews import ReviewTables, start_reviews
 from riskweir.streaming.runner import StreamSettings, follow, start_batches
-from riskweir.streaming.scoring import ModelInForce, NewestModel, NewestModelWithHistory
+from riskweir.streaming.scoring import ModelInForce, NewestModel
 
 logger = logging.getLogger(__name__)
 
@@ -37,14 +39,31 @@ _TRACKERS = {
 
 _feed_option = option("feed", choices=list(_FEED_SCHEMAS))
 _consumer_options = (options.topic_options, options.warehouse_options, options.stream_options)
+_sink_options = (options.topic_options, options.store_options, options.stream_options)
 
 
 def _volume_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--per-second", type=int, default=2, metavar="N", help="default: 2")
-    parser.add_argument("--count", type=int, metavar="N", help="send the last N at once and end")
+    parser.add_argument(
+        "--interval-ms",
+        type=float,
+        default=synthetic.INTERVAL_MS,
+        metavar="MS",
+        help="between two messages (default: %(default)s)",
+    )
+    parser.add_argument("--count", type=int, metavar="N", help="send N at once and end")
+    parser.add_argument("--start-ms", type=int, metavar="MS", help="default: so that they end now")
     parser.add_argument("--seed", type=int, help="default: another one for every run")
 
 
+def _history(spark: SparkSession, args: Namespace, name: str) -> tuple[LiveFeatures, InArrivalOrder]:
+    """The live history of the stream that writes the named table, and what keeps it in order."""
+    horizon, warehouse = options.horizon_of(args), options.warehouse_of(spark, args)
+    events = warehouse.table("user_history", f"{name}_history")
+    totals = warehouse.table("user_hours", f"{name}_hours")
+    held = warehouse.table("held_messages", f"{name}_held")
+    return LiveFeatures(events, totals), InArrivalOrder(held, horizon)
+
+
 def _send(rows: DataFrame, args: Namespace) -> None:
     n_sent = options.topic_of(args).publish(encode(rows, _FEED_SCHEMAS[args.feed]))
     logger.info("sent %d messages to %s", n_sent, args.topic)
@@ -56,10 +75,11 @@ def produce(spark: SparkSession, args: Namespace) -> None:
     generate, now_ms = _GENERATORS[args.feed], time.time_ns() // 1_000_000
     seed = now_ms if args.seed is None else args.seed
     if args.count is not None:
-        ticks = synthetic.past_ticks(spark, args.count, now_ms, args.per_second)
-        _send(generate(ticks, seed), args)
+        ending_now = now_ms - int((args.count - 1) * args.interval_ms)
+        start_ms = ending_now if args.start_ms is None else args.start_ms
+        _send(generate(synthetic.ticks(spark, args.count, start_ms, args.interval_ms), seed), args)
         return
-    rows = generate(synthetic.live_ticks(spark, args.per_second), seed)
+    rows = generate(synthetic.live_ticks(spark, args.interval_ms), seed)
     with scratch_folder(spark, "producer") as checkpoint:
         settings = StreamSettings(checkpoint.uri, trigger_seconds=1)
         follow(start_batches(rows, settings, lambda batch, _: _send(batch, args)))
@@ -71,14 +91,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     _send(options.read_parquet(spark, args.input, _FEED_SCHEMAS[args.feed]), args)
 
 
-@command(*_consumer_options, options.table_option("payments"))
+@command(*_sink_options, options.table_option("payments"))
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode the payment topic and append every message to the raw table."""
-    warehouse = options.warehouse_of(spark, args)
     stream = start_ingest(
         options.topic_of(args).read_stream(spark),
-        warehouse.table("payments", args.table),
-        options.stream_settings_of(args, warehouse, args.table),
+        options.store_of(spark, args).table("payments", args.table),
+        options.stream_settings_of(spark, args, args.table),
     )
     follow(stream)
 
@@ -93,7 +112,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     messages = options.topic_of(args).read_stream(spark)
     payments = warehouse.table("first_payments", args.table)
     quarantine = warehouse.table("quarantined_messages", f"{args.table}_quarantine")
-    settings = options.stream_settings_of(args, warehouse, args.table)
+    settings = options.stream_settings_of(spark, args, args.table)
     follow(
         start_first_copies(messages, payments, settings.for_part("first_copies")),
         start_id_quarantine(messages, quarantine, settings.for_part("quarantine")),
@@ -108,32 +127,32 @@ def _scoring_options(parser: ArgumentParser) -> None:
 
 
 @command(
-    *_consumer_options,
+    *_sink_options,
     options.table_option("scored_events"),
+    options.order_options,
     options.registry_options,
     _scoring_options,
     options.training_options,
 )
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score the fraud topic with the newest model, or by the amount rule if there is none.
+    """Score the fraud topic with the newest model, or by the amount rule until one loads.
 
     Messages without a finite amount go to TABLE_quarantine.
     """
-    warehouse, registry = options.warehouse_of(spark, args), options.registry_of(spark, args)
+    registry = options.registry_of(spark, args)
     if args.train_on:
         rows = options.read_parquet(spark, args.train_on, schemas.TRAINING_ROW)
         training.train(rows, registry, options.training_settings_of(args))
-    if args.history:
-        history = warehouse.table("user_history", f"{args.table}_history")
-        scorer = NewestModelWithHistory(registry, history)
-    else:
-        scorer = ModelInForce(registry) if args.refresh else NewestModel(registry)
+    settings = options.stream_settings_of(spark, args, args.table)
+    history, in_order = _history(spark, args, args.table) if args.history else (None, None)
+    store = options.store_of(spark, args)
     stream = start_event_stream(
         options.topic_of(args).read_stream(spark),
-        scorer,
-        warehouse.table("scored_events", args.table),
-        warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
-        options.stream_settings_of(args, warehouse, args.table),
+        ModelInForce(registry) if args.refresh else NewestModel(registry, history),
+        store.table("scored_events", args.table),
+        store.table("quarantined_messages", f"{args.table}_quarantine"),
+        settings,
+        in_order,
     )
     follow(stream)
 
@@ -142,6 +161,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     option("kind", choices=[*_TRACKERS, "message_features"]),
     *_consumer_options,
     option("--table", help="the table to write (default: named after the kind)"),
+    options.order_options,
 )
 def track(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table of a topic.
@@ -151,11 +171,35 @@ def track(spark: SparkSession, args: Namespace) -> None:
     """
     warehouse, name = options.warehouse_of(spark, args), args.table or args.kind
     messages, table = options.topic_of(args).read_stream(spark), warehouse.table(args.kind, name)
-    settings = options.stream_settings_of(args, warehouse, name)
+    settings = options.stream_settings_of(spark, args, name)
     if args.kind in _TRACKERS:
         stream = _TRACKERS[args.kind](messages, table, settings)
     else:
-        features = LiveFeatures(warehouse.table("user_history", f"{name}_history"))
+        features, in_order = _history(spark, args, name)
         quarantine = warehouse.table("quarantined_messages", f"{name}_quarantine")
-        stream = start_event_stream(messages, features, table, quarantine, settings)
+        stream = start_event_stream(messages, features, table, quarantine, settings, in_order)
+    follow(stream)
+
+
+@command(
+    *_consumer_options,
+    option("--payment-topic", required=True, help="the second topic, on the same servers"),
+    options.table_option("payment_reviews"),
+    options.registry_options,
+)
+def review(spark: SparkSession, args: Namespace) -> None:
+    """List the payments that come within 24 hours after a flagged event of their user."""
+    warehouse = options.warehouse_of(spark, args)
+    tables = ReviewTables(
+        warehouse.table("payment_reviews", args.table),
+        warehouse.table("alerts", f"{args.table}_alerts"),
+        warehouse.table("watched_payments", f"{args.table}_payments"),
+    )
+    stream = start_reviews(
+        options.topic_of(args).read_stream(spark),
+        options.topic_of(args, args.payment_topic).read_stream(spark),
+        NewestModel(options.registry_of(spark, args)),
+        tables,
+        options.stream_settings_of(spark, args, args.table),
+    )
     follow(stream)

@@ -13,7 +13,7 @@ from riskweir.operators.event_features import event_features
 _MEGABYTE = 2**20
 
 _scored_table_options = (
-    options.warehouse_options,
+    options.store_options,
     options.table_option("scored_events"),
     options.registry_options,
 )
@@ -29,12 +29,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
     Events without a finite amount go to TABLE_unscored.
     """
-    warehouse = options.warehouse_of(spark, args)
+    store = options.store_of(spark, args)
     maintenance.backfill(
         options.read_parquet(spark, args.input, schemas.FRAUD_EVENT),
         options.registry_of(spark, args).load_newest(),
-        warehouse.table("scored_events", args.table),
-        warehouse.table("quarantined_events", f"{args.table}_unscored"),
+        store.table("scored_events", args.table),
+        store.table("quarantined_events", f"{args.table}_unscored"),
         args.load_id,
     )
 
@@ -42,23 +42,23 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command(options.topic_options, *_scored_table_options)
 def replay(spark: SparkSession, args: Namespace) -> None:
     """After a lost checkpoint, insert the transactions that the scored table doesn't hold yet."""
-    warehouse = options.warehouse_of(spark, args)
+    store = options.store_of(spark, args)
     maintenance.replay(
         options.topic_of(args).read(spark),
         options.registry_of(spark, args).load_newest(),
-        warehouse.table("scored_events", args.table),
-        warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
+        store.table("scored_events", args.table),
+        store.table("quarantined_messages", f"{args.table}_quarantine"),
     )
 
 
 @command(*_scored_table_options)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Replay the quarantined messages whose only fault is a quoted amount or the case of names."""
-    warehouse = options.warehouse_of(spark, args)
+    store = options.store_of(spark, args)
     maintenance.replay_repaired(
         options.registry_of(spark, args).load_newest(),
-        warehouse.table("scored_events", args.table),
-        warehouse.table("quarantined_messages", f"{args.table}_quarantine"),
+        store.table("scored_events", args.table),
+        store.table("quarantined_messages", f"{args.table}_quarantine"),
     )
 
 
@@ -68,7 +68,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     model = options.registry_of(spark, args).load_newest()
     if model is None:
         raise SystemExit(f"{args.registry} has no version of {args.model_name}")
-    scored = options.warehouse_of(spark, args).table("scored_events", args.table)
+    scored = options.store_of(spark, args).table("scored_events", args.table)
     maintenance.rescore(scored, model)
 
 
@@ -101,19 +101,16 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """
     warehouse = options.warehouse_of(spark, args)
     payments = warehouse.table("current_payments", args.table)
+    quarantine = warehouse.table("unmerged_payments", f"{args.table}_quarantine")
     if args.landed:
         landed = options.read_parquet(spark, args.landed, schemas.PAYMENT)
-        maintenance.land_payments(landed, payments)
-    maintenance.merge_payments(
-        options.topic_of(args).read(spark),
-        payments,
-        warehouse.table("unmerged_payments", f"{args.table}_quarantine"),
-    )
+        maintenance.land_payments(landed, payments, quarantine)
+    maintenance.merge_payments(options.topic_of(args).read(spark), payments, quarantine)
 
 
 @command(
-    option("table", help="a table with a timestamp column"),
-    options.warehouse_options,
+    option("table"),
+    options.store_options,
     option(
         "--file-megabytes",
         type=int,
@@ -123,8 +120,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     ),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table's many small files into a few per event date."""
-    table = options.warehouse_of(spark, args).stored_tables().get(args.table)
-    if table is None or "timestamp" not in table.schema.names:
-        raise SystemExit(f"{args.warehouse} has no table {args.table} with a timestamp column")
+    """Merge a table's small files. Days that are tidy already are left alone."""
+    table = options.store_of(spark, args).stored_table(args.table)
+    if table is None:
+        raise SystemExit(f"there is no table {args.table}")
     maintenance.compact(table, args.file_megabytes * _MEGABYTE)

@@ -42,3 +42,12 @@ def day_of_week(millis: Column | str) -> Column:
 def utc_date(millis: Column | str) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(epoch_day(millis).try_cast("int"))
+
+
+def is_on_time() -> Column:
+    """True if a message has a `timestamp` that is at most a day before its `arrived_at`.
+
+    Lateness is judged by the broker's clock, so a sender whose clock runs ahead makes no one late.
+    """
+    arrived_ms = F.ceil(F.unix_micros("arrived_at") / 1000)
+    return F.coalesce(F.col("timestamp") >= arrived_ms - DAY_MS, F.lit(False))

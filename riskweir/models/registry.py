@@ -48,6 +48,10 @@ _LOGGED = (
 )
 
 
+class UnusableModelError(ValueError):
+    """A model that was saved whole but can't be served, so that trying again is of no use."""
+
+
 class Version(NamedTuple):
     """A registered version, in force from `created_us` (epoch microseconds) on."""
 
@@ -71,7 +75,11 @@ class ModelRegistry:
 
     def scratch_copy(self) -> Self:
         """A writable copy of this registry in the cluster's shared folder."""
-        copy = type(self)(self.spark, scratch_folder(self.spark, "registry").uri, self.name)
+        return self.copy_to(scratch_folder(self.spark, "registry").uri)
+
+    def copy_to(self, folder: str) -> Self:
+        """A copy of this registry in a folder that holds none yet."""
+        copy = type(self)(self.spark, folder, self.name)
 
         def copy_table(table: str) -> None:
             self._read(table).write.parquet(input_path(copy.folder, table))
@@ -112,7 +120,7 @@ class ModelRegistry:
         scalers = {}
         for row in collect_at_most(saved, len(run_ids), "scalers"):
             if tuple(row.features) != schemas.FEATURES:
-                raise ValueError(f"run {row.run_id} was trained on other features: {row.features}")
+                raise UnusableModelError(f"run {row.run_id} has other features: {row.features}")
             scalers[row.run_id] = Scaler(tuple(row.means), tuple(row.scales))
         if missing := run_ids - scalers.keys():
             raise LookupError(f"no scaler was saved by {sorted(missing)}")
@@ -147,9 +155,10 @@ class ModelRegistry:
     def _fetch_trees(self, run_ids: Set[str]) -> pa.Table:
         trees = self._read("model_trees").where(F.col("run_id").isin(*run_ids))
         limit = MAX_MODEL_NODES * len(run_ids)
-        sizes = collect_at_most(trees.select(F.size("nodes.feature")), limit, "trees")
+        # Every tree has a node, so this many trees are enough to tell.
+        sizes = trees.select(F.size("nodes.feature")).limit(limit + 1).collect()
         if sum(size for (size,) in sizes) > limit:
-            raise ValueError(f"the trees of {sorted(run_ids)} are too large to be broadcast")
+            raise UnusableModelError(f"the trees of {sorted(run_ids)} are too large to broadcast")
         return trees.toArrow().sort_by("tree_id")
 
     def saved_pieces(self) -> DataFrame:

@@ -13,13 +13,16 @@ from riskweir.operators.scoring import score_events
 from riskweir.operators.trailing import history_near
 from riskweir.session import session_settings
 from riskweir.sources.scratch import stored
-from riskweir.sources.tables import Table
+from riskweir.sources.tables import WHOLE, Check, KeyedTable, Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 # Rows take about this many times more space in a shuffle than in Parquet.
 _SHUFFLE_TO_PARQUET = 2
 
+# Files within this factor of the target size are not worth rewriting.
+_SIZE_TOLERANCE = 4
+
 
 def as_scored_rows(scored: DataFrame) -> DataFrame:
     """Scored events in the layout of the scored table, with null for provenance they lack."""
@@ -82,52 +85,62 @@ def rescore(scored: Table, model: RiskModel | None) -> None:
     same_scorer = F.col("model_version").eqNullSafe(F.col("old_version"))
     previous = F.coalesce(F.when(same_scorer, F.col("previous_score")), "old_score")
     rescored = score_events(before, model).withColumn("previous_score", previous)
-    _replace_keeping_count(scored, rescored)
+    scored.replace(rescored, check=_keeping_count(scored, before.count()))
 
 
-def land_payments(landed: DataFrame, payments: Table) -> None:
+def land_payments(landed: DataFrame, payments: KeyedTable, quarantine: Table) -> None:
     """Give the table of current payments its starting rows, unless it has had them."""
-    payments.append(landed.withColumn("origin", F.lit("table")), "landed")
+    landed, no_id = landed.withColumn("origin", F.lit("table")), F.col("id").isNull()
+    side_by_side(
+        landed.sparkSession,
+        lambda: quarantine.append(landed.where(no_id).to(quarantine.schema), "landed"),
+        lambda: payments.append(landed.where(~no_id).to(payments.schema), "landed"),
+    )
 
 
-def merge_payments(messages: DataFrame, payments: Table, quarantine: Table) -> None:
-    """Upsert payment messages, leaving one row per id. Rows without an id go to the quarantine.
+def merge_payments(messages: DataFrame, payments: KeyedTable, quarantine: Table) -> None:
+    """Upsert payment messages, without reading the table. Those without an id are quarantined.
 
-    The latest timestamp wins. On a tie a message beats a stored row and a later message an
-    earlier one; the remaining fields settle ties between stored rows.
+    The latest timestamp wins. On a tie a message beats a landed row and a later message an
+    earlier one; the remaining fields settle ties between landed rows.
     """
     decoded = decoding.decode(spread(messages), schemas.PAYMENT)
-    decoded = decoded.withColumn("origin", F.lit("topic"))
-    current, no_id = payments.read(), F.col("id").isNull()
+    decoded, no_id = decoded.withColumn("origin", F.lit("topic")), F.col("id").isNull()
     with persisted(decoded.withColumn("payload", F.when(no_id, F.col("payload")))) as decoded:
         quarantine.insert_missing(decoded.where(no_id), "message_id")
-        quarantine.append(current.where(no_id).to(quarantine.schema), f"from_{payments.version()}")
-        contents = [name for name in payments.schema.names if name not in ("id", "timestamp")]
-        winner = F.max(F.struct("timestamp", "arrived_at", "message_id", *contents)).alias("winner")
-        candidates = current.unionByName(decoded, allowMissingColumns=True).where(~no_id)
-        payments.replace(candidates.groupBy("id").agg(winner).select("id", "winner.*"))
+        payments.append(payments.latest(decoded.where(~no_id)))
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a table by event date into files of about the target size.
+    """Rewrite the partitions whose files are far off the target size, and leave the others alone.
 
-    The write rebalances by date, which merges small days and splits large ones over many tasks.
+    The write rebalances by partition, which gives a small one a file and splits a large one.
     """
-    rows = table.read()
-    rows_per_file = target_file_bytes * rows.count() // max(table.size_in_bytes(), 1)
+    untidy = {
+        partition: sizes
+        for partition, sizes in table.file_sizes().items()
+        if len(sizes) > 1 + _SIZE_TOLERANCE * sum(sizes) / target_file_bytes
+        or max(sizes, default=0) > _SIZE_TOLERANCE * target_file_bytes
+    }
+    if not untidy:
+        return
+    whole = table.partitioning is WHOLE
+    rows = table.read().hint("rebalance") if whole else table.read(table.partitioning.among(untidy))
+    n_rows = rows.count()
+    rows_per_file = target_file_bytes * n_rows // sum(map(sum, untidy.values()))
     settings = {
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes * _SHUFFLE_TO_PARQUET,
         "spark.sql.files.maxRecordsPerFile": max(2 * rows_per_file, 1),
     }
     with session_settings(table.spark, {key: str(value) for key, value in settings.items()}):
-        _replace_keeping_count(table, rows, by_date=True)
+        table.replace(rows, untidy, _keeping_count(table, n_rows))
 
 
-def _replace_keeping_count(table: Table, rows: DataFrame, by_date: bool = False) -> None:
+def _keeping_count(table: Table, before: int) -> Check:
     def same_count(written: DataFrame) -> None:
-        before, after = table.read().count(), written.count()
-        if before != after:
+        if (after := written.count()) != before:
             raise RuntimeError(f"rewriting {table.name} gave {after} rows instead of {before}")
 
-    table.replace(rows, by_date, same_count)
+    return same_count

@@ -1,7 +1,9 @@
 """The starting points that several jobs share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskweir.functions.event_time import epoch_day
 from riskweir.models.forests import RiskModel
 from riskweir.models.registry import ModelRegistry
 from riskweir.operators.event_features import event_features
@@ -9,8 +11,9 @@ from riskweir.operators.frames import spread
 from riskweir.operators.maintenance import backfill
 from riskweir.operators.scoring import score_events
 from riskweir.operators.training_sets import usable_examples
-from riskweir.sources.inputs import read_input
+from riskweir.sources.inputs import input_path, read_input
 from riskweir.sources.tables import Table
+from riskweir.sources.topics import FolderTopic
 from riskweir.sources.warehouse import Warehouse
 
 
@@ -19,6 +22,16 @@ def newest_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
     return ModelRegistry(spark, data_dir).load_newest()
 
 
+def stored_topic(data_dir: str, table: str) -> FolderTopic:
+    """An input table of raw records, as a topic."""
+    return FolderTopic(input_path(data_dir, table))
+
+
+def arrival_day() -> Column:
+    """The UTC day on which a message arrived, counted from the epoch."""
+    return epoch_day(F.unix_millis("arrived_at"))
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table of JSON documents, which cost far more to parse than to read."""
     return spread(read_input(spark, data_dir, table))

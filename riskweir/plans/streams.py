@@ -1,25 +1,32 @@
 """The streaming jobs run to the end of the stored topics. Each returns the table it has built."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskweir import schemas
 from riskweir.models.registry import ModelRegistry
 from riskweir.models.settings import PRODUCTION, TrainingSettings
 from riskweir.models.training import train
-from riskweir.sources.inputs import input_path, read_input
+from riskweir.plans.common import arrival_day, stored_topic
+from riskweir.sources.inputs import read_input
 from riskweir.sources.tables import Table
 from riskweir.sources.topics import FolderTopic
 from riskweir.sources.warehouse import Warehouse
 from riskweir.streaming import ingest, totals
 from riskweir.streaming.events import Enrichment, start_event_stream
 from riskweir.streaming.history import LiveFeatures
+from riskweir.streaming.ordering import InArrivalOrder, UnreadFiles
 from riskweir.streaming.replay import deliveries
-from riskweir.streaming.runner import StreamSettings
-from riskweir.streaming.scoring import ModelInForce, NewestModel, NewestModelWithHistory
+from riskweir.streaming.reviews import ReviewTables, start_reviews
+from riskweir.streaming.runner import StreamSettings, catch_up, follow
+from riskweir.streaming.scoring import ModelInForce, NewestModel
 
 
 def _stored_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return FolderTopic(input_path(data_dir, topic)).read_stream(spark)
+    return stored_topic(data_dir, topic).read_stream(spark)
 
 
 def _to_the_end(warehouse: Warehouse, job: str) -> StreamSettings:
@@ -32,18 +39,33 @@ def _run_ingest(warehouse: Warehouse, messages: DataFrame) -> Table:
     return payments
 
 
-def _run_events(
-    warehouse: Warehouse, messages: DataFrame, enrich: Enrichment, output: Table
-) -> None:
-    quarantine = warehouse.table("quarantined_messages")
-    settings = _to_the_end(warehouse, "events")
-    start_event_stream(messages, enrich, output, quarantine, settings).awaitTermination()
+def _live_features(warehouse: Warehouse) -> LiveFeatures:
+    return LiveFeatures(warehouse.table("user_history"), warehouse.table("user_hours"))
+
+
+def _start_in_order(
+    warehouse: Warehouse,
+    topic: FolderTopic,
+    enrich: Enrichment,
+    output: Table,
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    return start_event_stream(
+        topic.read_stream(warehouse.spark),
+        enrich,
+        output,
+        warehouse.table("quarantined_messages"),
+        StreamSettings(warehouse.checkpoint("events"), trigger_seconds),
+        InArrivalOrder(warehouse.table("held_messages"), UnreadFiles(topic)),
+    )
 
 
 def _scored_topic(spark: SparkSession, data_dir: str, scorer: Enrichment) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    scored = warehouse.table("scored_events")
-    _run_events(warehouse, _stored_stream(spark, data_dir, "fraud_messages"), scorer, scored)
+    scored, quarantine = warehouse.table("scored_events"), warehouse.table("quarantined_messages")
+    messages = _stored_stream(spark, data_dir, "fraud_messages")
+    settings = _to_the_end(warehouse, "events")
+    start_event_stream(messages, scorer, scored, quarantine, settings).awaitTermination()
     return scored.read()
 
 
@@ -91,24 +113,59 @@ def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     than a day late, or lacks a user or a time, stands alone.
     """
     warehouse = Warehouse.scratch(spark)
-    output = warehouse.table("message_features")
-    features = LiveFeatures(warehouse.table("user_history"))
-    for topic in deliveries(read_input(spark, data_dir, "fraud_messages")):
-        _run_events(warehouse, topic.read_stream(spark), features, output)
+    topic, output = stored_topic(data_dir, "fraud_messages"), warehouse.table("message_features")
+    _start_in_order(warehouse, topic, _live_features(warehouse), output).awaitTermination()
     return output.read()
 
 
 def stream_score_with_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fraud topic on each user's live history instead of the placeholder inputs."""
     warehouse = Warehouse.scratch(spark)
-    scored = warehouse.table("scored_events")
-    history = warehouse.table("user_history")
-    scorer = NewestModelWithHistory(ModelRegistry(spark, data_dir), history)
-    for topic in deliveries(read_input(spark, data_dir, "fraud_messages")):
-        _run_events(warehouse, topic.read_stream(spark), scorer, scored)
+    topic, scored = stored_topic(data_dir, "fraud_messages"), warehouse.table("scored_events")
+    scorer = NewestModel(ModelRegistry(spark, data_dir), _live_features(warehouse))
+    _start_in_order(warehouse, topic, scorer, scored).awaitTermination()
     return scored.read().select("message_id", *schemas.SCORED_EVENT.names)
 
 
+def stream_model_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score on live history through a registry outage that lasts for the topic's first day.
+
+    One uninterrupted stream scores that day by the amount rule and, unannounced, finds the registry
+    back afterwards. The first day's rows keep their scores and count in their users' history.
+    """
+    warehouse, registry = Warehouse.scratch(spark), ModelRegistry.scratch(spark)
+    scored = warehouse.table("scored_events")
+    messages = read_input(spark, data_dir, "fraud_messages")
+    is_later = arrival_day() > F.lit(messages.agg(F.min(arrival_day())).first()[0])
+    with closing(deliveries(messages, 2, is_later.cast("int"))) as days:
+        scorer = NewestModel(registry, _live_features(warehouse))
+        stream = _start_in_order(warehouse, next(days), scorer, scored, trigger_seconds=0)
+        try:
+            catch_up(stream)
+            ModelRegistry(spark, data_dir).copy_to(registry.folder)
+            next(days)
+            catch_up(stream)
+        finally:
+            stream.stop()
+    return scored.read().select(
+        *schemas.DECODED_EVENT.names, "model_version", "ai_risk_score", "ml_is_anomaly"
+    )
+
+
+def stream_payments_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for review each payment that comes within 24 hours after a flagged event of its user.
+
+    It doesn't matter which of the two arrives first. Messages that are more than a day late, or
+    lack a user or a time, take no part.
+    """
+    warehouse = Warehouse.scratch(spark)
+    tables = ReviewTables(*map(warehouse.table, ("payment_reviews", "alerts", "watched_payments")))
+    topics = (_stored_stream(spark, data_dir, it) for it in ("fraud_messages", "payment_messages"))
+    scorer = NewestModel(ModelRegistry(spark, data_dir))
+    start_reviews(*topics, scorer, tables, _to_the_end(warehouse, "reviews")).awaitTermination()
+    return tables.reviews.read()
+
+
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the payment topic and append every message to the raw table.
 
@@ -126,9 +183,11 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("payments")
     payments.append(read_input(spark, data_dir, "payments"), "landed")
-    for topic in deliveries(read_input(spark, data_dir, "payment_messages"), then_nothing=True):
+    messages = read_input(spark, data_dir, "payment_messages")
+    is_later = F.col("message_id") > F.lit(messages.agg(F.avg("message_id")).first()[0])
+    for topic in deliveries(messages, 3, is_later.cast("int")):
         _run_ingest(warehouse, topic.read_stream(spark))
-    return spark.table(payments.name)
+    return payments.read()
 
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +199,11 @@ def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = warehouse.table("first_payments")
     quarantine = warehouse.table("quarantined_messages")
     stored = _stored_stream(spark, data_dir, "payment_messages")
-    setting_aside = ingest.start_id_quarantine(stored, quarantine, _to_the_end(warehouse, "no_id"))
-    settings = _to_the_end(warehouse, "first_copies")
-    for topic in deliveries(read_input(spark, data_dir, "payment_messages")):
-        ingest.start_first_copies(topic.read_stream(spark), payments, settings).awaitTermination()
-    setting_aside.awaitTermination()
-    return payments.read()
+    follow(
+        ingest.start_first_copies(stored, payments, _to_the_end(warehouse, "first_copies")),
+        ingest.start_id_quarantine(stored, quarantine, _to_the_end(warehouse, "no_id")),
+    )
+    return payments.read().drop("arrived_at")
 
 
 def stream_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:

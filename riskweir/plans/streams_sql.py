@@ -5,6 +5,7 @@ from riskweir.plans.shared_sql import (
     EVENT_HOUR,
     EVENT_WEEKDAY,
     FRAUD_TOPIC,
+    NEWEST_RUN,
     PAYMENT_COLUMNS,
     PAYMENT_TOPIC,
     RULE_SCORE,
@@ -95,3 +96,27 @@ WINDOW own AS (PARTITION BY user_id)
 QUALIFY row_number() OVER (
     PARTITION BY user_id ORDER BY timestamp DESC, arrived_at DESC, message_id DESC) = 1
 """
+
+_RUN_AFTER_THE_FIRST_DAY = f"""if(
+    epoch_us(arrived_at) // 86400000000
+        > (SELECT min(epoch_us(arrived_at)) // 86400000000 FROM fraud_messages),
+    {NEWEST_RUN}, NULL)"""
+
+SCORES_ACROSS_AN_OUTAGE = f"""
+SELECT message_id, {EVENT_COLUMNS},
+    if(score_source = 'model', (SELECT max(version) FROM {SERVED_VERSIONS}), NULL) AS model_version,
+    ai_risk_score, ml_is_anomaly
+FROM {with_table_scores(with_derived_features(_LIVE_INPUTS, "1e-9"), _RUN_AFTER_THE_FIRST_DAY)}
+"""
+
+_ON_TIME = "timestamp * 1000 >= epoch_us(arrived_at) - 86400000000"
+
+PAYMENTS_AFTER_ALERTS = f"""
+SELECT paid.message_id, id, user_id, paid.amount, currency, paid.timestamp,
+    count(*) AS n_alerts, max(alert.timestamp) AS last_alert_ms
+FROM (FROM {PAYMENT_TOPIC} WHERE {_ON_TIME}) AS paid
+JOIN (FROM {with_placeholder_scores(FRAUD_TOPIC)} WHERE ml_is_anomaly AND {_ON_TIME}) AS alert
+    USING (user_id)
+WHERE alert.timestamp BETWEEN paid.timestamp - 86400000 AND paid.timestamp
+GROUP BY ALL
+"""

@@ -8,12 +8,17 @@ from riskweir.functions.numbers import is_finite, sum_where
 from riskweir.functions.risk import is_anomaly
 from riskweir.models.registry import ModelRegistry
 from riskweir.operators import audits, maintenance
-from riskweir.plans.common import backfilled_table
+from riskweir.plans.common import arrival_day, backfilled_table, newest_model, stored_topic
+from riskweir.session import session_settings
+from riskweir.sources.catalog import CatalogNamespace
 from riskweir.sources.inputs import read_input
 from riskweir.sources.warehouse import Warehouse
+from riskweir.streaming.events import start_event_stream
+from riskweir.streaming.runner import StreamSettings
+from riskweir.streaming.scoring import NewestModel
 
 # How finely frequent commits are taken to have cut up the landed payments.
-_LANDED_FILES_PER_SPLIT = 8
+_LANDED_FILES_PER_SPLIT = 64
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +37,10 @@ def merge_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     payments = warehouse.table("current_payments")
     quarantine = warehouse.table("unmerged_payments")
-    maintenance.land_payments(read_input(spark, data_dir, "payments"), payments)
+    maintenance.land_payments(read_input(spark, data_dir, "payments"), payments, quarantine)
     messages = read_input(spark, data_dir, "payment_messages")
     maintenance.merge_payments(messages, payments, quarantine)
-    return payments.read()
+    return payments.read().select(schemas.MERGED_PAYMENT.names)
 
 
 def replay_into_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +78,46 @@ def compact_payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).table("payments")
     landed = read_input(spark, data_dir, "payments")
     n_files = _LANDED_FILES_PER_SPLIT * max(landed.rdd.getNumPartitions(), 1)
-    table.append(landed.repartition(n_files), "landed")
+    small_files = {"spark.sql.files.maxRecordsPerFile": str(landed.count() // n_files + 1)}
+    with session_settings(spark, small_files):
+        table.append(landed, "landed")
     maintenance.compact(table)
-    rows = table.read().withColumn("file", F.xxhash64(F.input_file_name()))
+    rows = spark.table(table.name).withColumn("file", F.xxhash64(F.input_file_name()))
     return rows.groupBy("event_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),
         sum_where(is_finite("amount"), "amount").alias("total_amount"),
         F.count_distinct("file").alias("n_files"),
     )
+
+
+def catalog_table_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: CatalogNamespace | None = None,
+    table: str = "scored_events",
+) -> DataFrame:
+    """Take one catalog table through backfill, stream, replay, rescoring and compaction.
+
+    The amount rule scores the landed events and a stream that ends before the topic's last day.
+    A replay then adds the transactions still missing, and the newest model rescores all rows. By
+    default the table is plain Parquet in a new namespace.
+    """
+    scratch = Warehouse.scratch(spark)
+    namespace = namespace or CatalogNamespace(spark, scratch.namespace, "parquet")
+    scored = namespace.table("scored_events", table)
+    unscored = namespace.table("quarantined_events", f"{table}_unscored")
+    quarantine = namespace.table("quarantined_messages", f"{table}_quarantine")
+    topic = stored_topic(data_dir, "fraud_messages")
+
+    events = read_input(spark, data_dir, "fraud_events")
+    maintenance.backfill(events, None, scored, unscored, "landed")
+    last_day = topic.read(spark).agg(F.max(arrival_day())).first()[0]
+    earlier_days = topic.read_stream(spark).where(arrival_day() < F.lit(last_day))
+    by_rule = NewestModel(ModelRegistry.scratch(spark))
+    settings = StreamSettings(scratch.checkpoint(table), trigger_seconds=None)
+    start_event_stream(earlier_days, by_rule, scored, quarantine, settings).awaitTermination()
+    maintenance.replay(topic.read(spark), None, scored, quarantine)
+    maintenance.rescore(scored, newest_model(spark, data_dir))
+    maintenance.compact(scored)
+    return spark.sql(f"SELECT {', '.join(schemas.SCORED_EVENT.names)} FROM {scored.name}")

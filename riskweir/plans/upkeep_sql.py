@@ -50,3 +50,23 @@ SELECT {EVENT_COLUMNS}, ai_risk_score, ml_is_anomaly, previous_score,
     (previous_score >= 0.5) <> ml_is_anomaly AS flag_changed
 FROM {with_placeholder_scores(_PREVIOUSLY_SCORED)}
 """
+
+_BACKFILLED_STREAMED_AND_REPLAYED = f"""(
+    WITH messages AS MATERIALIZED (
+        SELECT *, epoch_us(arrived_at) // 86400000000 AS day FROM {FRAUD_TOPIC}
+    ), before_replay AS (
+        SELECT {EVENT_COLUMNS} FROM fraud_events WHERE isfinite(amount)
+        UNION ALL
+        SELECT {EVENT_COLUMNS} FROM messages
+        WHERE isfinite(amount) AND day < (SELECT max(day) FROM messages)
+    )
+    FROM before_replay
+    UNION ALL
+    SELECT {EVENT_COLUMNS} FROM messages ANTI JOIN before_replay USING (transaction_id)
+    WHERE isfinite(amount) AND transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, message_id) = 1)"""
+
+KEPT_UP_CATALOG_TABLE = f"""
+SELECT {EVENT_COLUMNS}, ai_risk_score, ml_is_anomaly
+FROM {with_placeholder_scores(_BACKFILLED_STREAMED_AND_REPLAYED)}
+"""

@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on whichever file system Spark reads from."""
 
 import uuid
+from copy import copy
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -35,23 +36,24 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     file_system.mkdirs(path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted last path components of everything that matches a glob pattern."""
+def listing(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The path and size of everything that matches a glob pattern."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
+    return {it.getPath().toString(): it.getLen() for it in file_system.globStatus(path) or ()}
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The total size of all files below `uri`."""
-    file_system, path = _locate(spark, uri)
-    return file_system.getContentSummary(path).getLength()
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted last path components of everything that matches a glob pattern."""
+    return sorted(path.rpartition("/")[2] for path in listing(spark, pattern))
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    if exists(spark, target):
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing is ever overwritten."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path):
         raise FileExistsError(f"{target} was written by another job")
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -68,13 +70,22 @@ class OwnFolder:
 
     def publish_as(self, target: str) -> None:
         """Rename the folder, which makes all of its files appear at `target` at once."""
-        _rename(self._spark, self.uri, target)
+        move(self._spark, self.uri, target)
         self.uri, self._published = target, True
 
+    def move_out(self, inner: str, target: str) -> Self:
+        """Publish a folder inside this one as `target`, where it is still this run's own."""
+        if not inner.startswith(f"{self.uri}/"):
+            raise ValueError(f"{inner} doesn't lie in {self.uri}")
+        moved = copy(self)
+        moved.uri = inner
+        moved.publish_as(target)
+        return moved
+
     def rename_child(self, name: str, new_name: str) -> None:
         """Rename an entry of this folder, if it has one of that name."""
         if exists(self._spark, f"{self.uri}/{name}"):
-            _rename(self._spark, f"{self.uri}/{name}", f"{self.uri}/{new_name}")
+            move(self._spark, f"{self.uri}/{name}", f"{self.uri}/{new_name}")
 
     def remove(self) -> None:
         """Delete the folder with all that is in it."""

@@ -5,6 +5,7 @@ partitioned and whenever a lost task is run again.
 """
 
 import math
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.numbers import to_cents
 
-# The shape of the two made-up feeds: users, label and failure rates, amounts and categories.
+# The shape of the two made-up feeds: pace, users, label and failure rates, amounts and categories.
+INTERVAL_MS = 500
 N_USERS = 1000
 FRAUD_SHARE = 0.05
 FAILED_SHARE = 0.05
@@ -35,6 +37,7 @@ class Behaviour(NamedTuple):
 # Made-up fraud is large, frequent and at night.
 NORMAL = Behaviour(0, (3.5, 1.0), tuple(range(6, 23)), 2.0, (3.5, 0.8))
 FRAUD = Behaviour(1, (6.5, 1.5), (0, 1, 2, 3, 4, 5, 23), 8.0, (3.0, 0.5))
+N_NORMAL, N_FRAUD = 10_000, 500
 
 
 class _Draws:
@@ -69,22 +72,27 @@ class _Draws:
         return F.concat(F.lit("user_"), self.below("user", N_USERS).cast("string"))
 
 
-def past_ticks(spark: SparkSession, count: int, end_ms: int, per_second: int = 2) -> DataFrame:
-    """`count` rows of `seq` and `timestamp`, evenly spaced up to `end_ms`."""
-    timestamp = end_ms - F.floor((count - 1 - F.col("id")) * 1000 / per_second)
+def ticks(
+    spark: SparkSession, count: int, start_ms: int, interval_ms: float = INTERVAL_MS
+) -> DataFrame:
+    """`count` rows of `seq` and `timestamp`, evenly spaced from `start_ms` on."""
+    timestamp = start_ms + F.floor(F.col("id") * interval_ms)
     return spark.range(count).select(F.col("id").alias("seq"), timestamp.alias("timestamp"))
 
 
-def live_ticks(spark: SparkSession, per_second: int = 2) -> DataFrame:
+def live_ticks(spark: SparkSession, interval_ms: float = INTERVAL_MS) -> DataFrame:
     """An endless stream of `seq` and `timestamp`, stamped with the present time."""
+    per_second, every = Fraction(1000 / interval_ms).limit_denominator(100_000).as_integer_ratio()
     rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    return rate.select(F.col("value").alias("seq"), F.unix_millis("timestamp").alias("timestamp"))
+    seq, timestamp = F.expr(f"value DIV {every}"), F.unix_millis("timestamp")
+    return rate.where(rate.value % every == 0).select(seq.alias("seq"), timestamp.alias("timestamp"))
 
 
 def fraud_events(ticks: DataFrame, seed: int = 42) -> DataFrame:
-    """One event of the fraud feed per tick."""
+    """One event of the fraud feed per tick, after any further columns that the ticks have."""
     draws = _Draws(seed, "fraud")
     return ticks.select(
+        *ticks.drop("seq", "timestamp").columns,
         draws.uuid().alias("transaction_id"),
         draws.user().alias("user_id"),
         to_cents(draws.uniform("amount") * MAX_EVENT_AMOUNT).alias("amount"),
@@ -110,7 +118,7 @@ def payments(ticks: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def training_rows(
-    spark: SparkSession, n_normal: int = 10_000, n_fraud: int = 500, seed: int = 42
+    spark: SparkSession, n_normal: int = N_NORMAL, n_fraud: int = N_FRAUD, seed: int = 42
 ) -> DataFrame:
     """Labelled examples. The hour alone tells the classes apart, so scores on them flatter."""
     draws = _Draws(seed, "training")

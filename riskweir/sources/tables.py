@@ -1,36 +1,38 @@
 """Named Parquet tables that jobs can write to safely when they are stopped, retried or rerun.
 
-Plain Parquet has no transactions, so two usual conventions stand in for them. An append is
-written aside and renamed into a partition named after its commit id, so it appears whole and at
-most once. A rewrite goes to a new generation, and the view that bears the table's name is then
-pointed at it, so readers see the old rows or the new ones:
+Plain Parquet has no transactions, so renames stand in for them. A write goes to a staging folder,
+and is committed by renaming that to `_pending/<commit id>`. Its files are then moved into their
+partitions, by the next writer if this one is stopped. A partition that is rewritten gets a new
+generation, at which the catalog is pointed, so readers see its old rows or its new ones:
 
-    <table>/g000000/commit_id=<id>/part-*.parquet
-    <table>/g000001_daily/commit_id=<id>/event_date=<date>/part-*.parquet
+    <table>/event_date=2024-03-04/generation=0/part-*.parquet
+    <table>/_commits/<commit id>
 
 Like streaming checkpoints, this needs atomic folder renames and one writer per table at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweir.functions.event_time import utc_date
-from riskweir.schemas import LONG, struct
+from riskweir.functions.event_time import epoch_hour, utc_date
 from riskweir.sources import files
 
-_FIRST_GENERATION = "g000000"
-_DAILY = "_daily"
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The name that Spark gives to the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# How many commits a stream's own tables collect before they are folded into one.
+# How many commits a partition of a job's own working table collects before they are folded.
 FOLD_AFTER_COMMITS = 64
 
+Check = Callable[[DataFrame], None]
+
 
 def plain_name(name: str) -> str:
     """The name, checked to be safe both in a path and in SQL."""
@@ -44,165 +46,282 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-class Table:
-    """An append-only table. Opening it creates it if absent and never touches existing rows."""
+class Partitioning(NamedTuple):
+    """A partition column, and how it follows from a row. Partitions are named by its values."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType):
-        self.spark = spark
-        self.name = name
-        self.location = location
-        self.schema = schema
-        self._own_generations: list[files.OwnFolder] = []
-        self._declare(self._generation())
+    column: str
+    type: str
+    value: Callable[[], Column]
 
-    def read(self) -> DataFrame:
-        """The current rows, by the table's name."""
-        return self.spark.table(self.name)
+    def among(self, partitions: Collection[str]) -> Column:
+        """True for the stored rows of these partitions; the others aren't read."""
+        column = F.col(self.column)
+        values = [F.lit(it).cast(self.type) for it in partitions if it != NULL_PARTITION]
+        return column.isin(values) | (column.isNull() & F.lit(NULL_PARTITION in partitions))
 
-    def commit_count(self) -> int:
-        """How many commits the current rows are spread over."""
-        return len(self._commits(self._generation()))
+    def clause(self, partition: str) -> str:
+        """The partition as SQL names it."""
+        value = "NULL" if partition == NULL_PARTITION else sql_text(partition)
+        return f"PARTITION ({self.column} = {value})"
 
-    def version(self) -> str:
-        """A name for the current rows that changes with every append and every rewrite."""
-        return f"{self._generation()}_{self.commit_count()}"
 
-    def size_in_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        return files.size_in_bytes(self.spark, f"{self.location}/{self._generation()}")
+WHOLE = Partitioning("part", "INT", lambda: F.lit(0))
+BY_DATE = Partitioning("event_date", "DATE", lambda: utc_date("timestamp"))
+BY_HOUR = Partitioning("event_hour", "BIGINT", lambda: epoch_hour("timestamp"))
+BY_ARRIVAL = Partitioning("arrival_hour", "BIGINT", lambda: epoch_hour(F.unix_millis("arrived_at")))
 
-    def has_commit(self, commit_id: str) -> bool:
-        """True if rows were appended under this id, before or after the latest rewrite."""
-        return bool(self._commits("g*", plain_name(commit_id)))
 
+class Table(ABC):
+    """What the jobs need of a table. Opening one creates it if absent and changes no row."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, by: Partitioning):
+        self.spark = spark
+        self.name = name
+        self.schema = schema
+        self.partitioning = by
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, by the table's name. `where` may use the partition column."""
+        rows = self.spark.table(self.name)
+        return (rows if where is None else rows.where(where)).select(self.schema.names)
+
+    @abstractmethod
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
         """Add the rows and return True, unless a commit of this id is in already."""
-        commit_id = commit_id or uuid.uuid4().hex
-        if self.has_commit(commit_id):
-            return False
-        generation = self._generation()
-        with files.OwnFolder(self.spark, self.location, "_staged") as staged:
-            self._write(rows, staged.uri, generation)
-            if self._generation() != generation:
-                raise RuntimeError(f"{self.name} was rewritten by another job; try again")
-            staged.publish_as(f"{self.location}/{generation}/commit_id={commit_id}")
-        self._add_partitions(generation, commit_id)
-        return True
+
+    @abstractmethod
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, check: Check | None = None
+    ) -> None:
+        """Swap these partitions, by default all, for `rows`, which may be computed from them.
+
+        `check` sees the written rows and may raise to call the swap off. The old files stay.
+        """
+
+    @abstractmethod
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The sizes in bytes of the current files, by partition."""
 
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose `key` the table doesn't hold yet."""
-        if not self.commit_count():
-            return rows
         return rows.join(self.read().select(key).distinct(), key, "left_anti")
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
         """Add those of the rows whose `key` the table doesn't hold yet."""
         self.append(self.missing(rows, key))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored. Small partitions share a task and large ones are split."""
+        by = self.partitioning
+        rows = rows.select(self.schema.names).to(self.schema).withColumn(by.column, by.value())
+        return rows if by is WHOLE else rows.hint("rebalance", by.column)
+
+
+class FolderTable(Table):
+    """A table in a folder of its own, which any session can open without a metastore."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, schema: StructType, by: Partitioning
+    ):
+        super().__init__(spark, name, schema, by)
+        self.location = location
+        self._backing = f"{name}_files"
+        self._own: dict[str, list[files.OwnFolder]] = defaultdict(list)
+        files.make_folder(spark, location)
+        is_known = spark.catalog.tableExists(self._backing)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._backing} ({schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({by.column} {by.type}) LOCATION {sql_text(location)}"
+        )
+        self._point_at(self._generations(), may_have_moved=is_known)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._current_rows()}")
+
+    def has_commit(self, commit_id: str) -> bool:
+        """True if rows were appended under this id."""
+        pattern = f"{self.location}/{{_pending,_commits}}/{plain_name(commit_id)}"
+        return bool(files.matching_names(self.spark, pattern))
+
+    def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
+        self.finish_pending()
+        commit_id = commit_id or uuid.uuid4().hex
+        if self.has_commit(commit_id):
+            return False
+        with files.OwnFolder(self.spark, self.location, "_staged") as staged:
+            self._write(rows, staged, generation=0)
+            self._commit(staged, commit_id)
+        return True
+
     def replace(
-        self,
-        rows: DataFrame,
-        by_date: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, partitions: Collection[str] | None = None, check: Check | None = None
     ) -> None:
-        """Swap all rows for `rows`, which may be computed from the table itself.
-
-        With `by_date` the table is partitioned by `event_date` from now on. `check` sees the
-        written rows and may raise to call the swap off. The old generation stays on disk.
-        """
-        old = self._generation()
-        old_commits = self._commits(old)
-        daily = by_date or old.endswith(_DAILY)
-        new = f"g{int(old[1:].removesuffix(_DAILY)) + 1:06d}{_DAILY if daily else ''}"
+        if self.finish_pending():
+            raise RuntimeError(f"{self.name} had an unfinished write by another job; try again")
+        old_files = self._files(partitions)
+        generation = max(self._generations().values(), default=0) + 1
         with files.OwnFolder(self.spark, self.location, "_staged") as staged:
-            self._write(rows, f"{staged.uri}/commit_id=rewrite_{new}", new)
+            self._write(rows, staged, generation)
+            for partition in old_files:
+                files.make_folder(self.spark, self._folder(staged.uri, partition, generation))
             if check:
                 check(self.spark.read.schema(self.schema).parquet(staged.uri))
-            if self._commits(old) != old_commits:
+            if self._files(partitions) != old_files:
                 raise RuntimeError(f"{self.name} was appended to by another job; try again")
-            staged.publish_as(f"{self.location}/{new}")
-        self._own_generations.append(staged)
-        self._declare(new)
+            self._commit(staged, f"rewrite_{uuid.uuid4().hex}")
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        return {partition: [*sizes.values()] for partition, sizes in self._files().items()}
+
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have been written to."""
+        return list(self._generations())
+
+    def crowded_partitions(self) -> list[str]:
+        """Those with `FOLD_AFTER_COMMITS` commits, of which none holds over two thirds of the bytes.
+
+        Folding only these copies each row a few times at most, however large the table grows.
+        """
+        crowded = []
+        for partition, sizes in self._files().items():
+            by_commit = defaultdict(int)
+            for name, size in sizes.items():
+                # Spark's file names hold an id of the job that wrote them.
+                by_commit[name.split("-")[2]] += size
+            many = len(by_commit) >= FOLD_AFTER_COMMITS
+            if many and 3 * max(by_commit.values()) <= 2 * sum(sizes.values()):
+                crowded.append(partition)
+        return crowded
+
+    def expire(self, before: int) -> None:
+        """Drop the partitions with lower numbers. Files of other runs are moved to `_expired`."""
+        for partition in [it for it in self.partitions() if int(it) < before]:
+            clause = self.partitioning.clause(partition)
+            self.spark.sql(f"ALTER TABLE {self._backing} DROP IF EXISTS {clause}")
+            for folder in self._own.pop(partition, ()):
+                folder.remove()
+            name = f"{self.partitioning.column}={partition}"
+            if files.exists(self.spark, f"{self.location}/{name}"):
+                aside = f"{self.location}/_expired/{name}-{uuid.uuid4().hex}"
+                files.move(self.spark, f"{self.location}/{name}", aside)
 
     def drop_own_old_generations(self) -> None:
-        """Free the generations that this object wrote, except the current and the one before."""
-        while len(self._own_generations) > 2:
-            folder = self._own_generations.pop(0)
-            self.spark.sql(f"DROP TABLE {self.name}_{folder.uri.rpartition('/')[2]}")
-            folder.remove()
-
-    def _generation(self) -> str:
-        written = files.matching_names(self.spark, f"{self.location}/g[0-9]*")
-        return max(written, default=_FIRST_GENERATION)
-
-    def _commits(self, generation: str, commit_id: str = "*") -> list[str]:
-        pattern = f"{self.location}/{generation}/commit_id={commit_id}"
-        return files.matching_names(self.spark, pattern)
-
-    def _write(self, rows: DataFrame, uri: str, generation: str) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if generation.endswith(_DAILY):
-            dated = rows.withColumn("event_date", utc_date("timestamp"))
-            dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(uri)
-        else:
-            rows.write.parquet(uri)
-
-    def _declare(self, generation: str) -> None:
-        backing, folder = f"{self.name}_{generation}", f"{self.location}/{generation}"
-        partitions = "commit_id STRING" + (", event_date DATE" * generation.endswith(_DAILY))
-        files.make_folder(self.spark, folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {backing} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({partitions}) LOCATION {sql_text(folder)}"
-        )
-        if self._commits(generation):
-            self.spark.catalog.recoverPartitions(backing)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows(backing)}")
-
-    def _current_rows(self, backing: str) -> str:
-        return f"SELECT * EXCEPT (commit_id) FROM {backing}"
-
-    def _add_partitions(self, generation: str, commit_id: str) -> None:
-        backing = f"{self.name}_{generation}"
-        if not self.spark.catalog.tableExists(backing):
-            self._declare(generation)
-        partitions = [f"commit_id = '{commit_id}'"]
-        if generation.endswith(_DAILY):
-            pattern = f"{self.location}/{generation}/commit_id={commit_id}/event_date=*"
-            dates = (name.partition("=")[2] for name in files.matching_names(self.spark, pattern))
-            literals = ("NULL" if date == _NULL_PARTITION else sql_text(date) for date in dates)
-            partitions = [f"{partitions[0]}, event_date = {literal}" for literal in literals]
-        if partitions:
-            added = " ".join(f"PARTITION ({partition})" for partition in partitions)
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {added}")
-
-
-class KeyedTable(Table):
+        """Free the generations that this object wrote, except each partition's last two."""
+        for folders in self._own.values():
+            for folder in [it for it in folders if "/generation=" in it.uri][:-2]:
+                folders.remove(folder)
+                folder.remove()
+
+    def finish_pending(self) -> bool:
+        """Complete the write of a job that was stopped after it had committed; True if any was."""
+        pending = files.matching_names(self.spark, f"{self.location}/_pending/*")
+        for commit_id in pending:
+            self._move_in(commit_id)
+        return bool(pending)
+
+    def _current_rows(self) -> str:
+        columns = f"* EXCEPT ({WHOLE.column})" if self.partitioning is WHOLE else "*"
+        return f"SELECT {columns} FROM {self._backing}"
+
+    def _folder(self, root: str, partition: str, generation: int | str) -> str:
+        return f"{root}/{self.partitioning.column}={partition}/generation={generation}"
+
+    def _generations(self, root: str | None = None, partition: str = "*") -> dict[str, int]:
+        """The latest generation of each partition."""
+        found = files.listing(self.spark, self._folder(root or self.location, partition, "*"))
+        pairs = ([name.partition("=")[2] for name in path.split("/")[-2:]] for path in found)
+        return dict(sorted((partition, int(generation)) for partition, generation in pairs))
+
+    def _files(self, partitions: Collection[str] | None = None) -> dict[str, dict[str, int]]:
+        """By partition, the name and size of each current file."""
+        found = {}
+        for partition, generation in self._generations().items():
+            if partitions is None or partition in partitions:
+                pattern = f"{self._folder(self.location, partition, generation)}/*.parquet"
+                sizes = files.listing(self.spark, pattern).items()
+                found[partition] = {path.rpartition("/")[2]: size for path, size in sizes}
+        return found
+
+    def _write(self, rows: DataFrame, staged: files.OwnFolder, generation: int) -> None:
+        rows = self._laid_out(rows).withColumn("generation", F.lit(generation))
+        rows.write.partitionBy(self.partitioning.column, "generation").parquet(staged.uri)
+
+    def _commit(self, staged: files.OwnFolder, commit_id: str) -> None:
+        staged.publish_as(f"{self.location}/_pending/{commit_id}")
+        self._move_in(commit_id, staged)
+
+    def _move_in(self, commit_id: str, own: files.OwnFolder | None = None) -> None:
+        """Carry out a pending commit. Stopped at any point, this can be started again."""
+        pending, current = f"{self.location}/_pending/{commit_id}", {}
+        for partition, generation in self._generations(pending).items():
+            before = self._generations(partition=partition).get(partition)
+            current[partition] = generation or before or 0
+            source = self._folder(pending, partition, generation)
+            target = self._folder(self.location, partition, current[partition])
+            if before is None:
+                source, target = source.rpartition("/")[0], target.rpartition("/")[0]
+            if before == current[partition]:
+                for name in files.matching_names(self.spark, f"{source}/*.parquet"):
+                    files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            elif own:
+                self._own[partition].append(own.move_out(source, target))
+            else:
+                files.move(self.spark, source, target)
+        self._point_at(current if own else self._generations(), commit_id.startswith("rewrite_"))
+        files.move(self.spark, pending, f"{self.location}/_commits/{commit_id}")
+
+    def _point_at(self, generations: dict[str, int], may_have_moved: bool) -> None:
+        places = {it: self._folder(self.location, it, number) for it, number in generations.items()}
+        moved = [it for it, number in generations.items() if number and may_have_moved]
+        set_locations(self.spark, self._backing, self.partitioning, places, moved)
+
+
+def set_locations(
+    spark: SparkSession, table: str, by: Partitioning, places: dict[str, str], moved: Collection[str]
+) -> None:
+    """Tell the catalog of partitions that are new, and of those that have `moved`."""
+    if places:
+        added = (f"{by.clause(it)} LOCATION {sql_text(place)}" for it, place in places.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+    for it in moved:
+        spark.sql(f"ALTER TABLE {table} {by.clause(it)} SET LOCATION {sql_text(places[it])}")
+    spark.catalog.refreshTable(table)
+
+
+class KeyedTable(FolderTable):
     """A table with one current row per key, in which an append is an upsert.
 
-    Only changed rows are written, under a rising revision, and the table's name shows each key's
-    latest. Now and then the revisions are folded, so reads stay cheap.
+    Only new rows are written. The table's name shows the greatest row of each key, by `order` and
+    then by its other columns. Now and then the others are folded away, so reads stay cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str, schema: StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        schema: StructType,
+        key: Sequence[str],
+        order: str,
     ):
-        self._key = key
-        self._columns = schema.names
-        super().__init__(spark, name, location, struct(schema, revision=LONG))
+        self._key, self._order = key, order
+        super().__init__(spark, name, location, schema, WHOLE)
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
-        """Insert or update one row per key, unless this commit is in already."""
-        if self.commit_count() >= FOLD_AFTER_COMMITS:
+        added = super().append(rows, commit_id)
+        if self.crowded_partitions():
             self.replace(self.read())
             self.drop_own_old_generations()
-        return super().append(rows, commit_id)
+        return added
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Of rows with the table's columns, the one per key that the table would show."""
+        return rows.groupBy(*self._key).agg(F.expr(self._greatest())).select("greatest.*")
 
-    def _write(self, rows: DataFrame, uri: str, generation: str) -> None:
-        revision = len(self._commits(generation))
-        super()._write(rows.withColumn("revision", F.lit(revision)), uri, generation)
+    def _greatest(self) -> str:
+        content = f"struct({', '.join(self.schema.names)}) AS content"
+        return f"max(struct({self._order}, {content})).content AS greatest"
 
-    def _current_rows(self, backing: str) -> str:
-        columns, key = ", ".join(self._columns), ", ".join(self._key)
-        latest = f"max_by(struct({columns}), revision) AS latest"
-        return f"SELECT latest.* FROM (SELECT {latest} FROM {backing} GROUP BY {key})"
+    def _current_rows(self) -> str:
+        key = ", ".join(self._key)
+        columns = (name if name in self._key else f"greatest.{name}" for name in self.schema.names)
+        groups = f"SELECT {key}, {self._greatest()} FROM {self._backing} GROUP BY {key}"
+        return f"SELECT {', '.join(columns)} FROM ({groups})"

@@ -1,38 +1,66 @@
 """A catalog namespace over one folder, and the kinds of table that the jobs keep in it."""
 
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from riskweir import schemas
 from riskweir.sources import files
 from riskweir.sources.scratch import scratch_folder
-from riskweir.sources.tables import KeyedTable, Table, plain_name, sql_text
+from riskweir.sources.tables import (
+    BY_ARRIVAL,
+    BY_DATE,
+    BY_HOUR,
+    WHOLE,
+    FolderTable,
+    KeyedTable,
+    Partitioning,
+    plain_name,
+    sql_text,
+)
 
-TABLE_SCHEMAS = {
+
+class Layout(NamedTuple):
+    """How a kind of table is stored. With a `key`, it shows each key's greatest row by `order`."""
+
+    schema: StructType
+    partitioning: Partitioning = WHOLE
+    key: tuple[str, ...] = ()
+    order: str = ""
+
+
+TABLE_KINDS = {
     # Filled from the fraud feed.
-    "scored_events": schemas.SCORED_ROW,
-    "accepted_events": schemas.DECODED_EVENT,
-    "event_features": schemas.EVENT_FEATURES,
-    "message_features": schemas.MESSAGE_FEATURES,
-    "user_history": schemas.USER_HISTORY,
-    "hourly_risk": schemas.HOURLY_RISK,
-    "user_risk": schemas.USER_RISK,
+    "scored_events": Layout(schemas.SCORED_ROW, BY_DATE),
+    "accepted_events": Layout(schemas.DECODED_EVENT),
+    "event_features": Layout(schemas.EVENT_FEATURES),
+    "message_features": Layout(schemas.MESSAGE_FEATURES),
+    "hourly_risk": Layout(schemas.HOURLY_RISK, key=("hour_start_ms", "band"), order="n_events"),
+    "user_risk": Layout(schemas.USER_RISK, key=("user_id",), order="n_events"),
     # Filled from the payment feed.
-    "payments": schemas.PAYMENT,
-    "first_payments": schemas.FIRST_PAYMENT,
-    "current_payments": schemas.MERGED_PAYMENT,
-    "ingest_progress": schemas.BATCH_PROGRESS,
+    "payments": Layout(schemas.PAYMENT, BY_DATE),
+    "first_payments": Layout(
+        schemas.FIRST_PAYMENT, key=("id",), order="-unix_micros(arrived_at), ~message_id"
+    ),
+    "current_payments": Layout(
+        schemas.PAYMENT_REVISION, key=("id",), order="timestamp, arrived_at, message_id"
+    ),
+    "payment_reviews": Layout(schemas.PAYMENT_REVIEW, key=("message_id",), order="n_alerts"),
+    "ingest_progress": Layout(schemas.BATCH_PROGRESS),
+    # What streams carry from batch to batch.
+    "held_messages": Layout(schemas.HELD_MESSAGE, BY_ARRIVAL),
+    "user_history": Layout(schemas.USER_HISTORY, BY_HOUR),
+    "user_hours": Layout(schemas.USER_HOUR, BY_HOUR),
+    "alerts": Layout(schemas.ALERT, BY_DATE),
+    "watched_payments": Layout(schemas.WATCHED_PAYMENT, BY_DATE),
     # Rows that were set aside.
-    "quarantined_messages": schemas.QUARANTINED_MESSAGE,
-    "quarantined_events": schemas.QUARANTINED_EVENT,
-    "unmerged_payments": schemas.UNMERGED_PAYMENT,
+    "quarantined_messages": Layout(schemas.QUARANTINED_MESSAGE),
+    "quarantined_events": Layout(schemas.QUARANTINED_EVENT),
+    "unmerged_payments": Layout(schemas.UNMERGED_PAYMENT),
 }
 
-# The kinds that hold one current row per key.
-TABLE_KEYS = {"hourly_risk": ("hour_start_ms", "band"), "user_risk": ("user_id",)}
-
 # An empty folder of this name inside a table says which kind it is.
 _KIND_MARKER = "_kind_"
 
@@ -55,21 +83,25 @@ class Warehouse:
         folder = scratch_folder(spark, "warehouse").uri
         return cls(spark, f"riskweir_{folder.rpartition('-')[2]}", folder)
 
-    def table(self, kind: str, name: str | None = None) -> Table:
+    def table(self, kind: str, name: str | None = None) -> FolderTable:
         """Open a table, by default the one named after its kind, and create it if it is absent."""
-        name, schema = plain_name(name or kind), TABLE_SCHEMAS[kind]
+        name, layout = plain_name(name or kind), TABLE_KINDS[kind]
         if (found := self._kind_of(name)) not in (None, kind):
             raise ValueError(f"the table {name} holds {found}, not {kind}")
         files.make_folder(self.spark, f"{self.location}/{name}/{_KIND_MARKER}{kind}")
         place = (self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}")
-        if kind in TABLE_KEYS:
-            return KeyedTable(*place, schema, TABLE_KEYS[kind])
-        return Table(*place, schema)
+        if layout.key:
+            return KeyedTable(*place, layout.schema, layout.key, layout.order)
+        return FolderTable(*place, layout.schema, layout.partitioning)
+
+    def stored_table(self, name: str) -> FolderTable | None:
+        """The table of that name, if the folder has one."""
+        return (kind := self._kind_of(name)) and self.table(kind, name)
 
-    def stored_tables(self) -> dict[str, Table]:
+    def stored_tables(self) -> dict[str, FolderTable]:
         """Open every table in the folder, which also makes it known to a new session's SQL."""
         names = files.matching_names(self.spark, f"{self.location}/*")
-        return {name: self.table(kind, name) for name in names if (kind := self._kind_of(name))}
+        return {name: table for name in names if (table := self.stored_table(name))}
 
     def checkpoint(self, job: str) -> str:
         """The default checkpoint folder of a streaming job; no two jobs share one."""

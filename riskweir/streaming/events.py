@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweir.operators import decoding
 from riskweir.operators.frames import persisted, spread
 from riskweir.sources.tables import Table
+from riskweir.streaming.ordering import InArrivalOrder
 from riskweir.streaming.runner import StreamSettings, start_batches
 
 # Each task writes a file, so a quiet topic's batch is gathered into few of them.
@@ -27,15 +28,20 @@ def start_event_stream(
     output: Table,
     quarantine: Table,
     settings: StreamSettings,
+    in_order: InArrivalOrder | None = None,
 ) -> StreamingQuery:
-    """Decode each batch once, quarantine messages without a finite amount and append the rest."""
+    """Decode each batch once, quarantine messages without a finite amount and append the rest.
+
+    An enrichment that depends on the order of arrival needs `in_order`.
+    """
 
     def write(batch: DataFrame, commit_id: str) -> None:
         screened = decoding.screen_fraud_messages(spread(batch))
         with persisted(decoding.without_accepted_payloads(screened)) as cached:
             screened = cached.coalesce(cached.count() // MIN_ROWS_PER_TASK + 1)
             quarantine.append(decoding.rejected(screened), commit_id)
-            with enrich(decoding.accepted(screened), commit_id) as rows:
+            due = in_order(screened, commit_id) if in_order else screened
+            with enrich(decoding.accepted(due), commit_id) as rows:
                 output.append(rows.to(output.schema), commit_id)
 
     return start_batches(messages, settings, write)

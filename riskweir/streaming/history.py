@@ -1,70 +1,93 @@
 """Each user's recent events, carried from batch to batch.
 
 Keyed stream state would put the whole history of the busiest user into one value and all of that
-user's messages through one task. The history is a table instead, and is spread like any other.
+user's messages through one task. The history is two tables instead, both partitioned by event
+hour: the events, and their totals per user. A batch reads events only for the hours in which its
+windows begin or end, and totals for the hours in between.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweir.functions.event_time import DAY_MS, HOUR_MS
+from riskweir.functions.event_time import DAY_MS, HOUR_MS, epoch_hour, hour_start, is_on_time
 from riskweir.operators.arrival_order import totals_in_arrival_order
 from riskweir.operators.event_features import features_from_totals
+from riskweir.operators.frames import collect_at_most, side_by_side
 from riskweir.operators.trailing import history_near, with_own_totals
-from riskweir.sources.tables import FOLD_AFTER_COMMITS, Table
+from riskweir.sources.tables import BY_HOUR, FolderTable
 
-# A message stamped further back than this from its own arrival stands alone. Lateness is judged
-# by the broker's clock, so a sender whose clock runs ahead makes no one else late.
-MAX_LATENESS_MS = DAY_MS
-# How far one partition of a live topic may lag behind the others.
-PARTITION_LAG_MS = HOUR_MS
-RETENTION_MS = MAX_LATENESS_MS + DAY_MS + PARTITION_LAG_MS
+# A message is at most a day late, and looks back over another.
+RETENTION_MS = 2 * DAY_MS
 
-# Picking out a batch's own users pays once the history has several rows for each of its events.
-_NARROW_ABOVE_BYTES_PER_EVENT = 100
+# More hours than lie between 1970 and 2100.
+_MAX_HOURS = 2_000_000
 
 
 class LiveFeatures:
-    """Gives each event its features from itself and the same user's earlier arrivals."""
+    """Gives each event its features from itself and the same user's earlier arrivals.
 
-    def __init__(self, history: Table):
-        self._history = history
+    The batches must come in arrival order, as `InArrivalOrder` hands them on. A message that is not
+    on time, or has no user, stands alone.
+    """
+
+    def __init__(self, events: FolderTable, hourly_totals: FolderTable):
+        self._events = events
+        self._totals = hourly_totals
 
     @contextmanager
     def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
-        arrived_ms = F.ceil(F.unix_micros("arrived_at") / 1000)
-        on_time = F.coalesce(F.col("timestamp") >= arrived_ms - MAX_LATENESS_MS, F.lit(False))
-        is_tracked = F.col("user_id").isNotNull() & on_time
+        is_tracked = F.col("user_id").isNotNull() & is_on_time()
         tracked, alone = events.where(is_tracked), with_own_totals(events.where(~is_tracked))
-        span = tracked.agg(F.count("*"), F.min(arrived_ms), F.max(arrived_ms))
-        n_tracked, first_ms, last_ms = span.first()
-        if not n_tracked:
+        by_hour = tracked.groupBy(epoch_hour("timestamp")).agg(F.min(F.unix_millis("arrived_at")))
+        first_arrivals = dict(collect_at_most(by_hour, _MAX_HOURS, "event hours"))
+        if not first_arrivals:
             yield features_from_totals(alone)
             return
 
-        earlier = self._earlier(first_ms, commit_id)
-        is_long = self._history.size_in_bytes() > n_tracked * _NARROW_ABOVE_BYTES_PER_EVENT
-        if earlier is not None and is_long:
-            earlier = history_near(earlier, tracked)
-        with totals_in_arrival_order(tracked, earlier) as totals:
+        self._tidy(min(first_arrivals.values()))
+        with totals_in_arrival_order(tracked, self._earlier(tracked, set(first_arrivals))) as totals:
             yield features_from_totals(totals.unionByName(alone))
-        # Remembered only once the output is in, so a retried batch never finds itself here.
-        self._history.append(_still_needed(tracked, last_ms), commit_id)
 
-    def _earlier(self, first_ms: int, commit_id: str) -> DataFrame | None:
-        """The history of earlier batches. Now and then, what no message can need is dropped."""
-        commits = self._history.commit_count()
-        if not commits or self._history.has_commit(commit_id):
+        # Remembered only once the output is in, so a batch that is written never finds itself here.
+        needed = tracked.where(epoch_hour("timestamp") >= _oldest_hour(max(first_arrivals.values())))
+        side_by_side(
+            events.sparkSession,
+            partial(self._events.append, needed, commit_id),
+            partial(self._totals.append, _hourly(needed.withColumn("n_events", F.lit(1))), commit_id),
+        )
+
+    def _earlier(self, events: DataFrame, hours: set[int]) -> DataFrame | None:
+        """What the windows of these events reach; a whole hour as one row with its `n_events`."""
+        stored = set(map(int, self._events.partitions()))
+        edges = stored & {hour - age for hour in hours for age in (0, 1, 24)}
+        inner = stored & {hour - age for hour in hours for age in range(2, 24)} - edges
+        if not edges | inner:
             return None
-        if commits >= FOLD_AFTER_COMMITS:
-            self._history.replace(_still_needed(self._history.read(), first_ms))
-            self._history.drop_own_old_generations()
-        return _still_needed(self._history.read(), first_ms)
+        one_by_one, summed = (
+            table.read(F.col(BY_HOUR.column).isin(list(some)))
+            for table, some in ((self._events, edges), (self._totals, inner))
+        )
+        return history_near(summed.unionByName(one_by_one, allowMissingColumns=True), events)
+
+    def _tidy(self, first_arrival_ms: int) -> None:
+        """Drop the hours that no message can need any more, and fold those with many commits."""
+        for table, folded in ((self._events, lambda rows: rows), (self._totals, _hourly)):
+            table.finish_pending()
+            table.expire(before=_oldest_hour(first_arrival_ms))
+            if crowded := table.crowded_partitions():
+                table.replace(folded(table.read(BY_HOUR.among(crowded))), crowded)
+                table.drop_own_old_generations()
+
+
+def _oldest_hour(arrival_ms: int) -> int:
+    """The first event hour that a message arriving then or later can have in its windows."""
+    return (arrival_ms - RETENTION_MS) // HOUR_MS
 
 
-def _still_needed(history: DataFrame, arrived_ms: int) -> DataFrame:
-    """The history that a message arriving at `arrived_ms` or later can have in its windows."""
-    return history.where(F.col("timestamp") >= arrived_ms - RETENTION_MS)
+def _hourly(rows: DataFrame) -> DataFrame:
+    by_hour = rows.groupBy("user_id", hour_start("timestamp").alias("timestamp"))
+    return by_hour.agg(F.sum("amount").alias("amount"), F.sum("n_events").alias("n_events"))

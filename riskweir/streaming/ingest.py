@@ -9,13 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweir import schemas
 from riskweir.operators.decoding import decode
 from riskweir.operators.frames import spread
-from riskweir.sources.tables import Table
-from riskweir.streaming.runner import (
-    StreamSettings,
-    off_heap_state,
-    start_aggregation,
-    start_batches,
-)
+from riskweir.sources.scratch import stored
+from riskweir.sources.tables import KeyedTable, Table
+from riskweir.streaming.runner import StreamSettings, off_heap_state, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -30,25 +26,29 @@ def start_ingest(messages: DataFrame, payments: Table, settings: StreamSettings)
 
 
 def start_first_copies(
-    messages: DataFrame, payments: Table, settings: StreamSettings
+    messages: DataFrame, payments: KeyedTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Append the first message to arrive with each id, and drop later ones however late they are.
+    """Land the first message to arrive with each id, and drop later ones however late they are.
 
-    `dropDuplicates` would keep any one of the copies in a batch. This aggregation keeps the first,
-    and folds a flood of copies before the shuffle. An id is new while only one batch has had it,
-    which shows in the batch's clock reading: a retried batch gets its old reading back.
+    `dropDuplicates` would keep any one of the copies in a batch. Here the state marks each id with
+    its earliest arrival, which folds a flood of copies before the shuffle, and a batch writes those
+    of its messages that are marked. Should a lagging partition bring a still earlier copy, that one
+    takes over the id's row.
     """
-    first = F.min(F.struct("arrived_at", "message_id", *schemas.PAYMENT.names))
-    new_ids = (
-        decode(messages, schemas.PAYMENT)
-        .where(F.col("id").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id")
-        .agg(first.alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    decoded = decode(messages, schemas.PAYMENT).where(F.col("id").isNotNull())
+    first = F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("message_id")
+    marks = decoded.groupBy("id").agg(first).drop("id")
+    both = decoded.select(payments.schema.names).unionByName(marks, allowMissingColumns=True)
+
+    def write(batch: DataFrame, commit_id: str) -> None:
+        # The batch is run exactly once, also if the table has it already, for the state to advance.
+        with stored(batch, "copies") as rows:
+            marked = rows.where("id IS NULL").select("message_id")
+            firsts = rows.where("id IS NOT NULL").join(marked, "message_id", "left_semi")
+            payments.append(firsts, commit_id)
+
     with off_heap_state(messages.sparkSession):
-        return start_aggregation(new_ids.select("first.*"), payments, settings)
+        return start_batches(both, settings, write, "update")
 
 
 def start_id_quarantine(

@@ -1,36 +1,25 @@
-"""Feed stored messages to a stream in the order in which they once arrived."""
+"""Feed stored messages to a stream in several deliveries."""
 
-import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.sources.scratch import scratch_folder
 from riskweir.sources.topics import FolderTopic
 
-MESSAGES_PER_DELIVERY = 1_000_000_000
-MIN_DELIVERIES = 2
-MAX_FILES_PER_DELIVERY = 1000
-MESSAGES_PER_FILE = 80_000
-
 
 def deliveries(
-    messages: DataFrame, count: int | None = None, then_nothing: bool = False
+    messages: DataFrame, count: int, number: Column | None = None
 ) -> Iterator[FolderTopic]:
-    """Yield one topic again and again, each time holding the next stretch of arrivals as well.
+    """Yield one topic `count` times, each time holding the next delivery as well.
 
-    Files have no order of their own, so a job that depends on arrival order is run to the end of
-    the topic after each delivery. Deliveries are of even size, even if many messages tie in time.
-    With `then_nothing` an empty one follows the last.
+    `number` says which delivery, from 0, a message is in; by default a hash deals them out. The
+    messages are copied once, and neither shuffled nor put in order.
     """
-    n_messages = messages.count()
-    count = count or max(MIN_DELIVERIES, math.ceil(n_messages / MESSAGES_PER_DELIVERY))
-    files_each = min(n_messages // count // MESSAGES_PER_FILE + 1, MAX_FILES_PER_DELIVERY)
-    in_order = messages.repartitionByRange(count * files_each, "arrived_at", "message_id")
-    numbered = in_order.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+    number = F.pmod(F.xxhash64("message_id"), F.lit(count)) if number is None else number
     with scratch_folder(messages.sparkSession, "replay") as folder:
-        numbered.write.partitionBy("delivery").parquet(folder.uri)
-        for number in range(count + then_nothing):
-            folder.rename_child(f"delivery={number}", f"delivered-{number}")
-            yield FolderTopic(f"{folder.uri}/delivered-*", max_bytes_per_batch=None)
+        messages.withColumn("delivery", number).write.partitionBy("delivery").parquet(folder.uri)
+        for delivery in range(count):
+            folder.rename_child(f"delivery={delivery}", f"delivered-{delivery}")
+            yield FolderTopic(f"{folder.uri}/delivered-*")

@@ -82,6 +82,13 @@ def start_aggregation(totals: DataFrame, table: Table, settings: StreamSettings)
     return start_batches(totals, settings, write, "update")
 
 
+def catch_up(stream: StreamingQuery) -> None:
+    """Wait until a running stream has handled all that its topics hold now."""
+    # The first wait can be ended by a look at the topics that began before it did.
+    stream.processAllAvailable()
+    stream.processAllAvailable()
+
+
 def follow(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. An error in one, or an interrupt, stops them all."""
     try:

@@ -1,4 +1,4 @@
-"""The three ways in which the fraud stream scores its events."""
+"""The two ways in which the fraud stream scores its events."""
 
 import logging
 from collections.abc import Iterator
@@ -9,50 +9,56 @@ from pyspark.sql import functions as F
 
 from riskweir.functions.features import feature_vector, placeholder_vector
 from riskweir.models.forests import RiskModel
-from riskweir.models.registry import ModelRegistry, Version
+from riskweir.models.registry import ModelRegistry, UnusableModelError, Version
 from riskweir.operators.frames import union_all
 from riskweir.operators.scoring import model_score, score_events, with_table_score
-from riskweir.sources.tables import Table
 from riskweir.streaming.history import LiveFeatures
 
 logger = logging.getLogger(__name__)
 
 
-def load_or_fall_back(registry: ModelRegistry) -> RiskModel | None:
-    """The newest model, or None with a warning: a stream mustn't stop for want of a model."""
+@contextmanager
+def _despite_an_outage(registry: ModelRegistry) -> Iterator[None]:
+    """A stream mustn't stop for want of a model. One that can never be served does stop it."""
     try:
-        model = registry.load_newest()
-    except Exception:
-        logger.warning("could not load %s; scoring by amount", registry.name, exc_info=True)
-        return None
-    if model is None:
-        logger.warning("no version of %s is registered; scoring by amount", registry.name)
-    return model
+        yield
+    except UnusableModelError:
+        raise
+    except Exception as error:
+        logger.warning("could not load %s, scoring as before: %s", registry.name, error)
 
 
 class NewestModel:
-    """Scores with the version that is newest at the start, on placeholder history inputs."""
+    """Scores with the newest version, on each user's live `history` or else on placeholders.
 
-    def __init__(self, registry: ModelRegistry):
-        self._model = load_or_fall_back(registry)
-
-    @contextmanager
-    def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
-        yield score_events(events, self._model)
-
-
-class NewestModelWithHistory:
-    """Scores with the version that is newest at the start, on each user's live history."""
+    While the registry is empty or can't be read, the amount rule scores and every batch tries
+    again. The first version that loads is kept.
+    """
 
-    def __init__(self, registry: ModelRegistry, history: Table):
-        self._model = load_or_fall_back(registry)
-        self._features = LiveFeatures(history)
+    def __init__(self, registry: ModelRegistry, history: LiveFeatures | None = None):
+        self._registry = registry
+        self._history = history
+        self._model: RiskModel | None = None
+        self._load()
 
     @contextmanager
     def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
-        with self._features(events, commit_id) as featured:
+        if self._model is None:
+            self._load()
+        if self._history is None:
+            yield score_events(events, self._model)
+            return
+        with self._history(events, commit_id) as featured:
             yield score_events(featured, self._model, feature_vector())
 
+    def _load(self) -> None:
+        name = self._registry.name
+        with _despite_an_outage(self._registry):
+            if (newest := self._registry.newest()) is None:
+                raise LookupError(f"no version is registered in {self._registry.folder}")
+            [self._model] = self._registry.load([newest])
+            logger.info("loaded %s version %d from run %s", name, newest.number, newest.run_id)
+
 
 class ModelInForce:
     """Scores each message with the highest version that was registered when it arrived.
@@ -84,16 +90,12 @@ class ModelInForce:
         yield with_table_score(union_all([*parts, unscored]), F.col("score"), F.col("version"))
 
     def _refresh(self, first_us: int, last_us: int) -> None:
-        try:
+        with _despite_an_outage(self._registry):
             versions = _in_force(self._registry.history(), first_us, last_us)
             new = [version for version in versions if version not in self._models]
             self._models.update(zip(new, self._registry.load(new)))
-        except Exception:
-            name = self._registry.name
-            logger.warning("could not load %s; scoring as before", name, exc_info=True)
-            return
-        for unused in self._models.keys() - set(versions):
-            self._models.pop(unused).release()
+            for unused in self._models.keys() - set(versions):
+                self._models.pop(unused).release()
 
 
 def _in_force(highest_first: list[Version], first_us: int, last_us: int) -> list[Version]:

@@ -6,11 +6,12 @@ import uuid
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskweir import schemas
 from riskweir.cli import COMMANDS, build_parser, main, options
 from riskweir.plans import features_sql, streams_sql, upkeep_sql
 from riskweir.sources.topics import KafkaTopic
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, column
+from tests.support import assert_matches_sql, assert_same_rows, column, run_sql
 
 SMALL_FORESTS = "--trees 8 --max-depth 3 --isolation-trees 4"
 
@@ -63,7 +64,7 @@ def test_published_payments_are_ingested_unchanged(shell, awkward_dir, tmp_path)
     shell("publish payments --input {data}/payments.parquet --topic {out}/topic")
     for _ in range(2):
         shell("ingest --once --topic {out}/topic {warehouse} --table raw --checkpoint {out}/state")
-    assert_matches_sql(shell.sql("TABLE raw"), awkward_dir, "FROM payments")
+    assert_matches_sql(shell.sql("TABLE raw").drop("event_date"), awkward_dir, "FROM payments")
     assert (tmp_path / "state" / "offsets").is_dir()
 
 
@@ -71,6 +72,10 @@ _EVENTS, _PAYMENTS = "{data}/fraud_messages.parquet", "{data}/payment_messages.p
 _TABLE_COMMANDS = {
     "first_payments": (f"deduplicate --once --topic {_PAYMENTS}", streams_sql.FIRST_PAYMENT_COPIES),
     "hourly_risk": (f"track hourly_risk --once --topic {_EVENTS}", streams_sql.HOURLY_RISK),
+    "payment_reviews": (
+        f"review --once --topic {_EVENTS} --payment-topic {_PAYMENTS} --registry {{data}}",
+        streams_sql.PAYMENTS_AFTER_ALERTS,
+    ),
     "live": (
         f"track message_features --once --topic {_EVENTS} --table live",
         streams_sql.LIVE_HISTORY_FEATURES,
@@ -91,36 +96,45 @@ _TABLE_COMMANDS = {
 def test_a_command_fills_its_table(shell, awkward_dir, table):
     line, sql = _TABLE_COMMANDS[table]
     shell(line, "{warehouse}")
-    assert_matches_sql(shell.sql(f"TABLE {table}"), awkward_dir, sql)
+    columns = run_sql(awkward_dir, sql).column_names
+    assert_matches_sql(shell.sql(f"TABLE {table}")[columns], awkward_dir, sql)
+
+
+_IN_THE_CATALOG = "--catalog spark_catalog --format parquet"
 
 
 def test_streams_into_catalog_tables_resume_without_doubling(spark, shell, awkward_dir):
     namespace = f"test_{uuid.uuid4().hex}"
     lines = {
-        "raw": f"ingest-to-catalog --topic {_PAYMENTS}",
-        "scores": f"score-to-catalog --topic {_EVENTS} --registry {{data}}",
+        "raw": f"ingest --topic {_PAYMENTS}",
+        "scores": f"score --topic {_EVENTS} --registry {{data}}",
     }
     for table, line in [*lines.items()] * 2:
-        target = f"--table {namespace}.{table} --checkpoint {{out}}/{table}"
-        shell(line, target, "--format parquet --once")
+        target = f"--namespace {namespace} --table {table} --checkpoint {{out}}/{table}"
+        shell(line, target, _IN_THE_CATALOG, "--once")
 
     raw, scores = (spark.table(f"{namespace}.{table}") for table in lines)
-    assert_matches_sql(raw, awkward_dir, streams_sql.INGESTED_PAYMENTS)
-    assert_matches_sql(scores, awkward_dir, streams_sql.SCORED_MESSAGES)
+    assert_matches_sql(raw[schemas.PAYMENT.names], awkward_dir, streams_sql.INGESTED_PAYMENTS)
+    assert_matches_sql(scores[schemas.SCORED_EVENT.names], awkward_dir, streams_sql.SCORED_MESSAGES)
     n_quarantined = spark.table(f"{namespace}.scores_quarantine").count()
     assert scores.count() + n_quarantined == len(awkward.FEEDS["fraud_messages"])
 
 
-def test_backfill_replay_and_repair(shell, awkward_dir):
-    places = "--registry {out}/no_models {warehouse}"
+@pytest.mark.parametrize("store", ["--warehouse {out}", _IN_THE_CATALOG], ids=["folder", "catalog"])
+def test_backfill_replay_compact_and_repair(spark, shell, awkward_dir, store):
+    namespace = f"test_{uuid.uuid4().hex}"
+    store += f" --namespace {namespace}"
+    places = f"--registry {{out}}/no_models {store}"
+    statement = f"SELECT {', '.join(schemas.SCORED_EVENT.names)} FROM {namespace}.scored_events"
     shell("backfill --input {data}/fraud_events.parquet --load-id february", places)
     shell(f"replay --topic {_EVENTS}", places)
-    scored = shell.sql("TABLE scored_events").drop("model_version", "message_id", "previous_score")
+    shell("compact scored_events", store)
+    scored = shell.sql(statement)
     assert_matches_sql(scored, awkward_dir, upkeep_sql.REPLAYED_SCORED_TABLE)
 
     for _ in range(2):
         shell("repair", places)
-    added = shell.sql("TABLE scored_events").select(scored.columns).exceptAll(scored)
+    added = shell.sql(statement).exceptAll(scored)
     assert_same_rows(added, [("shouted", None, 6000.0, 5, None, 0.75, True)])
 
 
@@ -130,6 +144,18 @@ def test_predict_answers_as_the_job_does(shell):
     assert_same_rows(answers, shell.result_of("run predict_batch_requests --data {data}").collect())
 
 
+def test_exported_request_bodies_are_those_of_the_result(spark, shell, tmp_path):
+    result = shell.result_of("run model_request_bodies --data {data} --target {out}/bodies")
+    assert column(spark.read.text(f"{tmp_path}/bodies"), "value") == column(result, "body") != []
+
+
+def test_the_saved_scaler_is_that_of_the_result(spark, shell, tmp_path):
+    result = shell.result_of("run scaler_fit --data {data} --target {out}/models")
+    [saved] = spark.read.parquet(f"{tmp_path}/models/model_scalers.parquet").collect()
+    rows = zip(saved.features, range(len(schemas.FEATURES)), saved.means, saved.scales)
+    assert_same_rows(result["feature", "position", "mean", "scale"], rows)
+
+
 def test_a_result_is_printed_unless_it_is_written(shell, capsys):
     shell("run latest_model_versions --data {data}")
     assert "fraud-detector" in capsys.readouterr().out
@@ -148,10 +174,11 @@ def test_a_failed_stream_fails_its_command_and_leaves_none_running(spark, shell,
     assert not spark.streams.active
 
 
-def test_a_stream_runs_every_ten_seconds_from_its_own_checkpoint_by_default(warehouse):
-    line = "ingest --topic payments --servers broker.invalid:9092 --warehouse tables"
-    args = build_parser().parse_args(line.split())
-    settings = options.stream_settings_of(args, warehouse, args.table)
+def test_a_stream_runs_every_ten_seconds_from_its_own_checkpoint_by_default(spark, warehouse):
+    line = "ingest --topic payments --servers broker.invalid:9092"
+    place = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
+    args = build_parser().parse_args(line.split() + place)
+    settings = options.stream_settings_of(spark, args, args.table)
     assert (settings.checkpoint, settings.trigger_seconds) == (warehouse.checkpoint("payments"), 10)
     assert options.topic_of(args) == KafkaTopic("broker.invalid:9092", "payments")
 

@@ -56,6 +56,7 @@ JOBS = [
     (upkeep.merge_payment_messages, upkeep_sql.MERGED_PAYMENTS),
     (upkeep.replay_into_scored_table, upkeep_sql.REPLAYED_SCORED_TABLE),
     (upkeep.rescore_with_newest_version, upkeep_sql.RESCORED_EVENTS),
+    (upkeep.catalog_table_upkeep, upkeep_sql.KEPT_UP_CATALOG_TABLE),
     (features.training_feature_rows, features_sql.TRAINING_FEATURES),
     (features.model_request_bodies, features_sql.REQUEST_BODIES),
     (features.request_feature_rows, features_sql.REQUEST_FEATURES),
@@ -87,6 +88,7 @@ JOBS = [
     (evaluation.blend_weight_sweep, evaluation_sql.BLEND_WEIGHT_SWEEP),
     (evaluation.logged_score_calibration, evaluation_sql.SCORE_CALIBRATION),
     (evaluation.model_version_leaderboard, evaluation_sql.VERSION_LEADERBOARD),
+    (evaluation.model_input_importance, evaluation_sql.INPUT_IMPORTANCE),
     (registry.latest_model_versions, registry_sql.LATEST_VERSIONS),
     (registry.register_finished_runs, registry_sql.EXTENDED_REGISTRY),
     (registry.run_comparison, registry_sql.RUN_SUMMARIES),
@@ -95,6 +97,8 @@ JOBS = [
     (streams.stream_model_refresh, streams_sql.SCORES_BY_VERSION_IN_FORCE),
     (streams.stream_user_velocity, streams_sql.LIVE_HISTORY_FEATURES),
     (streams.stream_score_with_velocity, streams_sql.SCORES_WITH_LIVE_HISTORY),
+    (streams.stream_model_recovery, streams_sql.SCORES_ACROSS_AN_OUTAGE),
+    (streams.stream_payments_after_alert, streams_sql.PAYMENTS_AFTER_ALERTS),
     (streams.stream_ingest_payments, streams_sql.INGESTED_PAYMENTS),
     (streams.stream_ingest_resume, streams_sql.LANDED_AND_INGESTED_PAYMENTS),
     (streams.stream_dedup_payments, streams_sql.FIRST_PAYMENT_COPIES),

@@ -1,31 +1,44 @@
 """The streams across batches, failures and restarts. All messages are made up for the tests."""
 
+import os
 import time
+from collections import Counter
 from itertools import count, starmap
+from pathlib import Path
+from statistics import mean
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskweir import schemas
+from riskweir.models import registry as registry_module
 from riskweir.models.registry import ModelRegistry
 from riskweir.plans import shared_sql, streams_sql
 from riskweir.plans.streams import stream_ingest_payments, stream_score_rule_fallback
+from riskweir.sources import tables
 from riskweir.sources.inputs import input_path, read_input
 from riskweir.sources.tables import Table
 from riskweir.sources.topics import FolderTopic
 from riskweir.streaming import history, ingest, totals
 from riskweir.streaming.events import start_event_stream
+from riskweir.streaming.ordering import InArrivalOrder, SlowestPartition, UnreadFiles
 from riskweir.streaming.replay import deliveries
-from riskweir.streaming.runner import StreamSettings
+from riskweir.streaming.reviews import ReviewTables, start_reviews
+from riskweir.streaming.runner import StreamSettings, catch_up
 from riskweir.streaming.scoring import ModelInForce, NewestModel
 from tests import awkward
 from tests.support import (
     DAY,
+    HOUR,
     MONDAY,
     assert_matches_sql,
     assert_same_rows,
     column,
     message,
+    tuples,
     write_rows,
 )
 
@@ -36,10 +49,13 @@ class GrowingTopic:
     def __init__(self, folder):
         folder.mkdir()
         self._folder, self._ids = folder, count()
-        self.read_stream = FolderTopic(str(folder)).read_stream
+        self.topic = FolderTopic(str(folder))
+        self.read_stream = self.topic.read_stream
 
-    def send(self, amount, time_ms):
-        number, event = next(self._ids), {"user_id": "ann", "amount": amount, "timestamp": time_ms}
+    def send(self, amount, time_ms, number=None, timestamp=None):
+        """Even numbers go to partition 0, and odd ones to partition 1."""
+        number = next(self._ids) if number is None else number
+        event = {"user_id": "ann", "amount": amount, "timestamp": timestamp or time_ms}
         hidden = self._folder / f"_{number}"
         write_rows(hidden, schemas.MESSAGE, [message(number, event, time_ms)])
         hidden.rename(self._folder / f"{number}.parquet")
@@ -55,20 +71,43 @@ def once(warehouse):
     return StreamSettings(warehouse.checkpoint("job"), trigger_seconds=None)
 
 
-def run_with_a_failure(messages, start, failing: Table, after_the_write: bool):
-    """Read three deliveries. The second fails just before or after a write, and is restarted."""
-    append = failing.append
+class LiveJob:
+    """The stream of live features, which can be run to the end of a topic again and again."""
+
+    KINDS = "message_features", "quarantined_messages", "held_messages", "user_history", "user_hours"
+
+    def __init__(self, warehouse):
+        self.tables = {kind: warehouse.table(kind) for kind in self.KINDS}
+        self._settings = StreamSettings(warehouse.checkpoint("job"), trigger_seconds=None)
+
+    def run(self, topic, horizon=None):
+        output, quarantine, held, *state = self.tables.values()
+        messages, features = topic.read_stream(held.spark), history.LiveFeatures(*state)
+        in_order = InArrivalOrder(held, horizon or UnreadFiles(topic))
+        stream = start_event_stream(messages, features, output, quarantine, self._settings, in_order)
+        stream.awaitTermination()
+        return output.read()
+
+
+def fail_once(table: Table, after_the_write: bool, at_call: int = 0):
+    append, calls = table.append, count()
 
-    def fail_once(rows, commit_id):
-        failing.append = append
+    def failing_append(rows, commit_id):
+        if next(calls) != at_call:
+            return append(rows, commit_id)
         if after_the_write:
             append(rows, commit_id)
         raise OSError("made-up outage")
 
+    table.append = failing_append
+
+
+def run_with_a_failure(messages, start, failing: Table, after_the_write: bool):
+    """Read three deliveries, out of order. The second fails at a write, and is restarted."""
     for number, delivered in enumerate(deliveries(messages, count=3)):
         stream = delivered.read_stream(messages.sparkSession)
         if number == 1:
-            failing.append = fail_once
+            fail_once(failing, after_the_write)
             with pytest.raises(StreamingQueryException, match="made-up outage"):
                 start(stream).awaitTermination()
         start(stream).awaitTermination()
@@ -92,36 +131,127 @@ def test_a_retried_batch_counts_once(
     table, messages = warehouse.table(kind), read_input(spark, awkward_dir, f"{feed}_messages")
     run_with_a_failure(messages, lambda stream: start(stream, table, once), table, after_the_write)
     result = ingest.running_totals(table) if kind == "ingest_progress" else table.read()
-    assert_matches_sql(result, awkward_dir, sql)
+    assert_matches_sql(result.drop("arrived_at"), awkward_dir, sql)
 
 
-@pytest.mark.parametrize("failing", ["quarantined_messages", "message_features", "user_history"])
-def test_live_history_survives_a_failure_after_any_write(
-    spark, warehouse, awkward_dir, once, failing
+@pytest.mark.parametrize("failing", LiveJob.KINDS[:4])
+def test_live_history_survives_interleaved_files_and_a_failure_after_any_write(
+    warehouse, awkward_dir, tmp_path, failing
 ):
-    kinds = ("message_features", "quarantined_messages", "user_history")
-    output, quarantine, state = tables = [warehouse.table(kind) for kind in kinds]
-
-    def start(stream):
-        return start_event_stream(stream, history.LiveFeatures(state), output, quarantine, once)
-
-    messages = read_input(spark, awkward_dir, "fraud_messages")
-    run_with_a_failure(messages, start, tables[kinds.index(failing)], after_the_write=True)
-    assert_matches_sql(output.read(), awkward_dir, streams_sql.LIVE_HISTORY_FEATURES)
-    handled = column(output.read(), "message_id") + column(quarantine.read(), "message_id")
-    assert sorted(handled) == column(messages, "message_id")
-
-
-def test_history_that_no_message_can_need_is_dropped(spark, warehouse, topic, once, monkeypatch):
-    monkeypatch.setattr(history, "FOLD_AFTER_COMMITS", 1)
-    state, output = warehouse.table("user_history"), warehouse.table("message_features")
-    features, quarantine = history.LiveFeatures(state), warehouse.table("quarantined_messages")
-    for amount, day in ((1, 0), (3, 1), (5, 3), (9, 4)):
-        topic.send(amount, MONDAY + day * DAY)
-        stream = start_event_stream(topic.read_stream(spark), features, output, quarantine, once)
-        stream.awaitTermination()
-    assert column(output.read(), "avg_amount_last_24h") == [1.0, 2.0, 5.0, 7.0]
-    assert column(state.read(), "amount") == [5.0, 9.0]
+    records = sorted(awkward.FEEDS["fraud_messages"], key=lambda record: (record[3], record[0]))
+    early, late = records[: len(records) // 2], records[len(records) // 2 :]
+    for number, some in enumerate((early[::2], early[1::2] + late[::2], late[1::2])):
+        write_rows(tmp_path / f"{number}.parquet", schemas.MESSAGE, some)
+        os.utime(tmp_path / f"{number}.parquet", (time.time() + number,) * 2)
+    job, file_by_file = LiveJob(warehouse), FolderTopic(str(tmp_path), max_bytes_per_batch=1)
+
+    fail_once(job.tables[failing], after_the_write=True, at_call=1)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        job.run(file_by_file)
+    output, quarantine = job.run(file_by_file), job.tables["quarantined_messages"].read()
+    assert_matches_sql(output, awkward_dir, streams_sql.LIVE_HISTORY_FEATURES)
+    handled = column(output, "message_id") + column(quarantine, "message_id")
+    assert sorted(handled) == sorted(record[0] for record in records)
+
+
+def test_a_partition_three_hours_behind_keeps_its_place_and_its_full_window(warehouse, topic):
+    # The slow partition's message is a day late, so its window reaches back two days.
+    job, due = LiveJob(warehouse), MONDAY + 2 * DAY
+    topic.send(1, MONDAY, number=0)
+    topic.send(None, MONDAY + 1, number=1)
+    topic.send(20, due + 1000, number=2, timestamp=due)
+    topic.send(40, due + 3 * HOUR, number=4)
+    assert column(job.run(topic.topic, SlowestPartition(2)), "message_id") == [0]
+    topic.send(3, due, number=3, timestamp=MONDAY + DAY)
+    topic.send(7, due, number=5)
+    topic.send(None, due + 3 * HOUR, number=7)
+    output = job.run(topic.topic, SlowestPartition(2))
+    features = output.select("message_id", "tx_per_user_last_1h", "avg_amount_last_24h")
+    assert_same_rows(features, [(0, 1, 1.0), (3, 1, 2.0), (5, 1, 5.0), (2, 2, 10.0)])
+
+
+def test_a_small_batch_reads_only_edge_hours_and_hourly_totals(warehouse, topic, monkeypatch):
+    job, read = LiveJob(warehouse), Mock(wraps=history.history_near)
+    for step in range(60):
+        topic.send(step, MONDAY + step * HOUR // 2)
+    job.run(topic.topic)
+    monkeypatch.setattr(history, "history_near", read)
+    topic.send(60, MONDAY + 59 * HOUR // 2 + 1)
+    newest = job.run(topic.topic).where("message_id = 60")
+
+    assert tuples(newest["tx_per_user_last_1h", "avg_amount_last_24h"]) == [(3, mean(range(12, 61)))]
+    earlier = read.call_args.args[0].where("n_events IS NOT NULL OR amount < 60")
+    rows = tuples(earlier.select("timestamp", "n_events"))
+    hours = Counter(((timestamp - MONDAY) // HOUR, n_events) for timestamp, n_events in rows)
+    assert hours == {(hour, None): 2 for hour in (5, 28, 29)} | {(it, 2): 1 for it in range(6, 28)}
+
+
+def test_history_is_folded_and_dropped_once_no_message_can_need_it(warehouse, topic, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER_COMMITS", 2)
+    job = LiveJob(warehouse)
+    for amount, day in ((1, 0), (3, 0), (8, 1), (5, 4)):
+        topic.send(amount, MONDAY + day * DAY + (amount == 3))
+        output = job.run(topic.topic)
+        if day == 1:
+            assert column(job.tables["user_hours"].read(), "n_events") == [1, 2]
+    assert column(output, "avg_amount_last_24h") == [1.0, 2.0, 4.0, 5.0]
+    for kind in ("user_history", "user_hours"):
+        assert column(job.tables[kind].read(), "amount") == [5.0]
+        assert len([*Path(urlparse(job.tables[kind].location).path).rglob("*.parquet")]) == 1
+
+
+def test_deduplication_keeps_no_payment_fields_in_its_state(spark, warehouse, awkward_dir, once):
+    messages = FolderTopic(input_path(awkward_dir, "payment_messages")).read_stream(spark)
+    ingest.start_first_copies(messages, warehouse.table("first_payments"), once).awaitTermination()
+    state = spark.read.format("statestore").load(once.checkpoint).schema.simpleString()
+    assert not any(f"{name}:" in state for name in schemas.PAYMENT.names[1:])
+
+
+def test_reviews_are_the_same_when_topics_lag_and_a_batch_is_retried(
+    spark, warehouse, sample_dir, once
+):
+    stored = ReviewTables(*map(warehouse.table, ("payment_reviews", "alerts", "watched_payments")))
+    scorer = NewestModel(ModelRegistry(spark, sample_dir))
+    events, payments = (read_input(spark, sample_dir, f"{it}_messages") for it in ("fraud", "payment"))
+    fail_once(stored.reviews, after_the_write=False, at_call=1)
+    for number, topics in enumerate(zip(deliveries(events, 2), deliveries(payments, 2))):
+        streams = [topic.read_stream(spark) for topic in topics]
+        if number == 1:
+            with pytest.raises(StreamingQueryException, match="made-up outage"):
+                start_reviews(*streams, scorer, stored, once).awaitTermination()
+        start_reviews(*streams, scorer, stored, once).awaitTermination()
+    assert stored.reviews.read().agg(F.max("n_alerts")).first()[0] > 1
+    assert_matches_sql(stored.reviews.read(), sample_dir, streams_sql.PAYMENTS_AFTER_ALERTS)
+
+
+def test_a_stream_started_on_an_empty_registry_takes_up_the_first_model(
+    spark, warehouse, topic, once, awkward_dir, caplog
+):
+    caplog.set_level("INFO", "riskweir")
+    registry = ModelRegistry.scratch(spark)
+    written = warehouse.table("scored_events"), warehouse.table("quarantined_messages")
+    scorer = NewestModel(registry)
+    for number in range(2):
+        topic.send(50, MONDAY)
+        start_event_stream(topic.read_stream(spark), scorer, *written, once).awaitTermination()
+        if not number:
+            ModelRegistry(spark, awkward_dir).copy_to(registry.folder)
+    assert_same_rows(written[0].read()["message_id", "model_version"], [(0, None), (1, 10)])
+    assert f"version 10 from run {registry.newest().run_id}" in caplog.text
+
+
+@pytest.mark.parametrize("scorer", [NewestModel, ModelInForce])
+def test_a_model_too_large_to_serve_stops_the_stream(
+    spark, warehouse, topic, once, awkward_dir, monkeypatch, scorer
+):
+    monkeypatch.setattr(registry_module, "MAX_MODEL_NODES", 20)
+    registry = ModelRegistry.scratch(spark)
+    written = warehouse.table("scored_events"), warehouse.table("quarantined_messages")
+    enrich = scorer(registry)
+    ModelRegistry(spark, awkward_dir).copy_to(registry.folder)
+    topic.send(50, time.time_ns() // 10**6)
+    with pytest.raises(StreamingQueryException, match="too large"):
+        start_event_stream(topic.read_stream(spark), enrich, *written, once).awaitTermination()
 
 
 def test_a_running_stream_takes_up_a_new_version(spark, warehouse, topic, awkward_dir):
@@ -133,10 +263,10 @@ def test_a_running_stream_takes_up_a_new_version(spark, warehouse, topic, awkwar
     stream = start_event_stream(messages, ModelInForce(registry), scored, quarantine, settings)
     try:
         topic.send(50, tomorrow)
-        stream.processAllAvailable()
+        catch_up(stream)
         registry.register("old")
         topic.send(50, tomorrow)
-        stream.processAllAvailable()
+        catch_up(stream)
     finally:
         stream.stop()
     assert_same_rows(scored.read().select("message_id", "model_version"), [(0, 10), (1, 11)])
@@ -167,8 +297,22 @@ def test_an_absurd_clock_does_not_stop_the_hourly_totals(spark, warehouse, once,
 
 
 @pytest.mark.parametrize("job", [stream_ingest_payments, stream_score_rule_fallback])
-def test_a_small_batch_is_written_as_one_file(spark, awkward_dir, job):
-    assert len(job(spark, awkward_dir).inputFiles()) == 1
+def test_a_small_batch_is_written_as_one_file_per_event_date(spark, awkward_dir, job):
+    folders = [path.rpartition("/")[0] for path in job(spark, awkward_dir).inputFiles()]
+    assert len(folders) == len(set(folders)) and all("event_date=" in it for it in folders)
+
+
+def test_a_one_day_query_on_a_freshly_streamed_table_reads_that_day(
+    spark, warehouse, topic, once, capsys
+):
+    payments = warehouse.table("payments")
+    for day in range(3):
+        topic.send(day, MONDAY + day * DAY)
+    ingest.start_ingest(topic.read_stream(spark), payments, once).awaitTermination()
+    tuesday = spark.sql(f"SELECT amount FROM {payments.name} WHERE event_date = '2024-03-05'")
+    tuesday.explain("formatted")
+    assert "2024-03-05" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+    assert tuples(tuesday) == [(1.0,)]
 
 
 def test_payments_without_an_id_are_quarantined_untouched(spark, warehouse, awkward_dir, once):
@@ -179,11 +323,14 @@ def test_payments_without_an_id_are_quarantined_untouched(spark, warehouse, awkw
     assert_matches_sql(quarantine.read().select("message_id", "payload"), awkward_dir, without_id)
 
 
-def test_deliveries_follow_the_order_of_arrival(spark, awkward_dir):
-    in_order = sorted(awkward.FEEDS["fraud_messages"], key=lambda record: (record[3], record[0]))
-    sizes = []
-    for delivered in deliveries(read_input(spark, awkward_dir, "fraud_messages"), count=4):
-        ids = column(delivered.read(spark), "message_id")
-        assert ids == sorted(record[0] for record in in_order[: len(ids)])
-        sizes.append(len(ids))
-    assert sizes == pytest.approx([len(in_order) * part / 4 for part in (1, 2, 3, 4)], abs=1)
+def test_deliveries_add_up_to_the_topic_without_a_shuffle(spark, awkward_dir):
+    messages, jobs = read_input(spark, awkward_dir, "fraud_messages"), spark.sparkContext
+    jobs.setJobGroup("deliveries", "cutting a topic")
+    cut = deliveries(messages, 3, F.pmod("message_id", F.lit(2)))
+    topic = next(cut)
+    [job] = jobs.statusTracker().getJobIdsForGroup("deliveries")
+    assert len(jobs.statusTracker().getJobInfo(job).stageIds) == 1
+
+    ids = column(messages, "message_id")
+    assert column(topic.read(spark), "message_id") == [it for it in ids if it % 2 == 0]
+    assert [column(later.read(spark), "message_id") for later in cut] == [ids, ids]

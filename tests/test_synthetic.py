@@ -6,15 +6,19 @@ import numpy as np
 import pytest
 
 from riskweir import schemas
+from riskweir.operators.decoding import decode
+from riskweir.plans import generators
 from riskweir.sources import synthetic
-from tests.support import MONDAY, assert_same_rows, tuples
+from riskweir.sources.inputs import read_input
+from riskweir.sources.topics import FolderTopic
+from tests.support import MONDAY, assert_same_rows, column, tuples
 
 COUNT = 40_000
 
 
 @pytest.fixture
 def ticks(spark):
-    return synthetic.past_ticks(spark, COUNT, end_ms=MONDAY)
+    return synthetic.ticks(spark, COUNT, start_ms=MONDAY)
 
 
 def test_fraud_events(ticks):
@@ -25,7 +29,7 @@ def test_fraud_events(ticks):
     assert set(events.user_id) == {f"user_{number}" for number in range(1000)}
     assert events.amount.between(0, 100).all() and (events.amount == events.amount.round(2)).all()
     assert events.is_fraud.mean() == pytest.approx(0.05, abs=0.005)
-    assert list(events.timestamp[-2:]) == [MONDAY - 500, MONDAY]
+    assert list(events.timestamp[:2]) == [MONDAY, MONDAY + 500]
 
 
 def test_payments(ticks):
@@ -39,7 +43,7 @@ def test_payments(ticks):
 
 
 def test_rows_depend_only_on_their_number_and_the_seed(spark):
-    ticks = synthetic.past_ticks(spark, 50, end_ms=MONDAY)
+    ticks = synthetic.ticks(spark, 50, start_ms=MONDAY)
     rows = tuples(synthetic.payments(ticks))
     assert_same_rows(synthetic.payments(ticks.repartition(3)), rows)
     assert not set(tuples(synthetic.payments(ticks, seed=1))) & set(rows)
@@ -59,3 +63,30 @@ def test_training_rows(spark, behaviour):
     ):
         logs = np.log(amounts)
         assert (logs.mean(), logs.std()) == pytest.approx((mean, deviation), abs=0.03)
+
+
+@pytest.mark.parametrize(
+    "job, table, number",
+    [
+        (generators.generate_fraud_events, "fraud_events", "event_no"),
+        (generators.generate_payments, "payments", "seq"),
+    ],
+)
+def test_a_feed_as_large_as_its_table_is_published(
+    spark, sample_dir, no_rows_dir, tmp_path, job, table, number
+):
+    landed, topic = read_input(spark, sample_dir, table), FolderTopic(str(tmp_path / "topic"))
+    rows, names = job(spark, sample_dir, topic), landed.columns
+    assert column(rows, number) == list(range(landed.count()))
+    assert rows.where(f"timestamp != {generators.START_MS} + 500 * {number}").isEmpty()
+    assert {uuid.UUID(text).version for text in column(rows, names[0])} == {4}
+    assert_same_rows(decode(topic.read(spark), landed.schema)[names], tuples(rows[names]))
+    assert job(spark, no_rows_dir).isEmpty()
+
+
+def test_the_training_set_is_shuffled_and_has_twenty_normal_rows_per_fraud(spark, larger_sample_dir):
+    n_rows = read_input(spark, larger_sample_dir, "training_rows").count()
+    rows = generators.generate_training_rows(spark, larger_sample_dir).toArrow().to_pandas()
+    assert list(rows) == ["row_id", *schemas.FEATURES, "is_fraud"] and rows.notna().all(axis=None)
+    assert sorted(rows.row_id) == list(range(n_rows)) and rows.is_fraud.sum() == round(n_rows / 21)
+    assert abs(rows.row_id.corr(rows.is_fraud)) < 0.05

@@ -1,5 +1,7 @@
 """Stored tables stay whole when jobs are stopped, retried or run again."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,11 +12,12 @@ from riskweir.operators import maintenance
 from riskweir.operators.frames import local_frame
 from riskweir.plans import upkeep
 from riskweir.plans.common import backfilled_table
-from riskweir.sources import tables
+from riskweir.sources import files, tables
+from riskweir.sources.catalog import CatalogNamespace
 from riskweir.sources.inputs import read_input
 from riskweir.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import DAY, MONDAY, assert_same_rows, column, message, run_sql, tuples
+from tests.support import DAY, HOUR, MONDAY, assert_same_rows, column, message, run_sql, tuples
 
 
 def history(spark, *rows):
@@ -30,22 +33,50 @@ def assert_a_rerun_changes_nothing(step, *written):
         assert_same_rows(table.read(), rows)
 
 
-def test_a_commit_is_added_once_even_across_a_rewrite(spark, warehouse):
-    table, rows = warehouse.table("user_history"), history(spark, ("ann", 1.0, MONDAY))
+@pytest.fixture(params=["folder", "catalog"])
+def store(request, spark, warehouse):
+    if request.param == "folder":
+        return warehouse
+    return CatalogNamespace(spark, f"spark_catalog.{warehouse.namespace}", "parquet")
+
+
+def test_a_commit_is_added_once_even_across_a_rewrite(spark, store):
+    table, rows = store.table("user_history"), history(spark, ("ann", 1.0, MONDAY))
     assert [table.append(rows, "first"), table.append(rows, "first")] == [True, False]
     table.replace(table.read())
+    table = store.stored_table("user_history")
     assert [table.append(rows, "first"), table.append(rows, "second")] == [False, True]
     assert spark.table(table.name).count() == 2
 
 
-@pytest.mark.parametrize("write", [tables.Table.append, tables.Table.replace])
-def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
-    table = warehouse.table("user_history")
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, store, write):
+    table = store.table("user_history")
     table.append(history(spark, ("ann", 1.0, MONDAY), ("bob", 2.0, MONDAY)))
     failing = F.when(F.col("user_id") == "bob", F.raise_error("stopped")).otherwise(9.0)
     with pytest.raises(PySparkException):
-        write(table, table.read().withColumn("amount", failing))
-    assert column(warehouse.table("user_history").read(), "amount") == [1.0, 2.0]
+        getattr(table, write)(table.read().withColumn("amount", failing))
+    assert column(store.table("user_history").read(), "amount") == [1.0, 2.0]
+
+
+@pytest.mark.parametrize("n_moves", [1, 2, 3])
+def test_the_next_writer_completes_a_commit_that_was_stopped_half_way(spark, warehouse, n_moves):
+    table, moves = warehouse.table("user_history"), iter([files.move] * n_moves)
+    table.append(history(spark, ("ann", 1.0, MONDAY)))
+    rows = history(spark, ("ann", 2.0, MONDAY), ("ann", 3.0, MONDAY + DAY))
+    with patch.object(files, "move", lambda *it: next(moves)(*it)), pytest.raises(StopIteration):
+        table.append(rows, "second")
+    reopened = warehouse.table("user_history")
+    assert not reopened.append(rows, "second")
+    assert column(reopened.read(), "amount") == [1.0, 2.0, 3.0]
+
+
+def test_commits_share_their_partition_and_an_empty_one_adds_nothing(spark, store):
+    table, rows = store.table("user_history"), history(spark, ("ann", 1.0, MONDAY))
+    for some in (rows, rows.where("amount < 0"), rows):
+        table.append(some)
+    assert [len(sizes) for sizes in table.file_sizes().values()] == [2]
+    assert len(table.read().inputFiles()) == 2
 
 
 def test_a_rewrite_does_not_swallow_an_append_made_meanwhile(spark, warehouse):
@@ -59,15 +90,17 @@ def test_a_new_catalog_finds_the_tables_in_the_folder(spark, warehouse):
     warehouse.table("user_history", "recent").append(history(spark, ("ann", 1.0, MONDAY)))
     reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
     assert list(reopened.stored_tables()) == ["recent"]
-    assert tuples(spark.table(f"{reopened.namespace}.recent")) == [("ann", 1.0, MONDAY)]
+    rows = tuples(spark.table(f"{reopened.namespace}.recent"))
+    assert rows == [("ann", 1.0, MONDAY, MONDAY // HOUR)]
 
 
 def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, warehouse, tmp_path):
     odd = Warehouse(spark, f"{warehouse.namespace}_odd", f"{tmp_path}/the team's café/")
     table = odd.table("user_history")
-    table.append(history(spark, ("ann", 1.0, MONDAY)))
+    for _ in range(2):
+        table.append(history(spark, ("ann", 1.0, MONDAY)))
     maintenance.compact(table)
-    assert table.read().count() == 1
+    assert table.read().count() == 2
 
 
 def test_mistaken_names_are_refused(spark, warehouse, tmp_path):
@@ -87,25 +120,30 @@ def test_a_keyed_table_shows_each_keys_latest_row_across_folds(spark, warehouse,
         table.append(local_frame(spark, [(0, band, revision, 0, 0.0)], schemas.HOURLY_RISK))
     latest = table.read().select("band", "n_events")
     assert_same_rows(latest, [("high", 0), ("medium", 2), ("low", 4)])
-    assert table.commit_count() == 2
+    assert len(table.read().inputFiles()) == 1
 
 
-def test_compaction_keeps_every_row_and_later_appends_are_dated_too(spark, warehouse, awkward_dir):
-    table, landed = warehouse.table("payments"), read_input(spark, awkward_dir, "payments")
-    table.append(landed.repartition(20))
+def test_compaction_keeps_every_row_and_leaves_unchanged_days_alone(spark, store, awkward_dir):
+    table, landed = store.table("payments"), read_input(spark, awkward_dir, "payments")
+    for _ in range(2):
+        table.append(landed.repartition(20))
     assert_a_rerun_changes_nothing(lambda: maintenance.compact(table), table)
-    assert len(table.read().inputFiles()) == len(set(column(table.read(), "event_date")))
+    before = set(table.read().inputFiles())
+    assert len(before) == len(set(column(spark.table(table.name), "event_date"))) > 1
 
-    table.append(landed)
-    table.append(landed.limit(0))
-    assert_same_rows(table.read().drop("event_date"), awkward.FEEDS["payments"] * 2)
+    undated = landed.where("timestamp IS NULL")
+    table.append(undated)
+    maintenance.compact(table)
+    changed = before ^ set(table.read().inputFiles())
+    assert len(changed) == 2 and all(tables.NULL_PARTITION in path for path in changed)
+    assert_same_rows(table.read(), awkward.FEEDS["payments"] * 2 + tuples(undated))
 
 
 def test_compaction_splits_a_day_that_exceeds_the_target_size(spark, warehouse):
     table = warehouse.table("user_history")
     one_day = ("md5(string(id)) AS user_id", "double(id) AS amount", "id AS timestamp")
     table.append(spark.range(20_000).selectExpr(*one_day))
-    maintenance.compact(table, target_file_bytes=table.size_in_bytes() // 6)
+    maintenance.compact(table, target_file_bytes=sum(table.file_sizes()["0"]) // 6)
     assert 3 <= len(table.read().inputFiles()) <= 12
 
 
@@ -123,21 +161,36 @@ def test_a_backfill_keeps_every_event_once(warehouse, awkward_dir):
     assert_same_rows(scored.union(quarantined), awkward.FEEDS["fraud_events"])
 
 
-def test_a_second_replay_inserts_nothing(spark, warehouse, awkward_dir):
-    written = warehouse.table("scored_events"), warehouse.table("quarantined_messages")
+def test_a_second_replay_inserts_nothing(spark, store, awkward_dir):
+    written = store.table("scored_events"), store.table("quarantined_messages")
     messages = read_input(spark, awkward_dir, "fraud_messages")
     assert_a_rerun_changes_nothing(lambda: maintenance.replay(messages, None, *written), *written)
 
 
 def test_a_second_merge_changes_nothing(spark, warehouse, awkward_dir):
     written = warehouse.table("current_payments"), warehouse.table("unmerged_payments")
-    maintenance.land_payments(read_input(spark, awkward_dir, "payments"), written[0])
+    maintenance.land_payments(read_input(spark, awkward_dir, "payments"), *written)
     messages = read_input(spark, awkward_dir, "payment_messages")
     assert_a_rerun_changes_nothing(lambda: maintenance.merge_payments(messages, *written), *written)
 
 
-def test_a_second_rescoring_changes_nothing(spark, warehouse, awkward_dir):
-    scored = backfilled_table(warehouse, awkward_dir, None)
+def test_a_small_merge_writes_only_its_winner_and_leaves_all_files_in_place(
+    spark, warehouse, awkward_dir
+):
+    payments, quarantine = warehouse.table("current_payments"), warehouse.table("unmerged_payments")
+    maintenance.land_payments(read_input(spark, awkward_dir, "payments"), payments, quarantine)
+    before, known = set(payments.read().inputFiles()), column(payments.read(), "id")
+    sent = [message(n, {"id": known[-1], "seq": n, "timestamp": 2 * MONDAY}) for n in range(3)]
+    maintenance.merge_payments(local_frame(spark, sent, schemas.MESSAGE), payments, quarantine)
+
+    after = set(payments.read().inputFiles())
+    assert before < after and column(spark.read.parquet(*after - before), "seq") == [2]
+    assert tuples(payments.read(F.col("origin") == "topic")["id", "seq"]) == [(known[-1], 2)]
+    assert column(payments.read(), "id") == known
+
+
+def test_a_second_rescoring_changes_nothing(spark, store, awkward_dir):
+    scored = backfilled_table(store, awkward_dir, None)
     model = ModelRegistry(spark, awkward_dir).load_newest()
     assert_a_rerun_changes_nothing(lambda: maintenance.rescore(scored, model), scored)
 
