@@ -1,9 +1,8 @@
 """Split the few keys that hold much of the data, or send them down a route of their own."""
 
+import math
 from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 # times the limit then passes for light with a chance below 1e-18.
 _SAMPLED_AT_LIMIT = 50
 
-# A salted join counts rows in at most 65,536 cells, which bounds what it collects and broadcasts.
+# A salted join counts rows in at most 65,536 cells, which bounds what it collects.
 _MAX_SHARES = 8192
 _CELLS_PER_SHARE = 8
 _FEWEST_PER_SALT = 200
@@ -59,22 +58,18 @@ def salted_join(
     salt. `rows` is read twice, so it should be a scan. `how` is any join that keeps no unmatched
     table rows.
     """
-    spark = rows.sparkSession
-    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
-    cell = F.pmod(F.xxhash64(*on), F.lit(shares * _CELLS_PER_SHARE))
-    cells, loads = rows.groupBy(cell).count().toArrow().columns
-    loads = loads.to_numpy()
-    salts = np.ceil(loads / max(loads.sum() / shares, _FEWEST_PER_SALT)).astype(np.int32)
-    busy = pa.table({"busy_cell": cells, "salts": salts}).filter(salts > 1)
-    if not busy.num_rows:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(2 * partitions, _MAX_SHARES)
+    n_cells = shares * _CELLS_PER_SHARE
+    cell = F.pmod(F.xxhash64(*on), F.lit(n_cells)).cast("int")
+    loads = dict(rows.groupBy(cell).count().collect())
+    rows_per_salt = max(sum(loads.values()) / shares, _FEWEST_PER_SALT)
+    salts = [math.ceil(loads.get(number, 1) / rows_per_salt) for number in range(n_cells)]
+    if max(salts) == 1:
         return rows.join(table, list(on), how)
-    busy = F.broadcast(spark.createDataFrame(busy))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(busy, cell == F.col("busy_cell"), "left")
-        return side.withColumn("salt", salt).drop("busy_cell", "salts")
 
-    n_salts = F.coalesce("salts", F.lit(1)).cast("long")
-    rows = salted(rows, F.pmod(F.xxhash64(F.lit("salt"), spread_by), n_salts))
-    table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # One text makes the array a single constant, instead of an expression per cell.
+    n_salts = F.get(F.split(F.lit(",".join(map(str, salts))), ",").cast("array<long>"), cell)
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(F.lit("salt"), spread_by), n_salts))
+    table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(table, [*on, "salt"], how).drop("salt")
