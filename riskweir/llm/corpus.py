@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskweir.llm.kernels.text import CHUNK_BYTES, chunks
-from riskweir.operators.frames import spread
 from riskweir.operators.ranks import numbered_by, random_key
 from riskweir.session import session_settings
 from riskweir.sources.scratch import materialize, stored
@@ -41,7 +40,7 @@ class Corpus:
         self._inner = [roles.get(at, f"column_{at}") for at in range(len(self._outer))]
         rows = docs.toDF(*self._inner)
         rows = _with_key(rows) if "id" in columns else rows
-        self.rows = spread(rows)
+        self.rows = _on_all_cores(rows)
 
     def joined(self, findings: DataFrame, how: str = "left") -> DataFrame:
         """The rows with their `findings`, a narrow table that has at most one row per `key`.
@@ -62,6 +61,13 @@ class Corpus:
         return self.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Share out a table that lies in too few partitions to keep the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    filled = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * filled > cores else rows.repartition(cores)
+
+
 def _with_key(rows: DataFrame) -> DataFrame:
     """Distinct integer ids serve as keys. With any others, the rows are sorted and numbered."""
     if isinstance(rows.schema["id"].dataType, IntegralType):
