@@ -55,7 +55,9 @@ def _volume_options(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, help="default: another one for every run")
 
 
-def _history(spark: SparkSession, args: Namespace, name: str) -> tuple[LiveFeatures, InArrivalOrder]:
+def _history(
+    spark: SparkSession, args: Namespace, name: str
+) -> tuple[LiveFeatures, InArrivalOrder]:
     """The live history of the stream that writes the named table, and what keeps it in order."""
     horizon, warehouse = options.horizon_of(args), options.warehouse_of(spark, args)
     events = warehouse.table("user_history", f"{name}_history")
@@ -120,9 +122,8 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _scoring_options(parser: ArgumentParser) -> None:
-    way = parser.add_mutually_exclusive_group()
-    way.add_argument("--history", action="store_true", help="score on each user's live history")
-    way.add_argument("--refresh", action="store_true", help="take up new versions while running")
+    parser.add_argument("--history", action="store_true", help="score on each user's live history")
+    parser.add_argument("--refresh", action="store_true", help="take up new versions while running")
     parser.add_argument("--train-on", metavar="PATH", help="first train a version on these rows")
 
 
@@ -148,7 +149,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     store = options.store_of(spark, args)
     stream = start_event_stream(
         options.topic_of(args).read_stream(spark),
-        ModelInForce(registry) if args.refresh else NewestModel(registry, history),
+        (ModelInForce if args.refresh else NewestModel)(registry, history),
         store.table("scored_events", args.table),
         store.table("quarantined_messages", f"{args.table}_quarantine"),
         settings,

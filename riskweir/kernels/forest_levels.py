@@ -114,7 +114,9 @@ class PartialForest:
             drawn = bootstrap.draws(tree)
             in_bag = np.flatnonzero(drawn > 0)
             cells, drawn = all_cells.take(in_bag), drawn.take(in_bag)
-            slots = (np.cumsum(self.is_open[tree]) * self.is_open[tree]).take(self._nodes(tree, cells))
+            # Open nodes get the slots from 1; slot 0 takes the cells that ended in a leaf.
+            slot_of_node = np.cumsum(self.is_open[tree]) * self.is_open[tree]
+            slots = slot_of_node.take(self._nodes(tree, cells))
             waiting = np.flatnonzero(slots > 0)
             cells, drawn, slots = cells.take(waiting), drawn.take(waiting), slots.take(waiting) - 1
 
@@ -155,7 +157,7 @@ class PartialForest:
         self.is_open[tree, node] = False
 
     def _nodes(self, tree: int, cells: np.ndarray) -> np.ndarray:
-        """The node that each cell reaches at the present depth; below a leaf, one that isn't open."""
+        """The node that each cell reaches at the present depth; below a leaf, a closed one."""
         offset = bin_offset(np.maximum(self.feature[tree], 0).astype(np.int64))
         tested_bits, limit = (MAX_BINS - 1) << offset, self.last_left_bin[tree] << offset
         nodes = np.full(len(cells), ROOT)

@@ -42,7 +42,7 @@ def payments_after_alerts(payments: DataFrame, alerts: DataFrame) -> DataFrame:
         .withColumns({name: total.over(so_far) for name, total in totals.items()})
         .where(paid_at.isNotNull())
         .groupBy("user_id", paid_at.alias("timestamp"))
-        .agg(F.sum(F.col("sign") * F.col("n")).alias("n_alerts"), F.max("latest").alias("last_alert_ms"))
+        .agg(F.sum(F.expr("sign * n")).alias("n_alerts"), F.max("latest").alias("last_alert_ms"))
         .where("n_alerts > 0")
     )
     return salted_join(payments, matches, ["user_id", "timestamp"], "message_id")

@@ -79,6 +79,7 @@ def replay_repaired(model: RiskModel | None, scored: Table, quarantine: Table) -
 
 def rescore(scored: Table, model: RiskModel | None) -> None:
     """Replace every score by that of `model`, and keep the one before it in `previous_score`."""
+    scored.finish_pending()
     before = scored.read().withColumnsRenamed(
         {"ai_risk_score": "old_score", "model_version": "old_version"}
     )
@@ -116,6 +117,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
     The write rebalances by partition, which gives a small one a file and splits a large one.
     """
+    table.finish_pending()
     untidy = {
         partition: sizes
         for partition, sizes in table.file_sizes().items()

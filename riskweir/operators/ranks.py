@@ -56,8 +56,8 @@ def numbered_by(rows: DataFrame, *order: Column | str) -> DataFrame:
     """
     # The first numbering only lets the sort split a flood of equal rows.
     in_order = rows.withColumn("position", F.monotonically_increasing_id()).sort(*order, "position")
-    in_order = materialize(in_order.withColumn("position", F.monotonically_increasing_id()), "sorted")
-    in_order = in_order.withColumn("part", F.shiftright("position", _ROW_BITS))
+    in_order = in_order.withColumn("position", F.monotonically_increasing_id())
+    in_order = materialize(in_order, "sorted").withColumn("part", F.shiftright("position", _ROW_BITS))
     rows_before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = in_order.groupBy("part").count().select("part", rows_before.alias("offset"))
     position = F.col("offset") + F.col("position") % (1 << _ROW_BITS)

@@ -35,7 +35,7 @@ def _batch_instances(requests: DataFrame) -> DataFrame:
     # with a brace leaves real objects as the only elements that do.
     body = F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" ')
     batches = with_json_fields(requests.where(F.col("endpoint") == "batch"), body, _BATCH)
-    # A mistyped `instances` fails that parse even if a later one wins, so such a body is read again.
+    # A mistyped `instances` fails that parse even if a later one wins, so its body is read again.
     batches = batches.withColumnRenamed("fields", "typed")
     batches = with_json_values(batches, F.when(F.col("typed").isNull(), body), _BATCH.names)
     last = F.col("fields.instances")

@@ -99,7 +99,8 @@ def totals_by_hour_slices(
     totals = slices.withColumns(older_hours).where(F.col("age") == 0).withColumns(own_hour)
     # A flood of equal rows differs only in the partitions that it comes from.
     place = F.struct(F.spark_partition_id(), *rows.columns)
-    joined = salted_join(rows, totals.select(*key, "timestamp", *TOTALS), ["timestamp", *key], place)
+    instant = ["timestamp", *key]
+    joined = salted_join(rows, totals.select(*instant, *TOTALS), instant, place)
     return joined.select(*rows.columns, *TOTALS)
 
 

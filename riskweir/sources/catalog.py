@@ -4,6 +4,7 @@ They are written through Spark's table API alone, so they also work on object st
 as atomic as the format makes it.
 """
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
@@ -20,6 +21,7 @@ from riskweir.sources.tables import (
     Check,
     Partitioning,
     Table,
+    batch_commit_id,
     plain_name,
     set_locations,
 )
@@ -35,23 +37,27 @@ class CatalogTable(Table):
     """A table by its dotted name. Each row records the `commit_id` that wrote it."""
 
     def __init__(
-        self, spark: SparkSession, name: str, table_format: str, schema: StructType, by: Partitioning
+        self, spark: SparkSession, name: str, using: str, schema: StructType, by: Partitioning
     ):
         super().__init__(spark, name, schema, by)
-        self._format = table_format
+        self._format = using
+        self._next_batch: str | None = None
         # Rewritten rows lose their commit ids, so these are listed in a second table first.
         self._ledger = f"{name}_commits"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, commit_id STRING, "
-            f"{by.column} {by.type}) USING {table_format} PARTITIONED BY ({by.column})"
+            f"{by.column} {by.type}) USING {using} PARTITIONED BY ({by.column})"
         )
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
-        if commit_id and not self._commits().where(F.col("commit_id") == commit_id).isEmpty():
+        if commit_id not in (None, self._next_batch) and self._has_commit(commit_id):
             return False
         self._stamped(rows, commit_id).write.insertInto(self.name)
         # A stream's batch is written through a session of its own.
         self.spark.catalog.refreshTable(self.name)
+        # A stream's batch after one that was new is new too, so only a start searches the table.
+        batch = re.fullmatch(r"([0-9a-f]{32})_(\d+)", commit_id or "")
+        self._next_batch = batch and batch_commit_id(batch[1], int(batch[2]) + 1)
         return True
 
     def replace(
@@ -66,20 +72,20 @@ class CatalogTable(Table):
         swap(self._stamped(rows, None), check or (lambda _: None))
 
     def file_sizes(self) -> dict[str, list[int]]:
-        partition = F.coalesce(F.col(self.partitioning.column).cast("string"), F.lit(NULL_PARTITION))
+        name = F.coalesce(F.col(self.partitioning.column).cast("string"), F.lit(NULL_PARTITION))
         read_up_to = F.input_file_block_start() + F.input_file_block_length()
-        blocks = self.spark.table(self.name).select(partition, F.input_file_name(), read_up_to)
+        blocks = self.spark.table(self.name).select(name, F.input_file_name(), read_up_to)
         listed = blocks.toDF("partition", "file", "size").groupBy("partition", "file").max("size")
         sizes = defaultdict(list)
         for partition, size in collect_at_most(listed.drop("file"), MAX_FILES, "files"):
             sizes[partition].append(size)
         return sizes
 
-    def _commits(self) -> DataFrame:
+    def _has_commit(self, commit_id: str) -> bool:
         commits = self.spark.table(self.name).select("commit_id")
         if self.spark.catalog.tableExists(self._ledger):
-            return commits.union(self.spark.table(self._ledger))
-        return commits
+            commits = commits.union(self.spark.table(self._ledger))
+        return not commits.where(F.col("commit_id") == commit_id).isEmpty()
 
     def _stamped(self, rows: DataFrame, commit_id: str | None) -> DataFrame:
         stamp = F.lit(commit_id).cast("string").alias("commit_id")

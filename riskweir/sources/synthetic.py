@@ -84,8 +84,8 @@ def live_ticks(spark: SparkSession, interval_ms: float = INTERVAL_MS) -> DataFra
     """An endless stream of `seq` and `timestamp`, stamped with the present time."""
     per_second, every = Fraction(1000 / interval_ms).limit_denominator(100_000).as_integer_ratio()
     rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    seq, timestamp = F.expr(f"value DIV {every}"), F.unix_millis("timestamp")
-    return rate.where(rate.value % every == 0).select(seq.alias("seq"), timestamp.alias("timestamp"))
+    due = rate.where(rate.value % every == 0)
+    return due.selectExpr(f"value DIV {every} AS seq", "unix_millis(timestamp) AS timestamp")
 
 
 def fraud_events(ticks: DataFrame, seed: int = 42) -> DataFrame:

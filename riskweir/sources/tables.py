@@ -15,7 +15,7 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def batch_commit_id(stream_id: str, batch_id: int) -> str:
+    """The id under which a stream commits one of its batches."""
+    return f"{stream_id}_{batch_id:09d}"
+
+
 class Partitioning(NamedTuple):
     """A partition column, and how it follows from a row. Partitions are named by its values."""
 
@@ -102,6 +107,9 @@ class Table(ABC):
     def file_sizes(self) -> dict[str, list[int]]:
         """The sizes in bytes of the current files, by partition."""
 
+    def finish_pending(self) -> None:
+        """Complete the write of a job that was stopped after it had committed, if there is one."""
+
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose `key` the table doesn't hold yet."""
         return rows.join(self.read().select(key).distinct(), key, "left_anti")
@@ -154,8 +162,7 @@ class FolderTable(Table):
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, check: Check | None = None
     ) -> None:
-        if self.finish_pending():
-            raise RuntimeError(f"{self.name} had an unfinished write by another job; try again")
+        self.finish_pending()
         old_files = self._files(partitions)
         generation = max(self._generations().values(), default=0) + 1
         with files.OwnFolder(self.spark, self.location, "_staged") as staged:
@@ -176,7 +183,7 @@ class FolderTable(Table):
         return list(self._generations())
 
     def crowded_partitions(self) -> list[str]:
-        """Those with `FOLD_AFTER_COMMITS` commits, of which none holds over two thirds of the bytes.
+        """Those with `FOLD_AFTER_COMMITS` commits, none of which has two thirds of the bytes.
 
         Folding only these copies each row a few times at most, however large the table grows.
         """
@@ -210,12 +217,9 @@ class FolderTable(Table):
                 folders.remove(folder)
                 folder.remove()
 
-    def finish_pending(self) -> bool:
-        """Complete the write of a job that was stopped after it had committed; True if any was."""
-        pending = files.matching_names(self.spark, f"{self.location}/_pending/*")
-        for commit_id in pending:
+    def finish_pending(self) -> None:
+        for commit_id in files.matching_names(self.spark, f"{self.location}/_pending/*"):
             self._move_in(commit_id)
-        return bool(pending)
 
     def _current_rows(self) -> str:
         columns = f"* EXCEPT ({WHOLE.column})" if self.partitioning is WHOLE else "*"
@@ -275,7 +279,7 @@ class FolderTable(Table):
 
 
 def set_locations(
-    spark: SparkSession, table: str, by: Partitioning, places: dict[str, str], moved: Collection[str]
+    spark: SparkSession, table: str, by: Partitioning, places: dict[str, str], moved: Iterable[str]
 ) -> None:
     """Tell the catalog of partitions that are new, and of those that have `moved`."""
     if places:

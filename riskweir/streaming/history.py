@@ -49,15 +49,17 @@ class LiveFeatures:
             return
 
         self._tidy(min(first_arrivals.values()))
-        with totals_in_arrival_order(tracked, self._earlier(tracked, set(first_arrivals))) as totals:
+        earlier = self._earlier(tracked, set(first_arrivals))
+        with totals_in_arrival_order(tracked, earlier) as totals:
             yield features_from_totals(totals.unionByName(alone))
 
         # Remembered only once the output is in, so a batch that is written never finds itself here.
-        needed = tracked.where(epoch_hour("timestamp") >= _oldest_hour(max(first_arrivals.values())))
+        is_needed = epoch_hour("timestamp") >= _oldest_hour(max(first_arrivals.values()))
+        needed = tracked.where(is_needed).withColumn("n_events", F.lit(1))
         side_by_side(
             events.sparkSession,
             partial(self._events.append, needed, commit_id),
-            partial(self._totals.append, _hourly(needed.withColumn("n_events", F.lit(1))), commit_id),
+            partial(self._totals.append, _hourly(needed), commit_id),
         )
 
     def _earlier(self, events: DataFrame, hours: set[int]) -> DataFrame | None:

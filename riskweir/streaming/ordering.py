@@ -8,7 +8,7 @@ which all messages have been read.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweir.functions.event_time import HOUR_MS
@@ -56,50 +56,24 @@ class UnreadFiles:
 
     def __init__(self, topic: FolderTopic):
         self._topic = topic
-        self._unread: dict[int, tuple[int, int, int]] = {}
+        self._incomplete: list[Row] = []
 
     def __call__(self, waiting: DataFrame, previous_us: int) -> int:
-        stored = self._unread or _by_hour(self._topic.read(waiting.sparkSession), previous_us)
         read = _by_hour(waiting, previous_us)
-        self._unread = {hour: it for hour, it in stored.items() if it[0] > read.get(hour, [0])[0]}
-        if self._unread:
-            return min(first_us for _, first_us, _ in self._unread.values())
-        return max((last_us + 1 for _, _, last_us in read.values()), default=previous_us)
+        n_read = {hour.number: hour.size for hour in read}
 
+        def incomplete(hours: list[Row]) -> list[Row]:
+            return [hour for hour in hours if n_read.get(hour.number, 0) < hour.size]
 
-def _by_hour(messages: DataFrame, from_us: int) -> dict[int, tuple[int, int, int]]:
-    """The count, first arrival and last arrival of the messages in each hour."""
-    hours = messages.where(_from(from_us)).groupBy(BY_ARRIVAL.value())
-    totals = hours.agg(F.count("*"), F.min(_arrived_us()), F.max(_arrived_us()))
-    return {row[0]: row[1:] for row in collect_at_most(totals, _MAX_HOURS, "hours of arrival")}
+        self._incomplete = incomplete(self._incomplete) or incomplete(
+            _by_hour(self._topic.read(waiting.sparkSession), previous_us)
+        )
+        if self._incomplete:
+            return min(hour.first_us for hour in self._incomplete)
+        return max((hour.last_us + 1 for hour in read), default=previous_us)
 
 
-class InArrivalOrder:
-    """Takes a batch's screened messages and gives those, of any batch, whose turn has come.
-
-    Each batch stores what it holds back together with a row that marks its horizon, before it
-    hands anything on. So a retried batch hands on the same messages.
-    """
-
-    def __init__(self, held: FolderTable, horizon: Horizon):
-        self._held = held
-        self._horizon = horizon
-
-    def __call__(self, screened: DataFrame, commit_id: str) -> DataFrame:
-        self._held.finish_pending()
-        is_own, is_mark = F.col("batch") == commit_id, F.col("message_id").isNull()
-        horizons = (F.max(F.when(which, _arrived_us())) for which in (~is_own, is_own))
-        previous_us, horizon_us = self._held.read(is_mark).agg(*horizons).first()
-        previous_us = _BEFORE_ALL_US if previous_us is None else previous_us
-        self._held.expire(before=previous_us // (1000 * HOUR_MS))
-
-        new = screened.withColumn("batch", F.lit(commit_id)).to(self._held.schema)
-        waiting = new.union(self._held.read(_from(previous_us) & ~is_mark & ~is_own))
-        if horizon_us is None:
-            horizon_us = max(self._horizon(waiting, previous_us), previous_us)
-            mark = screened.sparkSession.range(1, numPartitions=1).select(
-                F.lit(commit_id).alias("batch"),
-                F.timestamp_micros(F.lit(horizon_us)).alias("arrived_at"),
-            )
-            self._held.append(new.where(_from(horizon_us)).unionByName(mark, True), commit_id)
-        return waiting.where(~_from(horizon_us)).drop("batch")
+def _by_hour(messages: DataFrame, from_us: int) -> list[Row]:
+    hours = messages.where(_from(from_us)).groupBy(BY_ARRIVAL.value().alias("number"))
+    first, last = F.min(_arrived_us()).alias("first_us"), F.max(_arrived_us()).alias("last_us")
+    return collect_at_most(hours.agg(F.count("*").alias("size"), first, last), _MAX_HOURS, "hours")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweir.session import session_settings
-from riskweir.sources.tables import Table
+from riskweir.sources.tables import Table, batch_commit_id
 
 DEFAULT_TRIGGER_SECONDS = 10
 
@@ -59,7 +59,7 @@ def start_batches(
     stream_id: Future[str] = Future()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{stream_id.result()}_{batch_id:09d}")
+        write(batch, batch_commit_id(stream_id.result(), batch_id))
 
     query = settings.writer_of(rows).outputMode(output_mode).foreachBatch(write_batch).start()
     stream_id.set_result(query.id.replace("-", ""))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.functions.features import feature_vector, placeholder_vector
@@ -28,6 +28,18 @@ def _despite_an_outage(registry: ModelRegistry) -> Iterator[None]:
         logger.warning("could not load %s, scoring as before: %s", registry.name, error)
 
 
+@contextmanager
+def _with_inputs(
+    events: DataFrame, commit_id: str, history: LiveFeatures | None
+) -> Iterator[tuple[DataFrame, Column]]:
+    """The events and their feature vector, from the live `history` or else from placeholders."""
+    if history is None:
+        yield events, placeholder_vector()
+    else:
+        with history(events, commit_id) as featured:
+            yield featured, feature_vector()
+
+
 class NewestModel:
     """Scores with the newest version, on each user's live `history` or else on placeholders.
 
@@ -45,11 +57,8 @@ class NewestModel:
     def __call__(self, events: DataFrame, commit_id: str) -> Iterator[DataFrame]:
         if self._model is None:
             self._load()
-        if self._history is None:
-            yield score_events(events, self._model)
-            return
-        with self._history(events, commit_id) as featured:
-            yield score_events(featured, self._model, feature_vector())
+        with _with_inputs(events, commit_id, self._history) as (events, vector):
+            yield score_events(events, self._model, vector)
 
     def _load(self) -> None:
         name = self._registry.name
@@ -68,8 +77,9 @@ class ModelInForce:
     on with those, or by the amount rule if it has none.
     """
 
-    def __init__(self, registry: ModelRegistry):
+    def __init__(self, registry: ModelRegistry, history: LiveFeatures | None = None):
         self._registry = registry
+        self._history = history
         self._models: dict[Version, RiskModel] = {}
 
     @contextmanager
@@ -78,16 +88,19 @@ class ModelInForce:
         first_us, last_us = events.agg(F.min(arrived_us), F.max(arrived_us)).first()
         if first_us is not None:
             self._refresh(first_us, last_us)
+        with _with_inputs(events, commit_id, self._history) as (events, vector):
+            yield self._scored(events, vector)
 
-        vector, parts = placeholder_vector(), []
+    def _scored(self, events: DataFrame, vector: Column) -> DataFrame:
+        parts = []
         for version in sorted(self._models, reverse=True):
-            in_force = arrived_us >= version.created_us
+            in_force = F.unix_micros("arrived_at") >= version.created_us
             score = model_score(self._models[version], vector).alias("score")
             number = F.lit(version.number).alias("version")
             parts.append(events.where(in_force).select("*", score, number))
             events = events.where(~in_force)
         unscored = events.withColumns({"score": model_score(None, vector), "version": F.lit(None)})
-        yield with_table_score(union_all([*parts, unscored]), F.col("score"), F.col("version"))
+        return with_table_score(union_all([*parts, unscored]), F.col("score"), F.col("version"))
 
     def _refresh(self, first_us: int, last_us: int) -> None:
         with _despite_an_outage(self._registry):

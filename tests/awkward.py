@@ -179,7 +179,8 @@ def _requests() -> list[tuple]:
     singles = [*INSTANCES, None, "", '{"amount": 5', '{"amount": 5} x']
     batches = [f'{{"instances": [{", ".join(INSTANCES)}]}}', '{"instances": [{}, {}]}']
     batches += [*EMPTY_BATCHES, '{"instances": null}', '{"instances": "x"}']
-    batches += ['{"instances":5,"instances":[{"amount":1}]}', '{"instances":[{}],"instances":"[{}]"}']
+    batches += ['{"instances":5,"instances":[{"amount":1}]}']
+    batches += ['{"instances":[{}],"instances":"[{}]"}']
     bodies = [*(("single", body) for body in singles), *(("batch", body) for body in batches)]
     return [(n, endpoint, instant(MONDAY), body) for n, (endpoint, body) in enumerate(bodies)]
 

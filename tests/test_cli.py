@@ -49,7 +49,7 @@ def test_produce_train_score_and_query(shell):
     shell("produce events --count 20 --topic {out}/topic")
     shell(score)
     shell("produce events --count 10 --topic {out}/topic")
-    shell(score, "--train-on {data}/training_rows.parquet", SMALL_FORESTS)
+    shell(score, "--history --refresh --train-on {data}/training_rows.parquet", SMALL_FORESTS)
     by_version = "SELECT model_version, count(DISTINCT transaction_id) AS n FROM scores GROUP BY 1"
     assert_same_rows(shell.sql(by_version), [(None, 30), (1, 20), (2, 10)])
 

@@ -236,8 +236,8 @@ def test_editing_a_later_event_changes_no_other_users_backtest_score(spark, samp
 
 def test_outliers_do_not_depend_on_the_number_of_partitions(spark, sample_dir):
     def outliers(partitions):
-        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
-        with session_settings(spark, settings):
+        settings = {"spark.sql.shuffle.partitions": partitions}
+        with session_settings(spark, settings | {"spark.sql.adaptive.enabled": "false"}):
             return tuples(training.isolation_outlier_events(spark, sample_dir, SMALL))
 
     assert_same_rows(outliers("4"), outliers("7"))
@@ -245,7 +245,10 @@ def test_outliers_do_not_depend_on_the_number_of_partitions(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job, unseen",
-    [(training.random_forest_fit, "split = 'test'"), (training.forest_cross_validation, "fold = 0")],
+    [
+        (training.random_forest_fit, "split = 'test'"),
+        (training.forest_cross_validation, "fold = 0"),
+    ],
 )
 def test_rows_that_are_left_out_do_not_shape_the_forest(spark, sample_dir, tmp_path, job, unseen):
     before = sorted(tuples(job(spark, sample_dir, SMALL).where(unseen)))

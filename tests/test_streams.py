@@ -74,17 +74,18 @@ def once(warehouse):
 class LiveJob:
     """The stream of live features, which can be run to the end of a topic again and again."""
 
-    KINDS = "message_features", "quarantined_messages", "held_messages", "user_history", "user_hours"
+    STATE = ("held_messages", "user_history", "user_hours")
+    KINDS = ("message_features", "quarantined_messages", *STATE)
 
     def __init__(self, warehouse):
         self.tables = {kind: warehouse.table(kind) for kind in self.KINDS}
-        self._settings = StreamSettings(warehouse.checkpoint("job"), trigger_seconds=None)
+        self._once = StreamSettings(warehouse.checkpoint("job"), trigger_seconds=None)
 
     def run(self, topic, horizon=None):
         output, quarantine, held, *state = self.tables.values()
         messages, features = topic.read_stream(held.spark), history.LiveFeatures(*state)
         in_order = InArrivalOrder(held, horizon or UnreadFiles(topic))
-        stream = start_event_stream(messages, features, output, quarantine, self._settings, in_order)
+        stream = start_event_stream(messages, features, output, quarantine, self._once, in_order)
         stream.awaitTermination()
         return output.read()
 
@@ -177,9 +178,9 @@ def test_a_small_batch_reads_only_edge_hours_and_hourly_totals(warehouse, topic,
     job.run(topic.topic)
     monkeypatch.setattr(history, "history_near", read)
     topic.send(60, MONDAY + 59 * HOUR // 2 + 1)
-    newest = job.run(topic.topic).where("message_id = 60")
+    newest = job.run(topic.topic).where("message_id = 60").first()
 
-    assert tuples(newest["tx_per_user_last_1h", "avg_amount_last_24h"]) == [(3, mean(range(12, 61)))]
+    assert (newest.tx_per_user_last_1h, newest.avg_amount_last_24h) == (3, mean(range(12, 61)))
     earlier = read.call_args.args[0].where("n_events IS NOT NULL OR amount < 60")
     rows = tuples(earlier.select("timestamp", "n_events"))
     hours = Counter(((timestamp - MONDAY) // HOUR, n_events) for timestamp, n_events in rows)
@@ -212,7 +213,8 @@ def test_reviews_are_the_same_when_topics_lag_and_a_batch_is_retried(
 ):
     stored = ReviewTables(*map(warehouse.table, ("payment_reviews", "alerts", "watched_payments")))
     scorer = NewestModel(ModelRegistry(spark, sample_dir))
-    events, payments = (read_input(spark, sample_dir, f"{it}_messages") for it in ("fraud", "payment"))
+    events = read_input(spark, sample_dir, "fraud_messages")
+    payments = read_input(spark, sample_dir, "payment_messages")
     fail_once(stored.reviews, after_the_write=False, at_call=1)
     for number, topics in enumerate(zip(deliveries(events, 2), deliveries(payments, 2))):
         streams = [topic.read_stream(spark) for topic in topics]

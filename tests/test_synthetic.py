@@ -84,7 +84,7 @@ def test_a_feed_as_large_as_its_table_is_published(
     assert job(spark, no_rows_dir).isEmpty()
 
 
-def test_the_training_set_is_shuffled_and_has_twenty_normal_rows_per_fraud(spark, larger_sample_dir):
+def test_the_training_set_is_shuffled_with_twenty_normal_rows_per_fraud(spark, larger_sample_dir):
     n_rows = read_input(spark, larger_sample_dir, "training_rows").count()
     rows = generators.generate_training_rows(spark, larger_sample_dir).toArrow().to_pandas()
     assert list(rows) == ["row_id", *schemas.FEATURES, "is_fraud"] and rows.notna().all(axis=None)
