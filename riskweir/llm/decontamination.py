@@ -70,12 +70,13 @@ def find_contamination(
         F.least(item_words, F.lit(_FEWEST_WORDS)),
         F.least(min_similarity * item_words, F.lit(enough_words)),
     )
+    is_match = F.col("score") >= MATCH * needed_words
     similarity = (F.col("score") / (MATCH * item_words)).alias("similarity")
     with Scratch() as scratch:
         found = []
         for block in range(n_blocks):
             with _aligned(texts, item_texts.where(block_of_item == block), max_seed_rate) as rows:
-                found.append(scratch.store(rows.where(rows.score >= MATCH * needed_words), "matches"))
+                found.append(scratch.store(rows.where(is_match), "matches"))
         item_ids = tests.rows.select(F.col("key").alias("item"), F.col("id").alias("item_id"))
         named = salted_join(union_all(found), item_ids, ["item"], "key")
         matches = F.collect_list(F.struct(similarity, "item_id", "start", "end"))

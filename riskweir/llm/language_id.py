@@ -122,7 +122,9 @@ def identify_languages(
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.make_valid_utf8("text"))
     found = text_udf(predict, _PREDICTION, _CHUNK_BYTES)(lettered)
-    return corpus.result(corpus.rows, lang_pred=found.lang, score=found.score, lang_spans=found.spans)
+    return corpus.result(
+        corpus.rows, lang_pred=found.lang, score=found.score, lang_spans=found.spans
+    )
 
 
 def _word_scores(words: LetterWords, profiles: LanguageProfiles, excluded: float) -> np.ndarray:

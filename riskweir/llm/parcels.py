@@ -58,7 +58,8 @@ class Parcels:
         first, *further = self._bits_by_shuffle
         parcels = rows.mapInArrow(partial(self._packed, records_of, first), PARCELS)
         for bits in further:
-            parcels = _grouped(parcels).mapInArrow(partial(self._packed, self._resort, bits), PARCELS)
+            split_further = partial(self._packed, self._resort, bits)
+            parcels = _grouped(parcels).mapInArrow(split_further, PARCELS)
         return parcels
 
     def per_bucket(

@@ -120,7 +120,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all 20-word windows that occurred before, and sum up what is left of every document."""
+    """Remove all 20-word windows that occurred before, and sum up what is left of each text."""
     return remove_repeated_words(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

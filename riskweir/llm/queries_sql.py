@@ -38,7 +38,8 @@ WITH docs AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
-       NOT base_failed AND n_words - n_removed_words >= 20 AND 2 * n_removed_words <= n_words AS kept,
+       NOT base_failed AND n_words - n_removed_words >= 20
+           AND 2 * n_removed_words <= n_words AS kept,
        n_removed_lines, n_removed_words
 FROM counts
 """
@@ -80,7 +81,8 @@ WITH docs AS (
 ), later AS (
     FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1
 ), removed AS (
-    SELECT doc_id, list(DISTINCT first + step) AS places FROM later, range(20) s(step) GROUP BY doc_id
+    SELECT doc_id, list(DISTINCT first + step) AS places
+    FROM later, range(20) s(step) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(len(places), 0) AS n_removed,
        sha256(coalesce(array_to_string([words[i] FOR i IN range(1, len(words) + 1)

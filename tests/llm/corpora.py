@@ -7,7 +7,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskweir.llm.inputs import CORPUS_SCHEMAS
 from riskweir.operators.frames import local_frame
+from riskweir.sources.inputs import input_path
+from tests.support import write_rows
 
 VOCABULARY = ["".join(letters) for letters in product("bdgklmnprst", "aeiouéü", repeat=2)]
 
@@ -42,10 +45,12 @@ def with_repeats(seed: int) -> list[str | None]:
     """Texts with copies, near copies, self-repeats and a passage that a third of them share."""
     rng = random.Random(seed)
     passage, base, twice = prose(rng, 60), prose(rng, 300), prose(rng, 45)
-    texts = [*ODD_TEXTS, base, base, f"{twice}\n{prose(rng, 9)}  {twice}", prose(rng, 30_000) + base]
+    texts = [*ODD_TEXTS, base, base, f"{twice}\n{prose(rng, 9)}  {twice}"]
+    texts += [prose(rng, 30_000) + base]
     texts += [edited(rng, base, n_edits) for n_edits in range(1, 16)]
     texts += [f"{prose(rng, n % 7)} {passage}\t{prose(rng, n % 11)}" for n in range(50)]
-    texts += [f"{prose(rng, n)} {' '.join(base.split()[n : 2 * n + 5])} z{n}" for n in range(10, 50)]
+    excerpts = [" ".join(base.split()[n : 2 * n + 5]) for n in range(10, 50)]
+    texts += [f"{prose(rng, n)} {excerpt} z{n}" for n, excerpt in enumerate(excerpts)]
     texts += [prose(rng, rng.randrange(120)) for _ in range(40)]
     rng.shuffle(texts)
     return texts
@@ -60,6 +65,10 @@ def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     return table(spark, "doc_id long, text string", list(enumerate(texts)))
 
 
+def write_table(data_dir: str, name: str, rows: Sequence[Sequence]) -> None:
+    write_rows(input_path(data_dir, name), StructType.fromDDL(CORPUS_SCHEMAS[name]), rows)
+
+
 def by_id(result: DataFrame) -> list[dict]:
     """The rows in the order of their first column."""
     return result.toArrow().sort_by(result.columns[0]).to_pylist()

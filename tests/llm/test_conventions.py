@@ -29,6 +29,10 @@ def judge_as_urls(docs):
     return judge_urls(docs, rules, fit_word_model(docs), id_column="doc_id", url_column="text")
 
 
+def mix_up_to_the_caps(docs):
+    return mix_sources(docs, repeating_weights(docs, [1]), volume=9)
+
+
 # Each operator with a result column, its value for a null text, and those for two repeated rows.
 OPERATORS = {
     "lines": (remove_frequent_lines, "kept", False, [True, True]),
@@ -52,7 +56,7 @@ OPERATORS = {
     ),
     "urls": (judge_as_urls, "verdict", "allow", ["allow", "allow"]),
     "near duplicates": (group_near_duplicates, "kept", True, [False, True]),
-    "mixing": (lambda docs: mix_sources(docs, repeating_weights(docs, [1]), volume=9), "copies", 0, [2, 2]),
+    "mixing": (mix_up_to_the_caps, "copies", 0, [2, 2]),
     "bytes": (remove_repeated_bytes, "clean_text", None, ["", ""]),
     "scores": (lambda docs: score_texts(docs, fit_suffix_tree(docs)), "n_tokens", 1, [81, 81]),
     "words": (remove_repeated_words, "clean_text", None, ["", REPEATED]),

@@ -24,7 +24,8 @@ def width_scale(request, monkeypatch) -> float:
 def test_all_occurrences_of_repeated_bytes_are_removed(spark, width_scale):
     texts, width = with_repeats(seed=1), int(200 * width_scale)
     rows = by_id(remove_repeated_bytes(documents(spark, texts), min_bytes=width))
-    for row, text, removed in zip(rows, texts, brute_force.repeated_bytes(texts, width), strict=True):
+    expected = brute_force.repeated_bytes(texts, width)
+    for row, text, removed in zip(rows, texts, expected, strict=True):
         content = (text or "").encode()
         assert (row["n_bytes"], row["n_removed"]) == (len(content), len(removed))
         assert row["removed_spans"] == brute_force.spans(removed)

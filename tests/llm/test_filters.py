@@ -25,7 +25,8 @@ def test_lines_that_a_host_repeats_are_removed_and_depleted_documents_rejected(s
     rows += [(n, bodies[n], "big") for n in range(26, 101)]
     rows += [(101, f"PAGE 1 - All Rights Reserved!\n{bodies[101]}", "other")]
     rows += [(n, f"{notice}\n{prose(rng, 30 * (n - 101))}", None) for n in range(102, 105)]
-    result = by_id(remove_frequent_lines(table(spark, "doc_id long, text string, source string", rows)))
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    result = by_id(remove_frequent_lines(docs))
 
     assert [row["clean_text"] for row in result[:21]] == [f"\n{body}" for body in bodies[:21]]
     assert {(row["n_removed_lines"], row["n_removed_words"]) for row in result[:21]} == {(1, 5)}
@@ -124,14 +125,16 @@ def test_the_longest_rule_decides_and_the_classifier_judges_the_rest(spark):
         "http://gardennews.example.org/": "org/",
         "http://citynews.example.org/garden": "org/",
     }
-    examples = ["http://luckycasinojackpot.test", "http://jackpotpoker.test", "http://luckybets.test"]
+    examples = [f"http://lucky{word}jackpot.test" for word in ("casino", "poker", "bets", "ads")]
     judged = {"http://luckyjackpot.invalid": "block", "http://citygarden.invalid": "allow"}
     odd = [None, "", "example.org/es/", "://", "http://example.org", "http://ÉXAMPLE.org:80/"]
     urls = [*ruled, *examples, *judged, *odd, "http://" + "a." * 50_000 + "net?q#r"]
     text = "<p class='luckyjackpot'>Lucky jackpot &amp; city garden news example test invalid</p>"
-    rules = table(spark, "host string, path string, verdict string", [*URL_RULES, ("net", None, "block")])
+    rules = [*URL_RULES, ("net", None, "block")]
+    rules = table(spark, "host string, path string, verdict string", rules)
     pages = table(spark, "page_id long, url string", list(enumerate(urls)))
-    rows = dict(zip(urls, by_id(judge_urls(pages, rules, fit_word_model(documents(spark, [text]))))))
+    word_model = fit_word_model(documents(spark, [text]))
+    rows = dict(zip(urls, by_id(judge_urls(pages, rules, word_model))))
 
     verdicts = {host + path: verdict for host, path, verdict in URL_RULES}
     for url, row in rows.items():

@@ -38,7 +38,7 @@ def reshared_targets(sizes: dict, words: float) -> dict:
 
 
 @pytest.mark.parametrize("cells", [4, mixing.RANK_CELLS])
-def test_each_source_gives_its_lowest_pareto_ranks_up_to_its_target(spark, docs, monkeypatch, cells):
+def test_each_source_gives_its_lowest_ranks_up_to_its_target(spark, docs, monkeypatch, cells):
     monkeypatch.setattr(mixing, "RANK_CELLS", cells)
     mixed = mix_sources(docs.repartition(cells % 7), repeating_weights(docs, [3, 1, 2]), volume=1.5)
     draws = dict(tuples(spark.range(docs.count()).toDF("key").select("key", uniform(0, "mixing"))))

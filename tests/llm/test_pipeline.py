@@ -2,13 +2,8 @@
 
 import random
 
-from pyspark.sql.types import StructType
-
 import corpus_pipeline
-from riskweir.llm.inputs import CORPUS_SCHEMAS
-from riskweir.sources.inputs import input_path
-from tests.llm.corpora import by_id, edited, prose
-from tests.support import write_rows
+from tests.llm.corpora import by_id, edited, prose, write_table
 
 
 def test_planted_faults_are_gone_from_the_mix(spark, tmp_path):
@@ -16,13 +11,14 @@ def test_planted_faults_are_gone_from_the_mix(spark, tmp_path):
     clean = [prose(rng, 150) for _ in range(30)]
     passage, item, before, after = (prose(rng, n_words) for n_words in (60, 25, 40, 40))
     texts = [*clean, f"{before}\n{passage}", f"{passage}\t{after}"]
-    texts += [None, "12 34", clean[0], edited(rng, clean[1], 1), passage, f"{prose(rng, 90)} {item}"]
+    texts += [None, "12 34", clean[0], edited(rng, clean[1], 1), passage]
+    texts += [f"{prose(rng, 90)} {item}"]
     tables = {
         "documents": [(at, it, "xx", "only", len(it or "")) for at, it in enumerate(texts)],
         "benchmark": [(0, item)],
     }
     for name, rows in tables.items():
-        write_rows(input_path(str(tmp_path), name), StructType.fromDDL(CORPUS_SCHEMAS[name]), rows)
+        write_table(str(tmp_path), name, rows)
 
     mix = by_id(corpus_pipeline.run(spark, str(tmp_path)))
     expected = [*clean, f"{before}\n", f"\t{after}"]

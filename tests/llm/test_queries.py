@@ -1,19 +1,18 @@
 """The corpus queries on the sample tables: against SQL, and by held-out accuracy."""
 
 import hashlib
+import re
 from statistics import mean
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 from riskweir.llm import queries, queries_sql
-from riskweir.llm.inputs import CORPUS_SCHEMAS
 from riskweir.sources.inputs import input_path
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id
-from tests.support import assert_same_rows, tuples, write_rows
+from tests.llm.corpora import ODD_TEXTS, by_id, write_table
+from tests.support import assert_same_rows, tuples
 
 
 def read(data_dir: str, table: str) -> list[dict]:
@@ -22,11 +21,11 @@ def read(data_dir: str, table: str) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def with_odd_texts(sample_dir, tmp_path_factory) -> str:
+def with_odd_texts(spark, sample_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("corpus"))
     rows = [tuple(row.values()) for row in read(sample_dir, "documents")]
     rows += [(-1 - at, text, None, None, None) for at, text in enumerate(ODD_TEXTS)]
-    write_rows(input_path(folder, "documents"), StructType.fromDDL(CORPUS_SCHEMAS["documents"]), rows)
+    write_table(folder, "documents", rows)
     return folder
 
 
@@ -44,7 +43,8 @@ def test_query_equals_its_sql(spark, with_odd_texts, query, sql):
         connection.read_parquet(input_path(with_odd_texts, "documents")).create_view("documents")
         expected = connection.sql(sql).to_arrow_table()
     actual = query(spark, with_odd_texts).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
 
 
@@ -65,7 +65,8 @@ def test_query_runs_no_python_on_executors(spark, sample_dir, query, capsys):
 
 
 def test_held_out_languages_are_right(spark, larger_sample_dir):
-    rows = zip(by_id(queries.languages(spark, larger_sample_dir)), read(larger_sample_dir, "documents"))
+    docs = read(larger_sample_dir, "documents")
+    rows = zip(by_id(queries.languages(spark, larger_sample_dir)), docs, strict=True)
     assert mean(row["lang_pred"] == doc["lang"] for row, doc in rows if row["held_out"]) > 0.97
 
 
@@ -81,7 +82,7 @@ def test_exactly_the_documents_with_a_benchmark_passage_are_contaminated(spark,
 
 
 def test_the_quality_sample_favours_good_documents(spark, larger_sample_dir):
-    kept = {row["doc_id"]: row["kept"] for row in by_id(queries.quality_sample(spark, larger_sample_dir))}
+    kept = dict(tuples(queries.quality_sample(spark, larger_sample_dir)["doc_id", "kept"]))
     labels = read(larger_sample_dir, "labels")
     assert mean(kept[it["doc_id"]] for it in labels if it["quality"] and not it["toxic"]) > 0.9
     assert mean(kept[it["doc_id"]] for it in labels if it["toxic"] or not it["quality"]) < 0.25
@@ -89,11 +90,11 @@ def test_the_quality_sample_favours_good_documents(spark, larger_sample_dir):
 
 def test_every_page_gets_a_verdict_and_telltale_hosts_are_blocked(spark, larger_sample_dir):
     rows = by_id(queries.url_verdicts(spark, larger_sample_dir))
-    urls = [page["url"] for page in read(larger_sample_dir, "pages")]
-    assert [(row["host"], row["path"]) for row in rows] == list(map(brute_force.host_and_path, urls))
+    parts = [brute_force.host_and_path(page["url"]) for page in read(larger_sample_dir, "pages")]
+    assert [(row["host"], row["path"]) for row in rows] == parts
     unruled = [row for row in rows if row["rule"] is None]
     assert {row["verdict"] for row in unruled} == {"allow", "block"}
-    telltale = [row for row in unruled if {"casino", "pills", "bets"} & {*row["host_words"].split()}]
+    telltale = [row for row in unruled if re.search("casino|pills|bets", row["host"])]
     assert {row["verdict"] for row in telltale} == {"block"}
 
 

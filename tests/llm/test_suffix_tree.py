@@ -31,7 +31,7 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_unigrams(spark, monkeypatch
         assert row["n_tokens"] == len(tokens) and row["train_tokens"] == plain.after[()].total()
         assert row["n_known"] == sum(token in plain.after[()] for token in tokens)
         assert (row["base_score"], row["score"]) == pytest.approx(plain.scores(row["text"]))
-    assert sum(row["score"] for row in rows[:40]) > 0.8 * sum(row["base_score"] for row in rows[:40])
+    assert sum(row["score"] - 0.8 * row["base_score"] for row in rows[:40]) > 0
 
 
 def test_a_tree_that_could_outgrow_its_broadcast_is_refused(spark):
