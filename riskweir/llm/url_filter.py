@@ -1,12 +1,12 @@
 """Allow or block URLs by rules, and judge the others by the words in them.
 
 Host names run words together, so a unigram model splits them first. A multinomial naive Bayes
-classifier over the host and path words then learns from the URLs that a rule or a telltale word
-settles, and decides those that no rule fits.
+classifier over the host and path words then learns what sets the known bad URLs apart from all
+others, and decides those that no rule fits.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
@@ -71,16 +71,16 @@ def judge_urls(
     """Give every page a verdict. `rules` has the columns `host`, `path` and `verdict`.
 
     A rule fits its host and all subdomains where the path starts with its own. The longest rule
-    wins, and of equally long ones the blocking one. To the classifier, a host with a telltale word
-    is an example of blocking, and any other URL one of its rule's verdict. Adds:
+    wins, and of equally long ones the blocking one. The classifier's examples of blocking are the
+    URLs that a rule blocks or whose host has a telltale word; all others stand for allowing. Adds:
 
     - `host` (A-Z lower-cased) and `path`, and the host's words as `host_words`;
     - `rule`, its host and path run together, or null;
     - `verdict`: the rule's, else "block" if `block_probability` is over `block_above`.
 
-    A URL that is null or has no "://" has an empty host and path. It is allowed, as is any other
-    that holds no learned word, and all are if either verdict has no example. Rules with a null in
-    them fit nothing. Repeated rows each count as an example.
+    A URL that is null or has no "://" has an empty host and path. Like any other without a word,
+    it has no probability and is allowed; so are all if nothing is known to be bad. Rules with a
+    null in them fit nothing. Repeated rows each count as an example.
     """
     corpus = Corpus(pages, id=id_column, url=url_column)
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
@@ -94,7 +94,7 @@ def judge_urls(
         parts = scratch.store(parts, "urls")
         ruled = scratch.store(parts.join(_longest_rules(parts, rules), "key", "left"), "ruled")
         telltale = F.arrays_overlap("host_words", F.lit(list(telltale_words)).cast("array<string>"))
-        odds = _naive_bayes_log_odds(ruled, F.when(telltale, True).otherwise(F.col("blocks")))
+        odds = _naive_bayes_log_odds(ruled, telltale | F.col("blocks").eqNullSafe(True))
         judged = keep(ruled.drop("path_words").join(odds, "key", "left"), "judged-urls")
 
     probability = (1 + F.tanh(F.col("log_odds") / 2)) / 2
@@ -115,7 +115,7 @@ def _checked(vocabulary_size: int) -> int:
     return vocabulary_size
 
 
-def _splitter(pages: DataFrame, word_model: dict[str, float]):
+def _splitter(pages: DataFrame, word_model: dict[str, float]) -> Callable[[str], Column]:
     _checked(len(word_model))
     shared = pages.sparkSession.sparkContext.broadcast(word_model)
 
@@ -147,7 +147,7 @@ def _longest_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _naive_bayes_log_odds(urls: DataFrame, label: Column) -> DataFrame:
-    """Per `key` with a learned word, the `log_odds` of a true `label`, with add-one smoothing."""
+    """Per `key` with a word, the `log_odds` of a true `label`, with add-one smoothing."""
 
     def features(part: str) -> Column:
         def bucket(word: Column) -> Column:
@@ -158,9 +158,10 @@ def _naive_bayes_log_odds(urls: DataFrame, label: Column) -> DataFrame:
 
     urls = urls.withColumn("label", label)
     by_class = F.count_if("label").alias("blocked"), F.count_if(~F.col("label")).alias("allowed")
-    feature = F.explode(F.concat(features("host_words"), features("path_words")))
+    # A word counts once per URL, so that no single long URL can sway the model.
+    feature = F.explode(F.array_union(features("host_words"), features("path_words")))
     tokens = urls.select("key", "label", feature.alias("feature"))
-    counts = tokens.where(F.col("label").isNotNull()).groupBy("feature").agg(*by_class).toArrow()
+    counts = tokens.groupBy("feature").agg(*by_class).toArrow()
     examples = urls.agg(*by_class).first()
 
     def log_likelihood(name: str) -> Column:

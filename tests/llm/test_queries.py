@@ -93,7 +93,7 @@ def test_every_page_gets_a_verdict_and_telltale_hosts_are_blocked(spark, larger_
     parts = [brute_force.host_and_path(page["url"]) for page in read(larger_sample_dir, "pages")]
     assert [(row["host"], row["path"]) for row in rows] == parts
     unruled = [row for row in rows if row["rule"] is None]
-    assert {row["verdict"] for row in unruled} == {"allow", "block"}
+    assert mean(row["verdict"] == "allow" for row in unruled if "-" not in row["host"]) > 0.9
     telltale = [row for row in unruled if re.search("casino|pills|bets", row["host"])]
     assert {row["verdict"] for row in telltale} == {"block"}
 
