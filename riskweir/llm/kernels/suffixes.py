@@ -15,12 +15,16 @@ MAX_RUN = 256
 
 
 class Runs(NamedTuple):
-    """Runs of consecutive suffixes that share a bucket. `starts` are flat positions."""
+    """Runs of consecutive suffixes that share a bucket. `starts` are flat positions.
+
+    Only a run whose minimizer `recurs` within it can hold two suffixes that agree.
+    """
 
     buckets: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     n_suffixes: np.ndarray
+    recurs: np.ndarray
 
 
 def bucket_runs(texts: Bytes, depth: int, choices: int) -> Runs:
@@ -29,26 +33,36 @@ def bucket_runs(texts: Bytes, depth: int, choices: int) -> Runs:
     The minimizer is the least hash among the `choices` longest substrings of equal length. Suffixes
     that agree to `depth` share it, and so do about `choices / 2` neighbours in the text.
     """
-    data = np.frombuffer(texts.data, np.uint8)
-    changes, minimizers = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for at in range(0, len(data) - depth + 1, _BLOCK):
-        hashes = window_hashes(data[at : at + _BLOCK + depth - 1], depth - choices + 1)
-        least = _sliding_minimum(hashes, choices)
-        firsts = run_starts(least)
-        changes.append(at + firsts)
-        minimizers.append(least[firsts])
-    changes, minimizers = np.concatenate(changes), np.concatenate(minimizers)
+    changes, minimizers = _minimizer_occurrences(texts.data, depth, choices)
     firsts = run_starts(minimizers)
-    changes, minimizers = changes[firsts], minimizers[firsts]
+    recurs = np.diff(firsts, append=len(changes)) > 1
+    changes, buckets = changes[firsts], mix(minimizers[firsts])
 
     bounds = np.sort(np.concatenate((changes, texts.offsets)))
     rows = np.searchsorted(texts.offsets[:-1], bounds[:-1], "right") - 1
     ends = np.minimum(bounds[1:], texts.offsets[rows + 1] - depth + 1)
     pieces = -(-np.maximum(ends - bounds[:-1], 0) // MAX_RUN)
     starts = ranges(bounds[:-1], pieces, MAX_RUN)
-    buckets = mix(minimizers[np.searchsorted(changes, starts, "right") - 1])
+    change = np.searchsorted(changes, starts, "right") - 1
     n_suffixes = np.minimum(np.repeat(ends, pieces) - starts, MAX_RUN)
-    return Runs(buckets, np.repeat(rows, pieces), starts, n_suffixes)
+    return Runs(buckets[change], np.repeat(rows, pieces), starts, n_suffixes, recurs[change])
+
+
+def _minimizer_occurrences(data: bytes, depth: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at which the leftmost minimizer moves to another place, and its hash there."""
+    place_bits = (_BLOCK + choices).bit_length()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for at in range(0, len(data) - depth + 1, _BLOCK):
+        block = np.frombuffer(data[at : at + _BLOCK + depth - 1], np.uint8)
+        hashes = window_hashes(block, depth - choices + 1)
+        placed = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
+        least = _sliding_minimum(placed, choices)
+        firsts = run_starts(least)
+        places = (least[firsts] % (1 << place_bits)).view(np.int64)
+        found.append((at + firsts, at + places, hashes[places]))
+    suffixes, places, minimizers = map(np.concatenate, zip(*found))
+    moves = run_starts(places)
+    return suffixes[moves], minimizers[moves]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from riskweir.llm.anchors import RANGES, Anchors, range_rows
 from riskweir.llm.corpus import Corpus, Scratch, keep, text_udf
 from riskweir.llm.kernels.arrays import ranges, run_starts, whole_groups
 from riskweir.llm.kernels.spans import Spans, read_spans
-from riskweir.llm.kernels.suffixes import bucket_runs, tied_suffixes
+from riskweir.llm.kernels.suffixes import Runs, bucket_runs, tied_suffixes
 from riskweir.llm.kernels.text import Bytes, in_chunks
 from riskweir.llm.parcels import Batches
 from riskweir.operators.skew import route_by_load
@@ -55,6 +55,8 @@ def remove_repeated_bytes(
     def minimizers(texts: pa.Array) -> Anchors:
         data = Bytes(texts)
         runs = bucket_runs(data, min_bytes, choices)
+        # A run that may repeat itself is listed twice, so that it is its own hit.
+        runs = Runs(*(np.repeat(column, 1 + runs.recurs) for column in runs))
         indexed = np.ones(len(runs.rows), bool)
         starts = runs.starts - data.offsets[runs.rows]
         return Anchors(runs.buckets, indexed, runs.rows, starts, runs.n_suffixes)
@@ -155,7 +157,8 @@ def _unique_in_buckets(runs: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     buckets = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(runs)))
     in_doubt = np.logical_or.reduceat(single, firsts)[buckets]
     n_suffixes = np.where(in_doubt, np.diff(texts.offsets) - depth + 1, 0)
-    rows, starts = np.repeat(np.arange(len(runs)), n_suffixes), ranges(texts.offsets[:-1], n_suffixes)
+    rows = np.repeat(np.arange(len(runs)), n_suffixes)
+    starts = ranges(texts.offsets[:-1], n_suffixes)
 
     unique = single[rows]
     unique[tied_suffixes(texts, starts, buckets[rows], depth)] = False

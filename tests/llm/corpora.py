@@ -51,6 +51,7 @@ def with_repeats(seed: int) -> list[str | None]:
     texts += [f"{prose(rng, n % 7)} {passage}\t{prose(rng, n % 11)}" for n in range(50)]
     excerpts = [" ".join(base.split()[n : 2 * n + 5]) for n in range(10, 50)]
     texts += [f"{prose(rng, n)} {excerpt} z{n}" for n, excerpt in enumerate(excerpts)]
+    texts += [f"{prose(rng, n)}\n" * (2 + 50 // n) for n in range(1, 30)]
     texts += [prose(rng, rng.randrange(120)) for _ in range(40)]
     rng.shuffle(texts)
     return texts

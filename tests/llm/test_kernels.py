@@ -61,6 +61,8 @@ def test_runs_hold_every_suffix_once_and_equal_windows_share_a_bucket(batch, cho
     buckets = np.repeat(runs.buckets, runs.n_suffixes)
     pairs = {(data.data[start : start + depth], it) for start, it in zip(starts, buckets)}
     assert len(pairs) == len({window for window, _ in pairs})
+    for start, size in zip(runs.starts[~runs.recurs], runs.n_suffixes[~runs.recurs]):
+        assert len({data.data[at : at + depth] for at in range(start, start + size)}) == size
 
 
 @unhurried
