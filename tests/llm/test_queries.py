@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskweir.llm import queries, queries_sql
+from riskweir.llm.__main__ import main
 from riskweir.sources.inputs import input_path
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, write_table
@@ -101,3 +102,9 @@ def test_every_page_gets_a_verdict_and_telltale_hosts_are_blocked(spark, larger_
 def test_the_suffix_tree_beats_unigrams_on_held_out_documents(spark, larger_sample_dir):
     rows = [row for row in by_id(queries.model_scores(spark, larger_sample_dir)) if row["held_out"]]
     assert sum(row["score"] for row in rows) > sum(row["base_score"] for row in rows)
+
+
+def test_the_command_writes_the_same_mix_as_a_rerun(spark, sample_dir, tmp_path):
+    main(["source_mix", "--data", sample_dir, "--output", f"{tmp_path}/mix"], spark)
+    rerun = queries.source_mix(spark, sample_dir)
+    assert by_id(spark.read.parquet(f"{tmp_path}/mix")) == by_id(rerun)
