@@ -4,6 +4,8 @@ Each stage takes a session, all documents that the stage before it kept, and the
 result is written as Parquet to the shared folder, so a lost executor costs no earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from riskweir.llm.near_duplicates import group_near_duplicates
 from riskweir.llm.queries import MIX_VOLUME, MIX_WEIGHTS
 from riskweir.llm.suffix_dedup import remove_repeated_bytes
 from riskweir.operators.frames import pin
+from riskweir.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir), name)
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds the corpus tables")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
