@@ -49,10 +49,14 @@ def test_produce_train_score_and_query(shell):
     shell("produce events --count 20 --topic {out}/topic")
     shell(score)
     shell("produce events --count 10 --topic {out}/topic")
-    shell(score, "--history --refresh --train-on {data}/training_rows.parquet", SMALL_FORESTS)
+    shell(score, "--train-on {data}/training_rows.parquet", SMALL_FORESTS)
     by_version = "SELECT model_version, count(DISTINCT transaction_id) AS n FROM scores GROUP BY 1"
     assert_same_rows(shell.sql(by_version), [(None, 30), (1, 20), (2, 10)])
 
+    shell(score.replace("scores", "as_of_arrival"), "--history --refresh")
+    versions = shell.sql(by_version.replace("scores", "as_of_arrival"))
+    assert_same_rows(versions, [(None, 30), (1, 30)])
+
     shell("compact scores {warehouse}")
     shell("register-finished --registry {out}/models")
     shell("rescore --registry {out}/models {warehouse} --table scores")
