@@ -66,7 +66,8 @@ def candidate_windows(
             hits["key"] = mix(hits["doc"])
             yield _HIT, sorted_by_key(hits)
 
-    sent = parcels.send(texts.select("key", "text"), anchors)
+    # What a chunk settles depends on the rows in it, so a retried task must see them in one order.
+    sent = parcels.send(texts.select("key", "text").sortWithinPartitions("key"), anchors)
     return _by_document(parcels.per_bucket(sent, _hits, RANGES), "candidates")
 
 
