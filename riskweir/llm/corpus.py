@@ -39,6 +39,7 @@ class Corpus:
         roles = {self._outer.index(name): role for role, name in columns.items()}
         self._inner = [roles.get(at, f"column_{at}") for at in range(len(self._outer))]
         rows = docs.toDF(*self._inner)
+        rows = rows.withColumn("text", F.col("text").cast("string")) if "text" in columns else rows
         rows = _with_key(rows) if "id" in columns else rows
         self.rows = _on_all_cores(rows)
 
