@@ -40,7 +40,6 @@ class Seeds(NamedTuple):
 
     hashes: np.ndarray
     items: np.ndarray
-    starts: np.ndarray
     lengths: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "Seeds":
@@ -49,14 +48,15 @@ class Seeds(NamedTuple):
 
 
 def seeds_of(items: Tokens) -> Seeds:
-    """All n-grams of the `SEED_LENGTHS`."""
+    """Each item's distinct n-grams of the `SEED_LENGTHS`."""
     parts = []
     for length in SEED_LENGTHS:
         rows, at = window_starts(items.offsets, length)
         hashes = window_hashes(items.hashes, length)[at]
-        parts.append((hashes, rows, at - items.offsets[rows], np.full(len(at), length, np.int8)))
+        parts.append((hashes, rows, np.full(len(at), length, np.int8)))
     seeds = Seeds(*map(np.concatenate, zip(*parts)))
-    return seeds.take(np.argsort(seeds.hashes))
+    seeds = seeds.take(np.lexsort((seeds.items, seeds.hashes)))
+    return seeds.take(run_starts(seeds.hashes, seeds.items))
 
 
 class SeedIndex:
@@ -88,7 +88,7 @@ def seeded_passages(
 ) -> Iterator[tuple[int, int, int, int]]:
     """(row, item, start, end) of the passages around clusters of one item's seeds.
 
-    Positions are flat. A passage has room for the whole item, and half of it more on each side.
+    Positions are flat. On each side of its seeds, a passage has room for the item and half of it.
     """
     at, first = index.find(tokens)
     sharing = np.searchsorted(seeds.hashes, seeds.hashes[first], "right") - first
@@ -99,9 +99,8 @@ def seeded_passages(
     firsts = run_starts(hits.items, rows, np.cumsum(np.diff(at, prepend=0) > lengths))
 
     rows, items, lengths = rows[firsts], hits.items[firsts], lengths[firsts]
-    starts = np.minimum.reduceat(at - hits.starts, firsts) - lengths // 2
-    ends = np.maximum.reduceat(at - hits.starts, firsts) + lengths + lengths // 2
-    starts, ends = starts.clip(min=tokens.offsets[rows]), ends.clip(max=tokens.offsets[rows + 1])
+    starts = np.maximum(at[firsts] - 3 * lengths // 2, tokens.offsets[rows])
+    ends = np.minimum(np.maximum.reduceat(at, firsts) + 3 * lengths // 2, tokens.offsets[rows + 1])
     seed_words = np.add.reduceat(hits.lengths, firsts, dtype=np.int64)
     enough = seed_words >= np.minimum(lengths, _MIN_SEED_WORDS)
     return zip(*(column[enough].tolist() for column in (rows, items, starts, ends)))
