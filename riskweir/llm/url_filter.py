@@ -45,17 +45,20 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def fit_word_model(
-    docs: DataFrame, *, vocabulary_size: int = 100_000, text_column: str = "text"
+    docs: DataFrame, *, min_share: float = 1e-6, text_column: str = "text"
 ) -> dict[str, float]:
-    """Log probabilities of the most frequent words of all texts, lower-cased, markup aside."""
+    """Log probabilities of the words that make up `min_share` of all, lower-cased, markup aside."""
+    if min_share < 1 / MAX_VOCABULARY:
+        raise ValueError(f"min_share allows for more than {MAX_VOCABULARY} words")
     prose = F.regexp_replace(F.lower("text"), r"<[^<>]*>|&\w+;", " ")
     word = F.explode(F.regexp_extract_all(prose, F.lit(r"\p{L}+"), 0)).alias("word")
     words = Corpus(docs, text=text_column).rows.select(word)
-    counts = words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(_checked(vocabulary_size)).toArrow()
-    top = dict(zip(*top.to_pydict().values()))
-    total = sum(top.values())
-    return {word: math.log(count / total) for word, count in top.items()}
+    with Scratch() as scratch:
+        counts = words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
+        counts = scratch.store(counts, "words")
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        frequent = counts.where(F.col("count") >= min_share * total).collect()
+    return {word: math.log(count / total) for word, count in frequent}
 
 
 def judge_urls(
@@ -109,14 +112,9 @@ def judge_urls(
     )
 
 
-def _checked(vocabulary_size: int) -> int:
-    if vocabulary_size > MAX_VOCABULARY:
-        raise ValueError(f"a word model holds at most {MAX_VOCABULARY} words")
-    return vocabulary_size
-
-
 def _splitter(pages: DataFrame, word_model: dict[str, float]) -> Callable[[str], Column]:
-    _checked(len(word_model))
+    if len(word_model) > 2 * MAX_VOCABULARY:
+        raise ValueError("the word model is too large to be broadcast")
     shared = pages.sparkSession.sparkContext.broadcast(word_model)
 
     def split_names(names: pa.Array) -> pa.Array:
