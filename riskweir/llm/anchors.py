@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.kernels.arrays import mix, positions_in, run_starts
-from riskweir.llm.kernels.spans import covered_by_windows
+from riskweir.llm.kernels.spans import covered_by_windows, read_spans
 from riskweir.llm.kernels.text import in_chunks
 from riskweir.llm.parcels import Batches, Chunks, Parcels, as_records, sorted_by_key
 
@@ -68,7 +68,12 @@ def candidate_windows(
 
     # What a chunk settles depends on the rows in it, so a retried task must see them in one order.
     sent = parcels.send(texts.select("key", "text").sortWithinPartitions("key"), anchors)
-    return _by_document(parcels.per_bucket(sent, _hits, RANGES), "candidates")
+    hits = _by_document(parcels.per_bucket(sent, _hits, RANGES), "hits")
+    return hits.select("key", F.arrow_udf(_merged, SPANS)("hits").alias("candidates"))
+
+
+def _merged(ranges: pa.Array) -> pa.Array:
+    return read_spans(ranges).to_lists(len(ranges))
 
 
 def _first_and_recurring(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

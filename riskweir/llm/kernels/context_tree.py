@@ -46,19 +46,24 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def events_of(tree: Tree, tokens: np.ndarray) -> np.ndarray:
     """Each token as an `EVENT` after its longest context in use. A text starts after an end."""
-    keys, contexts, known = tokens.copy(), *np.zeros((2, len(tokens)), np.int32)
-    at, nodes, depth = np.arange(len(tokens)), np.zeros(len(tokens), np.int32), 0
-    while len(at) and depth <= tree.depths[tree.in_use].max():
-        hashes = tokens[at] + mix(nodes)
+    keys, contexts = tokens.copy(), np.zeros(len(tokens), np.int32)
+    known = positions_in(tree.keys, tokens).clip(min=ROOT)
+    salts = mix(np.arange(len(tree.keys)))
+    before = np.roll(known, 1)
+    at = np.flatnonzero(before != ROOT)
+    nodes = before[at]
+    for depth in range(1, tree.depths[tree.in_use].max() + 1):
+        following = tokens[at]
+        hashes = following + salts[nodes]
         longer = positions_in(tree.keys, hashes ^ nodes.astype(np.uint64))
-        used = np.flatnonzero(tree.in_use[nodes])
+        used = np.flatnonzero(tree.in_use.take(nodes))
         contexts[at[used]] = nodes[used]
-        used = used[tree.depths[known[at[used]]] == depth]
+        used = used[tree.depths.take(known[at[used]]) == depth]
         keys[at[used]] = hashes[used]
         used = used[longer[used] > ROOT]
         known[at[used]] = longer[used]
-        onward = np.flatnonzero((longer > ROOT) & ((tokens[at] != END) | (depth == 0)))
-        at, nodes, depth = (at[onward] + 1) % len(tokens), longer[onward], depth + 1
+        onward = np.flatnonzero((longer > ROOT) & (following != END))
+        at, nodes = at[onward] + 1, longer[onward]
     events = np.zeros(len(tokens), EVENT)
     events["key"], events["context"] = keys ^ contexts.astype(np.uint64), contexts
     events["known"] = known

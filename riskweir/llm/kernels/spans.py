@@ -30,6 +30,11 @@ class Spans(NamedTuple):
         opens[1:] = starts[1:] > ends[:-1]
         return _non_empty(starts[opens], ends[np.roll(opens, -1)])
 
+    def to_lists(self, n_rows: int) -> pa.Array:
+        """Spans that are in order, as one list of `struct<start, end>` per row."""
+        bounds = {"start": self.starts.astype(np.int32), "end": self.ends.astype(np.int32)}
+        return struct_lists(self.rows, n_rows, **bounds)
+
 
 def read_spans(lists: pa.Array) -> Spans:
     """One list of `struct<start, end>` per row, merged."""
@@ -45,10 +50,7 @@ def covered_by_windows(candidates: pa.Array, cleared: pa.Array, width: int) -> p
     starts, ends = _sortable(read_spans(candidates))
     gap_starts, gap_ends = _sortable(read_spans(cleared))
     left = _non_empty(np.sort(np.append(starts, gap_ends)), np.sort(np.append(ends, gap_starts)))
-    rows, starts, ends = left._replace(ends=left.ends + width - 1).merged()
-    return struct_lists(
-        rows, len(candidates), start=starts.astype(np.int32), end=ends.astype(np.int32)
-    )
+    return left._replace(ends=left.ends + width - 1).merged().to_lists(len(candidates))
 
 
 def _sortable(spans: Spans) -> tuple[np.ndarray, np.ndarray]:

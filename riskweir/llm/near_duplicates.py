@@ -64,13 +64,13 @@ def group_near_duplicates(
     corpus = Corpus(docs, id=id_column, text=text_column)
 
     with Scratch() as scratch:
-        sketches = _sketches(_shingles(corpus.rows, shingle_words), sketch_size)
-        sketches = scratch.store(sketches, "sketches")
-        members = scratch.store(_labelled_by_equal_set(sketches), "members")
-        distinct = sketches.join(members.where("key = label AND n > 0"), "key", "left_semi")
-        postings = scratch.store(_rarest_values(distinct, criteria, scratch), "postings")
+        with Scratch() as step:
+            sketches = _sketches(_shingles(corpus.rows, shingle_words), sketch_size)
+            sketches = _labelled_by_equal_set(step.store(sketches, "sketches"))
+            sketches = scratch.store(sketches, "sketches")
+        postings = scratch.store(_rarest_values(sketches.where("key = label"), criteria), "postings")
 
-        listed = corpus.rows.join(postings.select("key").distinct(), "key")
+        listed = corpus.joined(postings.select("key").distinct(), "inner")
         sets = scratch.store(_shingles(listed, shingle_words), "sets")
         reach = scratch.store(_reach(sets, criteria), "reach")
         postings, hubs = _within_reach(postings.join(reach, "key"), scratch)
@@ -80,12 +80,13 @@ def group_near_duplicates(
         circles = scratch.store(_circles(hubs, spokes), "circles")
         links = _link(_seats_between_circles(postings, circles, scratch), sets, criteria, scratch)
 
+        members = sketches.drop("sketch")
         for roots in circles.select("key", "label"), connected_components(links, scratch):
             members = scratch.store(relabel(members, "label", roots, "key"), "members")
         groups = keep(_with_first_of_group(members, corpus.rows), "near-duplicates")
 
     return corpus.result(
-        corpus.rows.join(groups, "key"),
+        corpus.joined(groups),
         n_shingles=F.col("n"),
         component_id=F.col("first_id"),
         kept=F.col("key") == F.col("first_key"),
@@ -113,17 +114,16 @@ def _sketches(sets: DataFrame, size: int) -> DataFrame:
 def _labelled_by_equal_set(sketches: DataFrame) -> DataFrame:
     """Each document with a `label`: the first document that has the same set."""
     firsts = sketches.groupBy("fingerprint").agg(F.min("key").alias("label"))
-    return salted_join(sketches, firsts, ["fingerprint"], "key").select("key", "n", "label")
+    return salted_join(sketches, firsts, ["fingerprint"], "key").drop("fingerprint")
 
 
-def _rarest_values(sketches: DataFrame, criteria: Criteria, scratch: Scratch) -> DataFrame:
+def _rarest_values(sketches: DataFrame, criteria: Criteria) -> DataFrame:
     """The inverted lists, as one row per `value` and document.
 
     Two sketches with m common values share one that is not among the m - 1 most frequent of either.
     `centrality` grows with the number of documents that share the values of a sketch.
     """
     values = sketches.select("key", "n", F.explode("sketch").alias("value"))
-    values = scratch.store(values, "sketch-values")
     shared = values.groupBy("value").count().where("count > 1")
     size, least = F.least("n", F.lit(criteria.sketch_size)), criteria.least_estimate
     frequent_first = Window.partitionBy("key").orderBy(F.desc("count"), "value")

@@ -65,14 +65,14 @@ def remove_repeated_bytes(
         expected = 2 * corpus.text_bytes() / choices
         candidates = anchors.candidate_windows(corpus.rows, minimizers, expected)
         candidates = scratch.store(candidates, "candidates")
-        runs = _candidate_runs(corpus.rows.join(candidates, "key"), min_bytes, choices)
+        runs = _candidate_runs(corpus.joined(candidates, "inner"), min_bytes, choices)
         unique = _unique_suffixes(runs, min_bytes, choices, scratch)
         spans = keep(anchors.repeated_spans(candidates, unique, min_bytes), "repeated-bytes")
 
     removed = anchors.spans_or_none()
     clean_text = text_udf(_without_characters, "string")("text", removed)
     return corpus.result(
-        corpus.rows.join(spans, "key", "left"),
+        corpus.joined(spans),
         n_bytes=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
         n_removed=anchors.total_length(removed),
         removed_spans=removed,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, Scratch, keep, text_udf
 from riskweir.llm.kernels import context_tree
-from riskweir.llm.kernels.arrays import positions_in, run_starts
+from riskweir.llm.kernels.arrays import run_starts
 from riskweir.llm.kernels.context_tree import EVENT, ROOT, Tree, estimate, events_of, tokens_of
 from riskweir.llm.kernels.text import BYTES_PER_WORD, in_chunks
 from riskweir.llm.parcels import PARCELS, Batches, Chunks, Parcels, sorted_by_key
@@ -74,7 +74,8 @@ def fit_suffix_tree(
             levels.append(scratch.store(_count_events(corpus.rows, tree, parcels), "counts"))
             tree = _grown(tree, _as_rows(levels[-1], parcels), min_share)
         counts = union_all(levels)
-        gains = _divergences(counts, tree, parcels, discount)
+        gains = scratch.store(_divergences(counts, tree, parcels, discount), "gains").toArrow()
+        gains = np.bincount(*(column.to_numpy() for column in gains.columns), len(tree.keys))
         tree = _retaining(tree, (tree.successors > 0) & (gains >= min_divergence * tree.counts))
         counts = keep(_in_contexts(counts, tree, parcels), "suffix-tree")
     return SuffixTreeModel(tree, counts, parcels, discount)
@@ -103,7 +104,10 @@ def score_texts(
         tree, (rows, tokens) = shared_tree(), tokens_of(texts)
         events = events_of(tree, tokens)
         frequent = np.flatnonzero(context_tree.is_frequent(tree, events))
-        columns = terms(events.take(frequent), _lookup(events[:0]))
+        # A frequent event is a node of the tree, so one occurrence of each is enough to score.
+        nodes, example = events["known"][frequent], np.zeros(len(tree.keys), np.intp)
+        example[nodes] = frequent
+        columns = [it.take(nodes) for it in terms(events.take(example), _lookup(events[:0]))]
         sums = [np.bincount(rows[frequent], it, len(texts)).astype(it.dtype) for it in columns]
         return pa.StructArray.from_arrays(sums, list(_SUMS))
 
@@ -118,7 +122,7 @@ def score_texts(
         table = np.empty(0, EVENT)
         for kind, events in bucket:
             if kind == _COUNTS:
-                table = np.concatenate((table, events))
+                table = sorted_by_key(table, events)
             else:
                 columns = [events["value"], *terms(events, _lookup(table))]
                 yield pa.record_batch(columns, ["key", *_SUMS])
@@ -156,9 +160,14 @@ def _nodes(keys: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, depth: in
 
 
 def _lookup(table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The count that the table has for each key, else 0."""
-    counts = np.append(table["value"], 0)
-    return lambda keys: counts[positions_in(table["key"], keys)]
+    """The count that a table, sorted by key, has for each key, else 0."""
+    keys, counts = np.append(table["key"], np.uint64(0)), np.append(table["value"], 0)
+
+    def count_of(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys[:-1], wanted)
+        return counts[at] * (keys[at] == wanted)
+
+    return count_of
 
 
 def _summed(*parts: np.ndarray) -> np.ndarray:
@@ -213,20 +222,19 @@ def _grown(tree: Tree, events: DataFrame, min_share: float) -> Tree:
     return Tree(*map(np.concatenate, zip(tree, level)))
 
 
-def _divergences(counts: DataFrame, tree: Tree, parcels: Parcels, discount: float) -> np.ndarray:
-    """Per node, the log likelihood that its occurrences gain over its suffix."""
+def _divergences(counts: DataFrame, tree: Tree, parcels: Parcels, discount: float) -> DataFrame:
+    """Per context, the log likelihood that its occurrences gain over its suffix."""
     shared_tree = _shared(counts, tree)
 
     def gains_in_bucket(bucket: Chunks) -> Batches:
-        table = np.concatenate([events for _, events in bucket])
+        table = sorted_by_key(*(events for _, events in bucket))
         events = table.compress(table["context"] != ROOT)
         found = estimate(shared_tree(), events, _lookup(table), discount, left_out=1)
         gains = events["value"] * np.log(found.probabilities / found.shorter)
         yield pa.record_batch({"context": events["context"], "gain": gains})
 
     gains = parcels.per_bucket(counts, gains_in_bucket, "context int, gain double")
-    contexts, gains = gains.groupBy("context").sum("gain").toArrow().columns
-    return np.bincount(contexts.to_numpy(), gains.to_numpy(), len(tree.keys))
+    return gains.groupBy("context").agg(F.sum("gain").alias("gain"))
 
 
 def _retaining(tree: Tree, passed: np.ndarray) -> Tree:
@@ -237,10 +245,13 @@ def _retaining(tree: Tree, passed: np.ndarray) -> Tree:
 
 
 def _in_contexts(counts: DataFrame, tree: Tree, parcels: Parcels) -> DataFrame:
+    """The events of the retained contexts, with only the fields that scoring looks up."""
     shared_tree = _shared(counts, tree)
 
     def drop_unused(batches: Batches) -> Batches:
         for events in parcels.read(batches):
-            yield parcels.pack(_COUNTS, events.compress(shared_tree().in_use[events["context"]]))
+            events = events.compress(shared_tree().in_use[events["context"]])
+            events["context"] = events["known"] = 0
+            yield parcels.pack(_COUNTS, events)
 
     return counts.mapInArrow(drop_unused, PARCELS)
