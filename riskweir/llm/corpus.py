@@ -20,9 +20,11 @@ from riskweir.sources.scratch import materialize, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Once a step's result is in the shared folder, its shuffle files are of no further use.
 _STEP_SETTINGS = {
+    # Once a step's result is in the shared folder, its shuffle files are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work a chunk at a time, so larger batches would only wait, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
