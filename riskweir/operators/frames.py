@@ -46,10 +46,14 @@ def pin(rows: DataFrame, *costly: str) -> DataFrame:
     The optimizer pushes a filter down by copying the definition of each column it mentions, so a
     JSON parse or a model call would run once per mention. No filter passes a generator.
     """
-    others = [name for name in rows.columns if name not in costly]
+    others = [_quoted(name) for name in rows.columns if name not in costly]
     return rows.select(*others, F.inline(F.array(F.struct(*costly))))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spread(rows: DataFrame, by_size: bool = False) -> DataFrame:
     """Share a scan out ahead of costly per-row work, if it would leave most cores idle.
 
