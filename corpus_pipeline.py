@@ -2,6 +2,9 @@
 
 Each stage takes a session, all documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder, so a lost executor costs no earlier stage.
+
+In every stage, texts of any length are read whole, a row with a null id is a document like any
+other, columns beyond `DOCUMENT_COLUMNS` are ignored and dropped, and an empty table stays empty.
 """
 
 import argparse
@@ -25,31 +28,47 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not at least half in one learned language."""
+    """Drop the documents that have no letter or are not at least half in one learned language.
+
+    Null and empty texts go, and repeated rows share their verdict. A row with a null `lang` teaches
+    nothing but is judged like the others; if every `lang` is null, all rows go.
+    """
     labelled = identify_languages(docs, fit_language_profiles(docs))
     return labelled.where(labelled.score >= MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    One of several repeated rows stays, and null ids come last. Null and empty texts all stay.
+    """
     return group_near_duplicates(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes that occur twice, and drop documents with no word left."""
+    """Cut out all passages of 200 bytes that occur twice, and drop documents with no word left.
+
+    Null and empty texts go, as do repeated rows of 200 bytes or more. `n_chars` is counted anew.
+    """
     cut = pin(remove_repeated_bytes(docs), "clean_text")
     cut = cut.withColumns({"text": cut.clean_text, "n_chars": F.length("clean_text").cast("long")})
     return cut.where(cut.text.rlike(WORD)).select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, and repeated rows share their verdict. Without items, all rows stay.
+    """
     marked = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return marked.where(~marked.contaminated).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix of the sources: one row per `copy` taken of a document."""
+    """The standard mix of the sources: one row per `copy` taken of a document.
+
+    Null and empty texts are never taken, null is a source, and repeated rows are drawn separately.
+    """
     mixed = mix_sources(docs, repeating_weights(docs, MIX_WEIGHTS), volume=MIX_VOLUME)
     return repeat_copies(mixed).select(*DOCUMENT_COLUMNS, "copy")
 

@@ -1,9 +1,61 @@
 """Every stage of the pipeline takes effect, and leaves clean documents alone."""
 
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import by_id, edited, prose, write_table
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from tests.llm.corpora import by_id, edited, prose, table, write_table
+
+ITEM = prose(random.Random(11), 25)
+CLASHING = ["key", "score", "KEPT", "clean_text", "contaminated", "copies", "copy", "a.b"]
+
+# The ids of `odd_docs` that each stage keeps.
+KEPT_IDS = {
+    "language_id": [1, 1, 4, 5, None],
+    "near_dedup": [1, 2, 3, 4, 5, None],
+    "suffix_dedup": [4, 5, None],
+    "decontamination": [1, 1, 2, 3, 4, None],
+    "mixing": [1, 1, 4, 5, None],
+}
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    rng = random.Random(12)
+    rows = [(1, prose(rng, 80), "xx", "a")] * 2 + [
+        (2, None, None, None),
+        (3, "", "xx", "a"),
+        (4, prose(rng, 30_000), None, "a"),
+        (5, f"{prose(rng, 90)} {ITEM}", "xx", "a"),
+        (None, prose(rng, 70), "xx", None),
+    ]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    schema += "".join(f", `{name}` string" for name in CLASHING)
+    return table(spark, schema, [(*row, None, *CLASHING) for row in rows])
+
+
+@pytest.fixture(scope="module")
+def benchmark_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("benchmark"))
+    write_table(folder, "benchmark", [(0, ITEM)])
+    return folder
+
+
+@pytest.mark.parametrize("name", KEPT_IDS)
+def test_each_stage_gives_odd_rows_their_stated_result(spark, odd_docs, benchmark_dir, name):
+    result = dict(STAGES)[name](spark, odd_docs, benchmark_dir)
+    if name == "mixing":
+        result = result.where("copy = 1").drop("copy")
+    assert tuple(result.columns) == DOCUMENT_COLUMNS
+    assert Counter(row.doc_id for row in result.collect()) == Counter(KEPT_IDS[name])
+
+
+@pytest.mark.parametrize("name", KEPT_IDS)
+def test_each_stage_passes_an_empty_table_on(spark, odd_docs, benchmark_dir, name):
+    assert dict(STAGES)[name](spark, odd_docs.limit(0), benchmark_dir).isEmpty()
 
 
 def test_planted_faults_are_gone_from_the_mix(spark, tmp_path):
