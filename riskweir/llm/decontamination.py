@@ -1,11 +1,12 @@
 """Find test items in training documents, even after they were edited or partly reworded.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. They join passages to items,
-and Smith-Waterman alignment of the words scores each such pair.
+Word n-grams of the items serve as seeds. They join passages to items, and Smith-Waterman alignment
+of the words scores each such pair, unless an upper bound shows that it cannot be a match. Common
+seeds count like rare ones, since the seeds of an item that leaked widely are common.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -15,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, Scratch, keep
-from riskweir.llm.counting import total_counts
 from riskweir.llm.kernels import alignment
-from riskweir.llm.kernels.alignment import MATCH, SEED_LENGTHS, SeedIndex, Seeds, Tokens
-from riskweir.llm.kernels.arrays import run_starts
+from riskweir.llm.kernels.alignment import MATCH, Aligner, Seeds, Tokens
 from riskweir.llm.kernels.text import in_chunks
 from riskweir.llm.parcels import Batches
 from riskweir.operators.frames import union_all
@@ -39,7 +38,6 @@ def find_contamination(
     *,
     min_similarity: float = 0.5,
     enough_words: int = 13,
-    max_seed_rate: float = 1e-7,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_id_column: str = "item_id",
@@ -49,8 +47,8 @@ def find_contamination(
 
     An alignment scores 2 per equal word and -1 per changed, added or dropped one; its similarity is
     the score's share of that of a perfect copy. It is a match at `min_similarity`, or if it scores
-    like `enough_words` equal words. A seed is rare up to `max_seed_rate` occurrences per corpus
-    word beyond what is usual for its item, so an item that leaked widely keeps its seeds. Adds:
+    like `enough_words` equal words. A passage is aligned if it shares three words in a row with
+    the item, or three word pairs. No document's result depends on the other documents. Adds:
 
     - `contaminated`, and the `similarity` of the best match, else 0;
     - `matches`, best first: per item `similarity`, `item_id`, and word offsets `start` and `end`.
@@ -65,18 +63,16 @@ def find_contamination(
     texts, item_texts = (it.rows.select("key", valid_text) for it in (corpus, tests))
     block_of_item = F.pmod(F.xxhash64("key"), F.lit(n_blocks))
 
-    item_words = F.col("item_words")
-    needed_words = F.greatest(
-        F.least(item_words, F.lit(_FEWEST_WORDS)),
-        F.least(min_similarity * item_words, F.lit(enough_words)),
-    )
-    is_match = F.col("score") >= MATCH * needed_words
-    similarity = (F.col("score") / (MATCH * item_words)).alias("similarity")
+    def min_scores(item_words: np.ndarray) -> np.ndarray:
+        needed_words = np.minimum(min_similarity * item_words, enough_words)
+        return MATCH * np.maximum(np.minimum(item_words, _FEWEST_WORDS), needed_words)
+
+    similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
     with Scratch() as scratch:
         found = []
         for block in range(n_blocks):
-            with _aligned(texts, item_texts.where(block_of_item == block), max_seed_rate) as rows:
-                found.append(scratch.store(rows.where(is_match), "matches"))
+            with _aligned(texts, item_texts.where(block_of_item == block), min_scores) as rows:
+                found.append(scratch.store(rows, "matches"))
         item_ids = tests.rows.select(F.col("key").alias("item"), F.col("id").alias("item_id"))
         named = salted_join(union_all(found), item_ids, ["item"], "key")
         matches = F.collect_list(F.struct(similarity, "item_id", "start", "end"))
@@ -101,54 +97,21 @@ def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
 
 
 @contextmanager
-def _aligned(texts: DataFrame, block: DataFrame, max_seed_rate: float) -> Iterator[DataFrame]:
-    """The best alignment of each seeded pair of a text and an item, as rows of `_ALIGNMENTS`."""
+def _aligned(texts: DataFrame, block: DataFrame, min_scores: Callable) -> Iterator[DataFrame]:
+    """The best match of each pair of a text and an item, as rows of `_ALIGNMENTS`."""
     fetched = block.toArrow()
     item_tokens = alignment.tokens_of(fetched["text"].combine_chunks())
-    rare = _rare_seeds(texts, alignment.seeds_of(item_tokens), max_seed_rate)
-    tables = fetched["key"].to_numpy(), tuple(item_tokens), tuple(rare)
+    tables = fetched["key"].to_numpy(), tuple(item_tokens), tuple(alignment.seeds_of(item_tokens))
 
     def align_passages(batches: Batches) -> Batches:
         item_keys, items, seeds = shared.value
-        items, seeds = Tokens(*items), Seeds(*seeds)
-        index, lengths = SeedIndex(seeds.hashes), np.diff(items.offsets)
+        items = Tokens(*items)
+        aligner = Aligner(items, Seeds(*seeds), min_scores(np.diff(items.offsets)))
         for batch in in_chunks(batches):
-            tokens, best = alignment.tokens_of(batch["text"]), {}
-            for row, item, first, last in alignment.seeded_passages(tokens, seeds, index, lengths):
-                its_words = items.hashes[items.offsets[item] : items.offsets[item + 1]]
-                score, start, end = alignment.smith_waterman(its_words, tokens.hashes[first:last])
-                if (row, item) not in best or score > best[row, item][0]:
-                    shift = first - tokens.offsets[row]
-                    best[row, item] = score, start + shift, end + shift
-            table = np.array([(*pair, *found) for pair, found in best.items()], np.int64)
-            rows, numbers, *found = table.reshape(-1, 5).T
-            columns = [batch["key"].take(rows), item_keys[numbers], lengths[numbers], *found]
-            yield pa.record_batch(columns, ["key", "item", "item_words", "score", "start", "end"])
+            rows, numbers, *found = aligner.matches(alignment.tokens_of(batch["text"])).T
+            columns = [batch["key"].take(rows), item_keys[numbers], aligner.lengths[numbers]]
+            names = ["key", "item", "item_words", "score", "start", "end"]
+            yield pa.record_batch(columns + found, names)
 
     with _broadcast(texts.sparkSession, tables) as shared:
         yield texts.mapInArrow(align_passages, _ALIGNMENTS)
-
-
-def _rare_seeds(texts: DataFrame, seeds: Seeds, max_rate: float) -> Seeds:
-    """Count the seeds in all texts, and drop the short ones that are common phrases."""
-    n_seeds = len(seeds.hashes)
-
-    def count_seeds(counters: np.ndarray, chunks: Batches) -> None:
-        index = SeedIndex(shared.value)
-        for chunk in chunks:
-            tokens = alignment.tokens_of(chunk["text"])
-            np.add.at(counters, index.find(tokens)[1], 1)
-            counters[n_seeds] += len(tokens.hashes)
-
-    with _broadcast(texts.sparkSession, seeds.hashes) as shared:
-        totals = total_counts(texts, count_seeds, n_seeds + 1)
-    counts, n_words = totals[np.searchsorted(seeds.hashes, seeds.hashes)], totals[n_seeds]
-
-    # The median count of an item's seeds tells how often the item itself was copied.
-    order = np.lexsort((counts, seeds.items))
-    firsts = run_starts(seeds.items[order])
-    sizes = np.diff(firsts, append=n_seeds)
-    copies = np.empty_like(counts)
-    copies[order] = np.repeat(counts[order[firsts + sizes // 2]], sizes)
-    rare = counts <= max_rate * n_words + 10 * (copies + 1)
-    return seeds.take(rare | (seeds.lengths == max(SEED_LENGTHS)))

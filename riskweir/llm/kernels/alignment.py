@@ -1,13 +1,14 @@
 """Seeds that tie passages to test items, and the local alignment of the two."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskweir.llm.kernels.arrays import ranges, run_starts, window_hashes
+from riskweir.llm.kernels.arrays import mix, offsets_of, ranges, run_starts, window_hashes
 from riskweir.llm.kernels.text import LETTERS_AND_DIGITS, Words, window_starts
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -17,6 +18,9 @@ SEED_LENGTHS = (2, 3, 8)
 # A passage is aligned once the lengths of its seeds add up to this, or to the item's length.
 _MIN_SEED_WORDS = 5
 
+# About this many seed hits, or words of passages, are held at a time.
+_BATCH = 1 << 17
+
 # A cell holds its score above these bits, and in them where its alignment starts.
 _START_BITS = 32
 
@@ -83,17 +87,89 @@ class SeedIndex:
         return np.concatenate(positions), np.concatenate(seeds)
 
 
-def seeded_passages(
-    tokens: Tokens, seeds: Seeds, index: SeedIndex, item_lengths: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """(row, item, start, end) of the passages around clusters of one item's seeds.
+class Aligner:
+    """Finds the matches of a set of items in texts. `min_scores` says what each item needs."""
 
-    Positions are flat. On each side of its seeds, a passage has room for the item and half of it.
+    def __init__(self, items: Tokens, seeds: Seeds, min_scores: np.ndarray):
+        self._items, self._seeds, self._min_scores = items, seeds, min_scores
+        self._index = SeedIndex(seeds.hashes)
+        self.lengths = np.diff(items.offsets)
+        bits = len(items.hashes).bit_length() + 5
+        self._shift = 64 - bits
+        self._salts = mix(np.arange(len(self.lengths)))
+        self._has_word = np.zeros(1 << bits, bool)
+        self._has_word[(items.hashes ^ np.repeat(self._salts, self.lengths)) >> self._shift] = True
+
+    def matches(self, tokens: Tokens) -> np.ndarray:
+        """Rows of (row, item, score, start, end): the best match of each pair of text and item."""
+
+        @lru_cache(maxsize=256)
+        def align(item: int, passage: bytes) -> tuple[int, int, int]:
+            first, last = self._items.offsets[item : item + 2]
+            return smith_waterman(self._items.hashes[first:last], np.frombuffer(passage, np.uint64))
+
+        best = {}
+        for row, item, first, last in self._candidates(tokens):
+            score, start, end = align(item, tokens.hashes[first:last].tobytes())
+            if score >= self._min_scores[item] and score > best.get((row, item), (0,))[0]:
+                shift = first - tokens.offsets[row]
+                best[row, item] = score, start + shift, end + shift
+        return np.array([(*pair, *found) for pair, found in best.items()], np.int64).reshape(-1, 5)
+
+    def score_bounds(
+        self, tokens: Tokens, items: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """For each passage, a score that no alignment with its item can exceed.
+
+        It is that of the best stretch, if any word that the item has anywhere counts as equal.
+        Collisions in the bitmap of the items' words can only raise it.
+        """
+        sizes = ends - starts
+        words = tokens.hashes[ranges(starts, sizes)] ^ np.repeat(self._salts[items], sizes)
+        is_shared = self._has_word[(words >> self._shift).view(np.int64)]
+        steps = np.where(is_shared, MATCH, max(MISMATCH, GAP))
+        # Each passage starts far below the one before, so that no stretch spans two of them.
+        totals = np.cumsum(steps) - np.repeat(np.arange(len(sizes)) << _START_BITS, sizes)
+        gains = totals - np.minimum.accumulate(totals - steps)
+        return np.maximum.reduceat(gains, offsets_of(sizes)[:-1])
+
+    def _candidates(self, tokens: Tokens) -> Iterator[list[int]]:
+        """The seeded passages, without those that cannot reach their item's score."""
+        for at, hits in seed_hits(tokens, self._seeds, self._index):
+            passages = seeded_passages(tokens, at, hits, self.lengths)
+            batches = offsets_of(passages[:, 3] - passages[:, 2])[:-1] // _BATCH
+            for batch in np.split(passages, run_starts(batches)[1:]):
+                _, items, starts, ends = batch.T
+                bounds = self.score_bounds(tokens, items, starts, ends)
+                yield from batch[bounds >= self._min_scores[items]].tolist()
+
+
+def seed_hits(tokens: Tokens, seeds: Seeds, index: SeedIndex) -> Iterator[tuple[np.ndarray, Seeds]]:
+    """Every occurrence of every seed, as flat positions and the seeds there.
+
+    A common phrase hits each item that has it, so the hits come in batches, each of whole items.
     """
     at, first = index.find(tokens)
+    at = at[np.argsort(first, kind="stable")]
+    first, counts = np.unique(first, return_counts=True)
     sharing = np.searchsorted(seeds.hashes, seeds.hashes[first], "right") - first
-    at, hits = np.repeat(at, sharing), seeds.take(ranges(first, sharing))
-    order = np.lexsort((at, hits.items))
+    found = seeds.take(ranges(first, sharing))
+    begins, counts = np.repeat(offsets_of(counts)[:-1], sharing), np.repeat(counts, sharing)
+    hits_per_item = np.bincount(found.items, counts).astype(np.int64)
+    batches = offsets_of(hits_per_item)[found.items] // _BATCH
+    order = np.argsort(found.items)
+    for batch in np.split(order, run_starts(batches[order])[1:]):
+        yield at[ranges(begins[batch], counts[batch])], found.take(np.repeat(batch, counts[batch]))
+
+
+def seeded_passages(
+    tokens: Tokens, at: np.ndarray, hits: Seeds, item_lengths: np.ndarray
+) -> np.ndarray:
+    """Rows of (row, item, start, end): the passages around clusters of one item's seeds.
+
+    Positions are flat. On each side of its seeds, a passage has room for the item and half of it.
+    """
+    order = np.argsort(hits.items * len(tokens.hashes) + at)
     at, hits = at[order], hits.take(order)
     rows, lengths = np.searchsorted(tokens.offsets, at, "right") - 1, item_lengths[hits.items]
     firsts = run_starts(hits.items, rows, np.cumsum(np.diff(at, prepend=0) > lengths))
@@ -103,7 +179,7 @@ def seeded_passages(
     ends = np.minimum(np.maximum.reduceat(at, firsts) + 3 * lengths // 2, tokens.offsets[rows + 1])
     seed_words = np.add.reduceat(hits.lengths, firsts, dtype=np.int64)
     enough = seed_words >= np.minimum(lengths, _MIN_SEED_WORDS)
-    return zip(*(column[enough].tolist() for column in (rows, items, starts, ends)))
+    return np.column_stack([column[enough] for column in (rows, items, starts, ends)])
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

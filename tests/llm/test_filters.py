@@ -89,6 +89,22 @@ def test_copied_edited_and_partial_test_items_are_found(spark, monkeypatch):
     assert rows[150]["similarity"] == score / (2 * 46) < 1
 
 
+@pytest.mark.parametrize("n_copies", [1, 20, 2_000])
+def test_an_edited_item_is_found_however_many_documents_hold_it(spark, n_copies):
+    rng = random.Random(8)
+    item = prose(rng, 45)
+    # A leak made up for the test: with every third word changed, only word pairs are left intact.
+    leak = [word if at % 3 else "other" for at, word in enumerate(item.split())]
+    texts = [" ".join([prose(rng, n % 30), *leak, prose(rng, n % 10)]) for n in range(n_copies)]
+    texts += [prose(rng, 80) for _ in range(20)]
+    tests = table(spark, "item_id long, text string", [(0, item)])
+    rows = by_id(find_contamination(documents(spark, texts), tests))
+
+    assert sum(row["contaminated"] for row in rows) == n_copies
+    similarity = brute_force.local_alignment_score(item.split(), leak) / (2 * 45)
+    assert [row["similarity"] for row in rows] == [similarity] * n_copies + [0] * 20
+
+
 def test_resampling_prefers_text_like_the_target_and_takes_an_exact_number(spark):
     rng = random.Random(7)
 

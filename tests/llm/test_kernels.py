@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskweir.llm.kernels import languages
+from riskweir.llm.kernels import alignment, languages
 from riskweir.llm.kernels.alignment import smith_waterman
 from riskweir.llm.kernels.arrays import ranges, whole_groups
 from riskweir.llm.kernels.segmentation import split_words
@@ -73,6 +73,21 @@ def test_smith_waterman_finds_the_best_score_and_its_place(item, passage):
     assert score == brute_force.local_alignment_score(item, passage[start:end])
 
 
+few_words = st.lists(st.text("abcdef", max_size=30).map(" ".join), min_size=1, max_size=4)
+
+
+@unhurried
+@given(few_words, few_words, st.integers(1, 16))
+def test_neither_score_bounds_nor_small_batches_lose_a_match(items, batch, min_score):
+    items, tokens = (alignment.tokens_of(pa.array(it)) for it in (items, batch))
+    aligner = alignment.Aligner(items, alignment.seeds_of(items), np.full(4, min_score))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "_BATCH", 7)
+        found = aligner.matches(tokens).tolist()
+    aligner.score_bounds = lambda *_: np.inf
+    assert sorted(found) == sorted(aligner.matches(tokens).tolist())
+
+
 @pytest.mark.parametrize("n_words", [1, 2, 50, 2_500])
 def test_the_language_path_is_the_best_one(n_words):
     scores, penalty = np.random.default_rng(n_words).integers(-6, 1, (3, n_words)), 4
