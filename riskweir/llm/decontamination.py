@@ -5,14 +5,13 @@ of the words scores each such pair, unless an upper bound shows that it cannot b
 seeds count like rare ones, since the seeds of an item that leaked widely are common.
 """
 
+import io
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, Scratch, keep
@@ -20,10 +19,9 @@ from riskweir.llm.kernels import alignment
 from riskweir.llm.kernels.alignment import MATCH, Aligner, Seeds, Tokens
 from riskweir.llm.kernels.text import in_chunks
 from riskweir.llm.parcels import Batches
-from riskweir.operators.frames import union_all
 from riskweir.operators.skew import salted_join
 
-# Test items are broadcast in blocks of about this much text, one block after the other.
+# Test items are indexed in blocks of about this much text. A task searches one block at a time.
 BYTES_PER_BLOCK = 4 << 20
 
 # Fewer equal words than this are no evidence, unless they are the whole item.
@@ -61,7 +59,6 @@ def find_contamination(
     n_blocks = max(math.ceil(tests.text_bytes() / BYTES_PER_BLOCK), 1)
     valid_text = F.make_valid_utf8("text").alias("text")
     texts, item_texts = (it.rows.select("key", valid_text) for it in (corpus, tests))
-    block_of_item = F.pmod(F.xxhash64("key"), F.lit(n_blocks))
 
     def min_scores(item_words: np.ndarray) -> np.ndarray:
         needed_words = np.minimum(min_similarity * item_words, enough_words)
@@ -69,12 +66,11 @@ def find_contamination(
 
     similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
     with Scratch() as scratch:
-        found = []
-        for block in range(n_blocks):
-            with _aligned(texts, item_texts.where(block_of_item == block), min_scores) as rows:
-                found.append(scratch.store(rows, "matches"))
+        blocks = item_texts.repartition(n_blocks).mapInArrow(_index_items, "block binary")
+        blocks = scratch.store(blocks, "item-seeds")
+        found = scratch.store(_aligned(texts, blocks, min_scores), "matches")
         item_ids = tests.rows.select(F.col("key").alias("item"), F.col("id").alias("item_id"))
-        named = salted_join(union_all(found), item_ids, ["item"], "key")
+        named = salted_join(found, item_ids, ["item"], "key")
         matches = F.collect_list(F.struct(similarity, "item_id", "start", "end"))
         matches = named.groupBy("key").agg(F.sort_array(matches, asc=False).alias("matches"))
         matches = keep(matches, "contamination")
@@ -87,31 +83,46 @@ def find_contamination(
     )
 
 
-@contextmanager
-def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
+def _packed(name: str, *arrays: np.ndarray) -> pa.RecordBatch:
+    cell = io.BytesIO()
+    np.savez(cell, *arrays)
+    return pa.record_batch({name: [cell.getvalue()]})
 
 
-@contextmanager
-def _aligned(texts: DataFrame, block: DataFrame, min_scores: Callable) -> Iterator[DataFrame]:
-    """The best match of each pair of a text and an item, as rows of `_ALIGNMENTS`."""
-    fetched = block.toArrow()
-    item_tokens = alignment.tokens_of(fetched["text"].combine_chunks())
-    tables = fetched["key"].to_numpy(), tuple(item_tokens), tuple(alignment.seeds_of(item_tokens))
+def _unpacked(cell: pa.Scalar) -> list[np.ndarray]:
+    with np.load(io.BytesIO(cell.as_py())) as arrays:
+        return list(arrays.values())
+
+
+def _index_items(batches: Batches) -> Batches:
+    """One row per block of items, with their keys, tokens and seeds."""
+    for batch in in_chunks(batches, BYTES_PER_BLOCK):
+        tokens = alignment.tokens_of(batch["text"])
+        yield _packed("block", batch["key"].to_numpy(), *tokens, *alignment.seeds_of(tokens))
+
+
+def _tokenize(batches: Batches) -> Batches:
+    """One row per chunk of texts, with their keys and tokens."""
+    for batch in in_chunks(batches):
+        yield _packed("chunk", batch["key"].to_numpy(), *alignment.tokens_of(batch["text"]))
+
+
+def _aligned(texts: DataFrame, blocks: DataFrame, min_scores: Callable) -> DataFrame:
+    """The best match of each pair of a text and an item, as rows of `_ALIGNMENTS`.
+
+    Tasks read the blocks and join them to their chunks by seed hash. A shuffle by seed would take
+    a row for each occurrence of a common phrase and each item that has it.
+    """
 
     def align_passages(batches: Batches) -> Batches:
-        item_keys, items, seeds = shared.value
-        items = Tokens(*items)
-        aligner = Aligner(items, Seeds(*seeds), min_scores(np.diff(items.offsets)))
-        for batch in in_chunks(batches):
-            rows, numbers, *found = aligner.matches(alignment.tokens_of(batch["text"])).T
-            columns = [batch["key"].take(rows), item_keys[numbers], aligner.lengths[numbers]]
-            names = ["key", "item", "item_words", "score", "start", "end"]
-            yield pa.record_batch(columns + found, names)
-
-    with _broadcast(texts.sparkSession, tables) as shared:
-        yield texts.mapInArrow(align_passages, _ALIGNMENTS)
+        for chunk, block in (pair for batch in batches for pair in zip(*batch.columns)):
+            keys, *tokens = _unpacked(chunk)
+            item_keys, hashes, offsets, *seeds = _unpacked(block)
+            aligner = Aligner(Tokens(hashes, offsets), Seeds(*seeds), min_scores(np.diff(offsets)))
+            rows, numbers, *found = aligner.matches(Tokens(*tokens)).T
+            columns = [keys[rows], item_keys[numbers], aligner.lengths[numbers], *found]
+            yield pa.record_batch(columns, ["key", "item", "item_words", "score", "start", "end"])
+
+    chunks = texts.mapInArrow(_tokenize, "chunk binary")
+    pairs = chunks.crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(align_passages, _ALIGNMENTS)

@@ -1,6 +1,7 @@
 """Line frequency, languages, contamination, resampling and URLs, on planted cases."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 from riskweir.llm import decontamination
 from riskweir.llm.decontamination import find_contamination
 from riskweir.llm.importance_resampling import fit_log_ratios, resample
+from riskweir.llm.kernels import alignment
 from riskweir.llm.language_id import fit_language_profiles, identify_languages
 from riskweir.llm.line_frequency import remove_frequent_lines
 from riskweir.llm.queries import URL_RULES
@@ -105,6 +107,26 @@ def test_an_edited_item_is_found_however_many_documents_hold_it(spark, n_copies)
     assert [row["similarity"] for row in rows] == [similarity] * n_copies + [0] * 20
 
 
+def test_items_are_prepared_in_tasks_and_all_blocks_meet_all_texts(spark, monkeypatch):
+    client, seeds_of = os.getpid(), alignment.seeds_of
+
+    def seeds_in_tasks_only(items):
+        if os.getpid() == client:
+            raise RuntimeError("the items were fetched by the client")
+        return seeds_of(items)
+
+    monkeypatch.setattr(alignment, "seeds_of", seeds_in_tasks_only)
+    monkeypatch.setattr(decontamination, "BYTES_PER_BLOCK", 2_000)
+    rng = random.Random(9)
+    items = [prose(rng, 30) for _ in range(60)]
+    texts = [f"{items[n]} {prose(rng, 20)} {items[n + 30]}" for n in range(30)]
+    tests = table(spark, "item_id long, text string", list(enumerate(items)))
+    rows = by_id(find_contamination(documents(spark, texts), tests))
+
+    found = [sorted((it["item_id"], it["start"]) for it in row["matches"]) for row in rows]
+    assert found == [[(n, 0), (n + 30, 50)] for n in range(30)]
+
+
 def test_resampling_prefers_text_like_the_target_and_takes_an_exact_number(spark):
     rng = random.Random(7)
 
