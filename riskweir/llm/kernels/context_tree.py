@@ -75,6 +75,17 @@ def is_frequent(tree: Tree, events: np.ndarray) -> np.ndarray:
     return tree.depths[events["known"]] > tree.depths[events["context"]]
 
 
+def lookup(table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The count that a table, sorted by key, has for each key, else 0."""
+    keys, counts = np.append(table["key"], np.uint64(0)), np.append(table["value"], 0)
+
+    def count_of(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys[:-1], wanted)
+        return counts[at] * (keys[at] == wanted)
+
+    return count_of
+
+
 class Estimates(NamedTuple):
     """Per event: its probability, that under the next shorter context, and its token's count."""
 

@@ -5,8 +5,9 @@ leading bits form a bucket, and travel together in parcels: binary cells that ho
 by byte column, so that shuffle compression removes every byte that hardly varies.
 """
 
+import copy
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -43,6 +44,15 @@ def sorted_by_key(*parts: np.ndarray) -> np.ndarray:
     return records.take(np.argsort(records["key"]))
 
 
+def summed(*parts: np.ndarray) -> np.ndarray:
+    """One record for each key of the parts, in order, with the sum of its `value`."""
+    records = sorted_by_key(*parts)
+    firsts = run_starts(records["key"])
+    distinct = records.take(firsts)
+    distinct["value"] = np.add.reduceat(records["value"], firsts)
+    return distinct
+
+
 class Parcels:
     """How one type of record is cut into buckets, whose number grows with the records expected."""
 
@@ -53,6 +63,12 @@ class Parcels:
         self.bits = min(math.ceil(math.log2(buckets)), 32)
         self._bits_by_shuffle = [*range(BITS_PER_SHUFFLE, self.bits, BITS_PER_SHUFFLE), self.bits]
 
+    def of(self, record: np.dtype) -> "Parcels":
+        """The same buckets for another type of record."""
+        other = copy.copy(self)
+        other.record = record
+        return other
+
     def send(self, rows: DataFrame, records_of: Callable[[Batches], Chunks]) -> DataFrame:
         """Parcels of what `records_of` makes of a partition: kinds, and records sorted by key."""
         first, *further = self._bits_by_shuffle
@@ -63,12 +79,19 @@ class Parcels:
         return parcels
 
     def per_bucket(
-        self, parcels: DataFrame, work: Callable[[Chunks], Batches], schema: str
+        self,
+        parcels: DataFrame,
+        work: Callable[[Chunks], Batches],
+        schema: str,
+        others: Mapping[int, "Parcels"] | None = None,
     ) -> DataFrame:
-        """Stream each bucket through `work`, in bounded chunks of one kind, lowest kind first."""
+        """Stream each bucket through `work`, in bounded chunks of one kind, lowest kind first.
+
+        `others` has the kinds whose records are of another type.
+        """
 
         def work_on_buckets(batches: Batches) -> Batches:
-            for bucket in self._buckets(batches):
+            for bucket in self._buckets(batches, others or {}):
                 yield from work(bucket)
 
         return _grouped(parcels).mapInArrow(work_on_buckets, schema)
@@ -107,17 +130,17 @@ class Parcels:
             yield self.pack(kind, records, bits)
 
     def _resort(self, batches: Batches) -> Chunks:
-        for bucket in self._buckets(batches):
+        for bucket in self._buckets(batches, {}):
             for kind, records in bucket:
                 yield kind, sorted_by_key(records)
 
-    def _buckets(self, batches: Batches) -> Iterator[Chunks]:
+    def _buckets(self, batches: Batches, others: Mapping[int, "Parcels"]) -> Iterator[Chunks]:
         rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
         for _, bucket in groupby(rows, itemgetter(0)):
             yield (
                 (kind, records)
                 for kind, of_kind in groupby(bucket, itemgetter(1))
-                for records in self._unpack(map(itemgetter(2), of_kind))
+                for records in others.get(kind, self)._unpack(map(itemgetter(2), of_kind))
             )
 
 

@@ -1,11 +1,12 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Frequent word sequences are the candidate contexts. One is retained if its next-word distribution
+Recurring word sequences are the candidate contexts. One is retained if its next-word distribution
 diverges enough from that of its suffix, and each word is predicted from the longest retained
 context before it.
 
-The tree is broadcast: at most 1 / `min_share` sequences of one length can be frequent. The
-next-word counts grow with the corpus, so they stay a table, which the rarer events are sent to.
+The tree of the frequent ones is broadcast: at most 1 / `min_share` sequences of one length can be
+frequent. The next-word counts and the rarer contexts grow with the corpus, so they stay in tables,
+which the events that need them are sent to.
 """
 
 import math
@@ -19,10 +20,18 @@ from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Corpus, Scratch, keep, text_udf
 from riskweir.llm.kernels import context_tree
-from riskweir.llm.kernels.arrays import run_starts
-from riskweir.llm.kernels.context_tree import EVENT, ROOT, Tree, estimate, events_of, tokens_of
+from riskweir.llm.kernels.context_tree import (
+    EVENT,
+    ROOT,
+    Tree,
+    estimate,
+    events_of,
+    lookup,
+    tokens_of,
+)
 from riskweir.llm.kernels.text import BYTES_PER_WORD, in_chunks
-from riskweir.llm.parcels import PARCELS, Batches, Chunks, Parcels, sorted_by_key
+from riskweir.llm.parcels import PARCELS, Batches, Chunks, Parcels, sorted_by_key, summed
+from riskweir.llm.rare_contexts import Branches, RareContexts
 from riskweir.operators.frames import union_all
 
 # Bounds the broadcast tree at about 130 MB.
@@ -34,18 +43,23 @@ _SUMS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
 
 
 class SuffixTreeModel(NamedTuple):
-    """The tree, and as `counts` in the shared folder, parcels of all events in its contexts."""
+    """The tree, and as `counts` in the shared folder, parcels of all events in its contexts.
+
+    `rare` has the contexts beyond the tree, unless all candidates were frequent.
+    """
 
     tree: Tree
     counts: DataFrame
     parcels: Parcels
     discount: float
+    rare: RareContexts | None
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
+    min_count: int = 40,
     min_share: float = 1e-5,
     min_divergence: float = 0.02,
     discount: float = 0.75,
@@ -53,16 +67,19 @@ def fit_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from all texts. Tokens are words with A-Z lower-cased, and then one end per text.
 
-    Candidates have up to `max_depth` tokens, and occur twice or more and at `min_share` of all
-    positions. The test is the Kullback-Leibler divergence in nats, with each occurrence left out of
-    its own prediction, so that chance differences between sparse counts don't pass. The suffixes
-    of a retained context are retained too.
+    Candidates have up to `max_depth` tokens. They occur `min_count` times, however large the
+    corpus, or else twice or more and at `min_share` of all positions. The test is the
+    Kullback-Leibler divergence in nats, with each occurrence left out of its own prediction, so
+    that chance differences between sparse counts don't pass. The suffixes of a retained context
+    are retained too.
 
     A null text is an empty one, which is just an end. Repeated rows count each time. With no rows,
     every token is the unknown one and has probability 1.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
+    if min_count < 2:
+        raise ValueError("min_count must be at least 2")
     if max_depth + 1 > min_share * MAX_NODES:
         raise ValueError(f"these settings allow for a tree of over {MAX_NODES} nodes")
     corpus = Corpus(docs, text=text_column)
@@ -76,9 +93,14 @@ def fit_suffix_tree(
         counts = union_all(levels)
         gains = scratch.store(_divergences(counts, tree, parcels, discount), "gains").toArrow()
         gains = np.bincount(*(column.to_numpy() for column in gains.columns), len(tree.keys))
-        tree = _retaining(tree, (tree.successors > 0) & (gains >= min_divergence * tree.counts))
+        passed, rare = (tree.successors > 0) & (gains >= min_divergence * tree.counts), None
+        if max_depth and min_count < min_share * tree.counts[ROOT]:
+            branches = Branches(_shared(docs, tree), parcels, max_depth, discount)
+            rare, extended = branches.fit(corpus.rows, counts, min_count, min_divergence)
+            passed[extended] = True
+        tree = _retaining(tree, passed)
         counts = keep(_in_contexts(counts, tree, parcels), "suffix-tree")
-    return SuffixTreeModel(tree, counts, parcels, discount)
+    return SuffixTreeModel(tree, counts, parcels, discount, rare)
 
 
 def score_texts(
@@ -107,7 +129,7 @@ def score_texts(
         # A frequent event is a node of the tree, so one occurrence of each is enough to score.
         nodes, example = events["known"][frequent], np.zeros(len(tree.keys), np.intp)
         example[nodes] = frequent
-        columns = [it.take(nodes) for it in terms(events.take(example), _lookup(events[:0]))]
+        columns = [it.take(nodes) for it in terms(events.take(example), lookup(events[:0]))]
         sums = [np.bincount(rows[frequent], it, len(texts)).astype(it.dtype) for it in columns]
         return pa.StructArray.from_arrays(sums, list(_SUMS))
 
@@ -124,11 +146,16 @@ def score_texts(
             if kind == _COUNTS:
                 table = sorted_by_key(table, events)
             else:
-                columns = [events["value"], *terms(events, _lookup(table))]
+                columns = [events["value"], *terms(events, lookup(table))]
                 yield pa.record_batch(columns, ["key", *_SUMS])
 
     requests = parcels.send(corpus.rows.select("key", "text"), request_rare)
     rare = parcels.per_bucket(model.counts.union(requests), score_rare, f"key long, {_SUMS_SCHEMA}")
+    if model.rare:
+        branches = Branches(shared_tree, parcels, model.rare.max_depth, discount)
+        gains = branches.gains(corpus.rows, model.counts, model.rare)
+        gains = gains.select("key", (F.col("gain") / math.log(10)).alias("score"))
+        rare = rare.unionByName(gains, allowMissingColumns=True)
     rare = rare.groupBy("key").agg(F.struct(*(F.sum(it).alias(it) for it in _SUMS)).alias("rare"))
     corpus.rows = corpus.rows.withColumn("frequent", text_udf(score_frequent, _SUMS_SCHEMA)("text"))
     sums = {it: F.col("frequent")[it] + F.zeroifnull(F.col("rare")[it]) for it in _SUMS}
@@ -159,25 +186,6 @@ def _nodes(keys: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, depth: in
     )
 
 
-def _lookup(table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The count that a table, sorted by key, has for each key, else 0."""
-    keys, counts = np.append(table["key"], np.uint64(0)), np.append(table["value"], 0)
-
-    def count_of(wanted: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(keys[:-1], wanted)
-        return counts[at] * (keys[at] == wanted)
-
-    return count_of
-
-
-def _summed(*parts: np.ndarray) -> np.ndarray:
-    events = sorted_by_key(*parts)
-    firsts = run_starts(events["key"])
-    distinct = events.take(firsts)
-    distinct["value"] = np.add.reduceat(events["value"], firsts)
-    return distinct
-
-
 def _count_events(texts: DataFrame, tree: Tree, parcels: Parcels) -> DataFrame:
     """Parcels that count each token after each of the tree's deepest nodes."""
     shared_tree = _shared(texts, tree)
@@ -188,12 +196,12 @@ def _count_events(texts: DataFrame, tree: Tree, parcels: Parcels) -> DataFrame:
             events = events_of(nodes, tokens_of(batch["text"])[1])
             events = events.compress(nodes.depths[events["context"]] == nodes.depths[-1])
             events["value"] = 1
-            yield _COUNTS, _summed(events)
+            yield _COUNTS, summed(events)
 
     def add_up(bucket: Chunks) -> Batches:
         totals = np.empty(0, EVENT)
         for _, events in bucket:
-            totals = _summed(totals, events)
+            totals = summed(totals, events)
         yield parcels.pack(_COUNTS, totals)
 
     return parcels.per_bucket(parcels.send(texts.select("text"), count_in_chunks), add_up, PARCELS)
@@ -229,7 +237,7 @@ def _divergences(counts: DataFrame, tree: Tree, parcels: Parcels, discount: floa
     def gains_in_bucket(bucket: Chunks) -> Batches:
         table = sorted_by_key(*(events for _, events in bucket))
         events = table.compress(table["context"] != ROOT)
-        found = estimate(shared_tree(), events, _lookup(table), discount, left_out=1)
+        found = estimate(shared_tree(), events, lookup(table), discount, left_out=1)
         gains = events["value"] * np.log(found.probabilities / found.shorter)
         yield pa.record_batch({"context": events["context"], "gain": gains})
 

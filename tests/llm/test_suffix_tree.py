@@ -34,6 +34,24 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_unigrams(spark, monkeypatch
     assert sum(row["score"] - 0.8 * row["base_score"] for row in rows[:40]) > 0
 
 
+@pytest.mark.parametrize(("max_depth", "min_share"), [(3, 0.02), (3, 0.5), (1, 0.05)])
+def test_contexts_too_rare_to_be_broadcast_still_count(spark, max_depth, min_share):
+    rng = random.Random(10)
+    phrases = ["a b c d", "e b c f", "g h c a", "b g", "x y z u", "w y z v", *VOCABULARY[:60]]
+    chances = [1 / rank for rank in range(1, len(phrases) + 1)]
+    texts = [" ".join(rng.choices(phrases, chances, k=rng.randrange(16))) for _ in range(540)]
+    training, unseen = texts[:500] + ODD_TEXTS[:5], texts[500:] + ODD_TEXTS
+    n_tokens = sum(len(brute_force.words(text)) + 1 for text in training)
+    plain = brute_force.SuffixTree(training, max_depth, 39.5 / n_tokens, 0.02, 0.75)
+    rare = [it for it in plain.contexts if plain.after[it].total() < min_share * n_tokens]
+    assert {len(context) for context in rare} == set(range(1, max_depth + 1))
+
+    model = fit_suffix_tree(documents(spark, training), max_depth=max_depth, min_share=min_share)
+    assert len(model.tree.keys) <= 1 + (max_depth + 1) / min_share
+    for row in by_id(score_texts(documents(spark, unseen + training), model)):
+        assert (row["base_score"], row["score"]) == pytest.approx(plain.scores(row["text"]))
+
+
 def test_a_tree_that_could_outgrow_its_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="nodes"):
         fit_suffix_tree(documents(spark, ["a"]), min_share=1e-9)
