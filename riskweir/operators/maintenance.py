@@ -23,6 +23,9 @@ _SHUFFLE_TO_PARQUET = 2
 # Files within this factor of the target size are not worth rewriting.
 _SIZE_TOLERANCE = 4
 
+# A task that gets fewer partitions than this writes their files side by side, without a sort.
+_OPEN_FILES = 16
+
 
 def as_scored_rows(scored: DataFrame) -> DataFrame:
     """Scored events in the layout of the scored table, with null for provenance they lack."""
@@ -115,7 +118,9 @@ def merge_payments(messages: DataFrame, payments: KeyedTable, quarantine: Table)
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions whose files are far off the target size, and leave the others alone.
 
-    The write rebalances by partition, which gives a small one a file and splits a large one.
+    The write rebalances by partition, which gives a small one a file and splits a large one. There
+    are at least as many tasks as partitions, and rows stream into their files, so a task holds
+    only the row groups that it is writing.
     """
     table.finish_pending()
     untidy = {
@@ -130,8 +135,13 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     rows = table.read().hint("rebalance") if whole else table.read(table.partitioning.among(untidy))
     n_rows = rows.count()
     rows_per_file = target_file_bytes * n_rows // sum(map(sum, untidy.values()))
+    n_tasks = max(len(untidy), int(table.spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {
+        "spark.sql.shuffle.partitions": n_tasks,
+        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES,
         "spark.sql.adaptive.enabled": "true",
+        # Partitions never share a file, so merging their tasks would only make those larger.
+        "spark.sql.adaptive.coalescePartitions.enabled": whole,
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes * _SHUFFLE_TO_PARQUET,
         "spark.sql.files.maxRecordsPerFile": max(2 * rows_per_file, 1),

@@ -1,5 +1,6 @@
 """Stored tables stay whole when jobs are stopped, retried or run again."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -147,6 +148,17 @@ def test_compaction_splits_a_day_that_exceeds_the_target_size(spark, warehouse):
     assert 3 <= len(table.read().inputFiles()) <= 12
 
 
+def test_compaction_does_not_gather_all_days_in_one_task(spark, store):
+    table, days = store.table("payments"), 24
+    timestamp = (MONDAY + F.col("id") % days * DAY).alias("timestamp")
+    for _ in range(2):
+        table.append(spark.range(4 * days).select(timestamp).to(table.schema))
+    maintenance.compact(table)
+    tasks = Counter(path.rpartition("/")[2].split("-")[1] for path in table.read().inputFiles())
+    assert tasks.total() == days and max(tasks.values()) <= days // 4
+    assert table.read().count() == 8 * days
+
+
 def test_the_compaction_job_reports_each_date(spark, awkward_dir):
     expected = """SELECT epoch_ms(timestamp)::DATE, count(*), count(DISTINCT id),
         coalesce(sum(amount) FILTER (isfinite(amount)), 0), 1 FROM payments GROUP BY ALL"""
