@@ -62,6 +62,12 @@ def positions_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return found.fill_null(-1).to_numpy()
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in the order in which they appear, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def struct_lists(rows: np.ndarray, n_rows: int, **fields: np.ndarray | pa.Array) -> pa.Array:
     """One list of structs per row, from entries that are sorted by their `rows`."""
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))

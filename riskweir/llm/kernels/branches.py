@@ -2,28 +2,45 @@
 
 A position's stem is its longest context in the tree and one more token. All of its longer contexts
 extend that stem, so they lie in the stem's bucket, and no stem is a frequent key. Under any of them
-a token's probability is a line: an offset plus a factor times its probability under the node.
+a token's probability is a line: a factor times the sum of an offset and its probability under the
+node.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
-from riskweir.llm.kernels.arrays import BASES, mix, positions_in, run_starts
-from riskweir.llm.kernels.context_tree import EVENT, Tree, estimate, events_of, tokens_of
+from riskweir.llm.kernels.arrays import BASES, distinct, mix, offsets_of, positions_in
+from riskweir.llm.kernels.context_tree import (
+    EVENT,
+    NO_COUNTS,
+    Positions,
+    Tree,
+    estimate,
+    events_of,
+    is_frequent,
+    longest_nodes,
+    lookup,
+    pair,
+)
+
+# An `owner` names a context by the leading bits of its bucket and its number there. `suffix` is the
+# number of the next shorter context, or -1 for a stem, whose suffix is its `node`.
+CONTEXT = np.dtype(
+    [("owner", "<u8"), ("hash", "<u8"), ("suffix", "<i4"), ("node", "<u4")]
+    + [("total", "<i8"), ("successors", "<i8"), ("gain", "<f8")]
+)
+SUCCESSOR = np.dtype([("owner", "<u8"), ("token", "<u4"), ("count", "<u4")])
 
-# An event, `value` times, whose log ratio of two lines counts for an owner: a context or a text.
+# An event, `count` times, with its offsets under the owner and under the owner's suffix.
 TERM = np.dtype(
-    [*EVENT.descr, ("stem", "<u8"), ("owner", "<u8"), ("longer", "<f8", 2), ("shorter", "<f8", 2)]
+    [*EVENT.descr, ("count", "<u4"), ("owner", "<u8"), ("longer", "<f8"), ("shorter", "<f8")]
 )
-GAIN = np.dtype([("key", "<u8"), ("owner", "<u8"), ("count", "<i8"), ("gain", "<f8")])
 
 
 def occurrence_type(max_depth: int) -> np.dtype:
-    """An event after a stem (`key`), and the tokens before the stem, nearest first, or else 0."""
-    return np.dtype([("key", "<u8"), ("earlier", "<u8", (max_depth - 1,)), ("event", EVENT)])
+    """A token, those before it, nearest first, and how many of them make up a node of the tree."""
+    return np.dtype([("history", "<u4", (max_depth,)), ("token", "<u4"), ("depth", "<u2")])
 
 
 def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -32,178 +49,147 @@ def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap.take((places >> 6).view(np.int64)) >> (places & 63) & 1).astype(bool)
 
 
-class Positions:
-    """The tokens whose history goes back beyond their longest context in the tree."""
-
-    def __init__(self, tree: Tree, texts: pa.Array, max_depth: int):
-        self._max_depth = max_depth
-        self._rows, self._tokens = tokens_of(texts)
-        self._events = events_of(tree._replace(in_use=tree.depths <= max_depth), self._tokens)
-        depths = tree.depths.take(self._events["context"])
-        history = np.arange(len(depths)) - run_starts(self._rows).take(self._rows) + 1
-        n_earlier = np.minimum(history, max_depth) - depths - 1
-        self._at = at = np.flatnonzero(n_earlier >= 0)
-        self._firsts, self._n_earlier = at - depths[at] - 1, n_earlier[at]
-        self.stems = mix(self._tokens[self._firsts] + mix(self._events["context"][at]))
-
-    def occurrences(self, at: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The positions that `at` picks, with their text's value, in the order of their buckets."""
-        # Records with equally many earlier tokens go together, so that their zeros compress.
-        at = at[np.argsort(buckets[at] * self._max_depth + self._n_earlier[at])]
-        found = np.empty(len(at), occurrence_type(self._max_depth))
-        found["key"], found["event"] = self.stems[at], self._events.take(self._at[at])
-        found["event"]["value"] = values[self._rows[self._at[at]]]
-        firsts, n_earlier = self._firsts[at], self._n_earlier[at]
-        for back, column in enumerate(found["earlier"].T, 1):
-            column[:] = self._tokens.take(firsts - back, mode="wrap") * (back <= n_earlier)
-        return found
-
-
-def merged(*parts: np.ndarray) -> np.ndarray:
-    """The occurrences of all parts in the order of their buckets, with equal ones added up."""
-    records = np.concatenate(parts) if len(parts) > 1 else parts[0]
-    pairs = mix(_pairs(_contexts(records).sum(axis=0), records["event"]["key"]))
-    order = np.argsort(records["key"] >> 32 << 32 | pairs >> 32)
-    firsts = run_starts(pairs[order])
-    table = records.take(order[firsts])
-    table["event"]["value"] = np.add.reduceat(records["event"]["value"][order], firsts)
-    return table
-
-
-def candidates(table: np.ndarray, min_count: int) -> np.ndarray:
-    """The occurrences, cut back to their longest context that has `min_count` of them."""
-    kept = []
-    for contexts in _contexts(table):
-        _, numbers, _ = _distinct(contexts)
-        kept.append(np.bincount(numbers, table["event"]["value"])[numbers] >= min_count)
-    return _cut_back(table, np.array(kept))
-
-
-def retained(table: np.ndarray, passed: np.ndarray) -> np.ndarray:
-    """The occurrences, cut back to the contexts that passed and the suffixes of those."""
-    contexts = _contexts(table)
-    kept, needed = np.zeros(contexts.shape, bool), np.zeros(len(table), bool)
-    for level in reversed(range(len(contexts))):
-        wanted = np.concatenate((passed, contexts[level, needed]))
-        kept[level] = needed = positions_in(wanted, contexts[level]) >= 0
-    return merged(_cut_back(table, kept))
-
-
-class Level(NamedTuple):
-    """Counts for the contexts that are equally much longer than their stems.
-
-    `pairs` are those of a context and a next token, and `examples` has an occurrence of each.
-    """
+def with_stems(tree: Tree, positions: Positions, bitmap: np.ndarray | None = None) -> np.ndarray:
+    """Whether each position has a stem, and if there is a bitmap, one that it admits."""
+    depths = tree.depths.take(positions.nodes)
+    found = (positions.history != 0).sum(axis=0, dtype=np.uint16) > depths
+    if bitmap is not None:
+        found &= in_bitmap(bitmap, _stem_hashes(positions.history, depths))
+    return found
+
+
+def occurrences(tree: Tree, positions: Positions, at: np.ndarray, record: np.dtype) -> np.ndarray:
+    """The positions that `at` picks, as records that start like `occurrence_type`."""
+    found = np.empty(len(at), record)
+    for column, tokens in zip(found["history"].T, positions.history):
+        column[:] = tokens.take(at)
+    found["token"] = positions.tokens.take(at)
+    found["depth"] = tree.depths.take(positions.nodes.take(at))
+    return found
 
-    contexts: np.ndarray
-    totals: np.ndarray
-    successors: np.ndarray
-    pairs: np.ndarray
-    counts: np.ndarray
-    examples: np.ndarray
-
-
-def levels_of(table: np.ndarray) -> list[Level]:
-    """The counts of all contexts in a table of occurrences, the stems first."""
-    levels, events = [], table["event"]
-    for contexts in _contexts(table):
-        at = np.flatnonzero(contexts)
-        pairs, numbers, examples = _distinct(_pairs(contexts[at], events["key"][at]))
-        counts, examples = np.bincount(numbers, events["value"][at]), at[examples]
-        contexts, numbers, _ = _distinct(contexts[examples])
-        totals, successors = np.bincount(numbers, counts), np.bincount(numbers)
-        levels.append(Level(contexts, totals, successors, pairs, counts, examples))
-    return levels
-
-
-def divergence_terms(table: np.ndarray, discount: float) -> Iterator[np.ndarray]:
-    """By level, what each context gains over its suffix, with each occurrence left out."""
-    levels = levels_of(table)
-    for depth, level in enumerate(levels):
-        examples = table.take(level.examples)
-        lines = _lines(levels[: depth + 1], examples, discount, left_out=1)
-        terms = _terms(examples, lines[-1], lines[-2])
-        terms["stem"], terms["owner"] = examples["key"], _contexts(examples)[depth]
-        terms["value"] = level.counts
-        yield terms
-
-
-def score_terms(levels: Sequence[Level], requests: np.ndarray, discount: float) -> np.ndarray:
-    """What each text gains where its longest context is among the levels' and not the tree's."""
-    requests = requests.compress(positions_in(levels[0].contexts, requests["key"]) >= 0)
-    lines = _lines(levels, requests, discount, left_out=0)
-    terms = _terms(requests, lines[-1], lines[0])
-    terms["owner"], terms["value"] = requests["event"]["value"].view(np.uint64), 1
-    return terms
-
-
-def need_tree(terms: np.ndarray) -> np.ndarray:
-    """False for lines without an offset, from whose ratio the tree's probability cancels."""
-    return terms["longer"][:, 0] > 0
-
-
-def gains_of(
-    tree: Tree, terms: np.ndarray, count_of: Callable, discount: float, left_out: int
-) -> np.ndarray:
-    """The terms, added up to one `GAIN` per owner."""
-    base, at = np.ones(len(terms)), np.flatnonzero(need_tree(terms))
-    base[at] = estimate(tree, terms.take(at), count_of, discount, left_out).probabilities
-    longer, shorter = (terms[it][:, 0] + terms[it][:, 1] * base for it in ("longer", "shorter"))
-    owners, numbers, examples = _distinct(terms["owner"])
-    gains = np.empty(len(owners), GAIN)
-    gains["key"], gains["owner"] = terms["stem"][examples], owners
-    gains["count"] = np.bincount(numbers, terms["value"])
-    gains["gain"] = np.bincount(numbers, terms["value"] * np.log(longer / shorter))
-    return gains
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values, each value's number among them, and one position of each."""
-    encoded = pa.array(values).dictionary_encode()
-    numbers, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
-    examples[numbers] = np.arange(len(values))
-    return encoded.dictionary.to_numpy(), numbers, examples
-
-
-def _contexts(records: np.ndarray) -> np.ndarray:
-    """By level, a hash of each occurrence's context, or 0 if it has none that long."""
-    hashes = [records["key"]]
-    for tokens in records["earlier"].T:
-        hashes.append((hashes[-1] * BASES[0] + tokens) * (tokens != 0))
-    return np.array(hashes)
-
-
-def _pairs(contexts: np.ndarray, event_keys: np.ndarray) -> np.ndarray:
-    return mix(contexts) + event_keys
-
-
-def _cut_back(table: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    table = table.compress(kept[0])
-    table["earlier"] *= kept[1:].compress(kept[0], axis=1).T
-    return table
-
-
-def _lines(
-    levels: Sequence[Level], records: np.ndarray, discount: float, left_out: int
-) -> list[np.ndarray]:
-    """Each occurrence's offset and factor, before the first level and after each."""
-    lines = [np.array([np.zeros(len(records)), np.ones(len(records))])]
-    for level, contexts in zip(levels, _contexts(records)):
-        numbers = positions_in(level.contexts, contexts)
-        at = np.flatnonzero(numbers >= 0)
-        pairs = positions_in(level.pairs, _pairs(contexts[at], records["event"]["key"][at]))
-        counts = level.counts[pairs] * (pairs >= 0) - left_out
-        totals = level.totals[numbers[at]] - left_out
-        set_aside = discount * (level.successors[numbers[at]] - left_out * (counts == 0))
-        offsets, factors = line = lines[-1].copy()
-        offsets[at] = (np.maximum(counts - discount, 0) + set_aside * offsets[at]) / totals
-        factors[at] *= set_aside / totals
-        lines.append(line)
-    return lines
-
-
-def _terms(records: np.ndarray, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    terms = np.zeros(len(records), TERM)
-    terms[list(EVENT.names)] = records["event"]
-    terms["longer"], terms["shorter"] = longer.T, shorter.T
-    return terms
+
+def stems_of(records: np.ndarray) -> np.ndarray:
+    """A hash of each occurrence's stem."""
+    return _stem_hashes(records["history"].T, records["depth"])
+
+
+def candidates(
+    tree: Tree, records: np.ndarray, first_owner: int, min_count: int, discount: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Level by level, a bucket's contexts with `min_count` occurrences, and their successors.
+
+    Each `gain` is over the suffix, with each occurrence left out of its own prediction. It lacks
+    the terms that wait for next-word counts of the tree's nodes, which come third.
+    """
+    hashes, n_before = stems_of(records), 0
+    # Each occurrence's place among the pairs of a context and a token, one level down.
+    places = np.zeros(len(records), np.int32)
+    offsets, factors, suffixes = np.zeros(1), np.ones(1), np.full(1, -1)
+    while len(records):
+        hashes, numbers = distinct(hashes)
+        totals = np.bincount(numbers)
+        common = totals >= min_count
+        at = np.flatnonzero(common.take(numbers))
+        if not len(at):
+            return
+        records, below = records.take(at), places.take(at)
+        numbers = (np.cumsum(common) - 1).take(numbers.take(at))
+        pairs, places = distinct(pair(numbers, records["token"]))
+        owners, tokens = (pairs >> 32).view(np.int64), pairs.astype(np.uint32)
+        counts, examples = np.bincount(places), _examples(numbers)
+
+        contexts = np.empty(len(examples), CONTEXT)
+        contexts["owner"] = np.arange(len(contexts), dtype=np.uint64) + (first_owner + n_before)
+        contexts["hash"], contexts["total"] = hashes[common], totals[common]
+        contexts["suffix"], contexts["successors"] = suffixes[below[examples]], np.bincount(owners)
+        contexts["node"] = longest_nodes(tree, records.take(examples)["history"].T)
+        successors = np.empty(len(pairs), SUCCESSOR)
+        successors["owner"] = contexts["owner"].take(owners)
+        successors["token"], successors["count"] = tokens, counts
+
+        below = below.take(_examples(places))
+        shorter, factors = offsets.take(below), factors.take(below)
+        set_aside = discount * (contexts["successors"].take(owners) - (counts == 1))
+        shares = set_aside / (contexts["total"].take(owners) - 1)
+        offsets = shorter + np.maximum(counts - 1 - discount, 0) / (set_aside * factors)
+        factors, suffixes = factors * shares, owners + n_before
+
+        # After a single occurrence both offsets are equal, so the node's probability cancels.
+        at = np.flatnonzero(counts > 1)
+        terms = events_of(tree, contexts["node"].take(owners[at]), tokens[at], TERM)
+        terms["count"], terms["owner"] = counts[at], successors["owner"][at]
+        terms["longer"], terms["shorter"] = offsets[at], shorter[at]
+        gains, settled = counts * np.log(shares), is_frequent(tree, terms)
+        gains[at[settled]] += gains_of(tree, terms.compress(settled), NO_COUNTS, discount)
+        contexts["gain"] = np.bincount(owners, gains)
+        yield contexts, successors, terms.compress(~settled)
+
+        n_before += len(contexts)
+        at, records, hashes = _longer(records, contexts["hash"].take(numbers))
+        places = places.take(at)
+
+
+def gains_of(tree: Tree, terms: np.ndarray, table: np.ndarray, discount: float) -> np.ndarray:
+    """What each term adds to the gain of its owner."""
+    base, _ = estimate(tree, terms, table, discount, left_out=1)
+    return terms["count"] * np.log((terms["longer"] + base) / (terms["shorter"] + base))
+
+
+def retained(contexts: np.ndarray, min_divergence: float) -> np.ndarray:
+    """Of all contexts of a bucket in order, those that gain enough and the suffixes of those."""
+    kept = np.zeros(len(contexts), bool)
+    at = np.flatnonzero(contexts["gain"] >= min_divergence * contexts["total"])
+    while len(at):
+        kept[at] = True
+        at = contexts["suffix"][at]
+        at = at[at >= 0]
+    return contexts.compress(kept)
+
+
+def lines_of(
+    contexts: np.ndarray, successors: np.ndarray, records: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence's offset and factor under the longest of these contexts, else 0 and 1."""
+    offsets, factors = np.zeros(len(records)), np.ones(len(records))
+    at, hashes, levels, wanted = np.arange(len(records)), stems_of(records), [], []
+    while len(records):
+        numbers = positions_in(contexts["hash"], hashes)
+        hits = np.flatnonzero(numbers >= 0)
+        at, records, numbers = at.take(hits), records.take(hits), numbers.take(hits)
+        levels.append((at, numbers))
+        wanted.append(pair(contexts["owner"].take(numbers), records["token"]))
+        longer, records, hashes = _longer(records, hashes.take(hits))
+        at = at.take(longer)
+    keys = pair(successors["owner"], successors["token"])
+    counts = lookup(keys, successors["count"], np.concatenate(wanted))
+    for (at, numbers), first in zip(levels, offsets_of([*map(len, wanted)])):
+        weights = factors.take(at) * discount * contexts["successors"].take(numbers)
+        offsets[at] += np.maximum(counts[first : first + len(at)] - discount, 0) / weights
+        factors[at] = weights / contexts["total"].take(numbers)
+    return offsets, factors
+
+
+def _stem_hashes(history: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(depths), np.uint64)
+    for back, tokens in enumerate(history):
+        hashes += tokens * (depths >= back)
+        hashes *= BASES[0]
+        hashes ^= hashes >> 32
+    return hashes
+
+
+def _longer(records: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which occurrences have a context one token longer, those with their new depth, its hash."""
+    at = np.flatnonzero(records["depth"] + 1 < records["history"].shape[1])
+    earlier = records["history"][at, records["depth"][at] + 1]
+    at, earlier = at.compress(earlier != 0), earlier.compress(earlier != 0)
+    records = records.take(at)
+    records["depth"] += 1
+    return at, records, mix(hashes.take(at) + earlier)
+
+
+def _examples(numbers: np.ndarray) -> np.ndarray:
+    """One position of each number, of which none is skipped."""
+    examples = np.empty(numbers.max() + 1, np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return examples

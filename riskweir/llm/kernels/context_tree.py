@@ -1,130 +1,225 @@
 """The frequent n-grams of a corpus as a tree, and smoothed probabilities along its suffix links.
 
-An event is a token after a context. Its `key` is built on the shortest ending of the event that is
-not frequent, and differs from that only in its low bits. So all counts that smoothing needs and the
-tree lacks lie in one bucket, and no key that is sent there is a frequent one.
+Tokens are numbered from 1, the most frequent first, so a frequent token's number is also its node.
+An event is a token after a context. Its bucket is picked by its shortest ending that has a context
+and is not frequent. So all counts that smoothing needs and the tree lacks lie in one bucket, and no
+key that is sent there is a frequent one.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from riskweir.llm.kernels.arrays import mix, positions_in
-from riskweir.llm.kernels.text import Words
+from riskweir.llm.kernels.arrays import mix, positions_in, run_starts
 
 ROOT = 0
-END = 0x5DEECE66D1234567
 
-# `known` is the longest frequent n-gram that ends the event. `value` is a count or a document.
-EVENT = np.dtype([("key", "<u8"), ("context", "<i4"), ("known", "<i4"), ("value", "<i8")])
+# `known` is the length of the longest context after which the tree has the token's count.
+EVENT = np.dtype([("context", "<u4"), ("token", "<u4"), ("known", "<u2")])
+COUNT = np.dtype([*EVENT.descr, ("count", "<i8")])
+NO_COUNTS = np.empty(0, COUNT)
 
 
 class Tree(NamedTuple):
     """One node per frequent n-gram, the empty one first.
 
-    `keys` are those of the nodes as events, and `suffixes` the nodes without their first token.
+    `keys` pair the node without the last token with that token, and `stems` do so for the first.
+    Row i of `endings` has each node's last i + 1 tokens as a node, or the root if it has fewer.
     `successors` counts the distinct tokens after a node. `in_use` marks those that are contexts.
+
+    Tokens up to `last_frequent` are nodes, and those up to `last_common` can be part of a context.
+    From each of `steps` to the next, all tokens have the same one of `step_counts`.
     """
 
     keys: np.ndarray
-    suffixes: np.ndarray
+    stems: np.ndarray
+    endings: np.ndarray
     depths: np.ndarray
     counts: np.ndarray
     successors: np.ndarray
     in_use: np.ndarray
+    steps: np.ndarray
+    step_counts: np.ndarray
+    last_frequent: int
+    last_common: int
+    end: int
+
+    @property
+    def suffixes(self) -> np.ndarray:
+        """The nodes without their first token."""
+        return (self.stems >> 32).astype(np.uint32)
+
+
+def pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two 32-bit numbers as one."""
+    pairs = high.astype(np.uint64)
+    pairs <<= 32
+    pairs |= low.astype(np.uint32, copy=False)
+    return pairs
+
+
+def unigram_tree(
+    steps: np.ndarray, step_counts: np.ndarray, end: int, frequent: int, common: int
+) -> Tree:
+    """The root and the tokens that occur `frequent` times."""
+    last_frequent, last_common = (
+        int(steps[1 + np.count_nonzero(step_counts >= least)]) - 1 for least in (frequent, common)
+    )
+    nodes = np.arange(last_frequent + 1, dtype=np.uint32)
+    counts = step_counts[np.searchsorted(steps, nodes, "right") - 1]
+    successors = np.zeros_like(counts)
+    counts[ROOT], successors[ROOT] = np.diff(steps) @ step_counts[:-1], steps[-1] - 1
+    keys, depths = nodes.astype(np.uint64), np.sign(nodes).astype(np.uint16)
+    columns = keys, keys, nodes[None], depths, counts, successors, np.ones(len(nodes), bool)
+    return Tree(*columns, steps, step_counts, last_frequent, last_common, end)
+
+
+def grown(tree: Tree, contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> Tree:
+    """The tree with the frequent events after its deepest nodes as a further level."""
+    if not len(contexts):
+        return tree
+    n_old, n_new = len(tree.keys), len(contexts)
+    suffixes = positions_in(tree.keys, pair(tree.suffixes[contexts], tokens))
+    endings = np.pad(np.hstack((tree.endings, tree.endings[:, suffixes])), ((0, 1), (0, 0)))
+    endings[-1, n_old:] = np.arange(n_old, n_old + n_new)
+    return tree._replace(
+        keys=np.append(tree.keys, pair(contexts, tokens)),
+        stems=np.append(tree.stems, pair(suffixes, tree.stems[contexts])),
+        endings=np.ascontiguousarray(endings),
+        depths=np.append(tree.depths, tree.depths[contexts] + 1),
+        counts=np.append(tree.counts, counts),
+        successors=np.pad(tree.successors, (0, n_new)),
+        in_use=np.ones(n_old + n_new, bool),
+    )
+
+
+def longest_nodes(tree: Tree, history: np.ndarray) -> np.ndarray:
+    """The longest node that ends each history. Row i has the tokens i + 1 places back, or 0."""
+    if not len(history):
+        return np.zeros(history.shape[1], np.uint32)
+    nodes = history[0] * (history[0] <= tree.last_frequent)
+    at = np.flatnonzero(nodes != ROOT)
+    for depth, tokens in enumerate(history[1:], 2):
+        at = at.compress(tokens.take(at) - 1 < tree.last_frequent)
+        hits, longer = _found(tree, tree.stems, depth, pair(nodes.take(at), tokens.take(at)))
+        at = at.take(hits)
+        nodes[at] = longer
+    return nodes
+
+
+def longest_in_use(tree: Tree) -> np.ndarray:
+    """For each node, its longest ending that is a context."""
+    nodes = np.zeros(len(tree.keys), np.uint32)
+    for endings in tree.endings:
+        nodes = np.where(tree.in_use[endings] & (endings != ROOT), endings, nodes)
+    return nodes
+
+
+class Positions:
+    """The tokens of whole texts whose predecessors have their turn, and what stands before them.
+
+    A text starts after an end. A history stops there, and short of a token that no context has.
+    """
 
-
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each text's words, A-Z lower-cased, and then of its end."""
-    words = Words(pc.ascii_lower(texts))
-    rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets) + 1)
-    return rows, np.insert(words.hashes(), words.offsets[1:], END)
-
-
-def events_of(tree: Tree, tokens: np.ndarray) -> np.ndarray:
-    """Each token as an `EVENT` after its longest context in use. A text starts after an end."""
-    keys, contexts = tokens.copy(), np.zeros(len(tokens), np.int32)
-    known = positions_in(tree.keys, tokens).clip(min=ROOT)
-    salts = mix(np.arange(len(tree.keys)))
-    before = np.roll(known, 1)
-    at = np.flatnonzero(before != ROOT)
-    nodes = before[at]
-    for depth in range(1, tree.depths[tree.in_use].max() + 1):
-        following = tokens[at]
-        hashes = following + salts[nodes]
-        longer = positions_in(tree.keys, hashes ^ nodes.astype(np.uint64))
-        used = np.flatnonzero(tree.in_use.take(nodes))
-        contexts[at[used]] = nodes[used]
-        used = used[tree.depths.take(known[at[used]]) == depth]
-        keys[at[used]] = hashes[used]
-        used = used[longer[used] > ROOT]
-        known[at[used]] = longer[used]
-        onward = np.flatnonzero((longer > ROOT) & (following != END))
-        at, nodes = at[onward] + 1, longer[onward]
-    events = np.zeros(len(tokens), EVENT)
-    events["key"], events["context"] = keys ^ contexts.astype(np.uint64), contexts
-    events["known"] = known
+    def __init__(self, tree: Tree, tokens: np.ndarray, depth: int, turn: int = 0, turns: int = 1):
+        self.at = np.flatnonzero(np.roll(tokens, 1) & (turns - 1) == turn)
+        self.tokens = tokens.take(self.at)
+        self.history = np.empty((depth, len(self.at)), np.uint32)
+        goes_on = True
+        for back, row in enumerate(self.history, 1):
+            earlier = np.roll(tokens, back).take(self.at)
+            np.multiply(earlier, goes_on & (earlier <= tree.last_common), out=row)
+            goes_on = (row != 0) & (row != tree.end)
+        self.nodes = longest_nodes(tree, self.history)
+
+
+def events_of(tree: Tree, contexts: np.ndarray, tokens: np.ndarray, record: np.dtype) -> np.ndarray:
+    """Records that start with the fields of `EVENT`. Any others are left to be filled in."""
+    known = np.zeros(len(tokens), np.uint16)
+    at = np.flatnonzero((tokens <= tree.last_frequent) & (contexts != ROOT))
+    for depth, endings in enumerate(tree.endings[:-1], 1):
+        keys = pair(endings.take(contexts.take(at)), tokens.take(at))
+        at = at.take(_found(tree, tree.keys, depth + 1, keys)[0])
+        known[at] = depth
+    events = np.empty(len(tokens), record)
+    events["context"], events["token"], events["known"] = contexts, tokens, known
     return events
 
 
 def is_frequent(tree: Tree, events: np.ndarray) -> np.ndarray:
-    """Whether the tree itself has the count of each event."""
-    return tree.depths[events["known"]] > tree.depths[events["context"]]
-
+    """Whether the tree itself has all counts for each event."""
+    return events["known"] == tree.depths.take(events["context"])
 
-def lookup(table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """The count that a table, sorted by key, has for each key, else 0."""
-    keys, counts = np.append(table["key"], np.uint64(0)), np.append(table["value"], 0)
 
-    def count_of(wanted: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(keys[:-1], wanted)
-        return counts[at] * (keys[at] == wanted)
+def event_hashes(tree: Tree, events: np.ndarray) -> np.ndarray:
+    """A hash of each event's shortest ending whose count the tree lacks."""
+    places = events["known"].astype(np.intp) * len(tree.keys) + events["context"]
+    return mix(pair(tree.endings.take(places), events["token"]))
 
-    return count_of
 
+def added_up(counts: np.ndarray) -> np.ndarray:
+    """One `COUNT` per event, in order."""
+    keys = pair(counts["context"], counts["token"])
+    order = np.argsort(keys)
+    firsts = run_starts(keys.take(order))
+    totals = counts.take(order.take(firsts))
+    totals["count"] = np.add.reduceat(counts["count"].take(order), firsts)
+    return totals
 
-class Estimates(NamedTuple):
-    """Per event: its probability, that under the next shorter context, and its token's count."""
 
-    probabilities: np.ndarray
-    shorter: np.ndarray
-    token_counts: np.ndarray
+def lookup(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The count that goes with each wanted key, else 0."""
+    return np.append(counts, 0).take(positions_in(keys, wanted) if len(wanted) else [])
 
 
 def estimate(
-    tree: Tree,
-    events: np.ndarray,
-    count_of: Callable[[np.ndarray], np.ndarray],
-    discount: float,
-    left_out: int = 0,
-) -> Estimates:
-    """Smooth by interpolated absolute discounting, down to add-one at the root.
-
-    With `left_out` 1, each event is judged as if one of its occurrences had not been counted.
+    tree: Tree, events: np.ndarray, table: np.ndarray, discount: float, left_out: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each event's probability, and that under the next shorter context.
+
+    Smooths by interpolated absolute discounting, down to add-one at the root. `table` has the
+    counts that the tree lacks. With `left_out` 1, each event is judged as if one of its occurrences
+    had not been counted.
     """
-    frequent = is_frequent(tree, events)
-    counts = np.where(frequent, tree.counts[events["known"]], count_of(events["key"])) - left_out
-    probabilities = add_one(tree, counts, left_out)
-    shorter, token_counts = probabilities.copy(), counts.copy()
-
-    deep = np.flatnonzero(events["context"] != ROOT)
-    if len(deep):
-        backed_off = events.take(deep)
-        contexts, known, counts = events["context"][deep], events["known"][deep], counts[deep]
-        backed_off["key"] ^= (contexts ^ tree.suffixes[contexts]).astype(np.uint64)
-        backed_off["context"] = tree.suffixes[contexts]
-        backed_off["known"] = np.where(frequent[deep], tree.suffixes[known], known)
-        lower = estimate(tree, backed_off, count_of, discount, left_out)
-        shorter[deep], token_counts[deep] = lower.probabilities, lower.token_counts
-        set_aside = discount * (tree.successors[contexts] - left_out * (counts == 0))
-        mass = np.maximum(counts - discount, 0) + set_aside * lower.probabilities
-        probabilities[deep] = mass / (tree.counts[contexts] - left_out)
-    return Estimates(probabilities, shorter, token_counts)
-
-
-def add_one(tree: Tree, token_counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    contexts, tokens, known = (np.ascontiguousarray(events[name]) for name in EVENT.names)
+    probabilities = add_one(tree, token_counts(tree, tokens) - left_out, left_out)
+    shorter = probabilities.copy()
+    depths, table_depths = tree.depths.take(contexts), tree.depths.take(table["context"])
+    for depth, endings in enumerate(tree.endings[: depths.max(initial=0)], 1):
+        at = np.flatnonzero(depths >= depth)
+        nodes = endings.take(contexts.take(at))
+        keys, frequent = pair(nodes, tokens.take(at)), known.take(at) >= depth
+        in_tree, in_table = np.flatnonzero(frequent), np.flatnonzero(~frequent)
+        level, counts = table.compress(table_depths == depth), np.empty(len(at))
+        level_keys = pair(level["context"], level["token"])
+        counts[in_tree] = tree.counts[_found(tree, tree.keys, depth + 1, keys.take(in_tree))[1]]
+        counts[in_table] = lookup(level_keys, level["count"], keys.take(in_table))
+        counts -= left_out
+        set_aside = discount * (tree.successors.take(nodes) - left_out * (counts == 0))
+        shorter[at] = lower = probabilities.take(at)
+        mass = np.maximum(counts - discount, 0) + set_aside * lower
+        probabilities[at] = mass / (tree.counts.take(nodes) - left_out)
+    return probabilities, shorter
+
+
+def token_counts(tree: Tree, tokens: np.ndarray) -> np.ndarray:
+    """How often each token occurred in training. Token 0 is the unknown one."""
+    counts = tree.counts.take(np.minimum(tokens, tree.last_frequent))
+    rare = np.flatnonzero((tokens > tree.last_frequent) | (tokens == 0))
+    counts[rare] = tree.step_counts[np.searchsorted(tree.steps, tokens.take(rare), "right") - 1]
+    return counts
+
+
+def add_one(tree: Tree, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     """Unigram probabilities, with all unknown tokens counting as one more."""
-    return (token_counts + 1) / (tree.counts[ROOT] - left_out + tree.successors[ROOT] + 1)
+    return (counts + 1) / (tree.counts[ROOT] - left_out + tree.successors[ROOT] + 1)
+
+
+def _found(
+    tree: Tree, keys: np.ndarray, depth: int, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted keys belong to nodes of this depth, and those nodes."""
+    first, end = np.searchsorted(tree.depths, np.array([depth, depth + 1], tree.depths.dtype))
+    places = positions_in(keys[first:end], wanted)
+    hits = np.flatnonzero(places >= 0)
+    return hits, places.take(hits) + first

@@ -7,14 +7,17 @@ by byte column, so that shuffle compression removes every byte that hardly varie
 
 import copy
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweir.llm.kernels.arrays import run_starts
 
@@ -44,15 +47,6 @@ def sorted_by_key(*parts: np.ndarray) -> np.ndarray:
     return records.take(np.argsort(records["key"]))
 
 
-def summed(*parts: np.ndarray) -> np.ndarray:
-    """One record for each key of the parts, in order, with the sum of its `value`."""
-    records = sorted_by_key(*parts)
-    firsts = run_starts(records["key"])
-    distinct = records.take(firsts)
-    distinct["value"] = np.add.reduceat(records["value"], firsts)
-    return distinct
-
-
 class Parcels:
     """How one type of record is cut into buckets, whose number grows with the records expected."""
 
@@ -98,12 +92,7 @@ class Parcels:
 
     def pack(self, kind: int, records: np.ndarray, bits: int | None = None) -> pa.RecordBatch:
         """Records that are grouped by bucket, as rows of `PARCELS`."""
-        buckets = (records["key"] >> (64 - (bits or self.bits))).view(np.int64)
-        firsts = np.union1d(run_starts(buckets), np.arange(0, len(records), RECORDS_PER_PARCEL))
-        table = records.view(np.uint8).reshape(len(records), records.itemsize)
-        cells = [table[a:b].T.tobytes() for a, b in pairwise([*firsts.tolist(), len(records)])]
-        columns = [buckets[firsts], np.full(len(firsts), kind, np.int32), pa.array(cells, "binary")]
-        return pa.record_batch(columns, ["bucket", "kind", "records"])
+        return _cut(kind, records, (records["key"] >> (64 - (bits or self.bits))).view(np.int64))
 
     def read(self, batches: Batches) -> Iterator[np.ndarray]:
         """The records in rows of `PARCELS`, about a bucket's worth at a time."""
@@ -144,5 +133,94 @@ class Parcels:
             )
 
 
+class Route(NamedTuple):
+    """A type of record, the hash that picks its bucket, and how to shrink a batch of them."""
+
+    record: np.dtype
+    key_of: Callable[[np.ndarray], np.ndarray]
+    combined: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+
+class Router:
+    """Parcels for several kinds of records, in any order, whose keys are computed and not sent.
+
+    Records wait in their task until there are enough of a kind to fill the parcels.
+    """
+
+    def __init__(self, parcels: Parcels, routes: Mapping[int, Route]):
+        self._parcels, self._routes = parcels, routes
+        self._kinds = {kind: parcels.of(route.record) for kind, route in routes.items()}
+        self._first, *self._further = parcels._bits_by_shuffle
+
+    def send(self, rows: DataFrame, records_of: Callable[[Batches], Chunks]) -> DataFrame:
+        """Parcels of what `records_of` makes of a partition."""
+        return rows.mapInArrow(partial(self._packed, records_of, self._first), PARCELS)
+
+    def relay(self, parcels: DataFrame, work: Callable[[Chunks], Chunks]) -> DataFrame:
+        """Parcels of what `work` makes of each bucket, which it gets lowest kind first."""
+        return self.send(_grouped(self._split(parcels)), partial(self._worked_on, work))
+
+    def per_bucket(
+        self, parcels: DataFrame, work: Callable[[Chunks], Batches], schema: str
+    ) -> DataFrame:
+        """Like `relay`, for work that gives rows."""
+        return self._parcels.per_bucket(self._split(parcels), work, schema, self._kinds)
+
+    def read(self, kind: int, batches: Batches) -> Iterator[np.ndarray]:
+        """The records in parcels that are all of one kind."""
+        return self._kinds[kind].read(batches)
+
+    def in_part(self, part: int, parts: int) -> Column:
+        """True for the parcels in one of so many equal ranges of keys, a power of two."""
+        return F.shiftright(F.col("bucket") * parts, self._first) == part
+
+    def first_key(self, kind: int, records: np.ndarray) -> int:
+        """The lowest key of the bucket that these records are in."""
+        low_bits = 64 - self._parcels.bits
+        return int(self._routes[kind].key_of(records[:1])[0]) >> low_bits << low_bits
+
+    def _split(self, parcels: DataFrame) -> DataFrame:
+        for bits in self._further:
+            split_further = partial(self._packed, partial(self._worked_on, iter), bits)
+            parcels = _grouped(parcels).mapInArrow(split_further, PARCELS)
+        return parcels
+
+    def _worked_on(self, work: Callable[[Chunks], Chunks], batches: Batches) -> Chunks:
+        for bucket in self._parcels._buckets(batches, self._kinds):
+            yield from work(bucket)
+
+    def _packed(self, records_of: Callable[[Batches], Chunks], bits: int, batches: Batches):
+        waiting = defaultdict(list)
+        for kind, records in records_of(batches):
+            if len(records):
+                waiting[kind].append(records)
+                if sum(map(len, waiting[kind])) >= RECORDS_PER_BUCKET:
+                    yield self._pack(kind, waiting.pop(kind), bits)
+        for kind, parts in waiting.items():
+            yield self._pack(kind, parts, bits)
+
+    def _pack(self, kind: int, parts: list[np.ndarray], bits: int) -> pa.RecordBatch:
+        route = self._routes[kind]
+        records = route.combined(concatenated(*parts))
+        buckets = (route.key_of(records) >> (64 - bits)).astype(np.min_scalar_type(2**bits - 1))
+        order = np.argsort(buckets, kind="stable")
+        return _cut(kind, records.take(order), buckets.take(order))
+
+
+def concatenated(*parts: np.ndarray) -> np.ndarray:
+    """The records of all parts. They are copied as bytes, which is faster than field by field."""
+    if len(parts) == 1:
+        return parts[0]
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def _cut(kind: int, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    firsts = np.union1d(run_starts(buckets), np.arange(0, len(records), RECORDS_PER_PARCEL))
+    table = records.view(np.uint8).reshape(len(records), records.itemsize)
+    cells = [table[a:b].T.tobytes() for a, b in pairwise([*firsts.tolist(), len(records)])]
+    columns = [buckets[firsts].astype(np.int64), np.full(len(firsts), kind, np.int32)]
+    return pa.record_batch([*columns, pa.array(cells, "binary")], ["bucket", "kind", "records"])
+
+
 def _grouped(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("bucket").sortWithinPartitions("bucket", "kind")

@@ -1,214 +1,377 @@
-"""The part of a suffix tree that grows with the corpus: contexts too rare to be broadcast.
+"""The parts of a suffix tree that grow with the corpus: rare events and rare contexts.
 
-They are counted, tested and looked up in the buckets of their stems. A bitmap of bounded size keeps
-most positions that have no such context out of the shuffles. It never turns away one that has.
+They are counted, tested and looked up in buckets: a context in that of its stem, an event in that
+of its shortest rare ending. In scoring, a bitmap of bounded size keeps most positions that have no
+rare context away from the stems. It never turns away one that has.
+
+All contexts of a position end in the same token. So the positions and both tables can be split by
+that token into turns that share nothing, and only one turn's shuffles are on disk at a time.
 """
 
 from collections.abc import Callable
+from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweir.llm.corpus import Scratch, keep
-from riskweir.llm.kernels import branches
-from riskweir.llm.kernels.branches import GAIN, TERM, Positions
-from riskweir.llm.kernels.context_tree import EVENT, Tree, is_frequent, lookup
-from riskweir.llm.kernels.text import in_chunks
-from riskweir.llm.parcels import (
-    PARCELS,
-    Batches,
-    Chunks,
-    Parcels,
-    as_records,
-    sorted_by_key,
-    summed,
+from riskweir.llm.kernels import branches, context_tree
+from riskweir.llm.kernels.arrays import distinct, mix
+from riskweir.llm.kernels.branches import CONTEXT, SUCCESSOR, TERM
+from riskweir.llm.kernels.context_tree import (
+    COUNT,
+    EVENT,
+    NO_COUNTS,
+    Positions,
+    Tree,
+    estimate,
+    events_of,
 )
+from riskweir.llm.kernels.text import in_chunks
+from riskweir.llm.parcels import Batches, Chunks, Parcels, Route, Router, as_records, concatenated
+from riskweir.llm.vocabulary import tokens_in
 from riskweir.operators.frames import union_all
 
 # Bounds a broadcast bitmap at 16 MB.
 MAX_BITMAP_BITS = 27
 
-# Occurrences are wide, so their buckets are shuffled in this many turns, to lower the peak on disk.
-_TURNS = 2
+# A corpus with rare contexts is worked on in 2**_TURN_BITS turns.
+_TURN_BITS = 1
+
+# A bucket gets its tables before the records that are looked up in them.
+_COUNTS, _CONTEXTS, _SUCCESSORS = range(3)
+_OCCURRENCES, _TERMS, _NODE_GAINS, _CONTEXT_GAINS = range(3, 7)
+_QUESTIONS, _EVENTS, _LINES, _SCORES = range(7, 11)
+
+_SUM = np.dtype([("owner", "<u8"), ("value", "<f8")])
+_EVENT_IN_TEXT = np.dtype([*EVENT.descr, ("owner", "<u8")])
+_LINE = np.dtype([*_EVENT_IN_TEXT.descr, ("offset", "<f8")])
 
-_TABLE, _QUESTIONS, _GAINS, _TERMS = range(4)
-_KEYED = np.dtype([("key", "<u8"), ("value", "<i8")])
+
+class Settings(NamedTuple):
+    """How a tree is fitted. `min_count` is None if all candidates are frequent."""
+
+    max_depth: int
+    min_count: int | None
+    min_divergence: float
+    discount: float
 
 
 class RareContexts(NamedTuple):
-    """Parcels of all occurrences of the retained contexts, and a bitmap of their stems."""
+    """Parcels of the retained contexts and their successors, and a bitmap of their stems."""
 
     table: DataFrame
     stems: np.ndarray
-    max_depth: int
 
 
-class Branches:
-    """Fits and applies the rare contexts of a tree, whose next-word `counts` are `parcels`."""
+class _Steps:
+    """What tasks do with a partition of numbered texts or with a bucket."""
+
+    def __init__(self, shared_tree: Callable[[], Tree], parcels: Parcels, settings: Settings):
+        self._tree, self._settings = shared_tree, settings
+        self._occurrence = branches.occurrence_type(settings.max_depth)
+        self._question = np.dtype([*self._occurrence.descr, ("owner", "<u8")])
+        bits = _TURN_BITS if settings.min_count else 0
+        self.turns = 2**bits
+        self.router = Router(parcels, _routes(shared_tree, bits, self._occurrence, self._question))
+
+    def deepest_events(self, batches: Batches) -> Chunks:
+        """Chunk by chunk, how often each token follows each of the tree's deepest nodes."""
+        tree = self._tree()
+        depth = len(tree.endings)
+        for batch in in_chunks(batches):
+            positions = Positions(tree, tokens_in(batch["text"])[0], depth)
+            at = np.flatnonzero(tree.depths.take(positions.nodes) == depth)
+            keys = context_tree.pair(positions.nodes.take(at), positions.tokens.take(at))
+            keys, counts = np.unique(keys, return_counts=True)
+            events = events_of(tree, (keys >> 32).view(np.int64), keys.astype(np.uint32), COUNT)
+            events["count"] = counts
+            yield _COUNTS, events
+
+    def totals(self, bucket: Chunks) -> Chunks:
+        """One count per event."""
+        totals = NO_COUNTS
+        for _, events in bucket:
+            totals = context_tree.added_up(concatenated(totals, events))
+        yield _COUNTS, totals
+
+    def occurrences(self, turn: int, batches: Batches) -> Chunks:
+        """The positions whose history goes back beyond their longest context in the tree."""
+        for batch in in_chunks(batches):
+            tree, (positions, _) = self._tree(), self._positions(batch, turn)
+            at = np.flatnonzero(branches.with_stems(tree, positions))
+            yield _OCCURRENCES, branches.occurrences(tree, positions, at, self._occurrence)
+
+    def candidates(self, bucket: Chunks) -> Chunks:
+        """The rare contexts that occur often enough, their successors and their open terms."""
+        records = concatenated(*(records for _, records in bucket))
+        first_owner = self.router.first_key(_OCCURRENCES, records)
+        limits = self._settings.min_count, self._settings.discount
+        for level in branches.candidates(self._tree(), records, first_owner, *limits):
+            yield from zip((_CONTEXTS, _SUCCESSORS, _TERMS), level)
+
+    def gains(self, bucket: Chunks) -> Chunks:
+        """The log likelihood that a bucket's events give their contexts over the suffixes."""
+        tree, table, discount = self._tree(), NO_COUNTS, self._settings.discount
+        for kind, records in bucket:
+            if kind == _COUNTS:
+                table = concatenated(table, records)
+            else:
+                gains = branches.gains_of(tree, records, table, discount)
+                yield _CONTEXT_GAINS, as_records(_SUM, records["owner"], gains)
+        longer, shorter = estimate(tree, table, table, discount, left_out=1)
+        yield _NODE_GAINS, _sums(table["context"], table["count"] * np.log(longer / shorter))
+
+    def retained(self, bucket: Chunks) -> Chunks:
+        """The candidates that pass once their open terms are settled, and their suffixes."""
+        contexts = np.empty(0, CONTEXT)
+        for kind, records in bucket:
+            if kind == _CONTEXTS:
+                contexts = concatenated(contexts, records)
+                contexts = contexts.take(np.argsort(contexts["owner"]))
+            else:
+                numbers = records["owner"].astype(np.uint32)
+                contexts["gain"] += np.bincount(numbers, records["value"], len(contexts))
+        yield _CONTEXTS, branches.retained(contexts, self._settings.min_divergence)
+
+    def tree_events(self, stems: Broadcast | None, turn: int, batches: Batches) -> Chunks:
+        """The positions that surely have no rare context, scored as far as the tree can."""
+        tree = self._tree()
+        contexts = context_tree.longest_in_use(tree)
+        for batch in in_chunks(batches):
+            positions, owners = self._positions(batch, turn)
+            at = np.arange(len(owners))
+            if stems:
+                at = np.flatnonzero(~branches.with_stems(tree, positions, stems.value))
+            nodes = contexts.take(positions.nodes.take(at))
+            events = events_of(tree, nodes, positions.tokens.take(at), _EVENT_IN_TEXT)
+            events["owner"] = owners.take(at)
+            frequent = context_tree.is_frequent(tree, events)
+            yield _EVENTS, events.compress(~frequent)
+            events = events.compress(frequent)
+            yield _SCORES, _sums(events["owner"], self._logs(events, NO_COUNTS))
+
+    def questions(self, stems: Broadcast, turn: int, batches: Batches) -> Chunks:
+        """The positions that may have a rare context."""
+        for batch in in_chunks(batches):
+            tree, (positions, owners) = self._tree(), self._positions(batch, turn)
+            at = np.flatnonzero(branches.with_stems(tree, positions, stems.value))
+            questions = branches.occurrences(tree, positions, at, self._question)
+            questions["owner"] = owners.take(at)
+            yield _QUESTIONS, questions
+
+    def answers(self, bucket: Chunks) -> Chunks:
+        """Each question's line: its factor is scored here, the rest where the node's counts are."""
+        tree, discount = self._tree(), self._settings.discount
+        tables = {_CONTEXTS: np.empty(0, CONTEXT), _SUCCESSORS: np.empty(0, SUCCESSOR)}
+        for kind, records in bucket:
+            if kind in tables:
+                tables[kind] = concatenated(tables[kind], records)
+                continue
+            nodes = context_tree.longest_nodes(tree, records["history"].T)
+            nodes = context_tree.longest_in_use(tree).take(nodes)
+            lines = events_of(tree, nodes, np.ascontiguousarray(records["token"]), _LINE)
+            lines["offset"], factors = branches.lines_of(*tables.values(), records, discount)
+            lines["owner"], scores = records["owner"], np.log10(factors)
+            frequent = context_tree.is_frequent(tree, lines)
+            scores[np.flatnonzero(frequent)] += self._logs(lines.compress(frequent), NO_COUNTS)
+            yield _LINES, lines.compress(~frequent)
+            yield _SCORES, as_records(_SUM, lines["owner"], scores)
+
+    def scores(self, bucket: Chunks) -> Chunks:
+        """The parts of the texts' scores that need a bucket's counts. Finished parts pass."""
+        table = NO_COUNTS
+        for kind, records in bucket:
+            if kind == _COUNTS:
+                table = concatenated(table, records)
+            elif kind == _SCORES:
+                yield _SCORES, records
+            else:
+                yield _SCORES, as_records(_SUM, records["owner"], self._logs(records, table))
+
+    def _positions(self, batch: pa.RecordBatch, turn: int) -> tuple[Positions, np.ndarray]:
+        """One turn's positions, and the key of each one's text."""
+        tokens, offsets = tokens_in(batch["text"])
+        positions = Positions(self._tree(), tokens, self._settings.max_depth, turn, self.turns)
+        lengths = np.diff(np.searchsorted(positions.at, offsets))
+        return positions, np.repeat(batch["key"].to_numpy().view(np.uint64), lengths)
+
+    def _logs(self, events: np.ndarray, table: np.ndarray) -> np.ndarray:
+        probabilities, _ = estimate(self._tree(), events, table, self._settings.discount)
+        if events.dtype == _LINE:
+            probabilities += events["offset"]
+        return np.log10(probabilities)
+
+
+class Buckets:
+    """Counts, tests and applies what a tree lacks. Texts are given as token numbers."""
+
+    def __init__(self, shared_tree: Callable[[], Tree], parcels: Parcels, settings: Settings):
+        self._tree, self._settings = shared_tree, settings
+        self._steps = _Steps(shared_tree, parcels, settings)
+        self._router = self._steps.router
+
+    def count_events(self, texts: DataFrame) -> DataFrame:
+        """Parcels that count each token after each of the tree's deepest nodes."""
+        sent = self._router.send(texts, self._steps.deepest_events)
+        return self._router.relay(sent, self._steps.totals)
+
+    def grown_tree(self, counts: DataFrame, frequent: int) -> Tree:
+        """The tree with the successors of its deepest nodes, and a level of the frequent ones."""
+        router, shared_tree = self._router, self._tree
+
+        def summarise(batches: Batches) -> Batches:
+            # Token 0 never occurs in training, so its rows can carry the numbers of successors.
+            successors = np.zeros(len(shared_tree().keys), np.int64)
+            for events in router.read(_COUNTS, batches):
+                successors += np.bincount(events["context"], minlength=len(successors))
+                events = events.compress(events["count"] >= frequent)
+                yield pa.record_batch({name: events[name].astype(np.int64) for name in names})
+            nodes = np.flatnonzero(successors)
+            yield pa.record_batch([nodes, np.zeros_like(nodes), successors[nodes]], names)
+
+        tree, names = shared_tree(), ["context", "token", "count"]
+        rows = counts.mapInArrow(summarise, "context long, token long, count long")
+        rows = rows.groupBy("context", "token").sum("count").toArrow()
+        rows = rows.sort_by([("context", "ascending"), ("token", "ascending")])
+        contexts, tokens, values = columns = np.array([it.to_numpy() for it in rows.columns])
+        successors = tree.successors.copy()
+        successors[contexts[tokens == 0]] = values[tokens == 0]
+        return context_tree.grown(tree._replace(successors=successors), *columns[:, tokens != 0])
+
+    def test(self, texts: DataFrame, counts: DataFrame) -> tuple[np.ndarray, RareContexts | None]:
+        """Whether each node diverges enough or has a branch that does, and those branches."""
+        tree, steps, router, tables = self._tree(), self._steps, self._router, []
+        gains = np.zeros(len(tree.keys))
+        for turn in range(steps.turns):
+            with Scratch() as scratch:
+                asked = self._in_turn(counts, turn)
+                if self._settings.min_count:
+                    sent = router.send(texts, partial(steps.occurrences, turn))
+                    found = scratch.store(router.relay(sent, steps.candidates), "branches")
+                    asked = asked.union(_of_kind(found, _TERMS))
+                settled = scratch.store(router.relay(asked, steps.gains), "gains")
+                gains += self._node_gains(settled)
+                if self._settings.min_count:
+                    tested = _of_kind(found, _CONTEXTS).union(_of_kind(settled, _CONTEXT_GAINS))
+                    table = router.relay(tested, steps.retained)
+                    tables.append(keep(table.union(_of_kind(found, _SUCCESSORS)), "rare-contexts"))
+        passed = (tree.successors > 0) & (gains >= self._settings.min_divergence * tree.counts)
+        if not tables:
+            return passed, None
+        with Scratch() as scratch:
+            stems = scratch.store(self._stems(union_all(tables)), "stems")
+            passed[stems.select("node").distinct().toArrow()["node"].to_numpy()] = True
+            return passed, RareContexts(union_all(tables), _bitmap(stems))
 
-    def __init__(
-        self, shared_tree: Callable[[], Tree], parcels: Parcels, max_depth: int, discount: float
-    ):
-        self._tree, self._max_depth, self._discount = shared_tree, max_depth, discount
-        self._events = parcels
-        self._occurrences = parcels.of(branches.occurrence_type(max_depth))
-        self._keyed, self._terms, self._gains = map(parcels.of, (_KEYED, TERM, GAIN))
+    def in_contexts(self, counts: DataFrame) -> DataFrame:
+        """The counts of the events after nodes that are in use."""
+        router, shared_tree = self._router, self._tree
 
-    def fit(
-        self, texts: DataFrame, counts: DataFrame, min_count: int, min_divergence: float
-    ) -> tuple[RareContexts, np.ndarray]:
-        """The retained contexts, and the nodes of the tree that they extend."""
+        def drop_unused(batches: Batches) -> Chunks:
+            for events in router.read(_COUNTS, batches):
+                yield _COUNTS, events.compress(shared_tree().in_use.take(events["context"]))
 
-        def test_contexts(bucket: Chunks) -> Batches:
-            tables = []
-            for _, records in bucket:
-                tables = [branches.merged(*tables, records)]
-            table = branches.candidates(*tables, min_count)
-            yield self._occurrences.pack(_TABLE, table)
-            for terms in branches.divergence_terms(table, self._discount):
-                yield from self._settled(terms, left_out=1)
+        return router.send(counts, drop_unused)
 
-        with Scratch() as scratch:
-            stems = _bitmap(scratch.store(self._common_stems(texts, min_count), "stems"))
-            texts, turns = texts.select("text", F.lit(1).alias("value")), []
-            for turn in range(_TURNS):
-                sent = self._send(texts, stems, turn)
-                tested = self._occurrences.per_bucket(sent, test_contexts, PARCELS)
-                turns.append(scratch.store(tested, "branches"))
-            tested = union_all(turns)
-            gains = self._totals(tested, counts, left_out=1)
-            passed = gains.where(F.col("gain") >= min_divergence * F.col("count"))
-            passed = scratch.store(passed, "passed")
-            stems = _bitmap(passed)
-            table = self._retained(tested.where(F.col("kind") == _TABLE), passed, stems)
-            table = keep(table, "rare-contexts")
-        return RareContexts(table, stems, self._max_depth), self._nodes(table)
-
-    def gains(self, texts: DataFrame, counts: DataFrame, rare: RareContexts) -> DataFrame:
-        """Rows of `key` and `gain`, which add up to the nats that the rare contexts give a text."""
-
-        def answer(bucket: Chunks) -> Batches:
-            tables, levels = [], None
-            for kind, records in bucket:
-                if kind == _TABLE:
-                    tables.append(records)
-                elif tables:
-                    levels = levels or branches.levels_of(np.concatenate(tables))
-                    terms = branches.score_terms(levels, records, self._discount)
-                    yield from self._settled(terms, left_out=0)
-
-        texts, turns = texts.select("text", F.col("key").alias("value")), []
-        for turn in range(_TURNS):
-            sent = self._send(texts, rare.stems, turn)
-            sent = sent.union(rare.table.where(F.col("bucket") % _TURNS == turn))
-            answers = self._occurrences.per_bucket(sent, answer, PARCELS)
-            with Scratch() as scratch:
-                gains = self._totals(scratch.store(answers, "answers"), counts, left_out=0)
-                turns.append(keep(gains.select(F.col("owner").alias("key"), "gain"), "rare-gains"))
-        return union_all(turns)
-
-    def _common_stems(self, texts: DataFrame, min_count: int) -> DataFrame:
-        def count_in_chunks(batches: Batches) -> Chunks:
-            for batch in in_chunks(batches):
-                stems = Positions(self._tree(), batch["text"], self._max_depth).stems
-                yield _TABLE, as_records(_KEYED, *np.unique(stems, return_counts=True))
+    def scores(
+        self, texts: DataFrame, counts: DataFrame, rare: RareContexts | None, scratch: Scratch
+    ) -> DataFrame:
+        """Rows of `key` and `score`, which add up to the log10 probability of each text."""
 
         def add_up(bucket: Chunks) -> Batches:
-            totals = np.empty(0, _KEYED)
+            sums = np.empty(0, _SUM)
             for _, records in bucket:
-                totals = summed(totals, records)
-            yield pa.record_batch({"key": totals["key"][totals["value"] >= min_count].view("i8")})
-
-        sent = self._keyed.send(texts.select("text"), count_in_chunks)
-        return self._keyed.per_bucket(sent, add_up, "key long")
-
-    def _send(self, texts: DataFrame, stems: np.ndarray, turn: int) -> DataFrame:
-        """One turn's occurrences of a bitmap's stems, each with the `value` of its text."""
-        shared = texts.sparkSession.sparkContext.broadcast(stems)
-
-        def find(batches: Batches) -> Chunks:
-            for batch in in_chunks(batches):
-                positions = Positions(self._tree(), batch["text"], self._max_depth)
-                buckets = (positions.stems >> (64 - self._events.bits)).view(np.int64)
-                at = np.flatnonzero(buckets % _TURNS == turn)
-                at = at[branches.in_bitmap(shared.value, positions.stems[at])]
-                yield _QUESTIONS, positions.occurrences(at, buckets, batch["value"].to_numpy())
-
-        return self._occurrences.send(texts, find)
-
-    def _settled(self, terms: np.ndarray, left_out: int) -> Batches:
-        """The gains that the tree alone decides, and the terms that wait for next-word counts."""
-        tree, no_counts = self._tree(), lookup(terms[:0])
-        waits = branches.need_tree(terms) & ~is_frequent(tree, terms)
-        gains = branches.gains_of(tree, terms.compress(~waits), no_counts, self._discount, left_out)
-        yield self._gains.pack(_GAINS, gains)
-        yield self._terms.pack(_TERMS, sorted_by_key(terms.compress(waits)), bits=1)
-
-    def _totals(self, settled: DataFrame, counts: DataFrame, left_out: int) -> DataFrame:
-        """The whole `count` and `gain` of each `key` and `owner`."""
-        schema = "key long, owner long, count long, gain double"
-
-        def as_rows(gains: np.ndarray) -> pa.RecordBatch:
-            hashes = {name: gains[name].view(np.int64) for name in ("key", "owner")}
-            return pa.record_batch(hashes | {name: gains[name] for name in ("count", "gain")})
-
-        def read_gains(batches: Batches) -> Batches:
-            yield from map(as_rows, self._gains.read(batches))
-
-        def read_terms(batches: Batches) -> Chunks:
-            for terms in self._terms.read(batches):
-                yield _TERMS, sorted_by_key(terms)
-
-        def settle(bucket: Chunks) -> Batches:
-            tree, table = self._tree(), np.empty(0, EVENT)
-            for kind, found in bucket:
-                if kind == _TERMS:
-                    gains = branches.gains_of(tree, found, lookup(table), self._discount, left_out)
-                    yield as_rows(gains)
-                else:
-                    table = sorted_by_key(table, found)
-
-        early = settled.where(F.col("kind") == _GAINS).mapInArrow(read_gains, schema)
-        terms = self._terms.send(settled.where(F.col("kind") == _TERMS), read_terms)
-        late = self._events.per_bucket(counts.union(terms), settle, schema, {_TERMS: self._terms})
-        sums = (F.sum(name).alias(name) for name in ("count", "gain"))
-        return early.union(late).groupBy("key", "owner").agg(*sums)
-
-    def _retained(self, table: DataFrame, passed: DataFrame, stems: np.ndarray) -> DataFrame:
-        shared = table.sparkSession.sparkContext.broadcast(stems)
-
-        def of_passed_stems(batches: Batches) -> Batches:
-            for records in self._occurrences.read(batches):
-                wanted = branches.in_bitmap(shared.value, records["key"])
-                yield self._occurrences.pack(_TABLE, records.compress(wanted))
-
-        def read_passed(batches: Batches) -> Chunks:
-            for batch in batches:
-                keys, owners = (batch[name].to_numpy() for name in ("key", "owner"))
-                yield _GAINS, sorted_by_key(as_records(_KEYED, keys.view(np.uint64), owners))
-
-        def cut_back(bucket: Chunks) -> Batches:
-            parts = {_TABLE: [], _GAINS: []}
-            for kind, records in bucket:
-                parts[kind].append(records)
-            if parts[_GAINS]:
-                records, owners = map(np.concatenate, parts.values())
-                records = branches.retained(records, owners["value"].view(np.uint64))
-                yield self._occurrences.pack(_TABLE, records)
-
-        sent = self._keyed.send(passed, read_passed)
-        sent = sent.union(table.mapInArrow(of_passed_stems, PARCELS))
-        return self._occurrences.per_bucket(sent, cut_back, PARCELS, {_GAINS: self._keyed})
-
-    def _nodes(self, table: DataFrame) -> np.ndarray:
-        def nodes_in(batches: Batches) -> Batches:
-            for records in self._occurrences.read(batches):
-                yield pa.record_batch({"node": np.unique(records["event"]["context"])})
-
-        return table.mapInArrow(nodes_in, "node int").distinct().toArrow()["node"].to_numpy()
+                sums = _combined(concatenated(sums, records))
+            yield pa.record_batch({"key": sums["owner"].view(np.int64), "score": sums["value"]})
+
+        steps, router, turns = self._steps, self._router, []
+        stems = rare and texts.sparkSession.sparkContext.broadcast(rare.stems)
+        for turn in range(steps.turns):
+            asked = router.send(texts, partial(steps.tree_events, stems, turn))
+            if rare:
+                sent = router.send(texts, partial(steps.questions, stems, turn))
+                sent = sent.union(self._in_turn(rare.table, turn))
+                asked = asked.union(router.relay(sent, steps.answers))
+            scores = router.relay(asked.union(self._in_turn(counts, turn)), steps.scores)
+            scores = router.per_bucket(scores, add_up, "key long, score double")
+            turns.append(scratch.store(scores, "scores"))
+        return union_all(turns)
+
+    def _in_turn(self, parcels: DataFrame, turn: int) -> DataFrame:
+        return parcels.where(self._router.in_part(turn, self._steps.turns))
+
+    def _node_gains(self, settled: DataFrame) -> np.ndarray:
+        router = self._router
+
+        def as_rows(batches: Batches) -> Batches:
+            for sums in router.read(_NODE_GAINS, batches):
+                yield pa.record_batch({"node": sums["owner"].view("i8"), "gain": sums["value"]})
+
+        gains = _of_kind(settled, _NODE_GAINS).mapInArrow(as_rows, "node long, gain double")
+        gains = gains.groupBy("node").sum("gain").toArrow()
+        return np.bincount(*(column.to_numpy() for column in gains.columns), len(self._tree().keys))
+
+    def _stems(self, table: DataFrame) -> DataFrame:
+        router = self._router
+
+        def as_rows(batches: Batches) -> Batches:
+            for contexts in router.read(_CONTEXTS, batches):
+                stems = contexts.compress(contexts["suffix"] < 0)
+                columns = stems["hash"].view(np.int64), stems["node"].astype(np.int64)
+                yield pa.record_batch([*columns], ["key", "node"])
+
+        return _of_kind(table, _CONTEXTS).mapInArrow(as_rows, "key long, node long")
+
+
+def _routes(
+    shared_tree: Callable[[], Tree], turn_bits: int, occurrence: np.dtype, question: np.dtype
+) -> dict[int, Route]:
+    def in_turns(hashes: np.ndarray, last_tokens: np.ndarray) -> np.ndarray:
+        turn = (last_tokens & (2**turn_bits - 1)).astype(np.uint64)
+        return hashes >> turn_bits | turn << (64 - turn_bits)
+
+    def by_ending(events: np.ndarray) -> np.ndarray:
+        tree = shared_tree()
+        last_tokens = tree.endings[0].take(events["context"])
+        return in_turns(context_tree.event_hashes(tree, events), last_tokens)
+
+    def by_stem(records: np.ndarray) -> np.ndarray:
+        return in_turns(branches.stems_of(records), records["history"][:, 0])
+
+    by_owner = itemgetter("owner")
+    spread_sums = Route(_SUM, lambda sums: mix(sums["owner"]), _combined)
+    return {
+        _COUNTS: Route(COUNT, by_ending),
+        _CONTEXTS: Route(CONTEXT, by_owner),
+        _SUCCESSORS: Route(SUCCESSOR, by_owner),
+        _OCCURRENCES: Route(occurrence, by_stem),
+        _TERMS: Route(TERM, by_ending),
+        _NODE_GAINS: spread_sums,
+        _CONTEXT_GAINS: Route(_SUM, by_owner, _combined),
+        _QUESTIONS: Route(question, by_stem),
+        _EVENTS: Route(_EVENT_IN_TEXT, by_ending),
+        _LINES: Route(_LINE, by_ending),
+        _SCORES: spread_sums,
+    }
+
+
+def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
+    return parcels.where(F.col("kind") == kind)
+
+
+def _sums(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    owners, places = distinct(owners)
+    return as_records(_SUM, owners, np.bincount(places, values))
+
+
+def _combined(sums: np.ndarray) -> np.ndarray:
+    return _sums(sums["owner"], sums["value"])
 
 
 def _bitmap(rows: DataFrame) -> np.ndarray:

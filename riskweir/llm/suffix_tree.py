@@ -5,8 +5,9 @@ diverges enough from that of its suffix, and each word is predicted from the lon
 context before it.
 
 The tree of the frequent ones is broadcast: at most 1 / `min_share` sequences of one length can be
-frequent. The next-word counts and the rarer contexts grow with the corpus, so they stay in tables,
-which the events that need them are sent to.
+frequent. The vocabulary, the next-word counts and the rarer contexts grow with the corpus, so they
+stay in tables, which the events that need them are sent to. Fitting and scoring each split the
+texts into words once, and go on with token numbers.
 """
 
 import math
@@ -17,30 +18,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskweir.llm.corpus import Corpus, Scratch, keep, text_udf
+from riskweir.llm.corpus import Corpus, Scratch, keep
 from riskweir.llm.kernels import context_tree
-from riskweir.llm.kernels.context_tree import (
-    EVENT,
-    ROOT,
-    Tree,
-    estimate,
-    events_of,
-    lookup,
-    tokens_of,
+from riskweir.llm.kernels.context_tree import COUNT, ROOT, Tree
+from riskweir.llm.kernels.text import in_chunks
+from riskweir.llm.parcels import PARCELS, Batches, Parcels
+from riskweir.llm.rare_contexts import Buckets, RareContexts, Settings
+from riskweir.llm.vocabulary import (
+    Vocabulary,
+    fit_vocabulary,
+    numbered_texts,
+    split_into_blocks,
+    tokens_in,
 )
-from riskweir.llm.kernels.text import BYTES_PER_WORD, in_chunks
-from riskweir.llm.parcels import PARCELS, Batches, Chunks, Parcels, sorted_by_key, summed
-from riskweir.llm.rare_contexts import Branches, RareContexts
-from riskweir.operators.frames import union_all
+from riskweir.operators.frames import local_frame
 
-# Bounds the broadcast tree at about 130 MB.
+# Bounds the broadcast tree at about 200 MB.
 MAX_NODES = 4_000_000
 
-_COUNTS, _REQUESTS = range(2)
-_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-_SUMS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
-
 
 class SuffixTreeModel(NamedTuple):
     """The tree, and as `counts` in the shared folder, parcels of all events in its contexts.
@@ -49,9 +46,10 @@ class SuffixTreeModel(NamedTuple):
     """
 
     tree: Tree
+    vocabulary: Vocabulary
     counts: DataFrame
     parcels: Parcels
-    discount: float
+    settings: Settings
     rare: RareContexts | None
 
 
@@ -82,25 +80,32 @@ def fit_suffix_tree(
         raise ValueError("min_count must be at least 2")
     if max_depth + 1 > min_share * MAX_NODES:
         raise ValueError(f"these settings allow for a tree of over {MAX_NODES} nodes")
-    corpus = Corpus(docs, text=text_column)
-    parcels = Parcels(docs.sparkSession, EVENT, corpus.text_bytes() / BYTES_PER_WORD)
-    tree, levels = _nodes(np.zeros(1, np.uint64), [ROOT], [0], depth=0), []
+    spark = docs.sparkSession
+    texts = Corpus(docs, text=text_column).rows.withColumn("key", F.lit(0).cast("long"))
 
     with Scratch() as scratch:
-        while len(levels) <= min(max_depth, tree.depths[-1]):
-            levels.append(scratch.store(_count_events(corpus.rows, tree, parcels), "counts"))
-            tree = _grown(tree, _as_rows(levels[-1], parcels), min_share)
-        counts = union_all(levels)
-        gains = scratch.store(_divergences(counts, tree, parcels, discount), "gains").toArrow()
-        gains = np.bincount(*(column.to_numpy() for column in gains.columns), len(tree.keys))
-        passed, rare = (tree.successors > 0) & (gains >= min_divergence * tree.counts), None
-        if max_depth and min_count < min_share * tree.counts[ROOT]:
-            branches = Branches(_shared(docs, tree), parcels, max_depth, discount)
-            rare, extended = branches.fit(corpus.rows, counts, min_count, min_divergence)
-            passed[extended] = True
+        with Scratch() as splitting:
+            blocks = splitting.store(split_into_blocks(texts), "blocks")
+            words = fit_vocabulary(blocks)
+            texts = scratch.store(numbered_texts(blocks, words, splitting), "tokens")
+        frequent = max(math.ceil(min_share * words.n_tokens), 2)
+        common = min(min_count, frequent)
+        tree = context_tree.unigram_tree(words.steps, words.counts, words.end, frequent, common)
+        any_rare = max_depth and common < frequent
+        settings = Settings(max_depth, min_count if any_rare else None, min_divergence, discount)
+        parcels = Parcels(spark, COUNT, words.n_tokens)
+
+        counts = local_frame(spark, [], StructType.fromDDL(PARCELS))
+        for depth in range(1, max_depth + 1):
+            if tree.depths[-1] < depth:
+                break
+            buckets = Buckets(_shared(docs, tree), parcels, settings)
+            level = scratch.store(buckets.count_events(texts), "counts")
+            tree, counts = buckets.grown_tree(level, frequent), counts.union(level)
+        passed, rare = Buckets(_shared(docs, tree), parcels, settings).test(texts, counts)
         tree = _retaining(tree, passed)
-        counts = keep(_in_contexts(counts, tree, parcels), "suffix-tree")
-    return SuffixTreeModel(tree, counts, parcels, discount, rare)
+        counts = Buckets(_shared(docs, tree), parcels, settings).in_contexts(counts)
+        return SuffixTreeModel(tree, words, keep(counts, "suffix-tree"), parcels, settings, rare)
 
 
 def score_texts(
@@ -113,54 +118,33 @@ def score_texts(
     - `score`, the log10 probability under the tree, and its `perplexity` per token.
     """
     corpus = Corpus(docs, id=id_column, text=text_column)
-    parcels, discount, shared_tree = model.parcels, model.discount, _shared(docs, model.tree)
-
-    def terms(events: np.ndarray, count_of: Callable) -> list[np.ndarray]:
-        tree = shared_tree()
-        found = estimate(tree, events, count_of, discount)
-        base = context_tree.add_one(tree, found.token_counts)
-        known = np.sign(found.token_counts)
-        return [np.ones_like(known), known, np.log10(base), np.log10(found.probabilities)]
+    shared_tree = _shared(docs, model.tree)
 
-    def score_frequent(texts: pa.Array) -> pa.Array:
-        tree, (rows, tokens) = shared_tree(), tokens_of(texts)
-        events = events_of(tree, tokens)
-        frequent = np.flatnonzero(context_tree.is_frequent(tree, events))
-        # A frequent event is a node of the tree, so one occurrence of each is enough to score.
-        nodes, example = events["known"][frequent], np.zeros(len(tree.keys), np.intp)
-        example[nodes] = frequent
-        columns = [it.take(nodes) for it in terms(events.take(example), lookup(events[:0]))]
-        sums = [np.bincount(rows[frequent], it, len(texts)).astype(it.dtype) for it in columns]
-        return pa.StructArray.from_arrays(sums, list(_SUMS))
-
-    def request_rare(batches: Batches) -> Chunks:
+    def score_unigrams(batches: Batches) -> Batches:
         for batch in in_chunks(batches):
-            tree, (rows, tokens) = shared_tree(), tokens_of(batch["text"])
-            events = events_of(tree, tokens)
-            events["value"] = batch["key"].to_numpy()[rows]
-            yield _REQUESTS, sorted_by_key(events.compress(~context_tree.is_frequent(tree, events)))
-
-    def score_rare(bucket: Chunks) -> Batches:
-        table = np.empty(0, EVENT)
-        for kind, events in bucket:
-            if kind == _COUNTS:
-                table = sorted_by_key(table, events)
-            else:
-                columns = [events["value"], *terms(events, lookup(table))]
-                yield pa.record_batch(columns, ["key", *_SUMS])
+            tree, (tokens, offsets) = shared_tree(), tokens_in(batch["text"])
+            base = context_tree.add_one(tree, context_tree.token_counts(tree, tokens))
+            sums = {
+                "n_tokens": np.diff(offsets),
+                "n_known": np.add.reduceat(tokens != 0, offsets[:-1], dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(base), offsets[:-1]),
+            }
+            yield pa.record_batch({"key": batch["key"]} | sums)
 
-    requests = parcels.send(corpus.rows.select("key", "text"), request_rare)
-    rare = parcels.per_bucket(model.counts.union(requests), score_rare, f"key long, {_SUMS_SCHEMA}")
-    if model.rare:
-        branches = Branches(shared_tree, parcels, model.rare.max_depth, discount)
-        gains = branches.gains(corpus.rows, model.counts, model.rare)
-        gains = gains.select("key", (F.col("gain") / math.log(10)).alias("score"))
-        rare = rare.unionByName(gains, allowMissingColumns=True)
-    rare = rare.groupBy("key").agg(F.struct(*(F.sum(it).alias(it) for it in _SUMS)).alias("rare"))
-    corpus.rows = corpus.rows.withColumn("frequent", text_udf(score_frequent, _SUMS_SCHEMA)("text"))
-    sums = {it: F.col("frequent")[it] + F.zeroifnull(F.col("rare")[it]) for it in _SUMS}
+    with Scratch() as scratch:
+        with Scratch() as splitting:
+            blocks = splitting.store(split_into_blocks(corpus.rows), "blocks")
+            texts = scratch.store(numbered_texts(blocks, model.vocabulary, splitting), "tokens")
+        buckets = Buckets(shared_tree, model.parcels, model.settings)
+        parts = buckets.scores(texts, model.counts, model.rare, scratch)
+        schema = "key long, n_tokens long, n_known long, base_score double"
+        unigrams = texts.mapInArrow(score_unigrams, schema)
+        parts = unigrams.unionByName(parts, allowMissingColumns=True)
+        sums = F.struct(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        scores = keep(parts.groupBy("key").agg(sums.alias("sums")), "scores")
+    sums = F.col("sums")
     return corpus.result(
-        corpus.joined(keep(rare, "scores")),
+        corpus.joined(scores),
         n_tokens=sums["n_tokens"],
         n_known=sums["n_known"],
         train_tokens=F.lit(int(model.tree.counts[ROOT])).cast("long"),
@@ -175,91 +159,7 @@ def _shared(rows: DataFrame, tree: Tree) -> Callable[[], Tree]:
     return lambda: Tree(*arrays.value)
 
 
-def _nodes(keys: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, depth: int) -> Tree:
-    return Tree(
-        keys,
-        np.asarray(suffixes, np.int32),
-        np.full(len(keys), depth, np.int32),
-        np.asarray(counts, np.int64),
-        np.zeros(len(keys), np.int64),
-        np.ones(len(keys), bool),
-    )
-
-
-def _count_events(texts: DataFrame, tree: Tree, parcels: Parcels) -> DataFrame:
-    """Parcels that count each token after each of the tree's deepest nodes."""
-    shared_tree = _shared(texts, tree)
-
-    def count_in_chunks(batches: Batches) -> Chunks:
-        nodes = shared_tree()
-        for batch in in_chunks(batches):
-            events = events_of(nodes, tokens_of(batch["text"])[1])
-            events = events.compress(nodes.depths[events["context"]] == nodes.depths[-1])
-            events["value"] = 1
-            yield _COUNTS, summed(events)
-
-    def add_up(bucket: Chunks) -> Batches:
-        totals = np.empty(0, EVENT)
-        for _, events in bucket:
-            totals = summed(totals, events)
-        yield parcels.pack(_COUNTS, totals)
-
-    return parcels.per_bucket(parcels.send(texts.select("text"), count_in_chunks), add_up, PARCELS)
-
-
-def _as_rows(counts: DataFrame, parcels: Parcels) -> DataFrame:
-    def unpack_events(batches: Batches) -> Batches:
-        for events in parcels.read(batches):
-            columns = {name: events[name] for name in EVENT.names}
-            yield pa.record_batch(columns | {"key": events["key"].view(np.int64)})
-
-    return counts.mapInArrow(unpack_events, "key long, context int, known int, value long")
-
-
-def _grown(tree: Tree, events: DataFrame, min_share: float) -> Tree:
-    """The tree with the totals of its deepest nodes, and the frequent events as a further level."""
-    totals = events.groupBy("context").agg(F.sum("value"), F.count("*")).toArrow()
-    contexts, *totals = (column.to_numpy() for column in totals.columns)
-    counts, successors = tree.counts.copy(), tree.successors.copy()
-    counts[contexts], successors[contexts] = totals
-    frequent = events.where(F.col("value") >= max(math.ceil(min_share * counts[ROOT]), 2))
-    frequent = frequent.select("key", "known", "value").toArrow().sort_by("key")
-    keys, suffixes, values = (column.to_numpy() for column in frequent.columns)
-    level = _nodes(keys.view(np.uint64), suffixes, values, tree.depths[-1] + 1)
-    tree = tree._replace(counts=counts, successors=successors)
-    return Tree(*map(np.concatenate, zip(tree, level)))
-
-
-def _divergences(counts: DataFrame, tree: Tree, parcels: Parcels, discount: float) -> DataFrame:
-    """Per context, the log likelihood that its occurrences gain over its suffix."""
-    shared_tree = _shared(counts, tree)
-
-    def gains_in_bucket(bucket: Chunks) -> Batches:
-        table = sorted_by_key(*(events for _, events in bucket))
-        events = table.compress(table["context"] != ROOT)
-        found = estimate(shared_tree(), events, lookup(table), discount, left_out=1)
-        gains = events["value"] * np.log(found.probabilities / found.shorter)
-        yield pa.record_batch({"context": events["context"], "gain": gains})
-
-    gains = parcels.per_bucket(counts, gains_in_bucket, "context int, gain double")
-    return gains.groupBy("context").agg(F.sum("gain").alias("gain"))
-
-
 def _retaining(tree: Tree, passed: np.ndarray) -> Tree:
     in_use = passed | (tree.depths == 0)
-    for _ in range(tree.depths[-1]):
-        in_use[tree.suffixes[in_use]] = True
+    in_use[tree.endings[:, in_use]] = True
     return tree._replace(in_use=in_use)
-
-
-def _in_contexts(counts: DataFrame, tree: Tree, parcels: Parcels) -> DataFrame:
-    """The events of the retained contexts, with only the fields that scoring looks up."""
-    shared_tree = _shared(counts, tree)
-
-    def drop_unused(batches: Batches) -> Batches:
-        for events in parcels.read(batches):
-            events = events.compress(shared_tree().in_use[events["context"]])
-            events["context"] = events["known"] = 0
-            yield parcels.pack(_COUNTS, events)
-
-    return counts.mapInArrow(drop_unused, PARCELS)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskweir.llm import parcels
 from riskweir.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -52,6 +53,26 @@ def test_contexts_too_rare_to_be_broadcast_still_count(spark, max_depth, min_sha
         assert (row["base_score"], row["score"]) == pytest.approx(plain.scores(row["text"]))
 
 
+def test_fitting_and_scoring_each_read_a_text_once(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "BITS_PER_SHUFFLE", 3)
+    rng, reads = random.Random(11), spark.sparkContext.accumulator(0)
+    texts = [" ".join(rng.choices(["a b c d", "e b c f", "b g"], k=8)) for _ in range(40)]
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    model = fit_suffix_tree(docs, min_share=0.2)
+    assert model.rare and reads.value == len(texts)
+    rows = by_id(score_texts(docs, model).drop("text"))
+    assert reads.value == 2 * len(texts)
+    plain = brute_force.SuffixTree(texts, 3, 39.5 / rows[0]["train_tokens"], 0.02, 0.75)
+    for row, text in zip(rows, texts, strict=True):
+        assert (row["base_score"], row["score"]) == pytest.approx(plain.scores(text))
+
+
 def test_a_tree_that_could_outgrow_its_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="nodes"):
         fit_suffix_tree(documents(spark, ["a"]), min_share=1e-9)
