@@ -29,6 +29,9 @@ RECORDS_PER_PARCEL = 1 << 10
 # One shuffle splits records at most 2**BITS_PER_SHUFFLE ways, which keeps parcels well filled.
 BITS_PER_SHUFFLE = 12
 
+# So few buckets make few parcels, however little is in each.
+_FEW_BUCKETS = 32
+
 Batches = Iterator[pa.RecordBatch]
 Chunks = Iterator[tuple[int, np.ndarray]]
 
@@ -48,11 +51,16 @@ def sorted_by_key(*parts: np.ndarray) -> np.ndarray:
 
 
 class Parcels:
-    """How one type of record is cut into buckets, whose number grows with the records expected."""
+    """How one type of record is cut into buckets, whose number grows with the records expected.
+
+    More buckets than memory needs even out the load of a shuffle's partitions. But every bucket may
+    send to every other, so they are added only while the records can fill a parcel for each pair.
+    """
 
     def __init__(self, spark: SparkSession, record: np.dtype, expected_records: float):
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(expected_records / RECORDS_PER_BUCKET, 4 * partitions)
+        well_filled = max(math.sqrt(expected_records / RECORDS_PER_PARCEL), _FEW_BUCKETS)
+        buckets = max(expected_records / RECORDS_PER_BUCKET, min(4 * partitions, well_filled))
         self.record = record
         self.bits = min(math.ceil(math.log2(buckets)), 32)
         self._bits_by_shuffle = [*range(BITS_PER_SHUFFLE, self.bits, BITS_PER_SHUFFLE), self.bits]

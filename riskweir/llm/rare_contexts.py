@@ -307,15 +307,18 @@ class Buckets:
         return parcels.where(self._router.in_part(turn, self._steps.turns))
 
     def _node_gains(self, settled: DataFrame) -> np.ndarray:
-        router = self._router
+        router, n_nodes = self._router, len(self._tree().keys)
 
         def as_rows(batches: Batches) -> Batches:
+            totals = np.zeros(n_nodes)
             for sums in router.read(_NODE_GAINS, batches):
-                yield pa.record_batch({"node": sums["owner"].view("i8"), "gain": sums["value"]})
+                totals += np.bincount(sums["owner"].view("i8"), sums["value"], n_nodes)
+            nodes = np.flatnonzero(totals)
+            yield pa.record_batch({"node": nodes, "gain": totals[nodes]})
 
         gains = _of_kind(settled, _NODE_GAINS).mapInArrow(as_rows, "node long, gain double")
         gains = gains.groupBy("node").sum("gain").toArrow()
-        return np.bincount(*(column.to_numpy() for column in gains.columns), len(self._tree().keys))
+        return np.bincount(*(column.to_numpy() for column in gains.columns), n_nodes)
 
     def _stems(self, table: DataFrame) -> DataFrame:
         router = self._router
@@ -345,19 +348,19 @@ def _routes(
         return in_turns(branches.stems_of(records), records["history"][:, 0])
 
     by_owner = itemgetter("owner")
-    spread_sums = Route(_SUM, lambda sums: mix(sums["owner"]), _combined)
     return {
         _COUNTS: Route(COUNT, by_ending),
         _CONTEXTS: Route(CONTEXT, by_owner),
         _SUCCESSORS: Route(SUCCESSOR, by_owner),
         _OCCURRENCES: Route(occurrence, by_stem),
         _TERMS: Route(TERM, by_ending),
-        _NODE_GAINS: spread_sums,
+        # These all fall in bucket 0. They are shuffled as rows by node, never as parcels.
+        _NODE_GAINS: Route(_SUM, by_owner, _combined),
         _CONTEXT_GAINS: Route(_SUM, by_owner, _combined),
         _QUESTIONS: Route(question, by_stem),
         _EVENTS: Route(_EVENT_IN_TEXT, by_ending),
         _LINES: Route(_LINE, by_ending),
-        _SCORES: spread_sums,
+        _SCORES: Route(_SUM, lambda sums: mix(sums["owner"]), _combined),
     }
 
 
